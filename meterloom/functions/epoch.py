@@ -1,7 +1,7 @@
 """UTC calendar arithmetic on epoch milliseconds.
 
-Everything here goes through integers and dates, never through formatted timestamps, so neither the
-session's time zone nor the machine's can move an event into another window or month.
+Everything here goes through integers, dates and zoneless timestamps, so neither the session's time
+zone nor the machine's can move an event into another window or month.
 """
 
 from datetime import date, timedelta
@@ -69,24 +69,16 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def month_label(day: Column) -> Column:
-    """A date's month as ``MM-yyyy``."""
-    return F.concat(_digits(F.month(day), 2), F.lit("-"), _digits(F.year(day), 4))
+def month_label(month: Column) -> Column:
+    """A month, given as the date of its first day, as ``MM-yyyy``."""
+    return F.date_format(month, "MM-yyyy")
 
 
 def time_label(ms: Column) -> Column:
     """A time as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC."""
-    return F.concat(
-        utc_date(ms).cast("string"),
-        F.lit(" "),
-        _digits(F.floor(F.pmod(ms, DAY_MS) / HOUR_MS), 2),
-        F.lit(":"),
-        _digits(F.floor(F.pmod(ms, HOUR_MS) / MINUTE_MS), 2),
-        F.lit(":"),
-        _digits(F.floor(F.pmod(ms, MINUTE_MS) / SECOND_MS), 2),
-        F.lit("."),
-        _digits(F.pmod(ms, SECOND_MS), 3),
-    )
+    # A zoneless timestamp prints without trailing zeros; one more microsecond keeps all its digits.
+    wall_time = F.timestamp_add("MICROSECOND", ms * 1_000 + 1, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.substring(wall_time.cast("string"), 1, TIME_LABEL_LENGTH)
 
 
 def parse_time_label(text: Column) -> Column:
@@ -98,7 +90,3 @@ def parse_time_label(text: Column) -> Column:
     day = F.substring(text, 1, 10).try_cast("date")
     time_of_day = number(12, 2) * HOUR_MS + number(15, 2) * MINUTE_MS + number(18, 2) * SECOND_MS
     return F.when(text.rlike(_TIME_LABEL), start_ms(day) + time_of_day + number(21, 3))
-
-
-def _digits(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")

@@ -39,7 +39,7 @@ def reaches_timestamp(line: Column) -> Column:
 
 def is_unwritable(text: Column) -> Column:
     """Whether a value would be split, cut or trimmed on its way through a line."""
-    return text.rlike(r"[,\r\n]|\A[\x00-\x20]|[\x00-\x20]\z")
+    return ~text.rlike(r"\A(?![\x00-\x20])[^,\r\n]*+(?<![\x00-\x20])\z")
 
 
 def format_line() -> Column:

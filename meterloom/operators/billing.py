@@ -1,5 +1,8 @@
 """From events to billing records: filter, window, key, count and rate."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +63,11 @@ def label_cycles(rows: DataFrame) -> DataFrame:
     return rows.select("*", window_start(), billing_month(), cycle_id.alias("billing_cycle_id"))
 
 
+def cycle_start_ms() -> Column:
+    """The window start that ``billing_cycle_id`` begins with; null if it begins with none."""
+    return epoch.parse_time_label(F.substring("billing_cycle_id", 1, epoch.TIME_LABEL_LENGTH))
+
+
 def rate(records: DataFrame, unit_cost: Column | float) -> DataFrame:
     """Set ``unit_cost``, a number or any expression over the record, and ``cost`` for ``event_count`` events."""
     priced = records.withColumn("unit_cost", F.lit(unit_cost).cast("double"))
@@ -71,20 +79,34 @@ def count_events(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys).agg(F.count("*").alias("event_count"))
 
 
+def count_for_reuse(events: DataFrame, *keys: str) -> DataFrame:
+    """``count_events`` on keys that are never null, for counts that will be joined to their own totals.
+
+    A join adds not-null filters to one of its sides. With them stated for both, the sides stay alike,
+    and Spark counts once and reuses the shuffle instead of scanning the events twice.
+    """
+    return count_events(events.where(reduce(and_, map(F.isnotnull, keys))), *keys)
+
+
 def billing_records(events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """One labelled and rated record, with its id list, per window, subscription, event name and workflow."""
     billable = billable_events(events, policy)
     return rate(label_cycles(audit_lists(billable, probe(billable, WINDOW_KEY))), policy.unit_cost)
 
 
-def merge_with_stored(new_events: DataFrame, stored: DataFrame, unit_cost: Column | float) -> DataFrame:
-    """Records that list the new events and the non-empty ids stored before, all at the current price.
+def merge_with_stored(
+    new_events: DataFrame, stored: DataFrame, unit_cost: Column | float, keep_empty_ids: bool = False
+) -> DataFrame:
+    """Records that list the new events together with the ids stored before, all at the current price.
 
     Args:
         new_events: the record key and ``id`` of events that were never billed. Nothing is deduplicated,
             so cumulative results must not be passed here.
         stored: the stored records of those keys.
+        keep_empty_ids: whether empty entries of a stored list stay charged instead of being dropped.
     """
     stored_ids = stored.select(*RECORD_KEY, F.explode(id_lists.entries(F.col("ids"))).alias("id"))
-    listed = new_events.select(*RECORD_KEY, "id").unionByName(stored_ids.where(F.col("id") != ""))
+    if not keep_empty_ids:
+        stored_ids = stored_ids.where(F.col("id") != "")
+    listed = new_events.select(*RECORD_KEY, "id").unionByName(stored_ids)
     return rate(audit_lists(listed, probe(listed, RECORD_KEY)), unit_cost)

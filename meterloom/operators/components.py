@@ -7,7 +7,8 @@ never adds edges, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.operators.skew import probe, salted_join
+from meterloom.operators.joins import salted_join
+from meterloom.operators.skew import probe
 from meterloom.session import materialize
 
 

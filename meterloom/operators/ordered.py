@@ -1,82 +1,71 @@
 """Running totals and previous values within groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.skew import Grouping
+from meterloom.operators.skew import Grouping, fan_out
 from meterloom.session import materialize
 
 
 def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into evenly sized ranges of ``order``, numbered in that order by a ``block`` column."""
-    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+    return rows.repartitionByRange(fan_out(rows), *order).withColumn("block", F.spark_partition_id())
 
 
-def scan_in_order(
-    rows: DataFrame,
-    grouping: Grouping,
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Walk each group in ascending ``order``, which must be free of ties, and add columns.
+@dataclass(frozen=True)
+class Scan:
+    """A walk through each group in ascending order that adds columns to its rows.
 
-    A window does this in one task per group. Heavy groups are cut into blocks instead, each of which
-    starts from a one-row summary of the blocks before it.
-
-    Args:
-        totals: for each new column, the non-null value to sum up to and including the row.
+    Attributes:
+        order: the columns to sort by, nulls first. They must leave no ties within a group.
+        totals: for each new column, the value to sum up to and including the row.
         previous: for each new column, the value to take from the row before; null in the first row.
     """
-    return grouping.route(
-        rows,
-        light=lambda light: _scan(light, grouping.keys, order, totals, previous or {}),
-        heavy=lambda heavy: _scan_by_block(heavy, grouping.keys, order, totals, previous or {}),
-    )
 
+    order: Sequence[str]
+    totals: Mapping[str, Column]
+    previous: Mapping[str, Column] = field(default_factory=dict)
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
-) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in totals.items()}
-        | {name: F.lag(value).over(in_order) for name, value in previous.items()}
-    )
+    def over(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
+        """Scan light groups whole and heavy ones block by block."""
+        return grouping.route(
+            rows,
+            light=lambda light: self.whole(light, grouping.keys),
+            heavy=lambda heavy: self.by_block(heavy, grouping.keys),
+        )
 
+    def whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Scan each group in one task."""
+        in_order = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns(
+            {name: F.sum(value).over(so_far) for name, value in self.totals.items()}
+            | {name: F.lag(value).over(in_order) for name, value in self.previous.items()}
+        )
 
-def _scan_by_block(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    previous: Mapping[str, Column],
-) -> DataFrame:
-    # Range bounds differ from one evaluation to the next, so the blocks are fixed before both uses.
-    # The key travels as a struct, whose nulls compare equal in a join.
-    blocks = materialize(ordered_blocks(rows, [*keys, *order])).withColumn("group", F.struct(*keys))
-    summaries = blocks.groupBy("group", "block").agg(
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
-    )
-    by_block = Window.partitionBy("group").orderBy("block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals),
-        *(F.lag(name).over(by_block).alias(name) for name in previous),
-    )
-    started = blocks.join(summaries.select("group", "block", carried.alias("carried")), ["group", "block"])
-    scanned = _scan(started, ["group", "block"], order, {**totals, "place": F.lit(1)}, previous)
-    opens_block = F.col("place") == 1
-    return scanned.select(
-        *rows.columns,
-        *((F.col(name) + F.col("carried")[name]).alias(name) for name in totals),
-        *(F.when(opens_block, F.col("carried")[name]).otherwise(F.col(name)).alias(name) for name in previous),
-    )
+    def by_block(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Scan each group in many tasks. Every block opens with one extra row that sums up those before it."""
+        # Range bounds differ from one evaluation to the next, so the blocks are fixed before their two uses.
+        blocks = materialize(ordered_blocks(rows, [*keys, *self.order]))
+        blocks = blocks.withColumns({**self.totals, **self.previous, "is_row": F.lit(True)})
+        summaries = blocks.groupBy(*keys, "block").agg(
+            *(F.sum(name).alias(name) for name in self.totals),
+            *(F.max_by(name, F.struct(*self.order)).alias(name) for name in self.previous),
+        )
+        in_order = Window.partitionBy(*keys).orderBy("block")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        openings = summaries.withColumns(
+            {name: F.sum(name).over(earlier) for name in self.totals}
+            | {name: F.lag(name).over(in_order) for name in self.previous}
+            | {"is_row": F.lit(False)}
+        )
+        within_block = Scan(
+            ["is_row", *self.order],
+            {name: F.col(name) for name in self.totals},
+            {name: F.col(name) for name in self.previous},
+        )
+        opened = blocks.unionByName(openings, allowMissingColumns=True)
+        return within_block.whole(opened, ["block", *keys]).where("is_row").drop("block", "is_row")

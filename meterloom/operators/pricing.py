@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import epoch
 from meterloom.operators.billing import rate
-from meterloom.operators.skew import Grouping, salted_join
+from meterloom.operators.joins import salted_join
+from meterloom.operators.skew import Grouping
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY
 

@@ -1,4 +1,4 @@
-"""Finding the groups that are too heavy for one task, and joining on them.
+"""Finding the groups that are too heavy for one task.
 
 Sums and counts need nothing of this, since Spark combines them before it shuffles. Lists, ordered
 scans and joins bring a group's rows together, so they first ask which groups are heavy and send
@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEAVY_ROWS_SETTING = "spark.meterloom.heavyGroupRows"
-DEFAULT_HEAVY_ROWS = 250_000
+from meterloom.settings import HEAVY_GROUP_ROWS
 
 # Any group beyond the heaviest this many holds under 1/4096 of the rows, which is no skew.
 MAX_HEAVY_GROUPS = 4_096
-MAX_SALTS = 1_024
 
 _PROBED_ROWS_PER_HEAVY_GROUP = 25
 
@@ -40,10 +38,18 @@ class Grouping:
             return light(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
+    def aggregate(self, rows: DataFrame, aggregation: Step) -> DataFrame:
+        """Apply an aggregation in several levels, each of which groups by these keys or by more.
+
+        Where the first level hardly shrinks the rows, a shuffle per level is wasted. Light groups are
+        therefore shuffled once beforehand, and only heavy ones keep the shuffles that spread them out.
+        """
+        return self.route(rows, lambda light: aggregation(light.repartition(*self.keys)), aggregation)
+
 
 def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Estimate which groups of ``rows`` are heavy, in one scan with next to no shuffle."""
-    heavy_rows = _heavy_rows(rows)
+    heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
     hits = min(heavy_rows, _PROBED_ROWS_PER_HEAVY_GROUP)
     probed = rows.sample(fraction=hits / heavy_rows, seed=0)
     return _heaviest(probed, keys, F.count("*"), at_least=hits)
@@ -51,27 +57,13 @@ def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
 
 def probe_by_size(rows: DataFrame, keys: Sequence[str], group_size: Column) -> Grouping:
     """Find the heavy groups among rows that each tell how large their group is."""
-    heavy_rows = _heavy_rows(rows)
+    heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
     return _heaviest(rows.where(group_size >= heavy_rows), keys, F.max(group_size), at_least=heavy_rows)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, grouping: Grouping, how: str = "inner") -> DataFrame:
-    """Join distinct ``rows`` to a ``lookup`` with at most one row per key, spreading the heavy keys.
-
-    The rows of a heavy key are dealt over several salts and its lookup row is repeated for each.
-    ``how`` is a join that is driven by ``rows``: inner, left, semi or anti.
-    """
-    if not grouping.heavy_hashes:
-        return rows.join(lookup, list(grouping.keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(grouping.is_heavy(), min(4 * partitions, MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*grouping.keys, "salt"], how).drop("salt")
-
-
-def _heavy_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+def fan_out(rows: DataFrame) -> int:
+    """The number of pieces for heavy groups: several per shuffle partition, so that hashing evens them out."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _heaviest(rows: DataFrame, keys: Sequence[str], weight: Column, at_least: int) -> Grouping:

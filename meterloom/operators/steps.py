@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.billing import usable_events
-from meterloom.operators.ordered import scan_in_order
+from meterloom.operators.ordered import Scan
 from meterloom.operators.skew import probe
 from meterloom.policy import ENDED, STARTED, STEPS
 
@@ -33,16 +33,22 @@ def pair_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     Events equal in id, name and time count once. The result has ``pair_no`` from 1, and ``started_ms``
     and ``ended_ms``, either of which is null where that side is lacking.
     """
-    marked = step_events(usable_events(events).where(in_a_run()), steps)
-    order = ["timestamp_ms", "is_start", "id"]
     is_start, ms = F.col("is_start"), F.col("timestamp_ms")
-    numbered = scan_in_order(
-        marked.select(*STEP_KEY, *order).distinct(),
-        probe(marked, STEP_KEY),
-        order,
+    numbering = Scan(
+        order=["timestamp_ms", "is_start", "id"],
         totals={"starts": is_start.cast("int"), "ends": (~is_start).cast("int")},
     )
-    pair_no = F.when(is_start, F.col("starts")).otherwise(F.col("ends")).cast("int")
-    return numbered.groupBy(*STEP_KEY, pair_no.alias("pair_no")).agg(
-        F.max(F.when(is_start, ms)).alias("started_ms"), F.max(F.when(~is_start, ms)).alias("ended_ms")
+
+    def pair(numbered: DataFrame) -> DataFrame:
+        pair_no = F.when(is_start, F.col("starts")).otherwise(F.col("ends")).cast("int")
+        return numbered.groupBy(*STEP_KEY, pair_no.alias("pair_no")).agg(
+            F.max(F.when(is_start, ms)).alias("started_ms"), F.max(F.when(~is_start, ms)).alias("ended_ms")
+        )
+
+    marked = step_events(usable_events(events).where(in_a_run()), steps).select(*STEP_KEY, *numbering.order)
+    # One shuffle by the step's key serves light groups for removing repeats, numbering and pairing.
+    return probe(marked, STEP_KEY).route(
+        marked,
+        light=lambda light: pair(numbering.whole(light.repartition(*STEP_KEY).distinct(), STEP_KEY)),
+        heavy=lambda heavy: pair(numbering.by_block(heavy.distinct(), STEP_KEY)),
     )

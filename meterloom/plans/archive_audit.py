@@ -1,29 +1,34 @@
 """Audits of the event archive: what would make an invoice wrong or hard to defend."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
 from meterloom.operators.billing import billable_events, billing_month, count_events, usable_events
-from meterloom.operators.skew import probe, salted_join
+from meterloom.operators.joins import sized_join
+from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
+from meterloom.session import materialize
 from meterloom.sources import datasets
 
 
 def reused_ids(events: DataFrame) -> DataFrame:
     """The non-empty ids that stand for two or more versions, a version being equal in all seven values."""
-    versions = count_events(events.where(F.col("id") != ""), *EVENT_FIELDS)
-    by_id = versions.groupBy("id").agg(
-        F.count("*").alias("version_count"),
-        F.sum("event_count").alias("row_count"),
-        F.count_distinct("subscription_id").alias("subscription_count"),
-        F.min("timestamp_ms").alias("first_ms"),
-        F.max("timestamp_ms").alias("last_ms"),
-    )
-    return by_id.where(F.col("version_count") > 1)
+
+    def conflicts(rows: DataFrame) -> DataFrame:
+        by_id = count_events(rows, *EVENT_FIELDS).groupBy("id")
+        return by_id.agg(
+            F.count("*").alias("version_count"),
+            F.sum("event_count").alias("row_count"),
+            F.count_distinct("subscription_id").alias("subscription_count"),
+            F.min("timestamp_ms").alias("first_ms"),
+            F.max("timestamp_ms").alias("last_ms"),
+        ).where(F.col("version_count") > 1)
+
+    identified = events.where(F.col("id") != "")
+    return probe(identified, ["id"]).aggregate(identified, conflicts)
 
 
 def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def uncharged_names(events: DataFrame, policy: BillingPolicy = STANDARD, max_edi
         return F.struct(edits.alias("edits"), F.lit(name).alias("name"))
 
     if not policy.billable_names:
-        raise ValueError("the policy lists no billable names to compare with")
+        raise InvalidOption("the policy lists no billable names to compare with")
     names = (
         events.where(~policy.is_billable())
         .groupBy("event_name")
@@ -119,8 +124,8 @@ def silences(events: DataFrame, days: int = 7) -> DataFrame:
     except for the one day that the span covers only in part.
     """
     if days < 1:
-        raise ValueError(f"a silence lasts at least one day, not {days}")
-    span_ms, day_key = epoch.millis(timedelta(days=days)), ("subscription_id", "usage_date")
+        raise InvalidOption(f"a silence lasts at least one day, not {days}")
+    span_ms, day_key = days * epoch.DAY_MS, ("subscription_id", "usage_date")
     usable = usable_events(events).select(*day_key, "timestamp_ms")
     daily = usable.groupBy(*day_key).agg(
         F.min("timestamp_ms").alias("first_ms"),
@@ -128,19 +133,19 @@ def silences(events: DataFrame, days: int = 7) -> DataFrame:
         F.count("*").alias("event_count"),
     )
     by_day = Window.partitionBy("subscription_id").orderBy(F.unix_date("usage_date"))
-    gaps = daily.select(
+    neighbours = daily.select(
         "subscription_id",
         F.date_sub("usage_date", days).alias("usage_date"),
         F.col("last_ms").alias("silent_from_ms"),
         F.lead("first_ms").over(by_day).alias("silent_until_ms"),
         F.sum("event_count").over(by_day.rangeBetween(1 - days, 0)).alias("on_whole_days"),
-    ).where(F.col("silent_until_ms") - F.col("silent_from_ms") >= span_ms)
-    instants = count_events(usable, *day_key, "timestamp_ms")
+    )
+    gaps = materialize(neighbours.where(F.col("silent_until_ms") - F.col("silent_from_ms") >= span_ms))
     on_first_day = (
-        salted_join(instants, gaps, probe(usable, day_key))
+        sized_join(usable, gaps, day_key)
         .where(F.col("timestamp_ms") > F.col("silent_from_ms") - span_ms)
         .groupBy(*day_key)
-        .agg(F.sum("event_count").alias("on_first_day"))
+        .agg(F.count("*").alias("on_first_day"))
     )
     events_before = F.col("on_whole_days") + F.coalesce("on_first_day", F.lit(0))
     return gaps.join(on_first_day, list(day_key), "left").select(

@@ -1,11 +1,14 @@
 """The whole service as a batch over a folder of raw text files."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.functions import epoch
-from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_records, usable_events
+from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_records, cycle_start_ms, usable_events
 from meterloom.operators.parsing import valid_events
 from meterloom.plans.ingestion import quarantine
 from meterloom.policy import STANDARD, BillingPolicy
@@ -15,6 +18,8 @@ from meterloom.sinks.outputs import Outputs
 # Each load lists the files that one backfill took on, and lends its label to what is made from them.
 BACKFILLED_FILE = Layout("BackfilledFile", (Field("path", "string"),))
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 def backfill(folder: str, outputs: Outputs, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Archive, quarantine and bill the lines of the folder's files, and return the outputs' daily totals.
@@ -24,14 +29,14 @@ def backfill(folder: str, outputs: Outputs, policy: BillingPolicy = STANDARD) ->
     """
     spark, manifest, store = outputs.spark, outputs.table(BACKFILLED_FILE), outputs.billing_store()
     if not Folder(spark, folder).exists():
-        raise ValueError(f"the input folder {folder!r} does not exist")
+        raise InvalidOption(f"the input folder {folder!r} does not exist")
     new_files = spark.read.format("binaryFile").load(folder).select("path").join(manifest.read(), "path", "left_anti")
     if not new_files.isEmpty():
         manifest.append(new_files)
     billed = {load.label for load in store.table.loads()}
     for load in manifest.loads():
         if load.label not in billed:
-            paths = [row["path"] for row in manifest.read(load).toLocalIterator()]
+            paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row["path"]) for row in manifest.read(load).collect()]
             _process(spark.read.text(paths), load.label, outputs, policy)
     return daily_totals(outputs)
 
@@ -53,8 +58,7 @@ def _process(lines: DataFrame, label: str, outputs: Outputs, policy: BillingPoli
 def daily_totals(outputs: Outputs) -> DataFrame:
     """Archived events, billing records and cost per day and subscription, read from the output tables."""
     events = usable_events(archived_events(outputs.table(METERED_EVENT).read()))
-    start_ms = epoch.parse_time_label(F.left("billing_cycle_id", F.lit(epoch.TIME_LABEL_LENGTH)))
-    records = outputs.billing_store().records().withColumn("usage_date", epoch.utc_date(start_ms))
+    records = outputs.billing_store().records().withColumn("usage_date", epoch.utc_date(cycle_start_ms()))
     day = ["usage_date", "subscription_id"]
     both = events.select(*day).unionByName(records.select(*day, "cost"), allowMissingColumns=True)
     return both.groupBy(*day).agg(

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions import epoch
-from meterloom.operators.billing import billable_events, billing_month, billing_records, count_events
-from meterloom.operators.ordered import scan_in_order
+from meterloom.functions import epoch, id_lists
+from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_month, billing_records, count_events, rate
+from meterloom.operators.ordered import Scan
 from meterloom.operators.parsing import valid_events
 from meterloom.operators.skew import probe
 from meterloom.policy import MONTHLY, STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY
-from meterloom.sinks.layouts import INVOICE, Layout, fields
+from meterloom.sinks.layouts import INVOICE, Field, Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sources import datasets
 
 LINE_KEY = ("window_start", *CHARGE_KEY)
 
+IDS_PER_PAGE = 100
+
+INVOICE_PAGE = Layout("InvoicePage", (*INVOICE.fields, Field("PageNo", "bigint", "page_no")))
 LEDGER_ENTRY = Layout(
     "LedgerEntry",
     fields(
@@ -39,6 +42,33 @@ def monthly_invoice_lines(spark: SparkSession, data_dir: str, outputs: Outputs |
     return table.read(table.replace(billing_records(datasets.metered_events(spark, data_dir), MONTHLY)))
 
 
+def invoice_pages(events: DataFrame, ids_per_page: int = IDS_PER_PAGE, policy: BillingPolicy = MONTHLY) -> DataFrame:
+    """Invoice lines cut into pages, numbered from 1, of at most ``ids_per_page`` ids in their sorted order.
+
+    A line's pages add up to its cost and join up to its id list. No page grows with the line, so this form
+    also holds lines whose list would pass the 2 GB that one value can take.
+    """
+    billable = billable_events(events, policy).select(*WINDOW_KEY, "id")
+    distinct = count_events(billable, *WINDOW_KEY, "id")
+    placed = Scan(["id"], {"last_place": F.col("event_count")}).over(distinct, probe(billable, WINDOW_KEY))
+    # The copies of an id take consecutive places, which may run over several pages.
+    first, last, page_no = F.col("last_place") - F.col("event_count") + 1, F.col("last_place"), F.col("page_no")
+    copies = F.least(last, page_no * ids_per_page) - F.greatest(first - 1, (page_no - 1) * ids_per_page)
+    ids = F.flatten(F.collect_list(F.array_repeat("id", copies.cast("int"))))
+    pages = (
+        placed.withColumn("page_no", F.explode(F.sequence(F.ceil(first / ids_per_page), F.ceil(last / ids_per_page))))
+        .groupBy(*WINDOW_KEY, "page_no")
+        .agg(F.sum(copies).alias("event_count"), id_lists.join_sorted(ids).alias("ids"))
+    )
+    return rate(pages, policy.unit_cost)
+
+
+def paged_invoice_lines(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """Write the calendar-month invoice lines with their id lists in pages of bounded size."""
+    table = (outputs or Outputs.scratch(spark)).table(INVOICE_PAGE)
+    return table.read(table.replace(invoice_pages(datasets.metered_events(spark, data_dir))))
+
+
 def statement_lines(events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Each month's cost per event name, per workflow, per subscription and in all, told apart by ``line_level``."""
     lines = count_events(billable_events(events, policy), "month", *CHARGE_KEY)
@@ -82,13 +112,12 @@ def ledger_entries(revisions: DataFrame) -> DataFrame:
     """A debit or credit for each distinct revision that changed its line's cost."""
     # Revisions that differ only in their ids follow each other, and only the first can change the cost.
     steps = revisions.groupBy(*LINE_KEY, "batch_id", "cost").agg(F.count_distinct("ids").alias("revisions"))
-    scanned = scan_in_order(
-        steps,
-        probe(revisions, LINE_KEY),
+    history = Scan(
         order=["batch_id", "cost"],
         totals={"revisions_so_far": F.col("revisions")},
         previous={"previous_cost": F.col("cost")},
     )
+    scanned = history.over(steps, probe(revisions, LINE_KEY))
     return scanned.select(
         *LINE_KEY,
         (F.col("revisions_so_far") - F.col("revisions") + 1).cast("int").alias("revision_no"),

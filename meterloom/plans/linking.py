@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.components import connect
-from meterloom.operators.skew import probe, salted_join
+from meterloom.operators.joins import salted_join
+from meterloom.operators.skew import probe
 from meterloom.session import materialize
 from meterloom.sources import datasets
 

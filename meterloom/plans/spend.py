@@ -7,8 +7,9 @@ than the calendar has, however many events the subscription sends.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.operators.billing import billable_events, billing_month, count_events
-from meterloom.operators.skew import probe, salted_join
+from meterloom.operators.billing import billable_events, billing_month, count_events, count_for_reuse
+from meterloom.operators.joins import salted_join
+from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.sources import datasets
 
@@ -17,7 +18,7 @@ def split_bill_by_user(events: DataFrame, policy: BillingPolicy = STANDARD) -> D
     """Each user's cost and share of a subscription's month. The empty user name is unassigned usage."""
     bill = ("month", "subscription_id")
     billable = billable_events(events, policy).fillna("", "user_name")
-    by_user = count_events(billable, *bill, "user_name")
+    by_user = count_for_reuse(billable, *bill, "user_name")
     totals = by_user.groupBy(*bill).agg(F.sum("event_count").alias("bill_events"))
     return salted_join(by_user, totals, probe(billable, bill), "left").select(
         billing_month(),
@@ -62,7 +63,7 @@ def month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_subscriptions(events: DataFrame, places: int = 10, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Each month's best-paying subscriptions, ties going by id, with their share of all its revenue."""
-    bills = count_events(billable_events(events, policy), "month", "subscription_id")
+    bills = count_for_reuse(billable_events(events, policy), "month", "subscription_id")
     # Spark keeps only the first places of each task before it shuffles for such a rank filter.
     place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("event_count"), "subscription_id"))
     leaders = bills.withColumn("place", place).where(F.col("place") <= places)
@@ -87,7 +88,7 @@ def monthly_movements(events: DataFrame, policy: BillingPolicy = STANDARD) -> Da
     Months in which nobody was charged are left out, so the end of the data loses no subscription.
     """
     bill = ["subscription_id", "month"]
-    bills = count_events(billable_events(events, policy), *bill)
+    bills = count_for_reuse(billable_events(events, policy), *bill)
 
     def events_from(months_ago: int) -> Column:
         return F.sum(F.when(F.col("months_ago") == months_ago, F.col("event_count")).otherwise(0))
@@ -109,9 +110,9 @@ def monthly_movements(events: DataFrame, policy: BillingPolicy = STANDARD) -> Da
         .when(now < before, "shrunk")
         .otherwise("flat")
     )
+    charged_months = bills.groupBy("month").agg(F.sum("event_count").alias("events")).where(F.col("events") > 0)
     # Years 1 to 9999 have under 120,000 months, which bounds the broadcast.
-    charged_months = F.broadcast(bills.select("month").distinct())
-    return paired.join(charged_months, "month", "left_semi").select(
+    return paired.join(F.broadcast(charged_months), "month", "left_semi").select(
         "subscription_id",
         billing_month(),
         policy.cost(now).alias("cost"),

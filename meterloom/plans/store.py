@@ -54,14 +54,14 @@ def billing_store_upsert(spark: SparkSession, data_dir: str, outputs: Outputs |
 
 
 def merge_into_store(
-    store: BillingStore, events: DataFrame, label: str, policy: BillingPolicy = STANDARD
+    store: BillingStore, events: DataFrame, label: str, policy: BillingPolicy = STANDARD, keep_empty_ids: bool = False
 ) -> None:
     """Add a load of new events, however late, to their stored records. A label is merged only once."""
     if store.table.find(label):
         return
     with cached(label_cycles(billable_events(events, policy)).select(*RECORD_KEY, "id")) as new_events:
-        stored = store.records_of(new_events.select(*RECORD_KEY).distinct())
-        store.upsert(merge_with_stored(new_events, stored, policy.unit_cost), label)
+        with cached(store.records_of(new_events.select(*RECORD_KEY).distinct())) as stored:
+            store.upsert(merge_with_stored(new_events, stored, policy.unit_cost, keep_empty_ids), label)
 
 
 def billing_store_merge(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:

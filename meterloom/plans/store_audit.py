@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions import epoch, id_lists
-from meterloom.operators.billing import billable_events, label_cycles
-from meterloom.operators.skew import probe, salted_join
+from meterloom.operators.billing import billable_events, cycle_start_ms, label_cycles
+from meterloom.operators.joins import salted_join
+from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, RECORD_KEY
 from meterloom.sources import datasets
@@ -24,22 +25,23 @@ def reconcile(events: DataFrame, records: DataFrame, policy: BillingPolicy = STA
     The status is the first that applies of missing, unexpected, ids_differ, cost_differs and match. The
     expected lists are never built: each side counts its ids, and a record agrees if all the counts do.
     """
-    expected = label_cycles(billable_events(events, policy)).select(*RECORD_KEY, "id")
-    stored = listed_ids(records).select(*RECORD_KEY, "id", F.col("cost").alias("stored_cost"))
-    by_id = (
-        expected.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*RECORD_KEY, "id")
-        .agg(
+
+    def compare(ids: DataFrame) -> DataFrame:
+        by_id = ids.groupBy(*RECORD_KEY, "id").agg(
             F.count_if(F.col("stored_cost").isNull()).alias("times_expected"),
             F.count("stored_cost").alias("times_stored"),
             F.max("stored_cost").alias("stored_cost"),
         )
-    )
-    by_record = by_id.groupBy(*RECORD_KEY).agg(
-        policy.cost(F.nullif(F.sum("times_expected"), F.lit(0))).alias("expected_cost"),
-        F.max("stored_cost").alias("stored_cost"),
-        F.bool_or(F.col("times_expected") != F.col("times_stored")).alias("ids_differ"),
-    )
+        return by_id.groupBy(*RECORD_KEY).agg(
+            policy.cost(F.nullif(F.sum("times_expected"), F.lit(0))).alias("expected_cost"),
+            F.max("stored_cost").alias("stored_cost"),
+            F.bool_or(F.col("times_expected") != F.col("times_stored")).alias("ids_differ"),
+        )
+
+    expected = label_cycles(billable_events(events, policy)).select(*RECORD_KEY, "id")
+    stored = listed_ids(records).select(*RECORD_KEY, "id", F.col("cost").alias("stored_cost"))
+    both = expected.unionByName(stored, allowMissingColumns=True)
+    by_record = probe(expected, RECORD_KEY).aggregate(both, compare)
     status = (
         F.when(F.col("stored_cost").isNull(), "missing")
         .when(F.col("expected_cost").isNull(), "unexpected")
@@ -57,14 +59,12 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_breaches(records: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """One row per record and ``broken_rule``. Grid and month are judged only for well-formed cycle ids."""
-    cycle_id, start = F.col("billing_cycle_id"), F.col("window_start_ms")
-    suffix = F.substr(cycle_id, F.lit(epoch.TIME_LABEL_LENGTH + 1))
-    labelled_start = epoch.parse_time_label(F.left(cycle_id, F.lit(epoch.TIME_LABEL_LENGTH)))
-    parsed = records.withColumn("window_start_ms", F.when(suffix.rlike(r"\A[0-9]{2}-[0-9]{4}\z"), labelled_start))
+    start, suffix = F.col("start_ms"), F.substr("billing_cycle_id", F.lit(epoch.TIME_LABEL_LENGTH + 1))
+    parsed = records.withColumn("start_ms", F.when(suffix.rlike(r"\A[0-9]{2}-[0-9]{4}\z"), cycle_start_ms()))
     rules = {
         "bad_cycle_id": start.isNull(),
         "off_grid": start != policy.windows.start(start),
-        "wrong_month": suffix != epoch.month_label(epoch.utc_date(start)),
+        "wrong_month": suffix != epoch.month_label(epoch.utc_month(start)),
         "not_billable": ~policy.is_billable(),
         "empty_key": (F.col("subscription_id") == "") | (F.col("workflow_name") == ""),
         "wrong_cost": F.col("cost") != policy.cost(id_lists.entry_count(F.col("ids"))),

@@ -14,6 +14,7 @@ from meterloom.operators.billing import (
     billable_events,
     billing_month,
     count_events,
+    count_for_reuse,
     usable_events,
 )
 from meterloom.operators.parsing import valid_events
@@ -104,7 +105,7 @@ def window_size_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_billable_lists(events: DataFrame, lists: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """For every list and every month of a subscription with events, the cost under that list and now."""
     bill = ["month", "subscription_id"]
-    usage = count_events(usable_events(events), *bill, "event_name")
+    usage = count_for_reuse(usable_events(events), *bill, "event_name")
     proposed = (
         usage.join(lists.distinct(), "event_name")
         .groupBy("list_name", *bill)

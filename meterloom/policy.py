@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
 
 # The workflow steps that are charged for, once when they start and once when they end.
@@ -29,7 +30,7 @@ class FixedWindows:
 
     def __post_init__(self) -> None:
         if epoch.millis(self.length) < 1:
-            raise ValueError(f"a window lasts at least a millisecond, not {self.length}")
+            raise InvalidOption(f"a window lasts at least a millisecond, not {self.length}")
 
     def start(self, ms: Column) -> Column:
         """The start of the window that holds a time."""
@@ -73,9 +74,9 @@ class BillingPolicy:
 
     def __post_init__(self) -> None:
         if self.lateness < timedelta(0):
-            raise ValueError(f"lateness cannot be negative: {self.lateness}")
+            raise InvalidOption(f"lateness cannot be negative: {self.lateness}")
         if epoch.millis(self.firing_delay) < 1:
-            raise ValueError(f"the firing delay is at least a millisecond, not {self.firing_delay}")
+            raise InvalidOption(f"the firing delay is at least a millisecond, not {self.firing_delay}")
 
     def is_billable(self) -> Column:
         """Whether the row's ``event_name`` is charged."""

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.errors import InvalidOption
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,6 +18,11 @@ def build_session(app_name: str = "meterloom", settings: Mapping[str, str] | Non
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -24,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if not is_local(spark):
+        raise InvalidOption(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterloom-"))
     return spark.sparkContext.getCheckpointDir()
 

@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
+from meterloom.operators.joins import total_bytes
 from meterloom.schemas import BILLING_STORE, RECORD_KEY
+from meterloom.settings import MAX_BROADCAST_BYTES
 from meterloom.sinks.layouts import Field, Layout, fields
 from meterloom.sinks.tables import KeyedTable, Load, newest_per_key
 
 RECORD_COLUMNS = (*RECORD_KEY, "cost", "ids")
 
-MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
-_KEY_OVERHEAD_BYTES = 64
-
 _WRITER_KEY = (*RECORD_KEY, "stream_id")
 _SHARD_KEY = (*_WRITER_KEY, "shard")
 
@@ -61,9 +60,8 @@ class BillingStore:
     def records_of(self, keys: DataFrame) -> DataFrame:
         """The current records for some distinct keys, read from the folders of their months alone."""
         keys = keys.select(*RECORD_KEY)
-        key_bytes = F.octet_length(F.concat(*RECORD_KEY)) + _KEY_OVERHEAD_BYTES
-        bytes_by_month = dict(keys.groupBy(_cycle_month()).agg(F.sum(key_bytes)).collect())
-        if sum(bytes_by_month.values()) <= MAX_BROADCAST_KEY_BYTES:
+        bytes_by_month = dict(keys.groupBy(_cycle_month()).agg(total_bytes(keys)).collect())
+        if sum(bytes_by_month.values()) <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
             keys = F.broadcast(keys)
         nearby = self.table.read().where(F.col("cycle_month").isin(list(bytes_by_month)))
         return _resolve(nearby.join(keys, list(RECORD_KEY), "left_semi")).drop("version")

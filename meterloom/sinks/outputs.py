@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.session import scratch_path
 from meterloom.sinks.billing_store import STORE, BillingStore
@@ -28,9 +29,9 @@ class Outputs:
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.prefix):
-            raise ValueError(f"a table prefix is a letter, then letters, digits or '_', not {self.prefix!r}")
+            raise InvalidOption(f"a table prefix is a letter, then letters, digits or '_', not {self.prefix!r}")
         if not self.location or not Folder(self.spark, self.location).exists():
-            raise ValueError(f"the output location {self.location!r} does not exist")
+            raise InvalidOption(f"the output location {self.location!r} does not exist")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Outputs":

@@ -15,6 +15,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterloom.errors import ConcurrentWrite, InvalidOption
 from meterloom.folders import Folder
 from meterloom.sinks.layouts import Field, Layout
 
@@ -52,7 +53,7 @@ class Table:
         self._written_here: set[Load] = set()
         stored_schema = self.folder.remember("_schema", layout.schema)
         if stored_schema != layout.schema:
-            raise ValueError(f"{path} has the columns ({stored_schema}), not ({layout.schema})")
+            raise InvalidOption(f"{path} has the columns ({stored_schema}), not ({layout.schema})")
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows, unless the table has taken a load with this label before."""
@@ -98,7 +99,7 @@ class Table:
     def _write(self, label: str | None, rows_for: Callable[[int], DataFrame], first: int | None = None) -> Load:
         label = label or uuid.uuid4().hex
         if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a load label holds only letters, digits, '_', '.' and '-', not {label!r}")
+            raise InvalidOption(f"a load label holds only letters, digits, '_', '.' and '-', not {label!r}")
         before = self.loads()
         for load in before:
             if load.label == label:
@@ -109,7 +110,7 @@ class Table:
         writer = rows_for(number).write.format(self.layout.format).partitionBy(*self.layout.partition_by)
         writer.save(self.folder.child(draft))
         if self.loads()[-1:] != before[-1:]:
-            raise RuntimeError(f"another job wrote to {self.folder.path} meanwhile; run this one again")
+            raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile; run this one again")
         self.folder.rename(draft, load.folder)
         self._written_here.add(load)
         return load

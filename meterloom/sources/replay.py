@@ -6,46 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.folders import Folder
-from meterloom.session import scratch_path
+from meterloom.schemas import USAGE_MESSAGES
+from meterloom.settings import REPLAY_MIN_BATCHES
+from meterloom.sinks.layouts import Layout, fields
+from meterloom.sinks.outputs import Outputs
+from meterloom.sinks.tables import input_label
 from meterloom.sources import datasets
 from meterloom.sources.topics import parquet_topic
 
-MIN_BATCHES_SETTING = "spark.meterloom.replay.minBatches"
-DEFAULT_MIN_BATCHES = 2
 MESSAGES_PER_FILE = 2_000_000
 
+REPLAYED_MESSAGE = Layout("ReplayedMessage", fields(USAGE_MESSAGES))
 
-def recorded_topic(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
-    """The replay of a data folder's messages, in at least as many batches as asked for here and by the session."""
-    configured = int(spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
-    return replay(datasets.usage_messages(spark, data_dir), max(min_batches, configured))
 
+def recorded_topic(data_dir: str, outputs: Outputs, min_batches: int = 1) -> DataFrame:
+    """A stream of all of a data folder's messages by ascending ``message_ms``, those without one first."""
+    spark = outputs.spark
+    folder = lay_out_topic(datasets.usage_messages(spark, data_dir), outputs, min_batches)
+    return parquet_topic(spark, folder, files_per_batch(spark))
 
-def replay(messages: DataFrame, min_batches: int = DEFAULT_MIN_BATCHES) -> DataFrame:
-    """A stream of all the messages by ascending ``message_ms``, those without one first.
 
-    The messages are laid out in the shared folder as files that each cover a range of time. A batch takes
-    one file per core, and more messages make more batches rather than larger ones.
+def files_per_batch(spark: SparkSession) -> int:
+    """A batch of a replay takes one file per core, so more messages make more batches, not larger ones."""
+    return spark.sparkContext.defaultParallelism
+
+
+def lay_out_topic(messages: DataFrame, outputs: Outputs, min_batches: int = 1) -> str:
+    """Write messages as files that each cover a range of time, and return their folder.
+
+    There are files for at least as many batches as are asked for here and by the session. The folder lies
+    with the outputs and is written once, so a stream that is started again finds the files it has seen.
     """
-    spark = messages.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
-    files = max(min_batches * files_per_batch, math.ceil(messages.count() / MESSAGES_PER_FILE))
-    topic = Folder(spark, scratch_path(spark, "topic"))
-    # The id and the input split break ties, so one busy instant or one much-repeated message spans files too.
-    ranges = messages.withColumn("split", F.spark_partition_id()).repartitionByRange(
-        files, "message_ms", "message_id", "split"
-    )
-    ranges.drop("split").write.parquet(topic.path)
-    _date_in_order(topic)
-    return parquet_topic(spark, topic.path, files_per_batch)
+    spark, table, label = outputs.spark, outputs.table(REPLAYED_MESSAGE), input_label(messages)
+    load = table.find(label)
+    if load is None:
+        batches = max(min_batches, REPLAY_MIN_BATCHES.of(spark))
+        files = max(batches * files_per_batch(spark), math.ceil(messages.count() / MESSAGES_PER_FILE))
+        # The id and the input split break ties, so a busy instant or a much-repeated message spans files too.
+        splits = messages.withColumn("split", F.spark_partition_id())
+        ranges = splits.repartitionByRange(files, "message_ms", "message_id", "split")
+        load = table.append(ranges.sortWithinPartitions("message_ms"), label)
+    _date_in_order(Folder(spark, table.path_of(load)))
+    return table.path_of(load)
 
 
 def _date_in_order(topic: Folder) -> None:
     """Give the files the modification times by which Spark's file source will take them in range order."""
     names = [name for name in topic.names() if name.startswith("part-")]
     names.sort(key=lambda name: int(name.split("-")[1]))
-    first_ms = topic.modified_ms(names[0]) - len(names)
+    first_ms = topic.modified_ms(names[0])
     for offset, name in enumerate(names):
         topic.set_modified_ms(name, first_ms + offset)
-    if topic.modified_ms(names[0]) != first_ms:
+    if topic.modified_ms(names[-1]) != first_ms + len(names) - 1:
         raise OSError(f"a replay needs a file system that can set modification times, unlike {topic.path}")

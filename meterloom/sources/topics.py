@@ -1,16 +1,18 @@
 """Live sources of usage messages.
 
 Each gives a stream of ``message_id``, ``line`` and ``message_ms``, the time of publishing that serves
-as the stream's clock. A fourth column, ``delivery``, is a hash of where in the source the message
-lies. It tells redelivered copies apart and comes out the same when a batch is read again.
+as the stream's clock. A fourth column, ``stretch``, is a hash of the short stretch of the source in
+which the message lies. Jobs salt by it: it spreads a flood of messages, even of exact copies, keeps
+neighbours together so that they can be combined, and is the same when a batch is read again.
 """
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.functions import wire
 from meterloom.schemas import USAGE_MESSAGES
@@ -19,6 +21,7 @@ TIME_HEADER = "timestamp_ms"
 SOURCE_FORMS = "parquet:<folder>, text:<folder> or kafka:<host:port,...>/<topic>"
 
 _OFFSET_BITS = 48
+_STRETCH_BITS = 10
 
 
 def open_topic(spark: SparkSession, source: str, max_per_batch: int | None = None) -> DataFrame:
@@ -33,15 +36,15 @@ def open_topic(spark: SparkSession, source: str, max_per_batch: int | None = Non
         return kafka_messages(reader.options(includeHeaders=True, **options).load())
     if kind in ("parquet", "text") and address:
         if not Folder(spark, address).exists():
-            raise ValueError(f"the source folder {address!r} does not exist")
+            raise InvalidOption(f"the source folder {address!r} does not exist")
         return (parquet_topic if kind == "parquet" else text_topic)(spark, address, max_per_batch)
-    raise ValueError(f"a source is {SOURCE_FORMS}, not {source!r}")
+    raise InvalidOption(f"a source is {SOURCE_FORMS}, not {source!r}")
 
 
 def parquet_topic(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Messages from the Parquet files that appear in a folder, oldest file first."""
     messages = _paced(spark, "maxFilesPerTrigger", files_per_batch).schema(USAGE_MESSAGES).parquet(folder)
-    return messages.withColumn("delivery", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return messages.select("*", _stretch("_metadata.file_name", "_metadata.row_index"))
 
 
 def text_topic(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,7 +54,8 @@ def text_topic(spark: SparkSession, folder: str, files_per_batch: int | None = N
         F.lit(None).cast("bigint").alias("message_id"),
         F.col("value").alias("line"),
         F.unix_millis("_metadata.file_modification_time").alias("message_ms"),
-        F.xxhash64("_metadata.file_name").alias("delivery"),
+        # Text files tell no line numbers, so there a stretch is the equal lines of a file.
+        F.xxhash64("_metadata.file_name", "value").alias("stretch"),
     )
 
 
@@ -64,9 +68,13 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         message_id.alias("message_id"),
         F.col("value").cast("string").alias("line"),
         F.coalesce(stamped_ms, F.unix_millis("timestamp")).alias("message_ms"),
-        F.xxhash64(message_id).alias("delivery"),
+        _stretch("partition", "offset"),
     )
 
 
+def _stretch(part: str, position: str) -> Column:
+    return F.xxhash64(part, F.shiftright(position, _STRETCH_BITS)).alias("stretch")
+
+
 def _paced(spark: SparkSession, option: str, limit: int | None) -> DataStreamReader:
     return spark.readStream if limit is None else spark.readStream.option(option, limit)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions import epoch
 from meterloom.metrics import PARSE_ERRORS
 from meterloom.operators import parsing
-from meterloom.operators.ordered import scan_in_order
+from meterloom.operators.ordered import Scan
 from meterloom.operators.skew import probe
 from meterloom.session import cached
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE, Field, Layout, fields
@@ -44,13 +44,13 @@ def start_archive(messages: DataFrame, runner: Runner) -> StreamingQuery:
     parsed = parsing.parse_messages(messages).observe("parsing", F.count("reject_reason").alias(PARSE_ERRORS))
     # A valid line is not written anywhere, so it need not take room in the cached batch.
     slim = parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
-    return runner.start("archive", slim.drop("message_ms", "delivery", "readable_time"), write)
+    return runner.start("archive", slim.drop("message_ms", "stretch", "readable_time"), write)
 
 
-def stream_event_archive(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_event_archive(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Stream the messages into the seven-column text archive, and return the archive."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_archive(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_archive(recorded_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(METERED_EVENT).read()
 
 
@@ -77,17 +77,16 @@ def start_error_counter(messages: DataFrame, runner: Runner) -> StreamingQuery:
 def hourly_parse_errors(outputs: Outputs) -> DataFrame:
     """The counter's course by the hour. Messages without a usable time come first, under a null hour."""
     table = _hourly_counts(outputs)
-    hours = scan_in_order(
-        table.current(), probe(table.read(), ["counter"]), ["hour_ms"], {"errors_so_far": F.col("parse_errors")}
-    )
+    course = Scan(["hour_ms"], {"errors_so_far": F.col("parse_errors")})
+    hours = course.over(table.current(), probe(table.read(), ["counter"]))
     hour_start = F.timestamp_millis("hour_ms").alias("hour_start")
     return hours.select(hour_start, "message_count", "parse_errors", "errors_so_far")
 
 
-def stream_parse_error_counter(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_parse_error_counter(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Keep the job-wide count of parse errors on the stream, and return its course by the hour."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_error_counter(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_error_counter(recorded_topic(data_dir, runner.outputs), runner))
     return hourly_parse_errors(runner.outputs)
 
 

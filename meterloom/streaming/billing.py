@@ -16,7 +16,6 @@ from meterloom.plans.store import merge_into_store, writable_store
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import RECORD_KEY
 from meterloom.sinks.layouts import Layout, fields
-from meterloom.sinks.outputs import Outputs
 from meterloom.sources import datasets
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
@@ -53,7 +52,7 @@ def record_shards(events: DataFrame, policy: BillingPolicy, deduplicate: bool =
         event = F.struct("id", "user_name", "correlation_id", "timestamp_ms")
         salt, ids = F.xxhash64(event), F.collect_set(event)["id"]
     else:
-        salt, ids = F.xxhash64("id", "delivery"), F.collect_list("id")
+        salt, ids = F.col("stretch"), F.collect_list("id")
     shards = events.groupBy(EXPIRY, *WINDOW_KEY, F.pmod(salt, SHARDS).alias("shard")).agg(
         F.size(ids).alias("event_count"), id_lists.join_sorted(ids).alias("ids")
     )
@@ -73,18 +72,18 @@ def start_billing(
     )
 
 
-def stream_billing_upsert(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_billing_upsert(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run live billing on top of an existing store, each result overwriting the record of its key."""
-    runner = Runner.until_drained(spark, outputs)
+    runner = runner or Runner.scratch(spark)
     store = writable_store(spark, data_dir, runner.outputs)
-    await_all(start_billing(recorded_topic(spark, data_dir), runner))
+    await_all(start_billing(recorded_topic(data_dir, runner.outputs), runner))
     return store.records()
 
 
-def stream_deduplicated_billing(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_deduplicated_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run live billing so that redelivered and retried messages are charged only once."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_billing(recorded_topic(spark, data_dir), runner, deduplicate=True))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_billing(recorded_topic(data_dir, runner.outputs), runner, deduplicate=True))
     return runner.outputs.billing_store().records()
 
 
@@ -101,10 +100,10 @@ def start_priced_billing(
     return runner.start("priced_billing", counts, write, "update")
 
 
-def stream_priced_billing(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_priced_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run live billing with each subscription's newest agreed prices instead of the flat price."""
-    runner = Runner.until_drained(spark, outputs)
-    messages = recorded_topic(spark, data_dir)
+    runner = runner or Runner.scratch(spark)
+    messages = recorded_topic(data_dir, runner.outputs)
     await_all(start_priced_billing(messages, runner, lambda: datasets.unit_prices(spark, data_dir)))
     return runner.outputs.keyed_table(PRICED_RECORD, RECORD_KEY).current()
 
@@ -123,9 +122,9 @@ def start_merged_billing(messages: DataFrame, runner: Runner, policy: BillingPol
     )
 
 
-def stream_billing_merge(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_billing_merge(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Bill incrementally: add each batch's events to their stored records, however late they come."""
-    runner = Runner.until_drained(spark, outputs)
+    runner = runner or Runner.scratch(spark)
     store = writable_store(spark, data_dir, runner.outputs)
-    await_all(start_merged_billing(recorded_topic(spark, data_dir), runner))
+    await_all(start_merged_billing(recorded_topic(data_dir, runner.outputs), runner))
     return store.records()

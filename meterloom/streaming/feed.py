@@ -25,6 +25,7 @@ from meterloom.streaming.runner import Batch, Runner
 
 # A replay plays weeks of messages within seconds, so its wall clock is sped up to match.
 REPLAY_FIRING_DELAY = timedelta(seconds=1)
+REPLAY_INTERVAL = timedelta(milliseconds=100)
 
 _GROUP = ("window_start_ms", *CHARGE_KEY)
 
@@ -59,6 +60,18 @@ class BillingFeed:
         self.open = outputs.table(OPEN_TOTAL)
         self.caught_up = threading.Event()
 
+    def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        """Run the feed. The runner's interval is how often it looks for totals that are due."""
+        beats = runner.outputs.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        with_beats = messages.select("line", "message_ms").unionByName(
+            beats.select(F.col("value").alias("beat")), allowMissingColumns=True
+        )
+
+        def write(rows: DataFrame, batch: Batch) -> None:
+            self.take(rows.where(F.col("beat").isNull()), time.time_ns() // 1_000_000, batch.label)
+
+        return runner.start("feed", with_beats, write)
+
     def take(self, messages: DataFrame, now_ms: int, label: str) -> None:
         """Add the messages read at wall time ``now_ms``, if any, and publish the totals that are due."""
         message_count, clock_ms = messages.agg(F.count("*"), F.max("message_ms")).first()
@@ -112,29 +125,16 @@ class BillingFeed:
         return judged.where(is_due | F.col("carried"))
 
 
-def start_feed(messages: DataFrame, runner: Runner, feed: BillingFeed | None = None) -> StreamingQuery:
-    """Run the feed. The runner's interval is how often it looks for totals that are due."""
-    feed = feed or BillingFeed(runner.outputs)
-    beats = runner.outputs.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    with_beats = messages.select("line", "message_ms").unionByName(
-        beats.select(F.col("value").alias("beat")), allowMissingColumns=True
-    )
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        feed.take(rows.where(F.col("beat").isNull()), time.time_ns() // 1_000_000, batch.label)
-
-    return runner.start("feed", with_beats, write)
-
-
-def live_billing_feed(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def live_billing_feed(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run the wall-clock feed over the recorded topic until it is idle with nothing due, and return the feed."""
-    runner = Runner(outputs or Outputs.scratch(spark), interval=timedelta(0))
+    runner = replace(runner or Runner.scratch(spark), interval=REPLAY_INTERVAL)
     feed = BillingFeed(runner.outputs, replace(STANDARD, firing_delay=REPLAY_FIRING_DELAY))
-    query = start_feed(recorded_topic(spark, data_dir), runner, feed)
+    query = feed.start(recorded_topic(data_dir, runner.outputs), runner)
     try:
-        while query.isActive and not feed.caught_up.wait(1):
+        while query.isActive and not feed.caught_up.wait(timeout=1):
             continue
+        if error := query.exception():
+            raise error
     finally:
         query.stop()
-    query.awaitTermination()
     return feed.published.read()

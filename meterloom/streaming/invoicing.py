@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
 from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
-from meterloom.operators.billing import WINDOW_KEY, billing_month, count_events, rate
+from meterloom.operators.billing import WINDOW_KEY, billing_month, count_events, cycle_start_ms, rate
 from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy
 from meterloom.schemas import RECORD_KEY
 from meterloom.session import cached
@@ -34,16 +35,11 @@ def start_invoicing(messages: DataFrame, runner: Runner, policy: BillingPolicy =
         with cached(shards):
             if shards.count() == 0:
                 return
-            store.upsert_shards(shards, batch.stream_id, batch.label)
-            revisions = store.records_of(shards.select(*RECORD_KEY).distinct()).withColumns(
-                {
-                    "window_start_ms": epoch.parse_time_label(
-                        F.left("billing_cycle_id", F.lit(epoch.TIME_LABEL_LENGTH))
-                    ),
-                    "batch_id": F.lit(batch.number),
-                }
-            )
-            invoices.append(revisions, batch.label)
+            load = store.upsert_shards(shards, batch.stream_id, batch.label)
+            records = store.records_of(shards.select(*RECORD_KEY).distinct())
+            # Unlike the stream's batch numbers, the store's load numbers keep rising under a new checkpoint.
+            revision = {"window_start_ms": cycle_start_ms(), "batch_id": F.lit(load.number)}
+            invoices.append(records.withColumns(revision), batch.label)
 
     shards = record_shards(billed_events(messages, policy, runner.disorder), policy)
     return runner.start("invoicing", shards, write, "update")
@@ -54,17 +50,17 @@ def latest_invoice_lines(outputs: Outputs) -> DataFrame:
     return newest_per_key(outputs.table(INVOICE_REVISION).read(), INVOICE_LINE_KEY, version="batch_id")
 
 
-def stream_invoice_table(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_invoice_table(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Append every cumulative 10-minute result to the invoice table, and return the latest revisions."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_invoicing(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_invoicing(recorded_topic(data_dir, runner.outputs), runner))
     return latest_invoice_lines(runner.outputs)
 
 
-def stream_monthly_invoices(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_monthly_invoices(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Keep running calendar-month invoice lines, taking late events until three days after the month ends."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_invoicing(recorded_topic(spark, data_dir), runner, MONTHLY))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_invoicing(recorded_topic(data_dir, runner.outputs), runner, MONTHLY))
     return latest_invoice_lines(runner.outputs).drop("batch_id")
 
 
@@ -89,10 +85,10 @@ def start_final_billing(
     return runner.start("final_billing", shards.select(*WINDOW_KEY, "event_count", "ids"), write)
 
 
-def stream_two_minute_billing(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_two_minute_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Bill all events in 2-minute windows of message time, and return the records of the closed windows."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_final_billing(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_final_billing(recorded_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(BILLING_RECORD).read()
 
 
@@ -110,13 +106,13 @@ def start_month_close(messages: DataFrame, runner: Runner, policy: BillingPolicy
         table.append(rate(invoices, policy.unit_cost), batch.label)
 
     if policy.windows != MONTHLY.windows:
-        raise ValueError("months can only be closed under a policy with calendar-month windows")
+        raise InvalidOption("months can only be closed under a policy with calendar-month windows")
     lines = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
     return runner.start("month_close", lines, write)
 
 
-def stream_month_close(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_month_close(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Issue each subscription's final monthly invoice exactly once, after three days of grace."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_month_close(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_month_close(recorded_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(CLOSED_INVOICE).read()

@@ -2,21 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions import epoch
 from meterloom.operators.billing import billable_events, count_events, is_late, rate, window_start
 from meterloom.operators.parsing import valid_events
+from meterloom.plans.store import merge_into_store
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, METERED_EVENTS
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources.replay import recorded_topic
+from meterloom.streaming.billing import start_billing
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
-from meterloom.streaming.runner import Runner, await_all
+from meterloom.streaming.runner import Runner, await_all, start_all
+
+MAX_LEAD = timedelta(minutes=10)
 
 LATE_EVENT = Layout(
     "LateEvent",
@@ -42,40 +46,59 @@ def start_late_capture(messages: DataFrame, runner: Runner, policy: BillingPolic
     return runner.start("late_capture", late, lambda rows, batch: table.append(rows, batch.label))
 
 
-def stream_dropped_late_events(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_dropped_late_events(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Capture the billable events that came too late for their window, so that they can be charged afterwards."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_late_capture(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_late_capture(recorded_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(LATE_EVENT).read()
 
 
+def settle_late_events(outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
+    """Merge the captured late events into the billing store, each load of them once.
+
+    Run it while billing is stopped and has read at least as far as the capture, so that the records of
+    those windows are final.
+    """
+    store, late = outputs.billing_store(), outputs.table(LATE_EVENT)
+    settled = {load.label for load in store.table.loads()}
+    for load in late.live_loads():
+        if load.label not in settled:
+            events = late.read(load).withColumn("timestamp_ms", F.unix_millis("window_start"))
+            merge_into_store(store, events.drop("window_start"), load.label, policy, keep_empty_ids=True)
+
+
+def late_event_settlement(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
+    """Bill the stream live, then charge what came too late onto the same records, and return the store."""
+    runner = runner or Runner.scratch(spark)
+    messages = recorded_topic(data_dir, runner.outputs)
+    await_all(*start_all(lambda: start_billing(messages, runner), lambda: start_late_capture(messages, runner)))
+    settle_late_events(runner.outputs)
+    return runner.outputs.billing_store().records()
+
+
+def is_trusted(max_lead: timedelta) -> Column:
+    """Whether an event is known to be dated at most ``max_lead`` after its publishing."""
+    return F.coalesce(F.col("message_ms") >= F.col("timestamp_ms") - epoch.millis(max_lead), F.lit(False))
+
+
 def start_event_time_billing(
-    messages: DataFrame,
-    runner: Runner,
-    policy: BillingPolicy = STANDARD,
-    max_lead: timedelta = timedelta(minutes=10),
-) -> list[StreamingQuery]:
+    messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD, max_lead: timedelta = MAX_LEAD
+) -> StreamingQuery:
     """Bill with the events' own times as the clock; every trusted event advances it, billable or not.
 
-    One event from the far future would expire every window at once. So an event is trusted only if it is
-    dated at most ``max_lead`` after its publishing, and a second stream puts the others in quarantine.
+    Events that are not trusted are left out, because one from the far future would expire every window.
     """
-    totals, quarantine = window_totals(runner.outputs), runner.outputs.table(UNTRUSTED_EVENT)
-    events, ms = valid_events(messages), F.col("timestamp_ms")
-    trusted = F.coalesce(F.col("message_ms") >= ms - epoch.millis(max_lead), F.lit(False))
-    billable = billable_events(with_clock(events.where(trusted), ms, runner.disorder), policy)
+    totals, trusted = window_totals(runner.outputs), valid_events(messages).where(is_trusted(max_lead))
+    billable = billable_events(with_clock(trusted, F.col("timestamp_ms"), runner.disorder), policy)
     counts = count_events(expiring_at(billable, F.col("deadline_ms")), EXPIRY, "window_start_ms", *CHARGE_KEY)
-    return [
-        runner.start(
-            "event_time_billing",
-            rate(counts, policy.unit_cost).select("*", window_start()),
-            lambda rows, batch: totals.upsert(rows, batch.label),
-            "update",
-        ),
-        runner.start(
-            "untrusted_events", events.where(~trusted), lambda rows, batch: quarantine.append(rows, batch.label)
-        ),
-    ]
+    rated = rate(counts, policy.unit_cost).select("*", window_start())
+    return runner.start("event_time_billing", rated, lambda rows, batch: totals.upsert(rows, batch.label), "update")
+
+
+def start_untrusted_capture(messages: DataFrame, runner: Runner, max_lead: timedelta = MAX_LEAD) -> StreamingQuery:
+    """Put the events that event-time billing does not trust in quarantine."""
+    table, untrusted = runner.outputs.table(UNTRUSTED_EVENT), valid_events(messages).where(~is_trusted(max_lead))
+    return runner.start("untrusted_capture", untrusted, lambda rows, batch: table.append(rows, batch.label))
 
 
 def window_totals(outputs: Outputs) -> KeyedTable:
@@ -83,8 +106,13 @@ def window_totals(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table(WINDOW_TOTAL, ["window_start", *CHARGE_KEY])
 
 
-def stream_watermark_billing(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_watermark_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Bill a stream whose progress is judged from event times, guarded against future-dated events."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(*start_event_time_billing(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    messages = recorded_topic(data_dir, runner.outputs)
+    await_all(
+        *start_all(
+            lambda: start_event_time_billing(messages, runner), lambda: start_untrusted_capture(messages, runner)
+        )
+    )
     return window_totals(runner.outputs).current()

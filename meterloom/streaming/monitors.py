@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.operators.billing import billable_events, billing_month, count_events
-from meterloom.operators.ordered import scan_in_order
+from meterloom.operators.ordered import Scan
 from meterloom.operators.parsing import valid_events
 from meterloom.operators.skew import probe
 from meterloom.operators.steps import STEP_KEY, in_a_run, step_events
@@ -76,10 +76,10 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def stream_open_steps(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_open_steps(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Track which workflow steps were charged for a start without an end, or an end without a start."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_step_tracking(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_step_tracking(recorded_topic(data_dir, runner.outputs), runner))
     return open_steps(runner.outputs).current()
 
 
@@ -90,7 +90,7 @@ def crossings(spend: DataFrame, thresholds: Sequence[int], policy: BillingPolicy
         spend: an ``event_count`` per subscription, month and ``message_ms``. The row with a null time holds
             what was spent before, and raises no alert.
     """
-    running = scan_in_order(spend, probe(spend, _BILL), ["message_ms"], {"so_far": F.col("event_count")})
+    running = Scan(["message_ms"], {"so_far": F.col("event_count")}).over(spend, probe(spend, _BILL))
     after, before = policy.cost(F.col("so_far")), policy.cost(F.col("so_far") - F.col("event_count"))
     return (
         running.where(F.col("message_ms").isNotNull())
@@ -123,8 +123,8 @@ def start_spend_alerts(
     return runner.start("spend_alerts", billable.select("subscription_id", billing_month(), "message_ms"), write)
 
 
-def stream_spend_alerts(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_spend_alerts(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Raise an alert once when a subscription's spending in a month reaches each budget threshold."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(start_spend_alerts(recorded_topic(spark, data_dir), runner))
+    runner = runner or Runner.scratch(spark)
+    await_all(start_spend_alerts(recorded_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(SPEND_ALERT).read()

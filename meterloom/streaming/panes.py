@@ -85,13 +85,25 @@ class PaneLog:
         self.fired = outputs.table(PANE)
         self.open = outputs.table(OPEN_PANE)
 
+    def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        """Log each pane once the stream's message time has reached its firing time."""
+
+        def write(batch_messages: DataFrame, batch: Batch) -> None:
+            newest_ms = batch_messages.agg(F.max("message_ms")).first()[0]
+            if newest_ms is not None:
+                self.take(batch_messages, newest_ms - epoch.millis(runner.disorder), batch.label)
+
+        return runner.start("panes", messages.select("line", "message_ms"), write)
+
     def take(self, messages: DataFrame, clock_ms: int, label: str) -> None:
         """Add a batch of messages, and fire the panes that are due by ``clock_ms``."""
         self._advance(extend_panes(self.open.read().where("carried"), messages, self.policy), clock_ms, label)
 
     def flush(self) -> None:
         """Fire every waiting pane and release all windows, for when the input has ended for good."""
-        self._advance(self.open.read().where("carried").withColumn("is_last", F.lit(True)), _END_OF_TIME_MS, "end")
+        if loads := self.open.loads():
+            waiting = self.open.read().where("carried").withColumn("is_last", F.lit(True))
+            self._advance(waiting, _END_OF_TIME_MS, loads[-1].label.removesuffix(".end") + ".end")
 
     def _advance(self, panes: DataFrame, clock_ms: int, label: str) -> None:
         start, fired_ms = F.col("window_start_ms"), F.col("fired_ms")
@@ -111,22 +123,10 @@ class PaneLog:
         self.open.discard_superseded()
 
 
-def start_panes(messages: DataFrame, runner: Runner, log: PaneLog | None = None) -> StreamingQuery:
-    """Append each pane to the pane log once the stream's message time has reached its firing time."""
-    log = log or PaneLog(runner.outputs)
-
-    def write(batch_messages: DataFrame, batch: Batch) -> None:
-        newest_ms = batch_messages.agg(F.max("message_ms")).first()[0]
-        if newest_ms is not None:
-            log.take(batch_messages, newest_ms - epoch.millis(runner.disorder), batch.label)
-
-    return runner.start("panes", messages.select("line", "message_ms"), write)
-
-
-def stream_billing_panes(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Emit every early, on-time and late billing result of the stream, and return the pane log."""
-    runner = Runner.until_drained(spark, outputs)
+    runner = runner or Runner.scratch(spark)
     log = PaneLog(runner.outputs)
-    await_all(start_panes(recorded_topic(spark, data_dir), runner, log))
+    await_all(log.start(recorded_topic(data_dir, runner.outputs), runner))
     log.flush()
     return log.fired.read()

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,16 +13,11 @@ from meterloom.folders import Folder
 from meterloom.functions import epoch
 from meterloom.metrics import log_metric
 from meterloom.policy import STANDARD
-from meterloom.session import cached, default_settings
+from meterloom.session import cached, default_settings, is_local
 from meterloom.sinks.outputs import Outputs
 
-# State lives off the heap, and a batch uploads only its changes to it.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -60,9 +56,9 @@ class Runner:
     after_batch: Callable[[Batch], None] | None = None
 
     @classmethod
-    def until_drained(cls, spark: SparkSession, outputs: Outputs | None = None) -> "Runner":
-        """A runner that stops at the end of its input, writing to scratch outputs unless given others."""
-        return cls(outputs or Outputs.scratch(spark), interval=None)
+    def scratch(cls, spark: SparkSession) -> "Runner":
+        """A runner that writes to empty scratch outputs and stops at the end of its input."""
+        return cls(Outputs.scratch(spark), interval=None)
 
     def start(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Start or resume the stream with a name, handing each batch of ``rows`` to ``sink``."""
@@ -90,7 +86,7 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{epoch.millis(self.interval)} milliseconds")
-        with default_settings(spark, _STATE_SETTINGS):
+        with default_settings(spark, _state_settings(spark)):
             return writer.foreachBatch(write).start(checkpointLocation=checkpoint.path)
 
 
@@ -103,3 +99,25 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start several streams, or leave none running if one of them cannot be started."""
+    with ExitStack() as undo:
+        queries = []
+        for start in starters:
+            queries.append(start())
+            undo.callback(queries[-1].stop)
+        undo.pop_all()
+    return queries
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State lives off the heap and a batch uploads only its changes. One machine keeps a store per core."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE
 from meterloom.sinks.outputs import Outputs
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources import datasets
+from meterloom.sources.replay import files_per_batch, lay_out_topic, recorded_topic
+from meterloom.sources.topics import open_topic
 from meterloom.streaming.archiving import start_archive
 from meterloom.streaming.billing import start_billing
-from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.runner import Batch, Runner, await_all, start_all
 
 
 class PlannedStop(Exception):
@@ -25,18 +27,25 @@ def start_service(messages: DataFrame, runner: Runner, policy: BillingPolicy = S
 
     The archive branches off before the filter and the window, so it also keeps what is not billed.
     """
-    archive = start_archive(messages, runner)
-    try:
-        return [archive, start_billing(messages, runner, policy)]
-    except Exception:
-        archive.stop()
-        raise
+    return start_all(lambda: start_archive(messages, runner), lambda: start_billing(messages, runner, policy))
+
+
+def run_service(
+    source: str, runner: Runner, policy: BillingPolicy = STANDARD, max_per_batch: int | None = None
+) -> None:
+    """The service's entry point: run it on a source until it is stopped, or drained if the runner says so.
+
+    A bad source is refused here, and a missing output location or bad table prefix by the runner's
+    ``Outputs``, all before anything is written.
+    """
+    await_all(*start_service(open_topic(runner.outputs.spark, source, max_per_batch), runner, policy))
 
 
-def metering_service(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
-    """Run the live service over the recorded topic, from empty outputs, and return the billing store."""
-    runner = Runner.until_drained(spark, outputs)
-    await_all(*start_service(recorded_topic(spark, data_dir), runner))
+def metering_service(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
+    """Run the live service over the recorded topic, and return the billing store."""
+    runner = runner or Runner.scratch(spark)
+    folder = lay_out_topic(datasets.usage_messages(spark, data_dir), runner.outputs)
+    run_service(f"parquet:{folder}", runner, max_per_batch=files_per_batch(spark))
     return runner.outputs.billing_store().records()
 
 
@@ -78,13 +87,13 @@ def await_planned_stop(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def metering_restart(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+def metering_restart(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Stop the service in mid-stream, start it again, and return control totals for all its outputs.
 
     The first batch is finished, the second is written twice, and the rest is unread at the stop.
     """
-    runner = Runner.until_drained(spark, outputs)
-    messages = recorded_topic(spark, data_dir, min_batches=3)
+    runner = runner or Runner.scratch(spark)
+    messages = recorded_topic(data_dir, runner.outputs, min_batches=3)
     await_planned_stop(*start_service(messages, stopping_after(runner, batch_number=1)))
     await_all(*start_service(messages, runner))
     return control_totals(runner.outputs)
