@@ -23,7 +23,8 @@ def segment_by_step_mix(events: DataFrame, segments: int = 5, seed: int = 0) ->
         assigned = mixes.withColumn("segment", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=list(STEPS), outputCol="features").transform(mixes)
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, predictionCol="segment")
+        # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, solver="row", predictionCol="segment")
         assigned = k_means.fit(vectors).transform(vectors)
     # One row per segment, which bounds the broadcast.
     means = F.broadcast(assigned.groupBy("segment").agg(*(F.avg(step).alias(f"mean_{step}") for step in STEPS)))

@@ -11,11 +11,16 @@ from meterloom.errors import InvalidOption
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression slows down each batch of a stream.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "meterloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. The master and the sizing come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

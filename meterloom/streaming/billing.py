@@ -16,6 +16,8 @@ from meterloom.plans.store import merge_into_store, writable_store
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import RECORD_KEY
 from meterloom.sinks.layouts import Layout, fields
+from meterloom.sinks.outputs import Outputs
+from meterloom.sinks.tables import KeyedTable
 from meterloom.sources import datasets
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
@@ -87,11 +89,16 @@ def stream_deduplicated_billing(spark: SparkSession, data_dir: str, runner: Runn
     return runner.outputs.billing_store().records()
 
 
+def priced_records(outputs: Outputs) -> KeyedTable:
+    """The keyed store of records rated at agreed prices."""
+    return outputs.keyed_table(PRICED_RECORD, RECORD_KEY)
+
+
 def start_priced_billing(
     messages: DataFrame, runner: Runner, read_prices: Callable[[], DataFrame], policy: BillingPolicy = STANDARD
 ) -> StreamingQuery:
     """Upsert records rated at the newest agreed prices, which are read afresh for every batch."""
-    table = runner.outputs.keyed_table(PRICED_RECORD, RECORD_KEY)
+    table = priced_records(runner.outputs)
     counts = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
 
     def write(records: DataFrame, batch: Batch) -> None:
@@ -105,7 +112,7 @@ def stream_priced_billing(spark: SparkSession, data_dir: str, runner: Runner | N
     runner = runner or Runner.scratch(spark)
     messages = recorded_topic(data_dir, runner.outputs)
     await_all(start_priced_billing(messages, runner, lambda: datasets.unit_prices(spark, data_dir)))
-    return runner.outputs.keyed_table(PRICED_RECORD, RECORD_KEY).current()
+    return priced_records(runner.outputs).current()
 
 
 def start_merged_billing(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:

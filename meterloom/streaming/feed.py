@@ -37,13 +37,13 @@ FEED = Layout(
     ),
 )
 
-# After a batch: the totals that it published, and those whose window is open or that wait for their turn.
+# The running totals after a batch. Those that it published have a ``published_ms``.
 OPEN_TOTAL = Layout(
     "OpenTotal",
     fields(
         "window_start_ms bigint, subscription_id string, event_name string, workflow_name string, "
         "revision int, event_count bigint, newest_message_ms bigint, due_ms bigint, published_ms bigint, "
-        "carried boolean"
+        "expired boolean"
     ),
 )
 
@@ -76,7 +76,7 @@ class BillingFeed:
         """Add the messages read at wall time ``now_ms``, if any, and publish the totals that are due."""
         message_count, clock_ms = messages.agg(F.count("*"), F.max("message_ms")).first()
         if message_count == 0 and not self.open.find(label):
-            next_due_ms = self._running_totals().agg(F.min("due_ms")).first()[0]
+            next_due_ms = self.running_totals().agg(F.min("due_ms")).first()[0]
             if next_due_ms is None:
                 self.caught_up.set()
             if next_due_ms is None or next_due_ms > now_ms:
@@ -90,9 +90,11 @@ class BillingFeed:
         self.published.append(rate(due, self.policy.unit_cost), label)
         self.open.discard_superseded()
 
-    def _running_totals(self) -> DataFrame:
+    def running_totals(self) -> DataFrame:
+        """The totals that are still kept: those of open windows, and those that wait for their ``due_ms``."""
         still_due = F.when(F.col("published_ms").isNull(), F.col("due_ms"))
-        return self.open.read().where("carried").withColumn("due_ms", still_due).drop("published_ms", "carried")
+        totals = self.open.read().withColumn("due_ms", still_due).drop("published_ms")
+        return totals.where(~F.col("expired") | F.col("due_ms").isNotNull())
 
     def _advance(self, messages: DataFrame, now_ms: int, clock_ms: int | None) -> DataFrame:
         arrivals = billable_events(valid_events(messages), self.policy).where(~is_late())
@@ -102,27 +104,27 @@ class BillingFeed:
             F.lit(1).alias("event_count"),
             F.col("message_ms").alias("newest_message_ms"),
             F.lit(now_ms + epoch.millis(self.policy.firing_delay)).alias("due_ms"),
+            F.lit(False).alias("expired"),
         )
+        past_deadline = self.policy.deadline(F.col("window_start_ms")) <= F.lit(clock_ms)
         totals = (
-            increments.unionByName(self._running_totals())
+            increments.unionByName(self.running_totals())
             .groupBy(*_GROUP)
             .agg(
                 F.max("revision").alias("revision"),
                 F.sum("event_count").alias("event_count"),
                 F.max("newest_message_ms").alias("newest_message_ms"),
                 F.min("due_ms").alias("due_ms"),
+                (F.bool_or("expired") | past_deadline.eqNullSafe(True)).alias("expired"),
             )
         )
         is_due = F.col("due_ms") <= now_ms
-        expired = F.coalesce(self.policy.deadline(F.col("window_start_ms")) <= F.lit(clock_ms), F.lit(False))
-        judged = totals.withColumns(
+        return totals.withColumns(
             {
                 "revision": F.when(is_due, F.col("revision") + 1).otherwise(F.col("revision")),
                 "published_ms": F.when(is_due, now_ms),
-                "carried": F.coalesce(~is_due, F.lit(False)) | ~expired,
             }
         )
-        return judged.where(is_due | F.col("carried"))
 
 
 def live_billing_feed(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

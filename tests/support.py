@@ -93,11 +93,15 @@ def query(data_dir, statement):
 
 
 def assert_matches(result, data_dir, statement, open_columns=()):
-    """Assert that a result has the statement's columns, apart from the open ones, and exactly its rows."""
+    """Assert that a result has the statement's columns, apart from the open ones, and exactly its rows.
+
+    Returns the number of rows.
+    """
     expected = query(data_dir, statement)
     assert [name for name in result.columns if name not in open_columns] == expected.columns
     got, wanted = Counter(rows(result, *expected.columns)), Counter(_comparable(expected.fetchall()))
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
+    return got.total()
 
 
 def _comparable(tuples):
