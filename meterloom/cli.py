@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterloom import catalog
 from meterloom.errors import InvalidOption
+from meterloom.folders import Folder
 from meterloom.plans.backfill import backfill
 from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy, CalendarMonths, FixedWindows
 from meterloom.schemas import UNIT_PRICES
 from meterloom.session import build_session
+from meterloom.sinks.billing_store import STORE
 from meterloom.sinks.layouts import Field, Layout
 from meterloom.sinks.outputs import DEFAULT_PREFIX, Outputs
 from meterloom.sources.topics import SOURCE_FORMS, open_topic
@@ -73,7 +75,10 @@ def duration(text: str) -> timedelta:
 
 def window(text: str) -> FixedWindows | CalendarMonths:
     """The windows named by a duration or by ``month``."""
-    return CalendarMonths() if text == "month" else FixedWindows(duration(text))
+    try:
+        return CalendarMonths() if text == "month" else FixedWindows(duration(text))
+    except InvalidOption as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _serve(args: argparse.Namespace) -> None:
@@ -96,12 +101,22 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job, outputs = _JOBS[args.job], _outputs(args)
+    if not Folder(outputs.spark, args.data).exists():
+        raise InvalidOption(f"the data folder {args.data!r} does not exist")
     offered = {"outputs": outputs, "runner": Runner(outputs, interval=None)}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(outputs.spark, args.data, **taken)
-    table = outputs.table(Layout(args.job, tuple(Field(name, kind) for name, kind in result.dtypes)))
+    _keep(job(outputs.spark, args.data, **taken), outputs, args.job)
+
+
+def _export_store(args: argparse.Namespace) -> None:
+    outputs = _outputs_with_store(args)
+    _keep(outputs.billing_store().records(), outputs, "store_export")
+
+
+def _keep(result: DataFrame, outputs: Outputs, suffix: str) -> None:
+    table = outputs.table(Layout(suffix, tuple(Field(name, kind) for name, kind in result.dtypes)))
     load = table.replace(result)
-    table.read(load).show()
+    table.read(load).show(truncate=40)
     print(f"The whole result is in {table.path_of(load)}")
 
 
@@ -111,11 +126,11 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 
 def _settle(args: argparse.Namespace) -> None:
-    lateness.settle_late_events(_outputs(args), _policy(args, STANDARD))
+    lateness.settle_late_events(_outputs_with_store(args), _policy(args, STANDARD))
 
 
 def _compact(args: argparse.Namespace) -> None:
-    table = _outputs(args).billing_store().table
+    table = _outputs_with_store(args).billing_store().table
     print(f"The whole store is in {table.path_of(table.compact())}")
 
 
@@ -123,6 +138,13 @@ def _outputs(args: argparse.Namespace) -> Outputs:
     return Outputs(SparkSession.getActiveSession() or build_session(), args.output, args.prefix)
 
 
+def _outputs_with_store(args: argparse.Namespace) -> Outputs:
+    outputs = _outputs(args)
+    if not Folder(outputs.spark, outputs.path(STORE.suffix)).exists():
+        raise InvalidOption(f"there is no billing store at {outputs.path(STORE.suffix)}")
+    return outputs
+
+
 def _runner(args: argparse.Namespace) -> Runner:
     return Runner(_outputs(args), None if args.once else args.interval, args.disorder)
 
@@ -149,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--source", required=True, help=SOURCE_FORMS)
     live.add_argument("--interval", type=duration, default="2m", help="time between batches (%(default)s)")
     live.add_argument("--once", action="store_true", help="work off what the source holds, then stop")
-    live.add_argument("--disorder", type=duration, default="1m", help="how far out of order messages come (%(default)s)")
+    live.add_argument("--disorder", type=duration, default="1m", help="how far out of order messages are (%(default)s)")
     live.add_argument("--max-per-batch", type=int, help="files or Kafka records to read per batch")
 
     parser = argparse.ArgumentParser(prog="meterloom", description="Usage metering and billing on Apache Spark.")
@@ -170,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=_JOBS, metavar="JOB", help="see 'meterloom jobs'")
     run.add_argument("--data", required=True, help="folder of input tables")
     add("jobs", _list_jobs, "list the ready-made jobs")
+    add("store", _export_store, "export the billing store's current records", outputs)
     add("settle", _settle, "charge the captured late events onto their stored records", outputs, rules)
     add("compact", _compact, "fold the billing store's history into one load", outputs)
     return parser

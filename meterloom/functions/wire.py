@@ -23,7 +23,8 @@ def split_line(line: Column) -> Column:
 
 def field(fields: Column, index: int) -> Column:
     """One field without its padding; null where the line is too short."""
-    return F.btrim(F.get(fields, index), F.lit(_PADDING))
+    text = F.get(fields, index)
+    return F.when(_has_clean_ends(text), text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def parse_epoch_ms(text: Column) -> Column:
@@ -39,7 +40,8 @@ def reaches_timestamp(line: Column) -> Column:
 
 def is_unwritable(text: Column) -> Column:
     """Whether a value would be split, cut or trimmed on its way through a line."""
-    return ~text.rlike(r"\A(?![\x00-\x20])[^,\r\n]*+(?<![\x00-\x20])\z")
+    breaks_line = text.contains(",") | text.contains("\r") | text.contains("\n")
+    return breaks_line | ((text != "") & ~_has_clean_ends(text))
 
 
 def format_line() -> Column:
@@ -47,3 +49,8 @@ def format_line() -> Column:
     ms = F.col("timestamp_ms")
     texts = [F.coalesce(name, F.lit("")) for name in EVENT_TEXT_FIELDS]
     return F.concat_ws(",", *texts, ms.cast("string"), epoch.time_label(ms))
+
+
+def _has_clean_ends(text: Column) -> Column:
+    """Whether the first and last byte lie above the padding, a test that costs far less than trimming."""
+    return (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))

@@ -1,4 +1,4 @@
-"""Running totals and previous values within groups of any size."""
+"""First rows, running totals and previous values within groups of any size."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,6 +10,12 @@ from meterloom.operators.skew import Grouping, fan_out
 from meterloom.session import materialize
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
+    """The first row of each key in an order. Each task passes on only its own first, so no key is heavy."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into evenly sized ranges of ``order``, numbered in that order by a ``block`` column."""
     return rows.repartitionByRange(fan_out(rows), *order).withColumn("block", F.spark_partition_id())
@@ -67,5 +73,6 @@ class Scan:
             {name: F.col(name) for name in self.totals},
             {name: F.col(name) for name in self.previous},
         )
-        opened = blocks.unionByName(openings, allowMissingColumns=True)
+        # One group compresses so well that Spark would merge its blocks again, unless each is given its task.
+        opened = blocks.unionByName(openings, allowMissingColumns=True).repartitionById(fan_out(rows), "block")
         return within_block.whole(opened, ["block", *keys]).where("is_row").drop("block", "is_row")

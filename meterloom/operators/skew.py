@@ -38,14 +38,6 @@ class Grouping:
             return light(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
-    def aggregate(self, rows: DataFrame, aggregation: Step) -> DataFrame:
-        """Apply an aggregation in several levels, each of which groups by these keys or by more.
-
-        Where the first level hardly shrinks the rows, a shuffle per level is wasted. Light groups are
-        therefore shuffled once beforehand, and only heavy ones keep the shuffles that spread them out.
-        """
-        return self.route(rows, lambda light: aggregation(light.repartition(*self.keys)), aggregation)
-
 
 def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Estimate which groups of ``rows`` are heavy, in one scan with next to no shuffle."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.billing import usable_events
 from meterloom.operators.ordered import Scan
-from meterloom.operators.skew import probe
+from meterloom.operators.skew import fan_out, probe
 from meterloom.policy import ENDED, STARTED, STEPS
 
 STEP_KEY = ("subscription_id", "correlation_id", "step")
@@ -38,17 +38,19 @@ def pair_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
         order=["timestamp_ms", "is_start", "id"],
         totals={"starts": is_start.cast("int"), "ends": (~is_start).cast("int")},
     )
+    pair_no = F.when(is_start, F.col("starts")).otherwise(F.col("ends")).cast("int")
 
     def pair(numbered: DataFrame) -> DataFrame:
-        pair_no = F.when(is_start, F.col("starts")).otherwise(F.col("ends")).cast("int")
         return numbered.groupBy(*STEP_KEY, pair_no.alias("pair_no")).agg(
             F.max(F.when(is_start, ms)).alias("started_ms"), F.max(F.when(~is_start, ms)).alias("ended_ms")
         )
 
+    def pair_light(light: DataFrame) -> DataFrame:
+        # This one shuffle serves for removing repeats, numbering and pairing.
+        return pair(numbering.whole(light.repartition(*STEP_KEY).distinct(), STEP_KEY))
+
+    def pair_heavy(heavy: DataFrame) -> DataFrame:
+        return pair(numbering.by_block(heavy.distinct(), STEP_KEY).repartition(fan_out(heavy), *STEP_KEY, pair_no))
+
     marked = step_events(usable_events(events).where(in_a_run()), steps).select(*STEP_KEY, *numbering.order)
-    # One shuffle by the step's key serves light groups for removing repeats, numbering and pairing.
-    return probe(marked, STEP_KEY).route(
-        marked,
-        light=lambda light: pair(numbering.whole(light.repartition(*STEP_KEY).distinct(), STEP_KEY)),
-        heavy=lambda heavy: pair(numbering.by_block(heavy.distinct(), STEP_KEY)),
-    )
+    return probe(marked, STEP_KEY).route(marked, pair_light, pair_heavy)

@@ -9,9 +9,11 @@ from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.functions import epoch
 from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_records, cycle_start_ms, usable_events
+from meterloom.operators.joins import sized_join
 from meterloom.operators.parsing import valid_events
 from meterloom.plans.ingestion import quarantine
 from meterloom.policy import STANDARD, BillingPolicy
+from meterloom.session import materialize
 from meterloom.sinks.layouts import METERED_EVENT, Field, Layout, archived_events
 from meterloom.sinks.outputs import Outputs
 
@@ -36,11 +38,16 @@ def backfill(folder: str, outputs: Outputs, policy: BillingPolicy = STANDARD) ->
     billed = {load.label for load in store.table.loads()}
     for load in manifest.loads():
         if load.label not in billed:
-            paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row["path"]) for row in manifest.read(load).collect()]
-            _process(spark.read.text(paths), load.label, outputs, policy)
+            _process(_lines_of(manifest.read(load)), load.label, outputs, policy)
     return daily_totals(outputs)
 
 
+def _lines_of(files: DataFrame) -> DataFrame:
+    """The lines of the listed files. Only their paths are collected, as they are for any scan of files."""
+    paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row["path"]) for row in files.collect()]
+    return files.sparkSession.read.text(paths)
+
+
 def _process(lines: DataFrame, label: str, outputs: Outputs, policy: BillingPolicy) -> None:
     messages = lines.select(F.lit(None).alias("message_id"), F.col("value").alias("line"))
     quarantine(messages, outputs, label)
@@ -49,9 +56,9 @@ def _process(lines: DataFrame, label: str, outputs: Outputs, policy: BillingPoli
     events = archived_events(archive.read(load))
     if earlier_loads := [other for other in archive.live_loads() if other != load]:
         # A window's events may be spread over several backfills, and an upsert replaces the whole record.
-        touched = billable_events(events, policy).select(*WINDOW_KEY).distinct()
+        touched = materialize(billable_events(events, policy).select(*WINDOW_KEY).distinct())
         earlier = billable_events(archived_events(archive.read(*earlier_loads)), policy)
-        events = events.unionByName(earlier.join(touched, list(WINDOW_KEY), "left_semi").select(*events.columns))
+        events = events.unionByName(sized_join(earlier, touched, WINDOW_KEY, "left_semi").select(*events.columns))
     outputs.billing_store().upsert(billing_records(events, policy), label)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions import epoch, id_lists
 from meterloom.operators.billing import billable_events, cycle_start_ms, label_cycles
 from meterloom.operators.joins import salted_join
+from meterloom.operators.ordered import first_per_key
 from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, RECORD_KEY
@@ -41,7 +42,10 @@ def reconcile(events: DataFrame, records: DataFrame, policy: BillingPolicy = STA
     expected = label_cycles(billable_events(events, policy)).select(*RECORD_KEY, "id")
     stored = listed_ids(records).select(*RECORD_KEY, "id", F.col("cost").alias("stored_cost"))
     both = expected.unionByName(stored, allowMissingColumns=True)
-    by_record = probe(expected, RECORD_KEY).aggregate(both, compare)
+    # Counting by id hardly shrinks light records, so they are shuffled once for both levels.
+    by_record = probe(expected, CHARGE_KEY).route(
+        both, light=lambda light: compare(light.repartition(*RECORD_KEY)), heavy=compare
+    )
     status = (
         F.when(F.col("stored_cost").isNull(), "missing")
         .when(F.col("expected_cost").isNull(), "unexpected")
@@ -119,12 +123,10 @@ def itemize(records: DataFrame, events: DataFrame) -> DataFrame:
     key = ("id", *CHARGE_KEY)
     amount = F.col("cost") / id_lists.entry_count(F.col("ids"))
     charges = listed_ids(records.select(*RECORD_KEY, amount.alias("amount"), "ids"))
-    nulls_last = F.struct(
-        "timestamp_ms", F.isnull("user_name"), "user_name", F.isnull("correlation_id"), "correlation_id"
-    )
-    sources = events.where(F.col("id") != "").groupBy(*key).agg(F.min(nulls_last).alias("source"))
+    traced = ("timestamp_ms", "user_name", "correlation_id")
+    sources = first_per_key(events.where(F.col("id") != ""), key, *map(F.asc_nulls_last, traced))
     return salted_join(charges, sources, probe(charges, key), "left").select(
-        *RECORD_KEY, "item_no", "id", "amount", "source.timestamp_ms", "source.user_name", "source.correlation_id"
+        *RECORD_KEY, "item_no", "id", "amount", *traced
     )
 
 

@@ -32,6 +32,9 @@ class FixedWindows:
         if epoch.millis(self.length) < 1:
             raise InvalidOption(f"a window lasts at least a millisecond, not {self.length}")
 
+    def __str__(self) -> str:
+        return f"windows of {self.length}"
+
     def start(self, ms: Column) -> Column:
         """The start of the window that holds a time."""
         return epoch.floor_to(ms, epoch.millis(self.length))
@@ -45,6 +48,9 @@ class FixedWindows:
 class CalendarMonths:
     """One window per UTC calendar month."""
 
+    def __str__(self) -> str:
+        return "calendar months"
+
     def start(self, ms: Column) -> Column:
         """The start of the month that holds a time."""
         return epoch.start_ms(epoch.utc_month(ms))

@@ -13,6 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down each batch of a stream.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,7 +55,8 @@ class BillingStore:
 
     def versioned_records(self) -> DataFrame:
         """The current records, each with the number of the load that wrote it last as ``version``."""
-        return _resolve(self.table.read())
+        history = self.table.read()
+        return probe_shards(history, RECORD_KEY).route(history, _resolve_light, _resolve_heavy)
 
     def records_of(self, keys: DataFrame) -> DataFrame:
         """The current records for some distinct keys, read from the folders of their months alone."""
@@ -64,11 +65,8 @@ class BillingStore:
         if sum(bytes_by_month.values()) <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
             keys = F.broadcast(keys)
         nearby = self.table.read().where(F.col("cycle_month").isin(list(bytes_by_month)))
-        return _resolve(nearby.join(keys, list(RECORD_KEY), "left_semi")).drop("version")
-
-
-def _resolve(history: DataFrame) -> DataFrame:
-    return probe_shards(history, RECORD_KEY).route(history, _resolve_light, _resolve_heavy)
+        history = nearby.join(keys, list(RECORD_KEY), "left_semi")
+        return probe_shards(nearby, RECORD_KEY).route(history, _resolve_light, _resolve_heavy).drop("version")
 
 
 def _resolve_light(history: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.errors import ConcurrentWrite, InvalidOption
 from meterloom.folders import Folder
+from meterloom.operators.ordered import first_per_key
 from meterloom.sinks.layouts import Field, Layout
 
 _LABEL = r"[A-Za-z0-9_.-]+"
@@ -116,10 +117,9 @@ class Table:
         return load
 
 
-def newest_per_key(rows: DataFrame, key: Sequence[str], version: str = "version") -> DataFrame:
-    """For each key, the row with the greatest value in the ``version`` column."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version)))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+def newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key, the row with the greatest ``version``."""
+    return first_per_key(rows, key, F.desc("version"))
 
 
 class KeyedTable(Table):

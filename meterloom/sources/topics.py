@@ -29,6 +29,8 @@ def open_topic(spark: SparkSession, source: str, max_per_batch: int | None = Non
 
     ``max_per_batch`` paces the reading of a backlog, in files or in Kafka records.
     """
+    if max_per_batch is not None and max_per_batch < 1:
+        raise InvalidOption(f"a batch takes at least one file or record, not {max_per_batch}")
     kind, _, address = source.partition(":")
     if kind == "kafka" and (match := re.fullmatch(r"([^/]+)/([\w.-]+)", address)):
         options = {"kafka.bootstrap.servers": match[1], "subscribe": match[2], "startingOffsets": "earliest"}

@@ -71,6 +71,7 @@ def start_billing(
         record_shards(billed_events(messages, policy, runner.disorder), policy, deduplicate),
         lambda shards, batch: store.upsert_shards(shards, batch.stream_id, batch.label),
         "update",
+        policy,
     )
 
 
@@ -104,7 +105,7 @@ def start_priced_billing(
     def write(records: DataFrame, batch: Batch) -> None:
         table.upsert(label_cycles(rate_at_newest_price(records, read_prices(), policy)), batch.label)
 
-    return runner.start("priced_billing", counts, write, "update")
+    return runner.start("priced_billing", counts, write, "update", policy)
 
 
 def stream_priced_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

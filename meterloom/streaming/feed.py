@@ -70,7 +70,7 @@ class BillingFeed:
         def write(rows: DataFrame, batch: Batch) -> None:
             self.take(rows.where(F.col("beat").isNull()), time.time_ns() // 1_000_000, batch.label)
 
-        return runner.start("feed", with_beats, write)
+        return runner.start("feed", with_beats, write, policy=self.policy)
 
     def take(self, messages: DataFrame, now_ms: int, label: str) -> None:
         """Add the messages read at wall time ``now_ms``, if any, and publish the totals that are due."""

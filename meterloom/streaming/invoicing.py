@@ -8,12 +8,12 @@ from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
 from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
 from meterloom.operators.billing import WINDOW_KEY, billing_month, count_events, cycle_start_ms, rate
+from meterloom.operators.ordered import first_per_key
 from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy
 from meterloom.schemas import RECORD_KEY
 from meterloom.session import cached
 from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, Layout, fields
 from meterloom.sinks.outputs import Outputs
-from meterloom.sinks.tables import newest_per_key
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming.billing import billed_events, record_shards
 from meterloom.streaming.clock import EXPIRY
@@ -42,12 +42,12 @@ def start_invoicing(messages: DataFrame, runner: Runner, policy: BillingPolicy =
             invoices.append(records.withColumns(revision), batch.label)
 
     shards = record_shards(billed_events(messages, policy, runner.disorder), policy)
-    return runner.start("invoicing", shards, write, "update")
+    return runner.start("invoicing", shards, write, "update", policy)
 
 
 def latest_invoice_lines(outputs: Outputs) -> DataFrame:
     """The newest revision of each line in the invoice table. Unlike the table, this can be summed."""
-    return newest_per_key(outputs.table(INVOICE_REVISION).read(), INVOICE_LINE_KEY, version="batch_id")
+    return first_per_key(outputs.table(INVOICE_REVISION).read(), INVOICE_LINE_KEY, F.desc("batch_id"))
 
 
 def stream_invoice_table(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def start_final_billing(
 
     timed = messages.where(epoch.is_usable(F.col("message_ms")))
     shards = record_shards(billed_events(timed, policy, runner.disorder, windowed_by="message_ms"), policy)
-    return runner.start("final_billing", shards.select(*WINDOW_KEY, "event_count", "ids"), write)
+    return runner.start("final_billing", shards.select(*WINDOW_KEY, "event_count", "ids"), write, "append", policy)
 
 
 def stream_two_minute_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def start_month_close(messages: DataFrame, runner: Runner, policy: BillingPolicy
     if policy.windows != MONTHLY.windows:
         raise InvalidOption("months can only be closed under a policy with calendar-month windows")
     lines = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
-    return runner.start("month_close", lines, write)
+    return runner.start("month_close", lines, write, "append", policy)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

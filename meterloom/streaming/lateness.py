@@ -92,7 +92,9 @@ def start_event_time_billing(
     billable = billable_events(with_clock(trusted, F.col("timestamp_ms"), runner.disorder), policy)
     counts = count_events(expiring_at(billable, F.col("deadline_ms")), EXPIRY, "window_start_ms", *CHARGE_KEY)
     rated = rate(counts, policy.unit_cost).select("*", window_start())
-    return runner.start("event_time_billing", rated, lambda rows, batch: totals.upsert(rows, batch.label), "update")
+    return runner.start(
+        "event_time_billing", rated, lambda rows, batch: totals.upsert(rows, batch.label), "update", policy
+    )
 
 
 def start_untrusted_capture(messages: DataFrame, runner: Runner, max_lead: timedelta = MAX_LEAD) -> StreamingQuery:

@@ -53,7 +53,10 @@ def extend_panes(last_panes: DataFrame, messages: DataFrame, policy: BillingPoli
     records = (
         arrivals.unionByName(last_panes.select(*_GROUP, pane), allowMissingColumns=True)
         .groupBy(*_GROUP)
-        .agg(F.sort_array(F.collect_list("arrival")).alias("arrivals"), F.sort_array(F.collect_list("pane")).alias("panes"))
+        .agg(
+            F.sort_array(F.collect_list("arrival")).alias("arrivals"),
+            F.sort_array(F.collect_list("pane")).alias("panes"),
+        )
     )
     window_end, deadline = policy.windows.end(F.col("window_start_ms")), policy.deadline(F.col("window_start_ms"))
 
@@ -93,7 +96,7 @@ class PaneLog:
             if newest_ms is not None:
                 self.take(batch_messages, newest_ms - epoch.millis(runner.disorder), batch.label)
 
-        return runner.start("panes", messages.select("line", "message_ms"), write)
+        return runner.start("panes", messages.select("line", "message_ms"), write, policy=self.policy)
 
     def take(self, messages: DataFrame, clock_ms: int, label: str) -> None:
         """Add a batch of messages, and fire the panes that are due by ``clock_ms``."""

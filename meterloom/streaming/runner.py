@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.functions import epoch
 from meterloom.metrics import log_metric
-from meterloom.policy import STANDARD
+from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.session import cached, default_settings, is_local
 from meterloom.sinks.outputs import Outputs
 
@@ -60,10 +61,19 @@ class Runner:
         """A runner that writes to empty scratch outputs and stops at the end of its input."""
         return cls(Outputs.scratch(spark), interval=None)
 
-    def start(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
-        """Start or resume the stream with a name, handing each batch of ``rows`` to ``sink``."""
+    def start(
+        self, name: str, rows: DataFrame, sink: Sink, mode: str = "append", policy: BillingPolicy | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream with a name, handing each batch of ``rows`` to ``sink``.
+
+        A stream that keeps open windows passes its ``policy``, and then resumes only under the same windows
+        and lateness. Under others it would mix two kinds of record.
+        """
         spark, new_id = self.outputs.spark, uuid.uuid4().hex[:12]
         checkpoint = Folder(spark, self.outputs.checkpoint(name))
+        windowing = f"{policy.windows}, lateness {policy.lateness}" if policy else "no windows"
+        if (first_windowing := checkpoint.remember("windowing", windowing)) != windowing:
+            raise InvalidOption(f"the {name} stream began with {first_windowing}; it cannot resume with {windowing}")
         stream_id = checkpoint.remember("stream_id", new_id)
         may_be_repeat = stream_id != new_id
 

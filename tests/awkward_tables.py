@@ -16,8 +16,14 @@ NAMES = (
     *BILLABLE_NAMES[-3:] * 3,
     *("", "Login", "structurestarted", "Structure Ended", "StructurEnded", "StructureFailed"),
 )
-ANCHORS = tuple(
-    map(ms, ("2023-11-01 05:00", "2024-01-01", "2024-01-31 23:50", "2024-02-01 06:00", "2024-03-01", "2024-09-29 03:00"))
+# Month ends in UTC and in Chicago, and an hour that the test session's zone skips.
+ANCHORS = (
+    ms("2023-11-01 05:00"),
+    ms("2024-01-01 00:00"),
+    ms("2024-01-31 23:50"),
+    ms("2024-02-01 06:00"),
+    ms("2024-03-01 00:00"),
+    ms("2024-09-29 03:00"),
 )
 OFFSETS = (0, 0, -1, 1, 59_999, 2 * MINUTE_MS, 599_999, 600_000, HOUR_MS, DAY_MS, -7 * DAY_MS, 7 * DAY_MS)
 EXTREME_TIMES = (FIRST_MS + DAY_MS, ms("1582-10-10"), -1_200_001, -1, 0, ms("2044-05-05"), LAST_MS)
@@ -62,7 +68,8 @@ def _events(rng):
         )
         for _ in range(300)
     ]
-    events += [event("chain", ANCHORS[0], user=f"u{link // 2}", subscription=f"c{(link + 1) // 2 * 7 % 11}") for link in range(20)]
+    for link in range(20):
+        events.append(event("chain", ANCHORS[0], user=f"u{link // 2}", subscription=f"c{(link + 1) // 2 * 7 % 11}"))
     return events + rng.sample(events, 60) + [events[0]] * 40
 
 
@@ -81,7 +88,7 @@ def _messages(rng, events):
     def written(usage):
         padded = ",".join(f" {'' if value is None else value}\t\x01" for value in usage)
         signed = line(usage._replace(timestamp_ms=f"{usage.timestamp_ms:+030d}"))
-        return rng.choice((line(usage), line(usage) + ",x,y,z", line(usage) + ",,", line(usage) + "\r\n", padded, signed))
+        return rng.choice((padded, signed, *(line(usage) + tail for tail in ("", ",x,y,z", ",,", "\r\n"))))
 
     timed_lines = [(written(usage), published(usage)) for usage in events]
     broken = [None, "", ",,,,,,", "a,b,c", "a,b,c,d,e,f,", "a,b,c,d,e,f,,,,x", 'a,b,"c,d",e,f,g,1', "a;b;c;d;e;f;1"]
@@ -125,7 +132,5 @@ def _prices(rng, events):
     def valid_from():
         return rng.choice(UNUSABLE_TIMES) if rng.random() < 0.1 else rng.choice(ANCHORS) + rng.choice(OFFSETS)
 
-    return [
-        (number, usage.subscription_id, usage.event_name, usage.workflow_name, valid_from(), rng.choice((None, 0.0, number + 0.1)))
-        for number, usage in enumerate(rng.sample(events, 150))
-    ]
+    keys = [(usage.subscription_id, usage.event_name, usage.workflow_name) for usage in rng.sample(events, 150)]
+    return [(number, *key, valid_from(), rng.choice((None, 0.0, number + 0.1))) for number, key in enumerate(keys)]

@@ -47,6 +47,10 @@ def test_jobs_are_listed_with_their_purpose(capsys):
         ("serve --source {0} --output {0}", "a source is"),
         ("serve --source text:{0} --output {0} --prefix a-b", "table prefix"),
         ("serve --source text:{0} --output {0} --lateness soon", "not a number"),
+        ("serve --source text:{0} --output {0} --window 0m", "at least a millisecond"),
+        ("serve --source text:{0} --output {0} --max-per-batch 0", "at least one file"),
+        ("run parsed_events --data {0}/missing --output {0}", "does not exist"),
+        ("store --output {0}", "no billing store"),
         ("stream priced-billing --source text:{0} --output {0}", "--prices"),
     ],
 )

@@ -64,12 +64,13 @@ def daily(subscriptions, first, last):
     return [event("e", day, subscription=f"s{number}") for number in subscriptions for day in days]
 
 
+STEADY = daily(range(20), "2023-06-01", "2024-01-31")
 THIN_HISTORIES = {
     "one day": daily([0], "2023-12-31", "2023-12-31") + daily([1], "1970-01-01", "1970-01-01"),
-    "all alike": daily(range(20), "2023-06-01", "2024-01-31"),
+    "all alike": STEADY,
     "all stop at once": daily(range(20), "2023-06-01", "2024-01-05"),
-    "cleanly separable": daily(range(20), "2023-06-01", "2024-01-31") + daily(range(20, 40), "2023-10-10", "2023-10-10"),
-    "same signals, other outcomes": daily(range(20), "2023-06-01", "2024-01-31") + daily([20], "2023-06-01", "2023-11-30"),
+    "cleanly separable": STEADY + daily(range(20, 40), "2023-10-10", "2023-10-10"),
+    "same signals, other outcomes": STEADY + daily([20], "2023-06-01", "2023-11-30"),
 }
 
 

@@ -34,7 +34,8 @@ def test_reconciliation_ignores_the_order_of_ids_but_not_their_number(spark):
 
 def test_ledger_entries_add_up_to_the_last_revision(spark):
     history = [(10.0, "a", None), (10.0, "a", None), (10.0, "b", 1), (30.0, "c", 2), (30.0, "d", 2), (20.0, "e", 3)]
-    revisions = frame(spark, [("s", "e", "w", cost, ids, "t", batch) for cost, ids, batch in history], INVOICE_REVISIONS)
+    one_line = [("s", "e", "w", cost, ids, "t", batch) for cost, ids, batch in history]
+    revisions = frame(spark, one_line, INVOICE_REVISIONS)
     assert rows(invoices.ledger_entries(revisions), "revision_no", "amount") == [(1, 10.0), (3, 20.0), (5, -10.0)]
     assert rows(invoices.latest_revisions(revisions), "cost", "revision_count") == [(20.0, 5)]
 

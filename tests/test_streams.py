@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from meterloom.errors import InvalidOption
 from meterloom.policy import MONTHLY, STANDARD
 from meterloom.schemas import UNIT_PRICES, USAGE_MESSAGES
 from meterloom.settings import HEAVY_GROUP_ROWS, REPLAY_MIN_BATCHES
@@ -48,6 +49,13 @@ def test_a_malformed_line_also_moves_the_clock(topic, runner, policy, deadline):
     assert drain(billing.start_billing(topic.stream(), runner, policy)) == 0
 
 
+def test_a_stream_does_not_resume_under_other_windows(topic, runner):
+    await_all(billing.start_billing(topic.stream(), runner))
+    with pytest.raises(InvalidOption, match="cannot resume with calendar months"):
+        service.start_service(topic.stream(), runner, MONTHLY)
+    assert not runner.outputs.spark.streams.active
+
+
 def test_an_event_from_the_future_closes_no_window(topic, runner):
     topic.publish(message(event("z", "2036-01-01"), "10:00"))
     for id in "abc":
@@ -142,7 +150,8 @@ def test_panes_fire_as_the_clock_reaches_them(topic, runner):
         (3, ms("10:12"), "late", 5),
         (4, ms("10:20"), "late", 6),
     ]
-    for batch, fired in [(["10:01"], 0), (["10:02:59.999", "10:03"], 1), (["10:09", "10:10", "10:19"], 4), (["10:20"], 5)]:
+    script = [(["10:01"], 0), (["10:02:59.999", "10:03"], 1), (["10:09", "10:10", "10:19"], 4), (["10:20"], 5)]
+    for batch, fired in script:
         topic.publish(*(message(event("a", "10:00"), published) for published in batch))
         await_all(log.start(topic.stream(), runner))
         assert rows(log.fired.read(), *columns) == expected[:fired]
