@@ -34,22 +34,20 @@ _RIDGE = 1e-3
 def forecast_month_end(events: DataFrame, day: date = FORECAST_DAY, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Each subscription's cost in the month before ``day``, a forecast for the whole month, and the actual cost.
 
-    The rest of the month is a learned blend of the subscription's daily rates over several spans. With too
-    little history to learn from, its rate over the longest span is used.
+    The daily rate for the rest of the month is a learned blend of the subscription's rates over several spans.
+    It is fitted on square roots, on which large and small subscriptions scatter alike and a single burst
+    weighs little. With too little history to learn from, the rate over the longest span is used.
     """
     month = day.replace(day=1)
     days_left = (_next_month(month) - day).days
     usage = _daily_usage(events, policy)
     age = F.greatest("age_days", F.lit(_MIN_AGE_DAYS))
     rates = [F.zeroifnull(f"events_{days}") / F.least(age, F.lit(days)) for days in _RECENT_DAYS]
-    training = _training_snapshots(usage, day, days_left).withColumns(
-        # Counts scatter more the larger they are; unweighted, the largest subscription would decide the fit.
-        {"label": F.col("events_after") / days_left, "weight": 1 / rates[-1]}
-    )
+    training = _training_snapshots(usage, day, days_left).withColumn("label", F.sqrt(F.col("events_after") / days_left))
     with cached(training):
         rows, labels_vary = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
         if rows >= MIN_TRAINING_ROWS and labels_vary:
-            daily_rate = _fit(training, rates, family="gaussian", fitIntercept=False)
+            daily_rate = F.greatest(_fit(training, [F.sqrt(rate) for rate in rates], "gaussian"), F.lit(0.0)) ** 2
         else:
             daily_rate = rates[-1]
     bills = usage.groupBy("subscription_id").agg(
@@ -61,7 +59,7 @@ def forecast_month_end(events: DataFrame, day: date = FORECAST_DAY, policy: Bill
     return known.select(
         "subscription_id",
         policy.cost(F.col("so_far")).alias("cost_so_far"),
-        policy.cost(F.col("so_far") + F.greatest(daily_rate, F.lit(0.0)) * days_left).alias("forecast_cost"),
+        policy.cost(F.col("so_far") + daily_rate * days_left).alias("forecast_cost"),
         policy.cost(F.col("actual")).alias("actual_cost"),
     )
 
@@ -83,12 +81,12 @@ def predict_lapses(events: DataFrame, month: date = LAPSE_MONTH, policy: Billing
     training = (
         _training_snapshots(usage, month, (_next_month(month) - month).days)
         .where(F.col("events_28") > 0)
-        .withColumns({"label": (F.col("events_after") == 0).cast("double"), "weight": F.lit(1.0)})
+        .withColumn("label", (F.col("events_after") == 0).cast("double"))
     )
     with cached(training):
         rows, lapses = training.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
         if rows >= MIN_TRAINING_ROWS and 0 < lapses < rows:
-            risk = 1 / (1 + F.exp(-_fit(training, signals, family="binomial")))
+            risk = 1 / (1 + F.exp(-_fit(training, signals, "binomial")))
         else:
             risk = F.lit((lapses + 1) / (rows + 2))
     bills = usage.groupBy("subscription_id").agg(
@@ -137,13 +135,13 @@ def _snapshots(usage: DataFrame, days: Sequence[date], horizon_days: int) -> Dat
     )
 
 
-def _fit(training: DataFrame, features: Sequence[Column], **parameters: object) -> Column:
-    """Fit a linear model to ``label`` and ``weight``, and return its linear predictor as an expression."""
+def _fit(training: DataFrame, features: Sequence[Column], family: str) -> Column:
+    """Fit a linear model to ``label``, and return its linear predictor as an expression."""
     names = [f"feature_{index}" for index in range(len(features))]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(
         training.withColumns(dict(zip(names, features)))
     )
-    model = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE, **parameters).fit(vectors)
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(vectors)
     terms = (float(coefficient) * feature for coefficient, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
 

@@ -14,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for all the code that a batch generates, so that the next batch compiles none of it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down each batch of a stream.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -109,10 +109,14 @@ class Table:
         load = Load(number, number if first is None else first, label)
         draft = f"_draft-{uuid.uuid4().hex}"
         writer = rows_for(number).write.format(self.layout.format).partitionBy(*self.layout.partition_by)
-        writer.save(self.folder.child(draft))
-        if self.loads()[-1:] != before[-1:]:
-            raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile; run this one again")
-        self.folder.rename(draft, load.folder)
+        try:
+            writer.save(self.folder.child(draft))
+            if self.loads()[-1:] != before[-1:]:
+                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile; run this one again")
+            self.folder.rename(draft, load.folder)
+        except Exception:
+            self.folder.delete(draft)
+            raise
         self._written_here.add(load)
         return load
 

@@ -35,5 +35,10 @@ def billable_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "billable_lists", schemas.BILLABLE_LISTS)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -26,6 +26,18 @@ def recorded_topic(data_dir: str, outputs: Outputs, min_batches: int = 1) -> Dat
     return parquet_topic(spark, folder, files_per_batch(spark))
 
 
+def unordered_topic(data_dir: str, outputs: Outputs) -> DataFrame:
+    """The same messages for a stream that is indifferent to their order.
+
+    A table with enough files to fill the batches is streamed where it lies, without being sorted or copied.
+    """
+    spark = outputs.spark
+    files = len(datasets.usage_messages(spark, data_dir).inputFiles())
+    if files <= REPLAY_MIN_BATCHES.of(spark) * files_per_batch(spark):
+        return recorded_topic(data_dir, outputs)
+    return parquet_topic(spark, datasets.table_path(data_dir, "usage_messages"), files_per_batch(spark))
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """A batch of a replay takes one file per core, so more messages make more batches, not larger ones."""
     return spark.sparkContext.defaultParallelism

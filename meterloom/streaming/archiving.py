@@ -13,7 +13,7 @@ from meterloom.session import cached
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE, Field, Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources.replay import unordered_topic
 from meterloom.streaming.runner import Batch, Runner, await_all
 
 HOURLY_COUNT = Layout(
@@ -50,7 +50,7 @@ def start_archive(messages: DataFrame, runner: Runner) -> StreamingQuery:
 def stream_event_archive(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Stream the messages into the seven-column text archive, and return the archive."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_archive(recorded_topic(data_dir, runner.outputs), runner))
+    await_all(start_archive(unordered_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(METERED_EVENT).read()
 
 
@@ -86,7 +86,7 @@ def hourly_parse_errors(outputs: Outputs) -> DataFrame:
 def stream_parse_error_counter(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Keep the job-wide count of parse errors on the stream, and return its course by the hour."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_error_counter(recorded_topic(data_dir, runner.outputs), runner))
+    await_all(start_error_counter(unordered_topic(data_dir, runner.outputs), runner))
     return hourly_parse_errors(runner.outputs)
 
 

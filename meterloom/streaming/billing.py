@@ -19,7 +19,7 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources import datasets
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources.replay import recorded_topic, unordered_topic
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
 from meterloom.streaming.runner import Batch, Runner, await_all
 
@@ -134,5 +134,5 @@ def stream_billing_merge(spark: SparkSession, data_dir: str, runner: Runner | No
     """Bill incrementally: add each batch's events to their stored records, however late they come."""
     runner = runner or Runner.scratch(spark)
     store = writable_store(spark, data_dir, runner.outputs)
-    await_all(start_merged_billing(recorded_topic(data_dir, runner.outputs), runner))
+    await_all(start_merged_billing(unordered_topic(data_dir, runner.outputs), runner))
     return store.records()

@@ -15,7 +15,7 @@ from meterloom.schemas import CHARGE_KEY, METERED_EVENTS
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources.replay import recorded_topic, unordered_topic
 from meterloom.streaming.billing import start_billing
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
 from meterloom.streaming.runner import Runner, await_all, start_all
@@ -49,7 +49,7 @@ def start_late_capture(messages: DataFrame, runner: Runner, policy: BillingPolic
 def stream_dropped_late_events(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Capture the billable events that came too late for their window, so that they can be charged afterwards."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_late_capture(recorded_topic(data_dir, runner.outputs), runner))
+    await_all(start_late_capture(unordered_topic(data_dir, runner.outputs), runner))
     return runner.outputs.table(LATE_EVENT).read()
 
 

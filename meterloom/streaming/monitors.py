@@ -18,7 +18,7 @@ from meterloom.session import cached
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources.replay import recorded_topic, unordered_topic
 from meterloom.streaming.runner import Batch, Runner, await_all
 
 BUDGET_THRESHOLDS = (10_000, 100_000, 1_000_000)
@@ -79,7 +79,7 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
 def stream_open_steps(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Track which workflow steps were charged for a start without an end, or an end without a start."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_step_tracking(recorded_topic(data_dir, runner.outputs), runner))
+    await_all(start_step_tracking(unordered_topic(data_dir, runner.outputs), runner))
     return open_steps(runner.outputs).current()
 
 

@@ -17,7 +17,9 @@ def spark():
         "meterloom-tests",
         {
             "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            # Jobs this short end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.

@@ -1,12 +1,13 @@
 """Sources give the same message columns, and a replay keeps the order of publishing."""
 
 import os
+from collections import Counter
 
 import pytest
 
 from meterloom.errors import InvalidOption
 from meterloom.sources import datasets
-from meterloom.sources.replay import recorded_topic
+from meterloom.sources.replay import REPLAYED_MESSAGE, recorded_topic, unordered_topic
 from meterloom.sources.topics import kafka_messages, open_topic
 from meterloom.streaming.runner import await_all
 from tests.support import rows
@@ -26,6 +27,14 @@ def test_a_replay_gives_every_message_in_order(spark, runner, awkward_dir):
     assert sum(batches, []) == rows(datasets.usage_messages(spark, awkward_dir), *COLUMNS)
 
 
+def test_a_table_of_many_files_is_streamed_in_place_where_order_is_free(spark, runner, awkward_dir, tmp_path):
+    messages = datasets.usage_messages(spark, awkward_dir)
+    messages.repartition(12).write.parquet(datasets.table_path(tmp_path, "usage_messages"))
+    batches = batches_of(unordered_topic(tmp_path, runner.outputs), runner)
+    assert len(batches) == 3 and Counter(sum(batches, [])) == Counter(rows(messages, *COLUMNS))
+    assert not runner.outputs.table(REPLAYED_MESSAGE).loads()
+
+
 def test_text_lines_are_published_with_their_file(spark, runner, tmp_path):
     (tmp_path / "usage.txt").write_text("one\ntwo\n")
     os.utime(tmp_path / "usage.txt", (5, 5))

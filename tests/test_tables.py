@@ -51,7 +51,7 @@ def test_a_failed_load_leaves_nothing_and_can_be_run_again(outputs, pairs):
     failing = pairs(a=1, b=2).repartition(2).withColumn("value", F.assert_true(F.col("key") == "a"))
     with pytest.raises(PySparkException):
         table.append(failing, "load")
-    assert table.read().isEmpty()
+    assert table.folder.names() == ["_schema"]
     table.append(pairs(a=1, b=2), "load")
     assert rows(table.read()) == [("a", 1), ("b", 2)]
 
