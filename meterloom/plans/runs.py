@@ -71,8 +71,8 @@ def duration_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Each subscription's number of runs, the most that were active at once, and when that first happened.
 
-    A run is active from its first event through its last. The sweep over starts and ends is made hour by
-    hour and then over the hourly summaries, so no task walks all the runs of a subscription.
+    A run is active from its first event through its last. The sweep over starts and ends is made within
+    five-minute slots and then over the slots' summaries, so no task walks all the runs of a subscription.
     """
     runs = (
         usable_events(events)
@@ -80,32 +80,33 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
         .groupBy("subscription_id", "correlation_id")
         .agg(F.min("timestamp_ms").alias("opens"), (F.max("timestamp_ms") + 1).alias("closes"))
     )
-    opened = F.count_if(F.col("edge") == "opens")
+    opened, closed = F.count_if(F.col("edge") == "opens"), F.count_if(F.col("edge") == "closes")
     instants = (
         runs.unpivot("subscription_id", ["opens", "closes"], "edge", "ms")
         .groupBy("subscription_id", "ms")
-        .agg(opened.alias("opened"), (opened - F.count_if(F.col("edge") == "closes")).alias("change"))
-        .withColumn("hour", epoch.floor_to(F.col("ms"), epoch.HOUR_MS))
+        .agg(opened.alias("run_count"), (opened - closed).alias("change"))
+        .withColumn("slot", epoch.floor_to(F.col("ms"), 5 * epoch.MINUTE_MS))
     )
-    # Levels are compared as (level, -ms), so that the earliest of equal peaks wins.
-    summary = [
-        F.sum("opened").alias("opened"),
-        F.sum("change").alias("change"),
-        F.max("level").alias("level"),
-        F.max_by("ms", F.struct("level", -F.col("ms"))).alias("ms"),
-    ]
-    within_hour = Window.partitionBy("subscription_id", "hour").orderBy("ms")
-    hours = instants.withColumn("level", F.sum("change").over(within_hour)).groupBy("subscription_id", "hour")
-    earlier = Window.partitionBy("subscription_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    levels = hours.agg(*summary).withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier)))
+    earliest_peak_ms = F.max_by("ms", F.struct("level", -F.col("ms")))
+    within_slot = Window.partitionBy("subscription_id", "slot").orderBy("ms")
+    slots = (
+        instants.withColumn("level", F.sum("change").over(within_slot))
+        .groupBy("subscription_id", "slot")
+        .agg(
+            F.sum("run_count").alias("run_count"),
+            F.sum("change").alias("change"),
+            F.max("level").alias("level"),
+            earliest_peak_ms.alias("ms"),
+        )
+    )
+    earlier_slots = Window.partitionBy("subscription_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        levels.groupBy("subscription_id")
-        .agg(*summary)
-        .select(
-            "subscription_id",
-            F.col("opened").alias("run_count"),
-            F.col("level").alias("peak_runs"),
-            F.col("ms").alias("peak_ms"),
+        slots.withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier_slots)))
+        .groupBy("subscription_id")
+        .agg(
+            F.sum("run_count").alias("run_count"),
+            F.max("level").alias("peak_runs"),
+            earliest_peak_ms.alias("peak_ms"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs keep their working data."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(app_name: str = "meterloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. The master and the sizing come from ``spark-submit`` or ``settings``."""
@@ -61,7 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the several actions of a ``with`` block."""
-    rows.persist()
+    # Without this, a cached shuffle keeps all its partitions however few rows they hold.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -71,11 +76,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a ``with`` block, fill in those of the settings that the session leaves unset."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

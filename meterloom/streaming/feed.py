@@ -14,20 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions import epoch
-from meterloom.operators.billing import billable_events, is_late, rate, window_start
-from meterloom.operators.parsing import valid_events
+from meterloom.operators.billing import rate, window_start
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.schemas import CHARGE_KEY
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sources.replay import recorded_topic
+from meterloom.streaming.open_windows import OPEN_WINDOW_KEY, Intake, OpenWindows
 from meterloom.streaming.runner import Batch, Runner
 
-# A replay plays weeks of messages within seconds, so its wall clock is sped up to match.
-REPLAY_FIRING_DELAY = timedelta(seconds=1)
-REPLAY_INTERVAL = timedelta(milliseconds=100)
+# A replay plays weeks of messages within seconds, so its delay is shortened to match.
+REPLAY_POLICY = replace(STANDARD, firing_delay=timedelta(seconds=1))
 
-_GROUP = ("window_start_ms", *CHARGE_KEY)
+# How often the feed looks for totals that are due, at least, within one firing delay.
+_LOOKS_PER_DELAY = 10
 
 FEED = Layout(
     "BillingFeed",
@@ -57,65 +56,61 @@ class BillingFeed:
     def __init__(self, outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
         self.policy = policy
         self.published = outputs.table(FEED)
-        self.open = outputs.table(OPEN_TOTAL)
+        self.open = OpenWindows(outputs, OPEN_TOTAL, policy)
         self.caught_up = threading.Event()
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
-        """Run the feed. The runner's interval is how often it looks for totals that are due."""
+        """Run the feed, with batches frequent enough that a total is published soon after it is due."""
+        if runner.interval is not None:
+            runner = replace(runner, interval=min(runner.interval, self.policy.firing_delay / _LOOKS_PER_DELAY))
         beats = runner.outputs.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
         with_beats = messages.select("line", "message_ms").unionByName(
             beats.select(F.col("value").alias("beat")), allowMissingColumns=True
         )
 
         def write(rows: DataFrame, batch: Batch) -> None:
-            self.take(rows.where(F.col("beat").isNull()), time.time_ns() // 1_000_000, batch.label)
+            intake = self.open.admit(rows.where(F.col("beat").isNull()), runner.disorder)
+            self.take(intake, time.time_ns() // 1_000_000, batch.label)
 
         return runner.start("feed", with_beats, write, policy=self.policy)
 
-    def take(self, messages: DataFrame, now_ms: int, label: str) -> None:
-        """Add the messages read at wall time ``now_ms``, if any, and publish the totals that are due."""
-        message_count, clock_ms = messages.agg(F.count("*"), F.max("message_ms")).first()
-        if message_count == 0 and not self.open.find(label):
+    def take(self, intake: Intake, now_ms: int, label: str) -> None:
+        """Add the events read at wall time ``now_ms``, if any, and publish the totals that are due."""
+        if not intake.has_messages and not self.open.table.find(label):
             next_due_ms = self.running_totals().agg(F.min("due_ms")).first()[0]
             if next_due_ms is None:
                 self.caught_up.set()
             if next_due_ms is None or next_due_ms > now_ms:
                 return
         self.caught_up.clear()
-        # The outcome is saved first and published from there, so a repeated batch is never added twice.
-        outcome = self.open.read(self.open.replace(self._advance(messages, now_ms, clock_ms), label))
+        outcome = self.open.save(self._advance(intake, now_ms), intake.clock_ms, label)
         after_window = F.col("newest_message_ms") >= self.policy.windows.end(F.col("window_start_ms"))
         kind = F.when(after_window, "correction").otherwise("provisional")
         due = outcome.where(F.col("published_ms").isNotNull()).select("*", window_start(), kind.alias("kind"))
         self.published.append(rate(due, self.policy.unit_cost), label)
-        self.open.discard_superseded()
 
     def running_totals(self) -> DataFrame:
         """The totals that are still kept: those of open windows, and those that wait for their ``due_ms``."""
         still_due = F.when(F.col("published_ms").isNull(), F.col("due_ms"))
         totals = self.open.read().withColumn("due_ms", still_due).drop("published_ms")
-        return totals.where(~F.col("expired") | F.col("due_ms").isNotNull())
+        return totals.where(~F.col("expired") | F.col("due_ms").isNotNull()).drop("expired")
 
-    def _advance(self, messages: DataFrame, now_ms: int, clock_ms: int | None) -> DataFrame:
-        arrivals = billable_events(valid_events(messages), self.policy).where(~is_late())
-        increments = arrivals.select(
-            *_GROUP,
+    def _advance(self, intake: Intake, now_ms: int) -> DataFrame:
+        increments = intake.events.select(
+            *OPEN_WINDOW_KEY,
             F.lit(0).alias("revision"),
             F.lit(1).alias("event_count"),
             F.col("message_ms").alias("newest_message_ms"),
             F.lit(now_ms + epoch.millis(self.policy.firing_delay)).alias("due_ms"),
-            F.lit(False).alias("expired"),
         )
-        past_deadline = self.policy.deadline(F.col("window_start_ms")) <= F.lit(clock_ms)
         totals = (
             increments.unionByName(self.running_totals())
-            .groupBy(*_GROUP)
+            .groupBy(*OPEN_WINDOW_KEY)
             .agg(
                 F.max("revision").alias("revision"),
                 F.sum("event_count").alias("event_count"),
                 F.max("newest_message_ms").alias("newest_message_ms"),
                 F.min("due_ms").alias("due_ms"),
-                (F.bool_or("expired") | past_deadline.eqNullSafe(True)).alias("expired"),
             )
         )
         is_due = F.col("due_ms") <= now_ms
@@ -123,14 +118,17 @@ class BillingFeed:
             {
                 "revision": F.when(is_due, F.col("revision") + 1).otherwise(F.col("revision")),
                 "published_ms": F.when(is_due, now_ms),
+                "expired": self.policy.deadline(F.col("window_start_ms")) <= intake.clock_ms,
             }
         )
 
 
-def live_billing_feed(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
+def live_billing_feed(
+    spark: SparkSession, data_dir: str, runner: Runner | None = None, policy: BillingPolicy = REPLAY_POLICY
+) -> DataFrame:
     """Run the wall-clock feed over the recorded topic until it is idle with nothing due, and return the feed."""
-    runner = replace(runner or Runner.scratch(spark), interval=REPLAY_INTERVAL)
-    feed = BillingFeed(runner.outputs, replace(STANDARD, firing_delay=REPLAY_FIRING_DELAY))
+    runner = replace(runner or Runner.scratch(spark), interval=policy.firing_delay)
+    feed = BillingFeed(runner.outputs, policy)
     query = feed.start(recorded_topic(data_dir, runner.outputs), runner)
     try:
         while query.isActive and not feed.caught_up.wait(timeout=1):

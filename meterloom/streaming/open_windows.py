@@ -1,0 +1,65 @@
+"""Open windows that wait in a table between batches, for streams that fire on timers.
+
+Spark's own timers send each event of a key through one Python task. With the state in a table, a batch
+is an ordinary aggregation that combines a heavy key's events before it shuffles them.
+"""
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterloom.functions import epoch
+from meterloom.operators.billing import billable_events, is_late
+from meterloom.operators.parsing import valid_events
+from meterloom.policy import BillingPolicy
+from meterloom.schemas import CHARGE_KEY
+from meterloom.sinks.layouts import Field, Layout
+from meterloom.sinks.outputs import Outputs
+
+OPEN_WINDOW_KEY = ("window_start_ms", *CHARGE_KEY)
+
+
+@dataclass(frozen=True)
+class Intake:
+    """What a batch brings: whether it has messages, the events to bill, and the stream's message time after it."""
+
+    has_messages: bool
+    events: DataFrame
+    clock_ms: int
+
+
+class OpenWindows:
+    """The rows that the last batch left, and one further row that holds the stream's message time."""
+
+    def __init__(self, outputs: Outputs, layout: Layout, policy: BillingPolicy) -> None:
+        self.table = outputs.table(layout.plus(Field("clock_ms", "bigint")))
+        self.policy = policy
+
+    def read(self) -> DataFrame:
+        """The rows that the last batch left."""
+        return self.table.read().where(F.col("clock_ms").isNull()).drop("clock_ms")
+
+    def admit(self, messages: DataFrame, disorder: timedelta) -> Intake:
+        """Advance the clock over a batch, and pick the billable events whose windows were not yet released."""
+        clock = self.table.read().select("clock_ms").where(F.col("clock_ms").isNotNull())
+        times = messages.select("message_ms").unionByName(clock, allowMissingColumns=True)
+        count, newest_ms, saved_ms = times.agg(
+            F.count_if(F.col("clock_ms").isNull()),
+            F.greatest(F.max("message_ms"), F.lit(epoch.FIRST_MS)),
+            F.greatest(F.max("clock_ms"), F.lit(epoch.FIRST_MS)),
+        ).first()
+        billable = billable_events(valid_events(messages), self.policy)
+        events = billable.where(~is_late() & (F.col("deadline_ms") > saved_ms))
+        return Intake(count > 0, events, max(saved_ms, newest_ms - epoch.millis(disorder)))
+
+    def save(self, rows: DataFrame, clock_ms: int, label: str) -> DataFrame:
+        """Replace the state, unless this batch has done so before a stop, and return the rows as saved.
+
+        Whatever a batch emits must be taken from those rows, so that a repeated batch emits the same.
+        """
+        clock = self.table.spark.range(1, numPartitions=1).select(F.lit(clock_ms).alias("clock_ms"))
+        self.table.replace(rows.unionByName(clock, allowMissingColumns=True), label)
+        self.table.discard_superseded()
+        return self.read()

@@ -2,10 +2,7 @@
 
 A record's earliest unreported event opens a pane. The pane fires after the firing delay, but no later
 than the window's end if it opened before that, and never after the window's deadline. It reports all of
-the record's events up to then.
-
-Spark's own timers would send each event of a record through one Python task. Here a batch is counted
-per millisecond first and folded into the record's last pane, which waits in a table between batches.
+the record's events up to then. Messages without a time cannot be placed, and are left out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,16 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions import epoch
-from meterloom.operators.billing import billable_events, count_events, rate, window_start
-from meterloom.operators.parsing import valid_events
+from meterloom.operators.billing import count_events, rate, window_start
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.schemas import CHARGE_KEY
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sources.replay import recorded_topic
+from meterloom.streaming.open_windows import OPEN_WINDOW_KEY, OpenWindows
 from meterloom.streaming.runner import Batch, Runner, await_all
 
-_GROUP = ("window_start_ms", *CHARGE_KEY)
 _END_OF_TIME_MS = 2**63 - 1
 
 PANE = Layout(
@@ -43,16 +38,19 @@ OPEN_PANE = Layout(
 )
 
 
-def extend_panes(last_panes: DataFrame, messages: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
-    """Each record's last pane so far, with the messages added to it or to further panes after it."""
-    events = billable_events(valid_events(messages), policy).where(F.col("message_ms") < F.col("deadline_ms"))
-    arrivals = count_events(events, *_GROUP, "message_ms").select(
-        *_GROUP, F.struct("message_ms", "event_count").alias("arrival")
+def extend_panes(last_panes: DataFrame, events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
+    """Each record's last pane so far, with the events added to it or to further panes after it.
+
+    Events are counted per millisecond of arrival first. What is folded for a record is thus bounded by the
+    time that the batch spans, however many events the record has.
+    """
+    arrivals = count_events(events, *OPEN_WINDOW_KEY, "message_ms").select(
+        *OPEN_WINDOW_KEY, F.struct("message_ms", "event_count").alias("arrival")
     )
     pane = F.struct("pane_index", "fired_ms", "event_count", "fired").alias("pane")
     records = (
-        arrivals.unionByName(last_panes.select(*_GROUP, pane), allowMissingColumns=True)
-        .groupBy(*_GROUP)
+        arrivals.unionByName(last_panes.select(*OPEN_WINDOW_KEY, pane), allowMissingColumns=True)
+        .groupBy(*OPEN_WINDOW_KEY)
         .agg(
             F.sort_array(F.collect_list("arrival")).alias("arrivals"),
             F.sort_array(F.collect_list("pane")).alias("panes"),
@@ -77,7 +75,8 @@ def extend_panes(last_panes: DataFrame, messages: DataFrame, policy: BillingPoli
         return F.when(joins_last, grown).otherwise(F.concat(panes, F.array(next_pane)))
 
     newest_first = F.posexplode(F.reverse(F.aggregate("arrivals", "panes", add))).alias("age", "pane")
-    return records.select(*_GROUP, newest_first).select(*_GROUP, "pane.*", (F.col("age") == 0).alias("is_last"))
+    panes = records.select(*OPEN_WINDOW_KEY, newest_first)
+    return panes.select(*OPEN_WINDOW_KEY, "pane.*", (F.col("age") == 0).alias("is_last"))
 
 
 class PaneLog:
@@ -86,29 +85,27 @@ class PaneLog:
     def __init__(self, outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
         self.policy = policy
         self.fired = outputs.table(PANE)
-        self.open = outputs.table(OPEN_PANE)
+        self.open = OpenWindows(outputs, OPEN_PANE, policy)
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
         """Log each pane once the stream's message time has reached its firing time."""
 
         def write(batch_messages: DataFrame, batch: Batch) -> None:
-            newest_ms = batch_messages.agg(F.max("message_ms")).first()[0]
-            if newest_ms is not None:
-                self.take(batch_messages, newest_ms - epoch.millis(runner.disorder), batch.label)
+            intake = self.open.admit(batch_messages, runner.disorder)
+            self._fire(extend_panes(self.last_panes(), intake.events, self.policy), intake.clock_ms, batch.label)
 
-        return runner.start("panes", messages.select("line", "message_ms"), write, policy=self.policy)
+        timed = messages.select("line", "message_ms").where(F.col("message_ms").isNotNull())
+        return runner.start("panes", timed, write, policy=self.policy)
 
-    def take(self, messages: DataFrame, clock_ms: int, label: str) -> None:
-        """Add a batch of messages, and fire the panes that are due by ``clock_ms``."""
-        self._advance(extend_panes(self.open.read().where("carried"), messages, self.policy), clock_ms, label)
+    def last_panes(self) -> DataFrame:
+        """The panes that are still kept: the last of each open window, and any before it that has not fired."""
+        return self.open.read().where("carried")
 
     def flush(self) -> None:
         """Fire every waiting pane and release all windows, for when the input has ended for good."""
-        if loads := self.open.loads():
-            waiting = self.open.read().where("carried").withColumn("is_last", F.lit(True))
-            self._advance(waiting, _END_OF_TIME_MS, loads[-1].label.removesuffix(".end") + ".end")
+        self._fire(self.last_panes().withColumn("is_last", F.lit(True)), _END_OF_TIME_MS, "end")
 
-    def _advance(self, panes: DataFrame, clock_ms: int, label: str) -> None:
+    def _fire(self, panes: DataFrame, clock_ms: int, label: str) -> None:
         start, fired_ms = F.col("window_start_ms"), F.col("fired_ms")
         judged = panes.withColumns(
             {
@@ -117,13 +114,11 @@ class PaneLog:
                 "carried": (F.col("is_last") | (fired_ms > clock_ms)) & (self.policy.deadline(start) > clock_ms),
             }
         )
-        # The outcome is saved first and logged from there, so a repeated batch is never folded in twice.
-        outcome = self.open.read(self.open.replace(judged.where(F.col("fires_now") | F.col("carried")), label))
+        outcome = self.open.save(judged.where(F.col("fires_now") | F.col("carried")), clock_ms, label)
         window_end = self.policy.windows.end(start)
         timing = F.when(fired_ms < window_end, "early").when(fired_ms == window_end, "on_time").otherwise("late")
         due = outcome.where("fires_now").select("*", window_start(), timing.alias("timing"))
         self.fired.append(rate(due, self.policy.unit_cost), label)
-        self.open.discard_superseded()
 
 
 def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from meterloom.errors import InvalidOption
 from meterloom.policy import MONTHLY, STANDARD
@@ -155,7 +156,16 @@ def test_panes_fire_as_the_clock_reaches_them(topic, runner):
         topic.publish(*(message(event("a", "10:00"), published) for published in batch))
         await_all(log.start(topic.stream(), runner))
         assert rows(log.fired.read(), *columns) == expected[:fired]
-    assert log.open.read().where("carried").isEmpty() and len(log.open.loads()) == 1
+    assert log.last_panes().isEmpty() and len(log.open.table.loads()) == 1
+
+
+def test_a_straggler_does_not_reopen_a_released_window(topic, runner):
+    log = PaneLog(runner.outputs)
+    topic.publish(message(event("a", "10:00"), "10:01"), message(NOISE, "10:20"))
+    topic.publish(message(NOISE, "10:00"))
+    topic.publish(message(event("b", "10:00"), "10:05"), message(NOISE, "10:30"))
+    await_all(log.start(topic.stream(), runner))
+    assert rows(log.fired.read(), "pane_index", "event_count") == [(0, 1)]
 
 
 def test_flushing_fires_waiting_panes_once(topic, runner):
@@ -172,7 +182,7 @@ def test_the_feed_publishes_two_minutes_after_the_first_unreported_event(spark,
     script = {0: ["10:01"], 60: ["10:02"], 119: [], 120: [], 130: ["10:15"], 140: ["10:20"], 249: [], 250: [], 999: []}
     for second, batch in script.items():
         messages = frame(spark, [message(event("a", "10:00"), published) for published in batch], USAGE_MESSAGES)
-        live.take(messages, second * 1_000, f"at.{second}")
+        live.take(live.open.admit(messages, timedelta(0)), second * 1_000, f"at.{second}")
     assert rows(live.published.read(), "revision", "kind", "event_count", "published_ms") == [
         (1, "provisional", 2, 120_000),
         (2, "correction", 3, 250_000),
@@ -180,10 +190,18 @@ def test_the_feed_publishes_two_minutes_after_the_first_unreported_event(spark,
     assert live.caught_up.is_set() and live.running_totals().isEmpty()
 
 
-def test_the_feed_ends_at_the_live_totals_while_the_topic_is_idle(spark, awkward_dir):
+def resumed(job, spark, data_dir, runner):
+    """The result of a job that was stopped in its second batch and then run again."""
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        job(spark, data_dir, service.stopping_after(runner, batch_number=1))
+    return job(spark, data_dir, runner)
+
+
+def test_the_feed_ends_at_the_live_totals_while_the_topic_is_idle(spark, awkward_dir, runner):
     started_ms = time.time() * 1_000
     key = ("window_start", "subscription_id", "event_name", "workflow_name")
-    published = rows(feed.live_billing_feed(spark, awkward_dir), *key, "revision", "event_count", "published_ms")
+    result = resumed(feed.live_billing_feed, spark, awkward_dir, runner)
+    published = rows(result, *key, "revision", "event_count", "published_ms")
     assert {row[:4]: row[5] for row in published} == window_counts(awkward_dir, "billable AND NOT late")
     assert min(row[6] for row in published) >= started_ms + 1_000
 
@@ -203,9 +221,9 @@ def test_event_time_billing_follows_trusted_events_only(topic, runner):
     assert rows(runner.outputs.table(lateness.UNTRUSTED_EVENT).read(), "id") == [("future",), ("unknown",)]
 
 
-def test_event_time_billing_drops_only_events_that_were_overtaken(spark, awkward_dir, tune):
+def test_event_time_billing_drops_only_events_that_were_overtaken(spark, awkward_dir, tune, runner):
     tune(REPLAY_MIN_BATCHES, 5)
-    billed = {row[:4]: row[4] for row in rows(lateness.stream_watermark_billing(spark, awkward_dir))}
+    billed = {row[:4]: row[4] for row in rows(resumed(lateness.stream_watermark_billing, spark, awkward_dir, runner))}
     trusted = "message_ms >= timestamp_ms - 600000"
     overtaken = f"""EXISTS (FROM streamed_events WHERE {trusted} AND message_ms <= this.message_ms
                                                    AND timestamp_ms >= this.window_ms + 1200000)"""
