@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterloom.functions import epoch, wire
 from meterloom.metrics import UNWRITABLE_EVENTS, log_metric
 from meterloom.operators.parsing import valid_events
+from meterloom.operators.skew import probe
 from meterloom.plans.ingestion import quarantine
 from meterloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
 from meterloom.sinks.layouts import EVENT_ARCHIVE, METERED_EVENT, Field, Layout
@@ -26,7 +27,7 @@ def _event_date() -> Column:
 # Events with unusable times have no date and so get a folder of their own.
 COMPACTED_EVENT = Layout(
     "CompactedEvent",
-    (*EVENT_ARCHIVE.fields, Field("copies", "bigint"), Field("event_date", "date")),
+    (*EVENT_ARCHIVE.fields, Field("copies", "bigint"), Field("event_date", "date", _event_date)),
     partition_by=("event_date",),
 )
 REPLAY_LINE = Layout("ReplayLine", (Field("line", "string"),), format="text")
@@ -69,12 +70,18 @@ def compact_archive(events: DataFrame, outputs: Outputs) -> DataFrame:
 
     Returns each day's row counts before and after, and its first and last time.
     """
-    distinct = events.groupBy(*EVENT_FIELDS).agg(F.count("*").alias("copies"))
-    # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    by_day = distinct.withColumn("event_date", _event_date()).hint("rebalance", "event_date")
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT_FIELDS).agg(F.count("*").alias("copies"))
+
+    # One shuffle into ranges of time brings copies together, gives a quiet day few files and splits a busy one.
+    # No range can split a crowded millisecond, so there the copies are combined before they are shuffled.
+    distinct = probe(events, ["timestamp_ms"]).route(
+        events, light=lambda light: count_copies(light.repartitionByRange("timestamp_ms")), heavy=count_copies
+    )
     table = outputs.table(COMPACTED_EVENT)
     return (
-        table.read(table.replace(by_day))
+        table.read(table.replace(distinct))
         .groupBy("event_date")
         .agg(
             F.sum("copies").alias("rows_before"),

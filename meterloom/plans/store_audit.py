@@ -85,12 +85,11 @@ def store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def never_billed(events: DataFrame, records: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """The distinct billable events, with their ``copies``, whose id no record of their subscription lists."""
     key = ("subscription_id", "id")
-    traceable = billable_events(events, policy).where(F.col("id") != "")
-    distinct = traceable.groupBy(*key, "event_name", "workflow_name", "timestamp_ms").agg(
-        F.count("*").alias("copies")
-    )
+    event = (*key, "event_name", "workflow_name", "timestamp_ms")
+    traceable = billable_events(events, policy).where(F.col("id") != "").select(*event)
     billed = listed_ids(records).select(*key).distinct()
-    return salted_join(distinct, billed, probe(traceable, key), "left_anti")
+    unbilled = salted_join(traceable, billed, probe(traceable, key), "left_anti")
+    return unbilled.groupBy(*event).agg(F.count("*").alias("copies"))
 
 
 def unbilled_events(spark: SparkSession, data_dir: str) -> DataFrame:

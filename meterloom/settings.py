@@ -1,4 +1,4 @@
-"""Tuning settings, read from the Spark session. They change how work is spread, never its result."""
+"""Tuning settings, read from the Spark session. They decide how work is cut up and spread."""
 
 from dataclasses import dataclass
 

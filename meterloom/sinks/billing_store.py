@@ -59,12 +59,14 @@ class BillingStore:
         return probe_shards(history, RECORD_KEY).route(history, _resolve_light, _resolve_heavy)
 
     def records_of(self, keys: DataFrame) -> DataFrame:
-        """The current records for some distinct keys, read from the folders of their months alone."""
-        keys = keys.select(*RECORD_KEY)
-        bytes_by_month = dict(keys.groupBy(_cycle_month()).agg(total_bytes(keys)).collect())
-        if sum(bytes_by_month.values()) <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
+        """The current records for some distinct keys, read only from their months and their span of cycles."""
+        keys, cycle_id = keys.select(*RECORD_KEY), F.col("billing_cycle_id")
+        months, first, last, key_bytes = keys.agg(
+            F.collect_set(_cycle_month()), F.min(cycle_id), F.max(cycle_id), total_bytes(keys)
+        ).first()
+        if key_bytes <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
             keys = F.broadcast(keys)
-        nearby = self.table.read().where(F.col("cycle_month").isin(list(bytes_by_month)))
+        nearby = self.table.read().where(F.col("cycle_month").isin(months) & cycle_id.between(first, last))
         history = nearby.join(keys, list(RECORD_KEY), "left_semi")
         return probe_shards(nearby, RECORD_KEY).route(history, _resolve_light, _resolve_heavy).drop("version")
 

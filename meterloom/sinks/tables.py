@@ -39,7 +39,7 @@ class Load:
 
 
 def input_label(*inputs: DataFrame) -> str:
-    """A label that is the same whenever a load is made from the same files."""
+    """A label that is the same whenever a load is made from the same files, which are known by their paths."""
     files = sorted(path for rows in inputs for path in rows.inputFiles())
     return hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
 
@@ -91,10 +91,17 @@ class Table:
                 live.append(load)
         return live[::-1]
 
-    def discard_superseded(self) -> None:
-        """Delete the superseded loads that this very object wrote. Those of other runs are left alone."""
+    def discard_superseded(self, forget_labels: bool = False) -> None:
+        """Delete the data of the superseded loads that this very object wrote. Other runs' loads are left alone.
+
+        Their empty folders stay and go on refusing their labels, unless those can never come again.
+        """
         for load in self._written_here - set(self.live_loads()):
-            self.folder.delete(load.folder)
+            emptied = Folder(self.spark, self.path_of(load))
+            for name in emptied.names():
+                emptied.delete(name)
+            if forget_labels:
+                self.folder.delete(load.folder)
             self._written_here.remove(load)
 
     def _write(self, label: str | None, rows_for: Callable[[int], DataFrame], first: int | None = None) -> Load:

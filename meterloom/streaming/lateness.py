@@ -1,6 +1,7 @@
 """Streams about events that come at the wrong time: too late to be billed, or dated in the future."""
 
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +55,17 @@ def stream_dropped_late_events(spark: SparkSession, data_dir: str, runner: Runne
 
 
 def settle_late_events(outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
-    """Merge the captured late events into the billing store, each load of them once.
+    """Merge the late events captured since the last settlement into the billing store.
 
     Run it while billing is stopped and has read at least as far as the capture, so that the records of
     those windows are final.
     """
     store, late = outputs.billing_store(), outputs.table(LATE_EVENT)
+    # A settlement takes the label of the newest load that it covers.
     settled = {load.label for load in store.table.loads()}
-    for load in late.live_loads():
-        if load.label not in settled:
-            events = late.read(load).withColumn("timestamp_ms", F.unix_millis("window_start"))
-            merge_into_store(store, events.drop("window_start"), load.label, policy, keep_empty_ids=True)
+    if unsettled := list(takewhile(lambda load: load.label not in settled, reversed(late.loads()))):
+        events = late.read(*unsettled).withColumn("timestamp_ms", F.unix_millis("window_start"))
+        merge_into_store(store, events.drop("window_start"), unsettled[0].label, policy, keep_empty_ids=True)
 
 
 def late_event_settlement(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

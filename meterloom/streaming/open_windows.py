@@ -61,5 +61,5 @@ class OpenWindows:
         """
         clock = self.table.spark.range(1, numPartitions=1).select(F.lit(clock_ms).alias("clock_ms"))
         self.table.replace(rows.unionByName(clock, allowMissingColumns=True), label)
-        self.table.discard_superseded()
+        self.table.discard_superseded(forget_labels=True)
         return self.read()

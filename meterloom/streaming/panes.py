@@ -19,6 +19,7 @@ from meterloom.streaming.open_windows import OPEN_WINDOW_KEY, OpenWindows
 from meterloom.streaming.runner import Batch, Runner, await_all
 
 _END_OF_TIME_MS = 2**63 - 1
+_ARRIVALS_PER_CHUNK = 512
 
 PANE = Layout(
     "Pane",
@@ -56,10 +57,20 @@ def extend_panes(last_panes: DataFrame, events: DataFrame, policy: BillingPolicy
             F.sort_array(F.collect_list("pane")).alias("panes"),
         )
     )
+    newest_first = F.reverse(_fold(F.col("panes"), F.col("arrivals"), policy))
+    panes = records.select(*OPEN_WINDOW_KEY, F.posexplode(newest_first).alias("age", "pane"))
+    return panes.select(*OPEN_WINDOW_KEY, "pane.*", (F.col("age") == 0).alias("is_last"))
+
+
+def _fold(panes: Column, arrivals: Column, policy: BillingPolicy) -> Column:
+    """A record's panes after its arrivals, both given in order."""
     window_end, deadline = policy.windows.end(F.col("window_start_ms")), policy.deadline(F.col("window_start_ms"))
 
-    def add(panes: Column, arrival: Column) -> Column:
-        last, ms = F.try_element_at(panes, F.lit(-1)), arrival["message_ms"]
+    def all_but_last(so_far: Column) -> Column:
+        return F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+
+    def add(so_far: Column, arrival: Column) -> Column:
+        last, ms = F.try_element_at(so_far, F.lit(-1)), arrival["message_ms"]
         event_count = F.zeroifnull(last["event_count"]) + arrival["event_count"]
         # A message that is delivered out of order cannot open a pane before one that has fired.
         opened = F.greatest(ms, last["fired_ms"])
@@ -71,12 +82,16 @@ def extend_panes(last_panes: DataFrame, events: DataFrame, policy: BillingPolicy
             F.lit(False).alias("fired"),
         )
         joins_last = ~last["fired"] & (ms < last["fired_ms"])
-        grown = F.concat(F.slice(panes, 1, F.size(panes) - 1), F.array(last.withField("event_count", event_count)))
-        return F.when(joins_last, grown).otherwise(F.concat(panes, F.array(next_pane)))
+        joined = F.array_append(all_but_last(so_far), last.withField("event_count", event_count))
+        return F.when(joins_last, joined).otherwise(F.array_append(so_far, next_pane))
 
-    newest_first = F.posexplode(F.reverse(F.aggregate("arrivals", "panes", add))).alias("age", "pane")
-    panes = records.select(*OPEN_WINDOW_KEY, newest_first)
-    return panes.select(*OPEN_WINDOW_KEY, "pane.*", (F.col("age") == 0).alias("is_last"))
+    # A fold copies its result at every step, and a record dated in the future can gather thousands of
+    # panes. So each chunk of arrivals is folded onto the last pane alone.
+    def add_chunk(so_far: Column, first: Column) -> Column:
+        chunk = F.slice(arrivals, first, _ARRIVALS_PER_CHUNK)
+        return F.concat(all_but_last(so_far), F.aggregate(chunk, F.slice(so_far, -1, 1), add))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(arrivals) + 1, F.lit(_ARRIVALS_PER_CHUNK)), panes, add_chunk)
 
 
 class PaneLog:

@@ -159,6 +159,15 @@ def test_panes_fire_as_the_clock_reaches_them(topic, runner):
     assert log.last_panes().isEmpty() and len(log.open.table.loads()) == 1
 
 
+def test_a_future_record_that_is_retried_for_days_fires_every_pane(topic, runner):
+    log, first_ms = PaneLog(runner.outputs), ms("10:00")
+    topic.publish(*(message(event("a", "2036-01-01"), first_ms + n * 50_000) for n in range(6_000)))
+    await_all(log.start(topic.stream(), runner))
+    log.flush()
+    expected = [(n, first_ms + n * 150_000 + 120_000, 3 * (n + 1)) for n in range(2_000)]
+    assert rows(log.fired.read(), "pane_index", "fired_ms", "event_count") == expected
+
+
 def test_a_straggler_does_not_reopen_a_released_window(topic, runner):
     log = PaneLog(runner.outputs)
     topic.publish(message(event("a", "10:00"), "10:01"), message(NOISE, "10:20"))

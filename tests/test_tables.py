@@ -78,9 +78,11 @@ def test_a_replacement_does_not_disturb_readers(outputs, pairs):
 def test_only_loads_of_the_same_run_are_discarded(outputs, pairs):
     foreign = outputs.table(PAIR).append(pairs(a=1))
     table = outputs.table(PAIR)
-    own, live = table.replace(pairs(a=2)), table.replace(pairs(a=3))
+    own, live = table.replace(pairs(a=2), "own"), table.replace(pairs(a=3))
     table.discard_superseded()
-    assert [Path(table.path_of(load)).exists() for load in (foreign, own, live)] == [True, False, True]
+    assert [any(Path(table.path_of(load)).iterdir()) for load in (foreign, own, live)] == [True, False, True]
+    table.replace(pairs(a=2), "own")
+    assert rows(table.read()) == [("a", 3)]
 
 
 def test_the_last_write_wins_across_compactions(outputs, pairs):
