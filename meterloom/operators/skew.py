@@ -38,6 +38,14 @@ class Grouping:
             return light(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
+    def in_levels(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Apply a step that groups several times over, always by these keys or by more.
+
+        Where the first level hardly shrinks the rows, a shuffle per level is wasted. Light groups are
+        therefore shuffled once beforehand, and only heavy ones keep the shuffles that spread them out.
+        """
+        return self.route(rows, light=lambda light: step(light.repartition(*self.keys)), heavy=step)
+
 
 def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Estimate which groups of ``rows`` are heavy, in one scan with next to no shuffle."""

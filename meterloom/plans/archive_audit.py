@@ -28,10 +28,7 @@ def reused_ids(events: DataFrame) -> DataFrame:
         ).where(F.col("version_count") > 1)
 
     identified = events.where(F.col("id") != "")
-    # Counting versions hardly shrinks light ids, so they are shuffled once for all levels.
-    return probe(identified, ["id"]).route(
-        identified, light=lambda light: conflicts(light.repartition("id")), heavy=conflicts
-    )
+    return probe(identified, ["id"]).in_levels(identified, conflicts)
 
 
 def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import epoch, id_lists
 from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_month, billing_records, count_events, rate
-from meterloom.operators.ordered import Scan
+from meterloom.operators.ordered import Scan, first_per_key
 from meterloom.operators.parsing import valid_events
 from meterloom.operators.skew import probe
 from meterloom.policy import MONTHLY, STANDARD, BillingPolicy
@@ -98,9 +98,15 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
     Revisions are ordered by batch, one without a batch being oldest, then by cost, then by ids.
     """
-    latest = F.max(F.struct("batch_id", "cost", "ids")).alias("latest")
-    lines = revisions.distinct().groupBy(*LINE_KEY).agg(latest, F.count("*").alias("revision_count"))
-    return lines.select(*LINE_KEY, "latest.cost", "latest.ids", "latest.batch_id", "revision_count")
+
+    def latest(rows: DataFrame) -> DataFrame:
+        # A ranking, since taking the maximum would copy the leading id list once for every other revision.
+        distinct = rows.distinct()
+        last = first_per_key(distinct, LINE_KEY, F.desc_nulls_last("batch_id"), F.desc("cost"), F.desc("ids"))
+        counts = distinct.groupBy(*LINE_KEY).agg(F.count("*").alias("revision_count"))
+        return last.join(counts, list(LINE_KEY)).select(*LINE_KEY, "cost", "ids", "batch_id", "revision_count")
+
+    return probe(revisions, LINE_KEY).in_levels(revisions, latest)
 
 
 def invoice_latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
