@@ -61,6 +61,7 @@ class BillingStore:
     def records_of(self, keys: DataFrame) -> DataFrame:
         """The current records for some distinct keys, read only from their months and their span of cycles."""
         keys, cycle_id = keys.select(*RECORD_KEY), F.col("billing_cycle_id")
+        # Cycle ids can name at most 120,000 months, which bounds the set.
         months, first, last, key_bytes = keys.agg(
             F.collect_set(_cycle_month()), F.min(cycle_id), F.max(cycle_id), total_bytes(keys)
         ).first()

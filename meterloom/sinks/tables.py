@@ -38,10 +38,9 @@ class Load:
         return f"load={self.number:010d}-{self.first:010d}-{self.label}"
 
 
-def input_label(*inputs: DataFrame) -> str:
+def input_label(rows: DataFrame) -> str:
     """A label that is the same whenever a load is made from the same files, which are known by their paths."""
-    files = sorted(path for rows in inputs for path in rows.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:32]
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
 
 
 class Table:
@@ -159,13 +158,20 @@ class KeyedTable(Table):
 
     def compact(self) -> Load:
         """Supersede the whole history by one load with the current rows."""
-        current = newest_per_key(self.read(), self.key).where(~F.col("removed"))
-        return self._write(None, lambda number: current, first=0)
+        return self._fold(first=0)
 
     def _compact_recent_loads(self) -> None:
         recent = list(takewhile(lambda load: load.first == load.number, reversed(self.live_loads())))
         if len(recent) >= self.COMPACT_AFTER_LOADS:
             # What the previous compaction superseded has had a whole cycle to lose its readers.
             self.discard_superseded()
-            folded = newest_per_key(self.read(*recent), self.key)
-            self._write(None, lambda number: folded, first=recent[-1].number)
+            self._fold(first=recent[-1].number)
+
+    def _fold(self, first: int) -> Load:
+        # The loads are listed within the write, so that one which another job slips in is noticed, not lost.
+        def newest_rows(number: int) -> DataFrame:
+            loads = [load for load in self.live_loads() if load.number >= first]
+            rows = newest_per_key(self.read(*loads), self.key)
+            return rows.where(~F.col("removed")) if first == 0 else rows
+
+        return self._write(None, newest_rows, first)

@@ -9,7 +9,7 @@ from meterloom.functions import epoch
 from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
 from meterloom.operators.billing import WINDOW_KEY, billing_month, count_events, cycle_start_ms, rate
 from meterloom.operators.ordered import first_per_key
-from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy
+from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy, FixedWindows
 from meterloom.schemas import RECORD_KEY
 from meterloom.session import cached
 from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, Layout, fields
@@ -29,6 +29,8 @@ CLOSED_INVOICE = Layout(
 
 def start_invoicing(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
     """Upsert each changed record into the billing store, and append it whole to the invoice table."""
+    if isinstance(policy.windows, FixedWindows) and epoch.DAY_MS % epoch.millis(policy.windows.length):
+        raise InvalidOption("an invoice line names no month, so its windows must divide a day evenly")
     store, invoices = runner.outputs.billing_store(), runner.outputs.table(INVOICE_REVISION)
 
     def write(shards: DataFrame, batch: Batch) -> None:
@@ -97,6 +99,8 @@ def start_month_close(messages: DataFrame, runner: Runner, policy: BillingPolicy
 
     The state is one counter per invoice line. A month's lines all close in one batch, which sums them up.
     """
+    if policy.windows != MONTHLY.windows:
+        raise InvalidOption("months can only be closed under a policy with calendar-month windows")
     table = runner.outputs.table(CLOSED_INVOICE)
 
     def write(lines: DataFrame, batch: Batch) -> None:
@@ -105,8 +109,6 @@ def start_month_close(messages: DataFrame, runner: Runner, policy: BillingPolicy
         )
         table.append(rate(invoices, policy.unit_cost), batch.label)
 
-    if policy.windows != MONTHLY.windows:
-        raise InvalidOption("months can only be closed under a policy with calendar-month windows")
     lines = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
     return runner.start("month_close", lines, write, "append", policy)
 

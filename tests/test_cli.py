@@ -51,6 +51,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
         ("serve --source text:{0} --output {0} --max-per-batch 0", "at least one file"),
         ("run parsed_events --data {0}/missing --output {0}", "does not exist"),
         ("store --output {0}", "no billing store"),
+        ("stream invoicing --source text:{0} --output {0} --window 7d", "divide a day"),
+        ("stream month-close --source text:{0} --output {0} --window 1h", "calendar-month"),
         ("stream priced-billing --source text:{0} --output {0}", "--prices"),
     ],
 )
