@@ -13,17 +13,17 @@ from meterloom.session import materialize
 
 
 def connect(edges: DataFrame) -> DataFrame:
-    """Contract edges ``(node, parent)``, where ``parent < node``, until each parent is its component's least node.
+    """Collapse edges ``(node, parent)``, where ``parent < node``, until each parent is its component's least node.
 
     Every node other than those least ones then has exactly one row.
     """
     edges = materialize(edges.distinct())
-    while not _is_contracted(edges):
-        edges = materialize(_contract(edges))
+    while not _is_collapsed(edges):
+        edges = materialize(_collapse(edges))
     return edges
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     # Large star: a node's children move up to its least parent.
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
     lifted = salted_join(edges, grandparents, probe(edges, ["parent"]), "left")
@@ -38,7 +38,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _is_contracted(edges: DataFrame) -> bool:
+def _is_collapsed(edges: DataFrame) -> bool:
     """Whether every node that has a parent is on no other edge."""
     ends = edges.unpivot([], ["node", "parent"], "role", "name").groupBy("name")
     degrees = ends.agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("has_parent"))

@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the several actions of a ``with`` block."""
     # Without this, a cached shuffle keeps all its partitions however few rows they hold.
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
         yield rows
@@ -74,14 +74,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within a ``with`` block, fill in those of the settings that the session leaves unset."""
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a ``with`` block, and leave the session as it was afterwards."""
     with _settings_lock:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, defaults[key])
+        previous = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

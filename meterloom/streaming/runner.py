@@ -14,11 +14,18 @@ from meterloom.folders import Folder
 from meterloom.functions import epoch
 from meterloom.metrics import log_metric
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.session import cached, default_settings, is_local
+from meterloom.session import cached, is_local, temporary_settings
 from meterloom.sinks.outputs import Outputs
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Unless the session says otherwise, state lives off the heap and a batch uploads only its changes to it.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,7 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{epoch.millis(self.interval)} milliseconds")
-        with default_settings(spark, _state_settings(spark)):
+        with temporary_settings(spark, _state_settings(spark)):
             return writer.foreachBatch(write).start(checkpointLocation=checkpoint.path)
 
 
@@ -123,11 +130,8 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State lives off the heap and a batch uploads only its changes. One machine keeps a store per core."""
-    settings = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Every partition commits its own store in every batch, so one machine gains nothing from more than its cores.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
     return settings

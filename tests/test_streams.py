@@ -50,6 +50,15 @@ def test_a_malformed_line_also_moves_the_clock(topic, runner, policy, deadline):
     assert drain(billing.start_billing(topic.stream(), runner, policy)) == 0
 
 
+def test_a_stream_keeps_its_state_in_rocksdb_without_changing_the_session(spark, topic, runner):
+    before = spark.conf.getAll
+    topic.publish(message(event("a", "10:00"), "10:00"))
+    stream = billing.start_billing(topic.stream(), runner)
+    await_all(stream)
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_does_not_resume_under_other_windows(topic, runner):
     await_all(billing.start_billing(topic.stream(), runner))
     with pytest.raises(InvalidOption, match="cannot resume with calendar months"):
