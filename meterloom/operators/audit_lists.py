@@ -34,7 +34,7 @@ def probe_shards(shards: DataFrame, keys: Sequence[str]) -> Grouping:
 
 
 def merge_light_shards(shards: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per record, with any further aggregates of its shards. A lone shard's list is left as it is."""
+    """One row per record, with any further aggregates of its shards."""
     lists = F.collect_list("ids")
     merged = id_lists.join_sorted(id_lists.entries(F.array_join(lists, id_lists.SEPARATOR)))
     return shards.groupBy(*keys).agg(

@@ -43,7 +43,8 @@ def repair_store(store: BillingStore, events: DataFrame, policy: BillingPolicy =
     outcome = (
         F.when(F.col("version") < load.number, "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     )
-    records = store.versioned_records().join(stored_before, list(RECORD_KEY), "left")
+    # Both sides are partitioned by key already, and keys compress so well that Spark would try a broadcast.
+    records = store.versioned_records().join(stored_before.hint("merge"), list(RECORD_KEY), "left")
     return records.select(*RECORD_KEY, "cost", "ids", outcome.alias("outcome"))
 
 

@@ -5,10 +5,13 @@ has to gather a heavy record on every trigger. Either way the last writer's reco
 whole of any earlier one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
+from meterloom.operators.billing import rate
 from meterloom.operators.joins import total_bytes
 from meterloom.schemas import BILLING_STORE, RECORD_KEY
 from meterloom.settings import MAX_BROADCAST_BYTES
@@ -73,26 +76,22 @@ class BillingStore:
 
 
 def _resolve_light(history: DataFrame) -> DataFrame:
-    # Each step below groups by the record key or by more, so this one shuffle serves them all.
-    shards = newest_per_key(history.repartition(*RECORD_KEY), _SHARD_KEY)
-    return _last_written(merge_light_shards(shards, _WRITER_KEY, *_shard_summary()))
+    # Each step groups by the record key or by more, so this one shuffle serves them all.
+    return _last_written(history.repartition(*RECORD_KEY), merge_light_shards)
 
 
 def _resolve_heavy(history: DataFrame) -> DataFrame:
-    shards = newest_per_key(history, _SHARD_KEY)
-    is_whole = F.col("stream_id").isNull()
-    streamed = merge_heavy_shards(shards.where(~is_whole), _WRITER_KEY, *_shard_summary())
-    return _last_written(streamed.unionByName(shards.where(is_whole).select(*streamed.columns)))
+    return _last_written(history, merge_heavy_shards)
 
 
-def _shard_summary() -> list[Column]:
-    return [
+def _last_written(history: DataFrame, merge_shards: Callable[..., DataFrame]) -> DataFrame:
+    """The newest among the whole records and those that each stream's current shards add up to."""
+    is_whole, columns = F.col("stream_id").isNull(), [*RECORD_COLUMNS, "version"]
+    streamed = merge_shards(
+        newest_per_key(history.where(~is_whole), _SHARD_KEY),
+        _WRITER_KEY,
         F.max("version").alias("version"),
-        F.max("cost").alias("cost"),
         F.max_by("unit_cost", "version").alias("unit_cost"),
-    ]
-
-
-def _last_written(by_writer: DataFrame) -> DataFrame:
-    cost = F.when(F.col("stream_id").isNull(), F.col("cost")).otherwise(F.col("unit_cost") * F.col("event_count"))
-    return newest_per_key(by_writer.withColumn("cost", cost).select(*RECORD_COLUMNS, "version"), RECORD_KEY)
+    )
+    by_writer = rate(streamed, F.col("unit_cost")).select(columns).union(history.where(is_whole).select(columns))
+    return newest_per_key(by_writer, RECORD_KEY)
