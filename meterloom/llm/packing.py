@@ -66,7 +66,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, depth: int = 3, length_cla
             named like the two new ones. They are written to the shared folder, where the result reads them.
         capacity: the most tokens in a sequence. A longer piece is refused.
         depth: the most pieces in a fitted pattern. The pieces that remain may join a sequence beyond that.
-        length_classes: the number of steps that lengths are rounded up to for the fit.
+        length_classes: the number of steps that lengths are rounded to for the fit.
 
     Pieces of equal length are placed in the order of a hash of their ids, and a repeated row gets a place
     of its own. A row whose length is null or not positive gets null. An empty table gives no rows.

@@ -5,6 +5,7 @@ The work depends on the capacity of a sequence alone, not on the number of piece
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import product
 
 import numpy as np
 
@@ -17,22 +18,23 @@ _TOLERANCE = 1e-9
 def plan_layouts(histogram: Mapping[int, int], capacity: int, depth: int, length_classes: int) -> list[Layout]:
     """Layouts that hold exactly the pieces of a histogram.
 
-    Lengths are rounded up to ``length_classes`` steps. Every way to fill a sequence with up to ``depth``
-    of those is a pattern. The patterns' repeat counts are fitted to the histogram and rounded, and the
-    pieces that remain go, longest first, where they fit best.
+    Lengths are rounded to ``length_classes`` steps. Every way to fill a sequence with up to ``depth`` of
+    those is a pattern. The patterns' repeat counts are fitted to the histogram and rounded, and each takes
+    pieces whose true lengths fill it. The pieces that remain go, longest first, where they fit best.
     """
     classes = min(length_classes, capacity)
     stock = Counter(histogram)
     lengths_of = defaultdict(list)
     for length in sorted(stock, reverse=True):
-        lengths_of[-(-length * classes // capacity)].append(length)
+        lengths_of[max(1, round(length * classes / capacity))].append(length)
     demand = np.array([sum(stock[length] for length in lengths_of[step]) for step in range(classes + 1)], float)
     patterns = np.array([(*parts, *[0] * (depth - len(parts))) for parts in _partitions(classes, depth, classes)])
     repeats = fit_repeats(patterns, demand)
 
     layouts = []
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        layouts += _draw([lengths_of[step] for step in patterns[chosen] if step], round(repeats[chosen]), stock)
+        choices = product(*(lengths_of[step] for step in patterns[chosen] if step))
+        layouts += _draw([lengths for lengths in choices if sum(lengths) == capacity], round(repeats[chosen]), stock)
     return _best_fit(layouts, stock, capacity)
 
 
@@ -84,19 +86,18 @@ def _partitions(total: int, most_parts: int, largest: int) -> Iterator[tuple[int
                 yield first, *rest
 
 
-def _draw(choices: list[list[int]], repeats: int, stock: Counter) -> Iterator[Layout]:
-    """Fill a pattern from the stock, with one of its choices in each slot, for as long as every slot can be filled."""
-    while repeats:
-        taken = Counter()
-        for lengths in choices:
-            length = next((length for length in lengths if stock[length] > taken[length]), None)
-            if length is None:
-                return
-            taken[length] += 1
-        count = min(repeats, *(stock[length] // times for length, times in taken.items()))
-        stock.subtract({length: times * count for length, times in taken.items()})
-        repeats -= count
-        yield tuple(taken.elements()), count
+def _draw(fillings: list[tuple[int, ...]], repeats: int, stock: Counter) -> Iterator[Layout]:
+    """Take up to ``repeats`` sequences from the stock, first with the filling of which it has most."""
+
+    def available(lengths: tuple[int, ...]) -> int:
+        return min(stock[length] // lengths.count(length) for length in lengths)
+
+    for lengths in sorted(fillings, key=available, reverse=True):
+        if count := min(repeats, available(lengths)):
+            for length in lengths:
+                stock[length] -= count
+            repeats -= count
+            yield lengths, count
 
 
 def _best_fit(layouts: list[Layout], stock: Counter, capacity: int) -> list[Layout]:
