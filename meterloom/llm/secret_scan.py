@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,9 +117,11 @@ class SecretForest:
             HashingTF(inputCol=f"{place}_words", outputCol=f"{place}_terms", numFeatures=buckets, binary=True)
             for place, buckets in _WORD_BUCKETS.items()
         ]
-        assembler = VectorAssembler(inputCols=["shape", *(hasher.getOutputCol() for hasher in hashers)])
+        sized = VectorSizeHint(inputCol="shape", size=sample.first()["shape"].size)
+        parts = ["shape", *(hasher.getOutputCol() for hasher in hashers)]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.2", seed=0)
-        return cls(Pipeline(stages=[*hashers, assembler.setOutputCol("features"), forest]).fit(sample), dictionary)
+        return cls(Pipeline(stages=[sized, *hashers, assembler, forest]).fit(sample), dictionary)
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """The columns of ``CANDIDATE_SCHEMA``, and the ``probability`` that the value is a secret."""
