@@ -178,7 +178,8 @@ class JaccardJoin:
         nodes = materialize(details.join(copies, "likeness"))
         places = F.sum(F.ceil(F.size("shared") / _SHINGLES_PER_PLACE))
         bundles = F.ceil(places / self.bundle_nodes)
-        anchors = nodes.groupBy("anchor").agg(bundles.alias("bundles"), (F.sum("copies") / bundles).alias("bundled_docs"))
+        bundled_docs = (F.sum("copies") / bundles).alias("bundled_docs")
+        anchors = nodes.groupBy("anchor").agg(bundles.alias("bundles"), bundled_docs)
         bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("bundles")))
         return salted_join(nodes, anchors, probe(nodes, ["anchor"])).withColumn("bundle", bundle)
 

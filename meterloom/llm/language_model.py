@@ -95,7 +95,8 @@ def score_texts(
         events = _beside(deleted_blocks, all_totals.join(deleted_blocks.select("block"), "block", "semi"))
         event_schema = ", ".join(["bucket long", *(f"p{n} float" for n in range(order + 1))])
         events = events.applyInArrow(lambda block, found: _events(block, found, order, retained), event_schema)
-        weights = _learn_weights(scratch.table(events.groupBy(*events.columns).count()), order, tolerance, max_iterations)
+        events = scratch.table(events.groupBy(*events.columns).count())
+        weights = _learn_weights(events, order, tolerance, max_iterations)
 
         scores = _beside(blocks, all_totals).applyInArrow(
             lambda block, found: _scores(block, found, weights, training), SCORE_SCHEMA

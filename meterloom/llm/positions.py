@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from meterloom.operators.skew import fan_out
 
 
-def with_position(rows: DataFrame, name: str, group: Sequence[str], identity: Sequence[str], width: Column) -> DataFrame:
+def with_position(
+    rows: DataFrame, name: str, group: Sequence[str], identity: Sequence[str], width: Column
+) -> DataFrame:
     """Lay the rows of each group end to end, each ``width`` long, and add where each one starts.
 
     The order is that of a hash of the ``identity`` columns, whatever the partitioning. Ranges of that hash

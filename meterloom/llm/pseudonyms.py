@@ -108,7 +108,8 @@ def _iban(value: Column, key: Column) -> Column:
     def checked(account: Column) -> Column:
         return F.overlay(account, F.format_string("%02d", 98 - remainder(account)), 3)
 
-    unchecked = rewrite_matches(F.overlay(value, F.lit("00"), 3), _DIGIT, lambda digits: _decimal(digits, F.lit(2), key))
+    zeroed = F.overlay(value, F.lit("00"), 3)
+    unchecked = rewrite_matches(zeroed, _DIGIT, lambda digits: _decimal(digits, F.lit(2), key))
     return F.when(remainder(value) == 1, let(unchecked, checked))
 
 

@@ -65,7 +65,8 @@ def top_k(
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         tile = _Tile.of(offered.sort_by("vec_id"), blocks, block_dimensions)
         steps = (asking.slice(start, _QUERIES_PER_STEP) for start in range(0, max(1, len(asking)), _QUERIES_PER_STEP))
-        return pa.concat_tables(_best(_Tile.of(step, blocks, block_dimensions), tile, k, exclude_own_id) for step in steps)
+        groups = (_Tile.of(step, blocks, block_dimensions) for step in steps)
+        return pa.concat_tables(_best(group, tile, k, exclude_own_id) for group in groups)
 
     cell = ["query_tile", "candidate_tile"]
     queries = queries.withColumns(dict(zip(cell, [_own_tile(query_tiles), _every_tile(candidate_tiles)])))

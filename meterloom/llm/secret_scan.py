@@ -20,7 +20,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.errors import InvalidOption
 from meterloom.llm.corpus import whole_text
 from meterloom.llm.words import split_words
 from meterloom.llm.workers import prepare_workers
@@ -54,9 +53,8 @@ _SHORTEST_WORD, _LONGEST_WORD = 4, 12
 # Hexadecimal letters are classes of their own, in each case. All other bytes are the last class.
 _CLASSES = [string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:]]
 _N_CLASSES = len(_CLASSES) + 1
-_CLASS_OF_BYTE = np.array(
-    [next((number for number, signs in enumerate(_CLASSES) if chr(byte) in signs), len(_CLASSES)) for byte in range(256)]
-)
+_CLASS_OF_SIGN = {sign: number for number, signs in enumerate(_CLASSES) for sign in signs}
+_CLASS_OF_BYTE = np.array([_CLASS_OF_SIGN.get(chr(byte), len(_CLASSES)) for byte in range(256)])
 
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:

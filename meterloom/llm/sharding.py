@@ -11,7 +11,7 @@ Everything is DataFrame joins and windows. Only one total per shard is collected
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption

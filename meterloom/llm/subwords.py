@@ -15,7 +15,7 @@ _WORDS_PER_CALL = 4_096
 _IDS = pa.list_(pa.int32())
 
 # Every way in which white space can follow a word. A tokenizer that sees across any of them gets whole texts.
-_TRIAL_TEXT = "It's the 12 345 end.\nOf the\n\nday,  'we said!\n \n  x = (1);\n7\nété   \t\r\nof the ... end "
+_TRIAL_TEXT = "It's the 12 345 end.\nOf the\n\nday,  'we said!\n \n  x = (1);\n7\nété \u00a0 \t\r\nof the ... end "
 
 
 class SubwordEncoder:

@@ -47,8 +47,9 @@ def plain_scores(texts, order):
     for doc_id, text in enumerate(texts):
         known = [uses[gram] for gram in ngrams(text, 1)]
         base = sum(math.log10((count + 1) / (uses.total() + len(uses) + 1)) for count in known)
-        mixed = (np.average(values, weights=weights.get(bucket)) for bucket, values in map(with_all, ngrams(text, order)))
-        yield doc_id, doc_id % 3 == 0, len(known), np.count_nonzero(known), uses.total(), base, sum(map(math.log10, mixed))
+        estimated = map(with_all, ngrams(text, order))
+        score = sum(math.log10(np.average(values, weights=weights.get(bucket))) for bucket, values in estimated)
+        yield doc_id, doc_id % 3 == 0, len(known), np.count_nonzero(known), uses.total(), base, score
 
 
 @pytest.mark.parametrize("order, task_keys", [(1, 10**6), (3, 10**6), (2, 200)])

@@ -38,7 +38,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = [*ODD_TEXTS, LONG_TEXT, "a " * 127, "a " * 128, *(prose(rng, rng.randrange(60)) for _ in range(200))]
     packed = pack(cut_pieces(documents(spark, texts, **clashing("length", "ids")), path, capacity=128), capacity=128)
     assert max(sequence_lengths(packed)) == 128
-    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in rows(assemble(packed), "sequence_id", "ids")}
+    assembled = rows(assemble(packed), "sequence_id", "ids")
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids in assembled}
     read = [[] for _ in texts]
     for doc_id, piece, start, length, sequence_id, offset in rows(packed.drop("ids")):
         assert start == len(read[doc_id]) == 128 * piece

@@ -96,7 +96,8 @@ def test_the_network_is_a_permutation_that_depends_on_its_key(spark):
 def test_where_the_key_comes_from(spark, new):
     docs = documents(spark, [(None, SSN), (1, SSN), (1, SSN)], **clashing("key", "x"))
     with temporary_settings(spark, {KEY_SETTING: "test key"}):
-        assert rows(pseudonymize(docs, kinds=["ssn"])) == [(doc_id, new[SSN], "clash", "clash") for doc_id in (None, 1, 1)]
+        result = pseudonymize(docs, kinds=["ssn"])
+        assert rows(result) == [(doc_id, new[SSN], "clash", "clash") for doc_id in (None, 1, 1)]
     derived = rows(pseudonymize(docs, kinds=["ssn"]), "text")
     assert derived == rows(pseudonymize(docs.repartition(3), kinds=["ssn"]), "text")
     assert derived[0][0] not in (SSN, new[SSN])

@@ -50,14 +50,18 @@ def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, tun
     tune(HEAVY_GROUP_ROWS, 50)
     docs = frame(spark, [(doc_id, 1) for doc_id in range(600)], SIZES)
     docs = docs.withColumn("copy_of", F.when(F.col("doc_id") < 200, "hot"))
-    shard_of, loads = shards_and_loads(LabelPropagation(6, max_iterations=3).assign(docs, links_within_groups(docs, "copy_of")))
+    placed = LabelPropagation(6, max_iterations=3).assign(docs, links_within_groups(docs, "copy_of"))
+    shard_of, loads = shards_and_loads(placed)
     assert loads == [100] * 6
     assert max(Counter(shard_of[doc_id] for doc_id in range(200)).values()) >= 95
 
 
 @pytest.mark.parametrize(
     "sizes, expected",
-    [([], []), ([(1, 5), (1, 5), (1, 2), (2, None), (3, -1), (4, 10**12), (None, 9)], [(1, 5), (2, 0), (3, 0), (4, 10**12)])],
+    [
+        ([], []),
+        ([(1, 5), (1, 5), (1, 2), (2, None), (3, -1), (4, 10**12), (None, 9)], [(1, 5), (2, 0), (3, 0), (4, 10**12)]),
+    ],
 )
 def test_odd_rows_and_clashing_columns(spark, sizes, expected):
     extra = dict.fromkeys(["shard", "slot", "position", "target"], F.lit("clash"))
