@@ -1,8 +1,9 @@
 """Predicting a subscription's coming usage from its past: the month-end invoice and the risk of lapsing.
 
 Both models learn from snapshots. A snapshot describes a subscription as it looked on some earlier day,
-together with what it went on to use. Snapshots are taken weekly, the newest so early that its outcome
-was known before the day of the prediction; nothing from that day on can reach a model.
+together with what it went on to use. Snapshots are taken weekly over the whole history, the newest so
+early that its outcome was known before the day of the prediction; nothing from that day on can reach a
+model. ``lookback_days`` is how far back from its own day a snapshot describes.
 """
 
 from calendar import monthrange
@@ -14,6 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.errors import InvalidOption
 from meterloom.operators.billing import billable_events, count_events
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.session import cached, materialize
@@ -23,30 +25,29 @@ FORECAST_DAY = date(2024, 1, 16)
 LAPSE_MONTH = date(2024, 1, 1)
 
 LOOKBACK_DAYS = 91
-TRAINING_SNAPSHOTS = 8
-MIN_TRAINING_ROWS = 50
 
-_RECENT_DAYS = (14, 28, LOOKBACK_DAYS)
+_RECENT_DAYS = (14, 28)
 _MIN_AGE_DAYS = 7
 _RIDGE = 1e-3
 
 
-def forecast_month_end(events: DataFrame, day: date = FORECAST_DAY, policy: BillingPolicy = STANDARD) -> DataFrame:
+def forecast_month_end(
+    events: DataFrame, day: date = FORECAST_DAY, policy: BillingPolicy = STANDARD, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Each subscription's cost in the month before ``day``, a forecast for the whole month, and the actual cost.
 
     The daily rate for the rest of the month is a learned blend of the subscription's rates over several spans.
     It is fitted on square roots, on which large and small subscriptions scatter alike and a single burst
-    weighs little. With too little history to learn from, the rate over the longest span is used.
+    weighs little. Where no two snapshots differ in outcome, the rate over the longest span is used.
     """
     month = day.replace(day=1)
     days_left = (_next_month(month) - day).days
     usage = _daily_usage(events, policy)
     age = F.greatest("age_days", F.lit(_MIN_AGE_DAYS))
-    rates = [F.zeroifnull(f"events_{days}") / F.least(age, F.lit(days)) for days in _RECENT_DAYS]
-    training = _training_snapshots(usage, day, days_left).withColumn("label", F.sqrt(F.col("events_after") / days_left))
-    with cached(training):
-        rows, labels_vary = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-        if rows >= MIN_TRAINING_ROWS and labels_vary:
+    rates = [F.zeroifnull(f"events_{days}") / F.least(age, F.lit(days)) for days in _spans(lookback_days)]
+    snapshots = _training_snapshots(usage, day, days_left, lookback_days)
+    with cached(snapshots.withColumn("label", F.sqrt(F.col("events_after") / days_left))) as training:
+        if training.agg(F.min("label") < F.max("label")).first()[0]:
             daily_rate = F.greatest(_fit(training, [F.sqrt(rate) for rate in rates], "gaussian"), F.lit(0.0)) ** 2
         else:
             daily_rate = rates[-1]
@@ -55,7 +56,8 @@ def forecast_month_end(events: DataFrame, day: date = FORECAST_DAY, policy: Bill
         _events_between(month, day).alias("so_far"),
         _events_between(month, _next_month(month)).alias("actual"),
     )
-    known = bills.where(F.col("first_date") < day).join(_snapshots(usage, [day], 0), "subscription_id", "left")
+    today = _snapshots(usage, F.lit(day), 0, lookback_days)
+    known = bills.where(F.col("first_date") < day).join(today, "subscription_id", "left")
     return known.select(
         "subscription_id",
         policy.cost(F.col("so_far")).alias("cost_so_far"),
@@ -69,23 +71,25 @@ def month_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_month_end(datasets.metered_events(spark, data_dir))
 
 
-def predict_lapses(events: DataFrame, month: date = LAPSE_MONTH, policy: BillingPolicy = STANDARD) -> DataFrame:
+def predict_lapses(
+    events: DataFrame, month: date = LAPSE_MONTH, policy: BillingPolicy = STANDARD, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """For each subscription charged in the month before ``month``, the risk of no charge in it, and what happened.
 
-    The risk is a logistic regression on how much, how often and how lately the subscription was active. With
-    too little history to learn from, it is the smoothed share of past snapshots that lapsed.
+    The risk is a logistic regression on how much, how often and how lately the subscription was active. Where
+    no two snapshots differ in outcome, it is the smoothed share of those that lapsed.
     """
     month = month.replace(day=1)
     usage = _daily_usage(events, policy)
     signals = [F.log1p(name) for name in ("events_28", "active_days_14", "active_days_28", "idle_days")]
     training = (
-        _training_snapshots(usage, month, (_next_month(month) - month).days)
+        _training_snapshots(usage, month, (_next_month(month) - month).days, lookback_days)
         .where(F.col("events_28") > 0)
         .withColumn("label", (F.col("events_after") == 0).cast("double"))
     )
     with cached(training):
         rows, lapses = training.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-        if rows >= MIN_TRAINING_ROWS and 0 < lapses < rows:
+        if 0 < lapses < rows:
             risk = 1 / (1 + F.exp(-_fit(training, signals, "binomial")))
         else:
             risk = F.lit((lapses + 1) / (rows + 2))
@@ -93,7 +97,8 @@ def predict_lapses(events: DataFrame, month: date = LAPSE_MONTH, policy: Billing
         _events_between((month - timedelta(days=1)).replace(day=1), month).alias("last_month"),
         _events_between(month, _next_month(month)).alias("this_month"),
     )
-    paying = bills.where(F.col("last_month") > 0).join(_snapshots(usage, [month], 0), "subscription_id")
+    today = _snapshots(usage, F.lit(month), 0, lookback_days)
+    paying = bills.where(F.col("last_month") > 0).join(today, "subscription_id")
     return paying.select(
         "subscription_id",
         policy.cost(F.col("last_month")).alias("last_month_cost"),
@@ -111,21 +116,32 @@ def _daily_usage(events: DataFrame, policy: BillingPolicy) -> DataFrame:
     return materialize(count_events(billable_events(events, policy), "subscription_id", "usage_date"))
 
 
-def _training_snapshots(usage: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    days = [day - timedelta(days=horizon_days, weeks=weeks) for weeks in range(TRAINING_SNAPSHOTS)]
-    return _snapshots(usage.where(F.col("usage_date") < day), days, horizon_days)
+def _spans(lookback_days: int) -> tuple[int, ...]:
+    if lookback_days < 31:
+        raise InvalidOption(f"a snapshot looks back at least 31 days, not {lookback_days}")
+    return *_RECENT_DAYS, lookback_days
+
+
+def _training_snapshots(usage: DataFrame, day: date, horizon_days: int, lookback_days: int) -> DataFrame:
+    """Each day of usage joins just the weekly snapshots that can see it, however long the history is."""
+    newest = F.lit(day - timedelta(days=horizon_days))
+    days_before = F.datediff(newest, "usage_date")
+    first_week, last_week = F.floor((days_before - lookback_days) / 7), F.floor((days_before + horizon_days) / 7)
+    weeks = F.sequence(F.greatest(first_week, F.lit(0)), last_week)
+    days = F.explode(F.transform(weeks, lambda week: F.date_sub(newest, (7 * week).cast("int"))))
+    return _snapshots(usage.where(F.col("usage_date") < day), days, horizon_days, lookback_days)
 
 
-def _snapshots(usage: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
-    """A row for each of the days and each subscription that was active in the look-back before it."""
+def _snapshots(usage: DataFrame, day: Column, horizon_days: int, lookback_days: int) -> DataFrame:
+    """A row for each ``day`` and each subscription that was active in the look-back before it."""
     days_ago, events = F.datediff("snapshot_date", "usage_date"), F.col("event_count")
     past = F.when(days_ago > 0, days_ago)
     return (
-        usage.withColumn("snapshot_date", F.explode(F.lit(list(days))))
-        .where(days_ago.between(1 - horizon_days, LOOKBACK_DAYS))
+        usage.withColumn("snapshot_date", day)
+        .where(days_ago.between(1 - horizon_days, lookback_days))
         .groupBy("subscription_id", "snapshot_date")
         .agg(
-            *(F.sum(F.when(past <= n, events).otherwise(0)).alias(f"events_{n}") for n in _RECENT_DAYS),
+            *(F.sum(F.when(past <= n, events).otherwise(0)).alias(f"events_{n}") for n in _spans(lookback_days)),
             *(F.count_if(past <= n).alias(f"active_days_{n}") for n in _RECENT_DAYS),
             F.min(past).alias("idle_days"),
             F.max(past).alias("age_days"),

@@ -10,6 +10,9 @@ from meterloom.policy import STEPS
 from meterloom.session import materialize
 from meterloom.sources import datasets
 
+# Every iteration of k-means lowers its cost, so it settles by itself and needs no limit.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def segment_by_step_mix(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster subscriptions with k-means on each step's share of their step events.
@@ -24,8 +27,8 @@ def segment_by_step_mix(events: DataFrame, segments: int = 5, seed: int = 0) ->
     else:
         vectors = VectorAssembler(inputCols=list(STEPS), outputCol="features").transform(mixes)
         # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, solver="row", predictionCol="segment")
-        assigned = k_means.fit(vectors).transform(vectors)
+        k_means = KMeans(k=segments, seed=seed, maxIter=_UNTIL_SETTLED, tol=1e-5, solver="row")
+        assigned = k_means.setPredictionCol("segment").fit(vectors).transform(vectors)
     # One row per segment, which bounds the broadcast.
     means = F.broadcast(assigned.groupBy("segment").agg(*(F.avg(step).alias(f"mean_{step}") for step in STEPS)))
     distance = F.sqrt(sum((F.col(step) - F.col(f"mean_{step}")) ** 2 for step in STEPS))

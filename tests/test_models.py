@@ -67,6 +67,7 @@ def daily(subscriptions, first, last):
 STEADY = daily(range(20), "2023-06-01", "2024-01-31")
 THIN_HISTORIES = {
     "one day": daily([0], "2023-12-31", "2023-12-31") + daily([1], "1970-01-01", "1970-01-01"),
+    "two snapshots": daily([0], "2023-11-30", "2023-12-30") + daily([1], "2023-11-30", "2023-11-30"),
     "all alike": STEADY,
     "all stop at once": daily(range(20), "2023-06-01", "2024-01-05"),
     "cleanly separable": STEADY + daily(range(20, 40), "2023-10-10", "2023-10-10"),
@@ -83,6 +84,16 @@ def test_thin_histories_still_get_answers(spark, history):
     assert risks and all(0 <= risk <= 1 for (risk,) in risks)
 
 
+@pytest.mark.parametrize(
+    "predict, column", [(predictions.forecast_month_end, "forecast_cost"), (predictions.predict_lapses, "risk")]
+)
+def test_history_from_over_a_year_ago_is_learned_from(spark, data_root, predict, column):
+    events = datasets.metered_events(spark, f"{data_root}/sf0.01")
+    longer = events.union(events_frame(spark, *daily(range(20), "2022-03-01", "2022-06-01")))
+    short, long = (dict(rows(predict(usage), "subscription_id", column)) for usage in (events, longer))
+    assert {name: long[name] for name in short} != pytest.approx(short, rel=0.01)
+
+
 def test_segments_are_tight_and_settled(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     shares = ", ".join(f"avg(CAST(step = '{step}' AS INTEGER))" for step in STEPS)
