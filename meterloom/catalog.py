@@ -20,7 +20,7 @@ from meterloom.plans import (
     store_audit,
     what_if,
 )
-from meterloom.streaming import archiving, feed, invoicing, lateness, monitors, panes, service
+from meterloom.streaming import archiving, books, feed, handover, invoicing, lateness, monitors, panes, service
 from meterloom.streaming import billing as live_billing
 
 BATCH_JOBS = (
@@ -36,9 +36,11 @@ BATCH_JOBS = (
     billing.priced_billing_records,
     store.billing_store_upsert,
     store.billing_store_merge,
+    store.billing_record_lookup,
     store.store_reprice,
     store.store_monthly_totals,
     invoices.monthly_invoice_lines,
+    invoices.subscription_cycle_invoices,
     invoices.invoice_latest_revisions,
     invoices.invoice_adjustments,
     invoices.late_charge_carryover,
@@ -80,6 +82,9 @@ BATCH_JOBS = (
 REPLAY_JOBS = (
     service.metering_service,
     service.metering_restart,
+    handover.backfill_to_live_handover,
+    books.priced_invoice_run,
+    books.published_billing_outputs,
     archiving.stream_event_archive,
     archiving.stream_parse_error_counter,
     live_billing.stream_billing_upsert,

@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,16 @@ from meterloom import catalog
 from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.plans.backfill import backfill
+from meterloom.plans.invoices import invoice_store
+from meterloom.plans.store import repair_from_archive
 from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy, CalendarMonths, FixedWindows
-from meterloom.schemas import UNIT_PRICES
 from meterloom.session import build_session
 from meterloom.sinks.billing_store import STORE
 from meterloom.sinks.layouts import Field, Layout
 from meterloom.sinks.outputs import DEFAULT_PREFIX, Outputs
+from meterloom.sinks.publishing import publish
 from meterloom.sources.topics import SOURCE_FORMS, open_topic
-from meterloom.streaming import archiving, billing, invoicing, lateness, monitors
-from meterloom.streaming.feed import BillingFeed
-from meterloom.streaming.panes import PaneLog
+from meterloom.streaming import archiving, billing, feed, invoicing, lateness, monitors, panes
 from meterloom.streaming.runner import Runner, await_all
 from meterloom.streaming.service import run_service
 
@@ -43,11 +43,14 @@ STREAMS = {
     "month-close": invoicing.start_month_close,
     "late-capture": lateness.start_late_capture,
     "untrusted-capture": lambda messages, runner, policy: lateness.start_untrusted_capture(messages, runner),
-    "panes": lambda messages, runner, policy: PaneLog(runner.outputs, policy).start(messages, runner),
-    "feed": lambda messages, runner, policy: BillingFeed(runner.outputs, policy).start(messages, runner),
-    "step-tracking": lambda messages, runner, policy: monitors.start_step_tracking(messages, runner),
+    "panes": panes.start_panes,
     "spend-alerts": monitors.start_spend_alerts,
 }
+# These wait for their own end.
+SELF_RUNNING_STREAMS = {
+    "feed": feed.run_feed,
+    "step-tracking": lambda messages, runner, policy: monitors.track_steps(messages, runner),
+}
 _BASE_POLICIES = {"final-billing": EVERY_TWO_MINUTES, "month-close": MONTHLY}
 _JOBS = {job.__name__: job for job in (*catalog.BATCH_JOBS, *catalog.REPLAY_JOBS)}
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -86,13 +89,12 @@ def _serve(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    if (args.name == "priced-billing") != (args.prices is not None):
-        raise InvalidOption("--prices goes with the priced-billing stream, which needs it")
-    runner = _runner(args)
-    spark, options = runner.outputs.spark, {"policy": _policy(args, _BASE_POLICIES.get(args.name, STANDARD))}
-    if args.prices is not None:
-        options["read_prices"] = lambda: spark.read.schema(UNIT_PRICES).parquet(args.prices)
-    await_all(STREAMS[args.name](open_topic(spark, args.source, args.max_per_batch), runner, **options))
+    runner, policy = _runner(args), _policy(args, _BASE_POLICIES.get(args.name, STANDARD))
+    messages = open_topic(runner.outputs.spark, args.source, args.max_per_batch)
+    if args.name in SELF_RUNNING_STREAMS:
+        SELF_RUNNING_STREAMS[args.name](messages, runner, policy)
+    else:
+        await_all(STREAMS[args.name](messages, runner, policy))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -129,13 +131,28 @@ def _settle(args: argparse.Namespace) -> None:
     lateness.settle_late_events(_outputs_with_store(args), _policy(args, STANDARD))
 
 
+def _repair(args: argparse.Namespace) -> None:
+    repair_from_archive(_outputs_with_store(args), _policy(args, STANDARD)).groupBy("outcome").count().show()
+
+
+def _invoice(args: argparse.Namespace) -> None:
+    invoice_store(_outputs_with_store(args)).show(truncate=40)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    print(*astuple(publish(_outputs_with_store(args), args.namespace)), sep="\n")
+
+
 def _compact(args: argparse.Namespace) -> None:
     table = _outputs_with_store(args).billing_store().table
     print(f"The whole store is in {table.path_of(table.compact())}")
 
 
 def _outputs(args: argparse.Namespace) -> Outputs:
-    return Outputs(SparkSession.getActiveSession() or build_session(), args.output, args.prefix)
+    spark = SparkSession.getActiveSession() or build_session()
+    if (prices := getattr(args, "prices", None)) and not Folder(spark, prices).holds("."):
+        raise InvalidOption(f"the price table {prices!r} does not exist")
+    return Outputs(spark, args.output, args.prefix, args.take_rewritten)
 
 
 def _outputs_with_store(args: argparse.Namespace) -> Outputs:
@@ -158,11 +175,13 @@ def _parser() -> argparse.ArgumentParser:
     outputs = argparse.ArgumentParser(add_help=False)
     outputs.add_argument("--output", required=True, help="existing folder for tables and checkpoints")
     outputs.add_argument("--prefix", default=DEFAULT_PREFIX, help="start of the table names (%(default)s)")
+    outputs.add_argument("--take-rewritten", action="store_true", help="load changed input files again, as new ones")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--billable", dest="billable_names", type=lambda text: tuple(text.split(",")),
                        metavar="NAMES", help="comma-separated event names to charge")
     rules.add_argument("--unit-cost", type=float, help="flat price per event")
+    rules.add_argument("--prices", help="Parquet table of agreed prices, which go before the flat one")
     rules.add_argument("--window", dest="windows", type=window, help="a duration such as 10m, or 'month'")
     rules.add_argument("--lateness", type=duration, help="how long a window takes events after its end")
     rules.add_argument("--firing-delay", type=duration, help="how long panes and the feed wait to report")
@@ -184,8 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("serve", _serve, "archive and bill a live source", live)
     stream = add("stream", _stream, "run one stream on a live source", live)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--prices", help="Parquet table of agreed prices, for priced-billing")
+    stream.add_argument("name", choices=[*STREAMS, *SELF_RUNNING_STREAMS])
     text_folder = add("backfill", _backfill, "archive and bill a folder of text files", outputs, rules)
     text_folder.add_argument("--input", required=True, help="folder of files with one event per line")
     run = add("run", _run, "run a ready-made job and store its result", outputs)
@@ -194,5 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs, "list the ready-made jobs")
     add("store", _export_store, "export the billing store's current records", outputs)
     add("settle", _settle, "charge the captured late events onto their stored records", outputs, rules)
+    add("repair", _repair, "recompute the store's records from the service's own archive", outputs, rules)
+    add("invoice", _invoice, "issue monthly invoice lines from the store", outputs)
+    names = add("publish", _publish, "create views of the archive, the store and the invoices", outputs)
+    names.add_argument("--namespace", default="default", help="existing namespace of the catalog (%(default)s)")
     add("compact", _compact, "fold the billing store's history into one load", outputs)
     return parser

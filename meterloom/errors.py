@@ -7,3 +7,7 @@ class InvalidOption(ValueError):
 
 class ConcurrentWrite(RuntimeError):
     """Another job wrote to a table during a load, which was therefore not committed."""
+
+
+class RewrittenInput(InvalidOption):
+    """An input file changed after it was loaded, so taking it again might charge its events twice."""

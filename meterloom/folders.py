@@ -21,6 +21,14 @@ class Folder:
         """Whether there is a folder at the path."""
         return self._fs.isDirectory(self._path)
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same in every session."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry with a name."""
+        return self._fs.exists(self._entry(name))
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         if not self._fs.mkdirs(self._path):
@@ -53,14 +61,18 @@ class Folder:
         """Remove an entry with all that it holds."""
         self._fs.delete(self._entry(name), True)
 
+    def read(self, name: str) -> str:
+        """The text of a short file."""
+        stream = self._fs.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def remember(self, name: str, text: str) -> str:
         """Keep a short text under a name unless one is kept already, and return the one that is kept."""
-        if self._fs.exists(self._entry(name)):
-            stream = self._fs.open(self._entry(name))
-            try:
-                return bytes(stream.readAllBytes()).decode()
-            finally:
-                stream.close()
+        if self.holds(name):
+            return self.read(name)
         draft = f"{name}.draft"
         stream = self._fs.create(self._entry(draft))
         try:

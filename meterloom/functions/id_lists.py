@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ","
 
+# No message can have a comma in its id, but an archive can. In lists that will be merged, this stands for it:
+# a plus and a non-character, which sort exactly where the comma does.
+PROTECTED_COMMA = "+\U0010ffff"
+
+
+def protected(id: Column) -> Column:
+    """An id that stays one entry when its list is split."""
+    return F.replace(id, F.lit(SEPARATOR), F.lit(PROTECTED_COMMA))
+
+
+def unprotected(id_list: Column) -> Column:
+    """A list with the commas back in its ``protected`` ids."""
+    return F.replace(id_list, F.lit(PROTECTED_COMMA), F.lit(SEPARATOR))
+
 
 def join_sorted(ids: Column) -> Column:
     """The list for an array of ids, in code point order so that equal records compare equal."""

@@ -2,6 +2,7 @@
 
 import logging
 
+LATE_EVENTS = "LateEvents"
 PARSE_ERRORS = "ParseErrors"
 UNWRITABLE_EVENTS = "UnwritableEvents"
 

@@ -13,24 +13,37 @@ from pyspark.sql import functions as F
 from meterloom.functions import id_lists
 from meterloom.operators.ordered import ordered_blocks
 from meterloom.operators.skew import Grouping, probe_by_size
-
-# A stream cannot know which records will grow heavy, so it deals every record's events over up to
-# this many shards. A shard is a row with the record's key, an ``event_count`` and sorted ``ids``.
-SHARDS = 64
+from meterloom.settings import RECORD_SHARDS
 
 
 def audit_lists(events: DataFrame, grouping: Grouping) -> DataFrame:
     """One row per group with its ``event_count`` and ``ids``; repeated and empty ids are kept."""
-    return grouping.route(
-        events.select(*grouping.keys, "id"),
-        light=lambda light: _list_whole(light, grouping.keys),
-        heavy=lambda heavy: _list_by_block(heavy, grouping.keys),
+    keys, event_count = grouping.keys, F.count("*").alias("event_count")
+    if not grouping.heavy_slots:
+        return events.groupBy(*keys).agg(event_count, id_lists.join_sorted(F.collect_list("id")).alias("ids"))
+    # One shuffle lists the light groups and counts each id of the heavy ones. Both routes read all its columns
+    # and are told apart by an aggregate, so that Spark reuses it instead of scanning the events twice.
+    is_heavy, listed = grouping.is_heavy(), F.col("listed")
+    grouped = events.groupBy(*keys, F.when(is_heavy, F.col("id")).alias("heavy_id")).agg(
+        event_count, F.collect_list(F.when(~is_heavy, F.col("id"))).alias("listed")
     )
+    light = grouped.where(F.size(listed) > 0).select(*keys, "event_count", id_lists.join_sorted(listed).alias("ids"))
+    heavy = grouped.where(F.size(listed) == 0).select(*keys, F.col("heavy_id").alias("id"), "event_count")
+    return light.unionByName(_list_by_block(heavy, keys))
 
 
 def probe_shards(shards: DataFrame, keys: Sequence[str]) -> Grouping:
-    """Find the heavy records from the sizes of their shards."""
-    return probe_by_size(shards, keys, F.col("event_count") * SHARDS)
+    """Find the heavy records from a stream's shards: rows with a record's key, ``event_count`` and sorted ``ids``."""
+    return probe_by_size(shards, keys, F.col("event_count") * RECORD_SHARDS.of(shards.sparkSession))
+
+
+def merge_shards(shards: DataFrame, grouping: Grouping, *aggregates: Column) -> DataFrame:
+    """Merge the shards of light records in one task each, and those of heavy ones across the cluster."""
+    return grouping.route(
+        shards,
+        light=lambda light: merge_light_shards(light, grouping.keys, *aggregates),
+        heavy=lambda heavy: merge_heavy_shards(heavy, grouping.keys, *aggregates),
+    )
 
 
 def merge_light_shards(shards: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -48,18 +61,12 @@ def merge_heavy_shards(shards: DataFrame, keys: Sequence[str], *aggregates: Colu
     """The same rows as ``merge_light_shards``, with the sorting spread over the cluster."""
     ids = shards.select(*keys, F.explode(id_lists.entries(F.col("ids"))).alias("id"))
     summaries = shards.groupBy(*keys).agg(F.sum("event_count").alias("event_count"), *aggregates)
-    return _list_by_block(ids, keys).drop("event_count").join(summaries, list(keys))
-
-
-def _list_whole(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return events.groupBy(*keys).agg(
-        F.count("*").alias("event_count"), id_lists.join_sorted(F.collect_list("id")).alias("ids")
-    )
+    counted = ids.groupBy(*keys, "id").agg(F.count("*").alias("event_count"))
+    return _list_by_block(counted, keys).drop("event_count").join(summaries, list(keys))
 
 
-def _list_by_block(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _list_by_block(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Copies of an id cannot be split by range, so they travel as a count.
-    counted = events.groupBy(*keys, "id").agg(F.count("*").alias("event_count"))
     further_copies = F.repeat(F.concat(F.lit(id_lists.SEPARATOR), "id"), F.col("event_count").cast("int") - 1)
     runs = ordered_blocks(counted, [*keys, "id"]).withColumn("ids", F.concat("id", further_copies))
     return _end_to_end(_end_to_end(runs, [*keys, "block"]), keys).drop("id")

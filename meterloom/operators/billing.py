@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import epoch, id_lists
 from meterloom.operators.audit_lists import audit_lists
+from meterloom.operators.pricing import rate_by_policy
 from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, RECORD_KEY
@@ -68,12 +69,6 @@ def cycle_start_ms() -> Column:
     return epoch.parse_time_label(F.substring("billing_cycle_id", 1, epoch.TIME_LABEL_LENGTH))
 
 
-def rate(records: DataFrame, unit_cost: Column | float) -> DataFrame:
-    """Set ``unit_cost``, a number or any expression over the record, and ``cost`` for ``event_count`` events."""
-    priced = records.withColumn("unit_cost", F.lit(unit_cost).cast("double"))
-    return priced.withColumn("cost", F.col("unit_cost") * F.col("event_count"))
-
-
 def count_events(events: DataFrame, *keys: str) -> DataFrame:
     """One row per key with its ``event_count``."""
     return events.groupBy(*keys).agg(F.count("*").alias("event_count"))
@@ -91,22 +86,18 @@ def count_for_reuse(events: DataFrame, *keys: str) -> DataFrame:
 def billing_records(events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """One labelled and rated record, with its id list, per window, subscription, event name and workflow."""
     billable = billable_events(events, policy)
-    return rate(label_cycles(audit_lists(billable, probe(billable, WINDOW_KEY))), policy.unit_cost)
+    return label_cycles(rate_by_policy(audit_lists(billable, probe(billable, WINDOW_KEY)), policy))
 
 
-def merge_with_stored(
-    new_events: DataFrame, stored: DataFrame, unit_cost: Column | float, keep_empty_ids: bool = False
-) -> DataFrame:
-    """Records that list the new events together with the ids stored before, all at the current price.
+def merge_with_stored(new_events: DataFrame, stored: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
+    """Records that list the new events together with the non-empty ids stored before, all rated anew.
 
     Args:
         new_events: the record key and ``id`` of events that were never billed. Nothing is deduplicated,
             so cumulative results must not be passed here.
         stored: the stored records of those keys.
-        keep_empty_ids: whether empty entries of a stored list stay charged instead of being dropped.
     """
     stored_ids = stored.select(*RECORD_KEY, F.explode(id_lists.entries(F.col("ids"))).alias("id"))
-    if not keep_empty_ids:
-        stored_ids = stored_ids.where(F.col("id") != "")
-    listed = new_events.select(*RECORD_KEY, "id").unionByName(stored_ids)
-    return rate(audit_lists(listed, probe(listed, RECORD_KEY)), unit_cost)
+    listed = new_events.select(*RECORD_KEY, "id").unionByName(stored_ids.where(F.col("id") != ""))
+    merged = audit_lists(listed, probe(listed, RECORD_KEY))
+    return rate_by_policy(merged.withColumn("window_start_ms", cycle_start_ms()), policy)

@@ -10,18 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.skew import Grouping, fan_out, probe
-from meterloom.settings import MAX_BROADCAST_BYTES
-
-MAX_SALTS = 1_024
+from meterloom.settings import MAX_BROADCAST_BYTES, MAX_SALTS
 
 _BYTES_PER_VALUE = 16
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, grouping: Grouping, how: str = "inner") -> DataFrame:
     """A shuffle join that deals the rows of each heavy key over several salts, repeating its lookup row for each."""
-    if not grouping.heavy_hashes:
+    if not grouping.heavy_slots:
         return rows.join(lookup, list(grouping.keys), how)
-    salts = F.when(grouping.is_heavy(), min(fan_out(rows), MAX_SALTS)).otherwise(1)
+    salts = F.when(grouping.is_heavy(), min(fan_out(rows), MAX_SALTS.of(rows.sparkSession))).otherwise(1)
     # Unlike a random salt, this one is the same when a lost task is run again. The partition separates copies.
     dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -1,4 +1,4 @@
-"""Rating records at agreed prices instead of the flat one.
+"""Rating records, at the flat price or at agreed ones.
 
 Entries without a price are unfinished and ignored; zero is a price. Among the entries of a key, the
 one that takes effect last wins, and then the one entered last.
@@ -8,11 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import epoch
-from meterloom.operators.billing import rate
-from meterloom.operators.joins import salted_join
+from meterloom.operators.joins import salted_join, sized_join
 from meterloom.operators.skew import Grouping
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.schemas import CHARGE_KEY
+from meterloom.schemas import CHARGE_KEY, UNIT_PRICES
+
+
+def rate(records: DataFrame, unit_cost: Column | float) -> DataFrame:
+    """Set ``unit_cost``, a number or any expression over the record, and ``cost`` for ``event_count`` events."""
+    priced = records.withColumn("unit_cost", F.lit(unit_cost).cast("double"))
+    return priced.withColumn("cost", F.col("unit_cost") * F.col("event_count"))
+
+
+def rate_by_policy(records: DataFrame, policy: BillingPolicy) -> DataFrame:
+    """Rate records at the policy's agreed prices as of their ``window_start_ms``, or else at its flat price."""
+    if policy.prices is None:
+        return rate(records, policy.unit_cost)
+    # Only one narrow row per window is sorted in among a key's prices, not the lists that records may carry.
+    window = ["window_start_ms", *CHARGE_KEY]
+    windows = records.groupBy(*window).agg(F.count("*").alias("event_count"))
+    unit_costs = rate_at_window_start(windows, prices_of(windows, policy), policy).select(*window, "unit_cost")
+    return rate(records.join(unit_costs, window), F.col("unit_cost"))
+
+
+def prices_of(records: DataFrame, policy: BillingPolicy) -> DataFrame:
+    """The policy's price entries for the keys of some records, so that rating a batch shuffles no others."""
+    prices = records.sparkSession.read.schema(UNIT_PRICES).parquet(policy.prices)
+    return sized_join(prices, records.select(*CHARGE_KEY).distinct(), CHARGE_KEY, "left_semi")
 
 
 def rate_at_newest_price(

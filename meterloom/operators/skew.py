@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from meterloom.settings import HEAVY_GROUP_ROWS
 
-# Any group beyond the heaviest this many holds under 1/4096 of the rows, which is no skew.
-MAX_HEAVY_GROUPS = 4_096
+# Groups are known by their hash among this many slots, which bounds what is collected however many are heavy.
+# A light group that shares a slot with a heavy one merely takes the wider route too.
+_SLOTS = 2**16
 
 _PROBED_ROWS_PER_HEAVY_GROUP = 25
 
@@ -23,18 +24,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, with the hashes of those key values that hold many rows."""
+    """Key columns, with the slots of those key values that hold many rows."""
 
     keys: tuple[str, ...]
-    heavy_hashes: tuple[int, ...] = ()
+    heavy_slots: tuple[int, ...] = ()
 
     def is_heavy(self) -> Column:
         """Whether the row belongs to a heavy group; true for all of a group's rows or for none."""
-        return F.xxhash64(*self.keys).isin(list(self.heavy_hashes))
+        slots = ", ".join(map(str, self.heavy_slots))
+        return F.expr(f"{_slot(self.keys)} IN ({slots})") if slots else F.lit(False)
 
     def route(self, rows: DataFrame, light: Step, heavy: Step) -> DataFrame:
         """Apply one step to the light groups and another to the heavy ones, if there are any."""
-        if not self.heavy_hashes:
+        if not self.heavy_slots:
             return light(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
@@ -52,13 +54,18 @@ def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
     hits = min(heavy_rows, _PROBED_ROWS_PER_HEAVY_GROUP)
     probed = rows.sample(fraction=hits / heavy_rows, seed=0)
-    return _heaviest(probed, keys, F.count("*"), at_least=hits)
+    return _heavy(probed, keys, F.count("*"), at_least=hits)
 
 
 def probe_by_size(rows: DataFrame, keys: Sequence[str], group_size: Column) -> Grouping:
     """Find the heavy groups among rows that each tell how large their group is."""
     heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
-    return _heaviest(rows.where(group_size >= heavy_rows), keys, F.max(group_size), at_least=heavy_rows)
+    return _heavy(rows.where(group_size >= heavy_rows), keys, F.max(group_size), at_least=heavy_rows)
+
+
+def probe_by_total(rows: DataFrame, keys: Sequence[str], weight: Column) -> Grouping:
+    """Find the heavy groups among rows that each stand for ``weight`` rows."""
+    return _heavy(rows, keys, F.sum(weight), at_least=HEAVY_GROUP_ROWS.of(rows.sparkSession))
 
 
 def fan_out(rows: DataFrame) -> int:
@@ -66,7 +73,11 @@ def fan_out(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heaviest(rows: DataFrame, keys: Sequence[str], weight: Column, at_least: int) -> Grouping:
+def _heavy(rows: DataFrame, keys: Sequence[str], weight: Column, at_least: int) -> Grouping:
     weights = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(weight.alias("weight"))
-    heaviest = weights.where(F.col("weight") >= at_least).orderBy(F.desc("weight")).take(MAX_HEAVY_GROUPS)
-    return Grouping(tuple(keys), tuple(row["hash"] for row in heaviest))
+    slots = weights.where(F.col("weight") >= at_least).select(F.pmod("hash", F.lit(_SLOTS))).distinct()
+    return Grouping(tuple(keys), tuple(slot for (slot,) in slots.collect()))
+
+
+def _slot(keys: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_SLOTS})"

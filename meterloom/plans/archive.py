@@ -11,12 +11,12 @@ from meterloom.functions import epoch, wire
 from meterloom.metrics import UNWRITABLE_EVENTS, log_metric
 from meterloom.operators.parsing import valid_events
 from meterloom.operators.skew import probe
-from meterloom.plans.ingestion import quarantine
+from meterloom.plans.ingestion import rejected_lines
 from meterloom.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
 from meterloom.sinks.layouts import EVENT_ARCHIVE, METERED_EVENT, Field, Layout
 from meterloom.sinks.outputs import Outputs
-from meterloom.sinks.tables import input_label
 from meterloom.sources import datasets
+from meterloom.sources.deliveries import table_deliveries
 
 
 def _event_date() -> Column:
@@ -36,10 +36,12 @@ UNWRITABLE_EVENT = replace(EVENT_ARCHIVE, suffix="UnwritableEvent")
 
 def archive_table_append(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Load the text archive table with the archived events, then append the valid messages to it."""
-    table = (outputs or Outputs.scratch(spark)).table(METERED_EVENT)
-    events, messages = datasets.metered_events(spark, data_dir), datasets.usage_messages(spark, data_dir)
-    table.append(events, input_label(events))
-    table.append(valid_events(messages), input_label(messages))
+    outputs = outputs or Outputs.scratch(spark)
+    table = outputs.table(METERED_EVENT)
+    for events, label in table_deliveries(data_dir, "metered_events", outputs, table):
+        table.append(events, label)
+    for messages, label in table_deliveries(data_dir, "usage_messages", outputs, table):
+        table.append(valid_events(messages), label)
     return table.read()
 
 
@@ -59,9 +61,10 @@ def archive_catch_up(spark: SparkSession, data_dir: str, outputs: Outputs | None
     """After the topic was rewound, append only the events that the archive lacks, and return them."""
     outputs = outputs or Outputs.scratch(spark)
     archive = outputs.table(EVENT_ARCHIVE)
-    events, messages = datasets.metered_events(spark, data_dir), datasets.usage_messages(spark, data_dir)
-    archive.append(events, input_label(events))
-    quarantine(messages, outputs, input_label(messages))
+    for events, label in table_deliveries(data_dir, "metered_events", outputs, archive):
+        archive.append(events, label)
+    rejected_lines(spark, data_dir, outputs)
+    messages = datasets.usage_messages(spark, data_dir)
     return archive.read(archive.append(unknown_events(valid_events(messages), archive.read())))
 
 

@@ -1,67 +1,38 @@
 """The whole service as a batch over a folder of raw text files."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.functions import epoch
-from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_records, cycle_start_ms, usable_events
-from meterloom.operators.joins import sized_join
+from meterloom.operators.billing import billing_records, cycle_start_ms, usable_events
 from meterloom.operators.parsing import valid_events
 from meterloom.plans.ingestion import quarantine
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.session import materialize
-from meterloom.sinks.layouts import METERED_EVENT, Field, Layout, archived_events
+from meterloom.sinks.layouts import METERED_EVENT, archived_events
 from meterloom.sinks.outputs import Outputs
-
-# Each load lists the files that one backfill took on, and lends its label to what is made from them.
-BACKFILLED_FILE = Layout("BackfilledFile", (Field("path", "string"),))
-
-_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+from meterloom.sources.deliveries import deliveries
 
 
 def backfill(folder: str, outputs: Outputs, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Archive, quarantine and bill the lines of the folder's files, and return the outputs' daily totals.
 
-    Nothing is late. A file is known by its path and taken only once, so running a folder again adds just
-    the files that are new in it, after finishing any run that was interrupted.
+    Nothing is late. A file is taken only once, so running a folder again adds just the files that are new in
+    it, after finishing any run that was interrupted. Their events are added to the stored records, for which
+    nothing that was loaded earlier has to be read.
     """
-    spark, manifest, store = outputs.spark, outputs.table(BACKFILLED_FILE), outputs.billing_store()
-    if not Folder(spark, folder).exists():
+    if not Folder(outputs.spark, folder).exists():
         raise InvalidOption(f"the input folder {folder!r} does not exist")
-    new_files = spark.read.format("binaryFile").load(folder).select("path").join(manifest.read(), "path", "left_anti")
-    if not new_files.isEmpty():
-        manifest.append(new_files)
-    billed = {load.label for load in store.table.loads()}
-    for load in manifest.loads():
-        if load.label not in billed:
-            _process(_lines_of(manifest.read(load)), load.label, outputs, policy)
+    archive, store = outputs.table(METERED_EVENT), outputs.billing_store()
+    for lines, label in deliveries(folder, "text", "line string", outputs, store.table):
+        messages = lines.select(F.lit(None).alias("message_id"), "line")
+        quarantine(messages, outputs, label)
+        events = archived_events(archive.read(archive.append(valid_events(messages), label)))
+        store.add(billing_records(events, policy), label)
     return daily_totals(outputs)
 
 
-def _lines_of(files: DataFrame) -> DataFrame:
-    """The lines of the listed files. Only their paths are collected, as they are for any scan of files."""
-    paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row["path"]) for row in files.collect()]
-    return files.sparkSession.read.text(paths)
-
-
-def _process(lines: DataFrame, label: str, outputs: Outputs, policy: BillingPolicy) -> None:
-    messages = lines.select(F.lit(None).alias("message_id"), F.col("value").alias("line"))
-    quarantine(messages, outputs, label)
-    archive = outputs.table(METERED_EVENT)
-    load = archive.append(valid_events(messages), label)
-    events = archived_events(archive.read(load))
-    if earlier_loads := [other for other in archive.live_loads() if other != load]:
-        # A window's events may be spread over several backfills, and an upsert replaces the whole record.
-        touched = materialize(billable_events(events, policy).select(*WINDOW_KEY).distinct())
-        earlier = billable_events(archived_events(archive.read(*earlier_loads)), policy)
-        events = events.unionByName(sized_join(earlier, touched, WINDOW_KEY, "left_semi").select(*events.columns))
-    outputs.billing_store().upsert(billing_records(events, policy), label)
-
-
 def daily_totals(outputs: Outputs) -> DataFrame:
     """Archived events, billing records and cost per day and subscription, read from the output tables."""
     events = usable_events(archived_events(outputs.table(METERED_EVENT).read()))

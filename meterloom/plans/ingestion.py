@@ -9,8 +9,8 @@ from meterloom.operators import parsing
 from meterloom.schemas import EVENT_FIELDS, METERED_EVENTS
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE, Layout, fields
 from meterloom.sinks.outputs import Outputs
-from meterloom.sinks.tables import Load, input_label
 from meterloom.sources import datasets
+from meterloom.sources.deliveries import table_deliveries
 
 RECOVERED_EVENT = Layout("RecoveredEvent", fields(f"message_id bigint, {METERED_EVENTS}"))
 
@@ -21,19 +21,20 @@ def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("message_id", *EVENT_FIELDS, F.timestamp_millis("timestamp_ms").alias("event_time"))
 
 
-def quarantine(messages: DataFrame, outputs: Outputs, label: str) -> Load:
+def quarantine(messages: DataFrame, outputs: Outputs, label: str) -> None:
     """Append the malformed messages, with their reasons, to the reject table and report how many they are."""
     table = outputs.table(REJECTED_LINE)
     load = table.append(parsing.rejected(parsing.parse_messages(messages)), label)
     log_metric(PARSE_ERRORS, table.read(load).count())
-    return load
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Quarantine the malformed messages, each as ``too_few_fields`` or ``bad_timestamp``."""
     outputs = outputs or Outputs.scratch(spark)
-    messages = datasets.usage_messages(spark, data_dir)
-    return outputs.table(REJECTED_LINE).read(quarantine(messages, outputs, input_label(messages)))
+    table = outputs.table(REJECTED_LINE)
+    for messages, label in table_deliveries(data_dir, "usage_messages", outputs, table):
+        quarantine(messages, outputs, label)
+    return table.read()
 
 
 def recover_from_quarantine(outputs: Outputs) -> DataFrame:
@@ -43,8 +44,8 @@ def recover_from_quarantine(outputs: Outputs) -> DataFrame:
     that stopped halfway finds it unchanged, comes to the same label and archives nothing twice.
     """
     rejects, recovered = outputs.table(REJECTED_LINE), outputs.table(RECOVERED_EVENT)
-    waiting = rejects.read()
-    label = input_label(waiting)
+    loads = rejects.live_loads()
+    waiting, label = rejects.read(*loads), f"recovery-{loads[-1].number if loads else 0}"
     retimed = parsing.parse_messages(waiting.drop("reject_reason")).withColumn(
         "timestamp_ms", epoch.parse_time_label(F.col("readable_time"))
     )
@@ -57,6 +58,5 @@ def recover_from_quarantine(outputs: Outputs) -> DataFrame:
 def quarantine_recovery(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Rescue lines with a bad timestamp by taking their time from the readable eighth field."""
     outputs = outputs or Outputs.scratch(spark)
-    messages = datasets.usage_messages(spark, data_dir)
-    quarantine(messages, outputs, input_label(messages))
+    rejected_lines(spark, data_dir, outputs)
     return recover_from_quarantine(outputs)

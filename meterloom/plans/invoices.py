@@ -1,20 +1,25 @@
 """Monthly invoices and statements, and the bookkeeping of invoice revisions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions import epoch, id_lists
-from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_month, billing_records, count_events, rate
+from meterloom.operators.audit_lists import audit_lists, merge_shards
+from meterloom.operators.billing import WINDOW_KEY, billable_events, billing_month, count_events, cycle_start_ms
+from meterloom.operators.joins import sized_join
 from meterloom.operators.ordered import Scan, first_per_key
 from meterloom.operators.parsing import valid_events
-from meterloom.operators.skew import probe
+from meterloom.operators.pricing import rate, rate_by_policy
+from meterloom.operators.skew import probe, probe_by_total
 from meterloom.policy import MONTHLY, STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY
+from meterloom.session import materialize
 from meterloom.sinks.layouts import INVOICE, Field, Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sources import datasets
 
 LINE_KEY = ("window_start", *CHARGE_KEY)
+CYCLE_KEY = ("window_start_ms", *CHARGE_KEY)
 
 IDS_PER_PAGE = 100
 
@@ -36,10 +41,56 @@ STATEMENT = Layout(
 )
 
 
+def cycle_lines(events: DataFrame, cycle_start: Column, policy: BillingPolicy = STANDARD) -> DataFrame:
+    """One rated invoice line, with its id list, per billing cycle, subscription, event name and workflow.
+
+    ``cycle_start`` is the cycle rule: any expression over an event that gives its cycle's start in epoch ms.
+    """
+    billable = billable_events(events, policy).withColumn("window_start_ms", cycle_start)
+    return rate_by_policy(audit_lists(billable, probe(billable, CYCLE_KEY)), policy)
+
+
 def monthly_invoice_lines(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Write the calendar-month invoice table from the archive, with the full id list on each line."""
-    table = (outputs or Outputs.scratch(spark)).table(INVOICE)
-    return table.read(table.replace(billing_records(datasets.metered_events(spark, data_dir), MONTHLY)))
+    lines = cycle_lines(datasets.metered_events(spark, data_dir), MONTHLY.windows.start(F.col("timestamp_ms")))
+    return (outputs or Outputs.scratch(spark)).invoices().issue(lines)
+
+
+def anniversary_start(ms: Column, cycle_day: Column) -> Column:
+    """The start of the monthly cycle that holds a time and turns on a day, or on the last of a shorter month."""
+
+    def turn(month: Column) -> Column:
+        return epoch.start_ms(F.least(F.date_add(month, cycle_day - 1), F.last_day(month)))
+
+    month = epoch.utc_month(ms)
+    start = F.when(ms >= turn(month), turn(month)).otherwise(turn(F.add_months(month, -1)))
+    return F.greatest(start, F.lit(epoch.FIRST_MS))
+
+
+def subscription_cycle_invoices(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """Invoice each subscription by cycles that turn on the day of the month when its price agreement began."""
+    agreements = datasets.unit_prices(spark, data_dir).where(epoch.is_usable(F.col("valid_from_ms")))
+    first_day = F.day(epoch.utc_date(F.min("valid_from_ms"))).alias("cycle_day")
+    days, cycle_day = materialize(agreements.groupBy("subscription_id").agg(first_day)), F.ifnull("cycle_day", F.lit(1))
+    events = sized_join(datasets.metered_events(spark, data_dir), days, ["subscription_id"], "left")
+    lines = cycle_lines(events, anniversary_start(F.col("timestamp_ms"), cycle_day))
+    issued = (outputs or Outputs.scratch(spark)).invoices().issue(lines)
+    with_days = sized_join(issued, days.toDF("SubscriptionId", "cycle_day"), ["SubscriptionId"], "left")
+    return with_days.select(*issued.columns, cycle_day.alias("cycle_day"))
+
+
+def monthly_records(records: DataFrame) -> DataFrame:
+    """The stored records whose cycle id tells a time, with the start of its month as ``window_start_ms``."""
+    return records.withColumn("window_start_ms", MONTHLY.windows.start(cycle_start_ms())).dropna()
+
+
+def invoice_store(outputs: Outputs) -> DataFrame:
+    """Issue a line per calendar month and key from the billing store, at the costs that it holds."""
+    ids = F.col("ids")
+    lists = {"event_count": id_lists.entry_count(ids), "ids": id_lists.join_sorted(id_lists.entries(ids))}
+    records = materialize(monthly_records(outputs.billing_store().records()).withColumns(lists))
+    lines = merge_shards(records, probe_by_total(records, CYCLE_KEY, F.col("event_count")), F.sum("cost").alias("cost"))
+    return outputs.invoices().issue(lines)
 
 
 def invoice_pages(events: DataFrame, ids_per_page: int = IDS_PER_PAGE, policy: BillingPolicy = MONTHLY) -> DataFrame:

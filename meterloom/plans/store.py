@@ -1,4 +1,4 @@
-"""Batch work on the billing store: repairing, merging into, repricing and summing it."""
+"""Batch work on the billing store: looking up, repairing, merging into, repricing and summing it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from meterloom.operators.pricing import rate_at_newest_price
 from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, RECORD_KEY
-from meterloom.session import cached
+from meterloom.session import cached, materialize
 from meterloom.sinks.billing_store import BillingStore
-from meterloom.sinks.layouts import Layout, fields
+from meterloom.sinks.layouts import METERED_EVENT, Layout, archived_events, fields
 from meterloom.sinks.outputs import Outputs
-from meterloom.sinks.tables import input_label
 from meterloom.sources import datasets
+from meterloom.sources.deliveries import table_deliveries
+
+# This file is in the folder of a store whose late events were charged by a repair.
+REPAIRED = "_repaired"
 
 REPRICED_RECORD = Layout(
     "RepricedRecord",
@@ -26,13 +29,27 @@ REPRICED_RECORD = Layout(
 )
 
 
-def writable_store(spark: SparkSession, data_dir: str, outputs: Outputs) -> BillingStore:
-    """The outputs' store, into which the data folder's export is copied the first time."""
-    store, exported = outputs.billing_store(), datasets.billing_store(spark, data_dir)
-    store.upsert(exported, input_label(exported))
+def writable_store(data_dir: str, outputs: Outputs) -> BillingStore:
+    """The outputs' store, into which each file of the data folder's export is copied once."""
+    store = outputs.billing_store()
+    for exported, label in table_deliveries(data_dir, "billing_store", outputs, store.table):
+        store.upsert(exported, label)
     return store
 
 
+def look_up(store: BillingStore, keys: DataFrame) -> DataFrame:
+    """Each distinct key, whether it was ``found``, and if so its current ``cost`` and ``ids``."""
+    keys = materialize(keys.select(*RECORD_KEY).distinct())
+    answered = keys.join(store.records_of(keys).withColumn("found", F.lit(True)), list(RECORD_KEY), "left")
+    return answered.select(*RECORD_KEY, F.col("found").isNotNull().alias("found"), "cost", "ids")
+
+
+def billing_record_lookup(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
+    """Fetch the stored record, if there is one, of every key that the billable messages fall under."""
+    store = writable_store(data_dir, outputs or Outputs.scratch(spark))
+    return look_up(store, label_cycles(billable_events(valid_events(datasets.usage_messages(spark, data_dir)))))
+
+
 def repair_store(store: BillingStore, events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
     """Overwrite stored records with those computed from events.
 
@@ -48,28 +65,34 @@ def repair_store(store: BillingStore, events: DataFrame, policy: BillingPolicy =
     return records.select(*RECORD_KEY, "cost", "ids", outcome.alias("outcome"))
 
 
+def repair_from_archive(outputs: Outputs, policy: BillingPolicy = STANDARD) -> DataFrame:
+    """``repair_store`` from the archive that the service wrote, which also charges all that came late."""
+    store = outputs.billing_store()
+    store.table.folder.remember(REPAIRED, "")
+    return repair_store(store, archived_events(outputs.table(METERED_EVENT).read()), policy)
+
+
 def billing_store_upsert(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Repair the billing store by overwriting its records with those recomputed from the archive."""
-    store = writable_store(spark, data_dir, outputs or Outputs.scratch(spark))
+    store = writable_store(data_dir, outputs or Outputs.scratch(spark))
     return repair_store(store, datasets.metered_events(spark, data_dir))
 
 
-def merge_into_store(
-    store: BillingStore, events: DataFrame, label: str, policy: BillingPolicy = STANDARD, keep_empty_ids: bool = False
-) -> None:
+def merge_into_store(store: BillingStore, events: DataFrame, label: str, policy: BillingPolicy = STANDARD) -> None:
     """Add a load of new events, however late, to their stored records. A label is merged only once."""
     if store.table.find(label):
         return
     with cached(label_cycles(billable_events(events, policy)).select(*RECORD_KEY, "id")) as new_events:
         with cached(store.records_of(new_events.select(*RECORD_KEY).distinct())) as stored:
-            store.upsert(merge_with_stored(new_events, stored, policy.unit_cost, keep_empty_ids), label)
+            store.upsert(merge_with_stored(new_events, stored, policy), label)
 
 
 def billing_store_merge(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
-    """Merge the messages, as one load, into the stored records: join the id lists and reprice them."""
-    store = writable_store(spark, data_dir, outputs or Outputs.scratch(spark))
-    messages = datasets.usage_messages(spark, data_dir)
-    merge_into_store(store, valid_events(messages), input_label(messages))
+    """Merge the message files that are new into the stored records: join the id lists and reprice them."""
+    outputs = outputs or Outputs.scratch(spark)
+    store = writable_store(data_dir, outputs)
+    for messages, label in table_deliveries(data_dir, "usage_messages", outputs, store.table):
+        merge_into_store(store, valid_events(messages), label)
     return store.records()
 
 
@@ -92,7 +115,7 @@ def reprice_store(outputs: Outputs, prices: DataFrame, policy: BillingPolicy = S
 def store_reprice(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> DataFrame:
     """Reprice every stored record at the newest agreed price, without going back to the events."""
     outputs = outputs or Outputs.scratch(spark)
-    writable_store(spark, data_dir, outputs)
+    writable_store(data_dir, outputs)
     return reprice_store(outputs, datasets.unit_prices(spark, data_dir))
 
 

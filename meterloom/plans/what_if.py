@@ -17,9 +17,11 @@ from meterloom.operators.billing import (
     count_for_reuse,
     usable_events,
 )
+from meterloom.operators.joins import total_bytes
 from meterloom.operators.parsing import valid_events
 from meterloom.policy import STANDARD, BillingPolicy, FixedWindows
 from meterloom.schemas import CHARGE_KEY
+from meterloom.settings import MAX_BROADCAST_BYTES
 from meterloom.sources import datasets
 
 LATENESS_CHOICES = (0, 1, 2, 5, 10, 30, 60)
@@ -113,13 +115,9 @@ def compare_billable_lists(events: DataFrame, lists: DataFrame, policy: BillingP
     )
     billable = F.when(policy.is_billable(), F.col("event_count")).otherwise(0)
     current = usage.groupBy(*bill).agg(F.sum(billable).alias("current_events"))
-    # The lists are dealt into numbered slots and each bill visits every slot. That is an ordinary join
-    # on the slot, which holds however many lists there are.
     names = lists.select("list_name").distinct()
-    slots = max(names.count(), 1)
-    bill_per_list = current.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))).join(
-        names.withColumn("slot", F.pmod(F.hash("list_name"), slots)), "slot"
-    )
+    is_small = names.agg(total_bytes(names)).first()[0] <= MAX_BROADCAST_BYTES.of(events.sparkSession)
+    bill_per_list = current.crossJoin(names.hint("broadcast" if is_small else "shuffle_replicate_nl"))
     return bill_per_list.join(proposed, ["list_name", *bill], "left").select(
         "list_name",
         billing_month(),

@@ -67,6 +67,7 @@ class BillingPolicy:
     Attributes:
         billable_names: event names that are charged, matched exactly; ``None`` charges every event.
         unit_cost: the flat price per event, and the fallback where no price was agreed.
+        prices: the path of a Parquet table of agreed prices, read afresh whenever records are rated.
         windows: how events are grouped in time.
         lateness: how long after its end a window of a stream still takes events.
         firing_delay: how long a stream waits after an unreported event before it reports a total.
@@ -74,6 +75,7 @@ class BillingPolicy:
 
     billable_names: tuple[str, ...] | None = BILLABLE_NAMES
     unit_cost: float = 1050.0
+    prices: str | None = None
     windows: FixedWindows | CalendarMonths = FixedWindows(timedelta(minutes=10))
     lateness: timedelta = timedelta(minutes=10)
     firing_delay: timedelta = timedelta(minutes=2)

@@ -25,3 +25,12 @@ UNIT_PRICES = (
     "valid_from_ms bigint, unit_cost double"
 )
 BILLABLE_LISTS = "list_name string, event_name string"
+
+INPUT_TABLES = {
+    "usage_messages": USAGE_MESSAGES,
+    "metered_events": METERED_EVENTS,
+    "billing_store": BILLING_STORE,
+    "invoice_revisions": INVOICE_REVISIONS,
+    "unit_prices": UNIT_PRICES,
+    "billable_lists": BILLABLE_LISTS,
+}

@@ -1,10 +1,12 @@
 """Spark sessions, and the shared folder in which jobs keep their working data."""
 
+import os
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of this machine import the package. A cluster is given it by ``--py-files``."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -25,3 +25,9 @@ MAX_BROADCAST_BYTES = Setting("spark.meterloom.maxBroadcastBytes", 64 * 1024 * 1
 
 # The least number of batches into which the replay of a recorded topic is cut.
 REPLAY_MIN_BATCHES = Setting("spark.meterloom.replay.minBatches", 2)
+
+# The most salts over which a join deals one heavy key.
+MAX_SALTS = Setting("spark.meterloom.maxSalts", 1_024)
+
+# A stream cannot know which records will grow heavy, so it deals every record's events over up to this many shards.
+RECORD_SHARDS = Setting("spark.meterloom.recordShards", 64)

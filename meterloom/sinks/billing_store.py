@@ -1,57 +1,91 @@
 """The keyed billing store: one current record per cycle, subscription, event name and workflow.
 
-Batch jobs write whole records. A stream writes the shards of a record that changed, so that no task
-has to gather a heavy record on every trigger. Either way the last writer's record replaces the
-whole of any earlier one.
+A record is stored in parts of three kinds:
+
+* A batch job writes a *whole* record, which replaces everything before it.
+* A stream writes the *shards* that changed, so that no task has to gather a heavy record on every
+  trigger. Together they replace any whole record or other stream's shards before them.
+* An *addition* charges events that no stream will bill, such as history or late events, on top of either.
 """
 
-from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
-from meterloom.operators.billing import rate
+from meterloom.functions import epoch, id_lists
+from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards
+from meterloom.operators.billing import cycle_start_ms
 from meterloom.operators.joins import total_bytes
+from meterloom.operators.skew import probe_by_size
+from meterloom.operators.spans import within_spans
 from meterloom.schemas import BILLING_STORE, RECORD_KEY
-from meterloom.settings import MAX_BROADCAST_BYTES
+from meterloom.settings import MAX_BROADCAST_BYTES, RECORD_SHARDS
 from meterloom.sinks.layouts import Field, Layout, fields
 from meterloom.sinks.tables import KeyedTable, Load, newest_per_key
 
 RECORD_COLUMNS = (*RECORD_KEY, "cost", "ids")
 
-_WRITER_KEY = (*RECORD_KEY, "stream_id")
-_SHARD_KEY = (*_WRITER_KEY, "shard")
+_PART_KEY = (*RECORD_KEY, "stream_id", "shard")
+_ADDITION = "+"
+
+# This file is in the store's folder once a record may have more than one part.
+_HAS_PARTS = "_has_parts"
+
+# The parts that make up the current records. It is SQL because published views need the same rule.
+CURRENT_PARTS_SQL = f"""
+SELECT * EXCEPT (age, base) FROM (
+  SELECT *, max(if(stream_id = '{_ADDITION}', NULL, struct(version, stream_id)))
+              OVER (PARTITION BY {", ".join(RECORD_KEY)}) AS base
+  FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(_PART_KEY)} ORDER BY version DESC) AS age
+        FROM {{history}})
+  WHERE age = 1)
+WHERE stream_id <=> base.stream_id
+   OR stream_id = '{_ADDITION}' AND (base IS NULL OR base.stream_id IS NOT NULL OR version > base.version)
+"""
+
+# All of a record is rated at its newest price, unless it has a whole part, which tells none.
+RECORD_COST_SQL = "if(count(unit_cost) = count(*), max_by(unit_cost, version) * sum(event_count), sum(cost))"
 
 
 def _cycle_month() -> Column:
-    cycle_id = F.col("billing_cycle_id")
-    return F.when(cycle_id.rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])"), F.substring(cycle_id, 1, 7)).otherwise("other")
+    is_timed = cycle_start_ms().isNotNull()
+    return F.when(is_timed, F.substring("billing_cycle_id", 1, len("yyyy-MM"))).otherwise("other")
 
 
-_SHARD_FIELDS = fields("stream_id string, shard int, event_count bigint, unit_cost double")
 STORE = Layout(
     "BillingStore",
-    (*fields(BILLING_STORE), *_SHARD_FIELDS, Field("cycle_month", "string", _cycle_month)),
+    (
+        *fields(f"{BILLING_STORE}, stream_id string, shard int, event_count bigint, unit_cost double"),
+        Field("cycle_month", "string", _cycle_month),
+    ),
     partition_by=("cycle_month",),
+    sort_by=("billing_cycle_id",),
 )
 
 
 class BillingStore:
-    """The store at a path, created empty when it is missing."""
+    """The store at a path, created empty when it is missing. No write is taken twice under one label."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, STORE, _SHARD_KEY)
+        self.table = KeyedTable(spark, path, STORE, _PART_KEY)
 
     def upsert(self, records: DataFrame, label: str | None = None) -> Load:
-        """Write whole records, one per key, unless a load with this label was written before."""
-        unsharded = {field.name: F.lit(None) for field in _SHARD_FIELDS}
-        return self.table.upsert(records.withColumns(unsharded), label)
+        """Write whole records, one per key."""
+        whole = dict.fromkeys(["stream_id", "shard", "unit_cost"], F.lit(None))
+        counted = records.withColumn("event_count", id_lists.entry_count(F.col("ids")))
+        return self.table.upsert(counted.withColumns(whole), label)
 
     def upsert_shards(self, shards: DataFrame, stream_id: str, label: str) -> Load:
         """Write the rated, cumulative shards that one batch of a stream changed."""
+        self.table.folder.remember(_HAS_PARTS, "")
         return self.table.upsert(shards.withColumn("stream_id", F.lit(stream_id)), label)
 
+    def add(self, records: DataFrame, label: str) -> Load:
+        """Charge the events of rated records, one per key, on top of what is stored. Nothing is read."""
+        unused_shard = max((load.number for load in self.table.loads()), default=0)
+        return self.upsert_shards(records.withColumn("shard", F.lit(unused_shard)), _ADDITION, label)
+
     def records(self) -> DataFrame:
         """The current records: key, ``cost`` and ``ids``."""
         return self.versioned_records().drop("version")
@@ -59,39 +93,68 @@ class BillingStore:
     def versioned_records(self) -> DataFrame:
         """The current records, each with the number of the load that wrote it last as ``version``."""
         history = self.table.read()
-        return probe_shards(history, RECORD_KEY).route(history, _resolve_light, _resolve_heavy)
+        return self._resolve(history, history)
+
+    def streamed_records(self) -> DataFrame:
+        """The records as streams have billed them, whatever batch jobs replaced or added since."""
+        history = self.table.read().where(F.col("stream_id") != _ADDITION)
+        return self._resolve(history, history).drop("version")
 
     def records_of(self, keys: DataFrame) -> DataFrame:
-        """The current records for some distinct keys, read only from their months and their span of cycles."""
-        keys, cycle_id = keys.select(*RECORD_KEY), F.col("billing_cycle_id")
-        # Cycle ids can name at most 120,000 months, which bounds the set.
-        months, first, last, key_bytes = keys.agg(
-            F.collect_set(_cycle_month()), F.min(cycle_id), F.max(cycle_id), total_bytes(keys)
-        ).first()
-        if key_bytes <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
+        """The current records for some keys.
+
+        Only the folders of their months are opened, and in those only the pages between the first and last
+        cycle asked for on each day are read. No other record is shuffled while the keys can be broadcast.
+        """
+        keys, start = keys.select(*RECORD_KEY), F.col("start_ms")
+        # Years 1 to 9999 have under 3.7 million days, which bounds what is collected.
+        days = keys.withColumn("start_ms", cycle_start_ms()).groupBy(epoch.utc_date(start))
+        days = days.agg(F.min(start), F.max(start) + 1, total_bytes(keys)).collect()
+        if sum(key_bytes for *_, key_bytes in days) <= MAX_BROADCAST_BYTES.of(keys.sparkSession):
             keys = F.broadcast(keys)
-        nearby = self.table.read().where(F.col("cycle_month").isin(months) & cycle_id.between(first, last))
-        history = nearby.join(keys, list(RECORD_KEY), "left_semi")
-        return probe_shards(nearby, RECORD_KEY).route(history, _resolve_light, _resolve_heavy).drop("version")
+        months, month = sorted({day.isoformat()[:7] for day, *_ in days if day}), F.col("cycle_month")
+        spans = [(first, end) for day, first, end, _ in days if day]
+        history = self.table.read()
+        nearby = history.where(month.isin(months) & within_spans("billing_cycle_id", spans, _cycle_bound))
+        if len(spans) < len(days):
+            nearby = nearby.union(history.where(month == "other"))
+        return self._resolve(nearby.join(keys, list(RECORD_KEY), "left_semi"), nearby).drop("version")
+
+    def _resolve(self, history: DataFrame, probed: DataFrame) -> DataFrame:
+        if not self.table.folder.holds(_HAS_PARTS):
+            return newest_per_key(history, RECORD_KEY).select(*RECORD_COLUMNS, "version")
+        siblings = F.when(F.col("stream_id") != _ADDITION, RECORD_SHARDS.of(history.sparkSession)).otherwise(1)
+        grouping = probe_by_size(probed, RECORD_KEY, F.col("event_count") * siblings)
+        records = grouping.route(history, _resolve_light, _resolve_heavy)
+        return records.withColumn("ids", id_lists.unprotected(F.col("ids")))
+
+
+def _cycle_bound(ms: int) -> str:
+    """An SQL text that sorts after the ids of all cycles that start before a time, and before all others."""
+    if ms > epoch.LAST_MS:
+        return "'~'"
+    return repr((datetime(1970, 1, 1) + timedelta(milliseconds=ms)).isoformat(" ", "milliseconds"))
 
 
 def _resolve_light(history: DataFrame) -> DataFrame:
     # Each step groups by the record key or by more, so this one shuffle serves them all.
-    return _last_written(history.repartition(*RECORD_KEY), merge_light_shards)
+    parts = _current_parts(history.repartition(*RECORD_KEY))
+    return merge_light_shards(parts, RECORD_KEY, *_totals()).select(*RECORD_COLUMNS, "version")
 
 
 def _resolve_heavy(history: DataFrame) -> DataFrame:
-    return _last_written(history, merge_heavy_shards)
-
-
-def _last_written(history: DataFrame, merge_shards: Callable[..., DataFrame]) -> DataFrame:
-    """The newest among the whole records and those that each stream's current shards add up to."""
-    is_whole, columns = F.col("stream_id").isNull(), [*RECORD_COLUMNS, "version"]
-    streamed = merge_shards(
-        newest_per_key(history.where(~is_whole), _SHARD_KEY),
-        _WRITER_KEY,
-        F.max("version").alias("version"),
-        F.max_by("unit_cost", "version").alias("unit_cost"),
-    )
-    by_writer = rate(streamed, F.col("unit_cost")).select(columns).union(history.where(is_whole).select(columns))
-    return newest_per_key(by_writer, RECORD_KEY)
+    parts = _current_parts(history.drop("ids")).select(*_PART_KEY, "version")
+    parts = parts.join(parts.groupBy(*RECORD_KEY).agg((F.count("*") == 1).alias("is_whole")), list(RECORD_KEY))
+    # The lists join their parts by shard, so no task meets more of a record than one shard.
+    keyed = {"stream_id": "", "shard": 0}
+    listed = newest_per_key(history.fillna(keyed), _PART_KEY).drop("version").join(parts.fillna(keyed), list(_PART_KEY))
+    merged = merge_heavy_shards(listed.where(~F.col("is_whole")), RECORD_KEY, *_totals())
+    return merged.select(*RECORD_COLUMNS, "version").union(listed.where("is_whole").select(*RECORD_COLUMNS, "version"))
+
+
+def _current_parts(history: DataFrame) -> DataFrame:
+    return history.sparkSession.sql(CURRENT_PARTS_SQL, history=history)
+
+
+def _totals() -> list[Column]:
+    return [F.expr(RECORD_COST_SQL).alias("cost"), F.max("version").alias("version")]

@@ -38,12 +38,13 @@ def fields(schema: str) -> tuple[Field, ...]:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name suffix and columns, the columns that split it into folders, and its file format."""
+    """A table's name suffix and columns, those that split it into folders, its file format and its files' order."""
 
     suffix: str
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -94,6 +95,7 @@ BILLING_RECORD = Layout(
     ),
 )
 
+# An invoice line as its readers see it.
 INVOICE = Layout(
     "Invoice",
     (
@@ -102,7 +104,7 @@ INVOICE = Layout(
     ),
 )
 
-# A stream appends cumulative invoice lines, so each says which batch wrote it.
+# The stored form. A line is revised by appending it again, so each says which write it came from.
 INVOICE_REVISION = INVOICE.plus(Field("batch_id", "bigint"))
 
 

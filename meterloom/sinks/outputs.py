@@ -10,7 +10,8 @@ from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
 from meterloom.session import scratch_path
 from meterloom.sinks.billing_store import STORE, BillingStore
-from meterloom.sinks.layouts import Layout
+from meterloom.sinks.invoice_table import InvoiceTable
+from meterloom.sinks.layouts import INVOICE_REVISION, Layout
 from meterloom.sinks.tables import KeyedTable, Table
 
 DEFAULT_PREFIX = "usage"
@@ -21,11 +22,13 @@ class Outputs:
     """Tables named ``<location>/<prefix>_<suffix>``.
 
     The location must exist, so that a mistyped path fails at once instead of starting a second set of books.
+    An input file that changed after it was loaded is refused, unless ``take_rewritten`` declares it a new load.
     """
 
     spark: SparkSession
     location: str
     prefix: str = DEFAULT_PREFIX
+    take_rewritten: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.prefix):
@@ -59,3 +62,7 @@ class Outputs:
     def billing_store(self) -> BillingStore:
         """The billing store, created if missing."""
         return BillingStore(self.spark, self.path(STORE.suffix))
+
+    def invoices(self) -> InvoiceTable:
+        """The invoice table, created if missing."""
+        return InvoiceTable(self.spark, self.path(INVOICE_REVISION.suffix))

@@ -5,12 +5,10 @@ came from, such as a stream's batch, and a label is accepted only once. Loads ar
 replacement is a further load that supersedes earlier ones. A table takes one writer at a time.
 """
 
-import hashlib
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,14 @@ from meterloom.sinks.layouts import Field, Layout
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-(\d+)-({_LABEL})")
+_NUMBERED_LABEL = re.compile(r"(.+)\.\d+")
+
+_WRITE_OPTIONS = {
+    # Renaming the draft is the commit, so no marker is needed.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # The smallest stretch of a sorted file that a reader can skip.
+    "parquet.page.row.count.limit": "1024",
+}
 
 
 @dataclass(frozen=True)
@@ -37,10 +43,16 @@ class Load:
         """The name of the load's folder, which Spark reads as a partition."""
         return f"load={self.number:010d}-{self.first:010d}-{self.label}"
 
+    @property
+    def span(self) -> int:
+        """The number of loads that it stands for."""
+        return self.number - self.first + 1
 
-def input_label(rows: DataFrame) -> str:
-    """A label that is the same whenever a load is made from the same files, which are known by their paths."""
-    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
+    @property
+    def series(self) -> str | None:
+        """The writer of a label ``<writer>.<number>``. Of its labels, only the last can ever come again."""
+        match = _NUMBERED_LABEL.fullmatch(self.label)
+        return match and match[1]
 
 
 class Table:
@@ -59,6 +71,10 @@ class Table:
         """Add rows, unless the table has taken a load with this label before."""
         return self._write(label, lambda number: self.layout.project(rows))
 
+    def append_numbered(self, rows: DataFrame, column: str, label: str | None = None) -> Load:
+        """``append``, with the number of the load in a column of every row."""
+        return self._write(label, lambda number: self.layout.project(rows.withColumn(column, F.lit(number))))
+
     def replace(self, rows: DataFrame, label: str | None = None) -> Load:
         """Supersede all that the table holds, unless it has taken a load with this label before."""
         return self._write(label, lambda number: self.layout.project(rows), first=0)
@@ -67,7 +83,7 @@ class Table:
         """The rows of some loads, by default all live ones. Later writes do not change the result."""
         paths = [self.path_of(load) for load in loads or self.live_loads()] or [self.folder.path]
         reader = self.spark.read.format(self.layout.format).schema(self.layout.schema)
-        return reader.option("basePath", self.folder.path).load(paths).select(*self.layout.names)
+        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*self.layout.names)
 
     def path_of(self, load: Load) -> str:
         """The folder that holds a load's files."""
@@ -84,24 +100,25 @@ class Table:
 
     def live_loads(self) -> list[Load]:
         """The loads that no later one supersedes, oldest first."""
-        live: list[Load] = []
-        for load in reversed(self.loads()):
-            if not live or load.number < live[-1].first:
-                live.append(load)
-        return live[::-1]
+        return _live(self.loads())
 
-    def discard_superseded(self, forget_labels: bool = False) -> None:
-        """Delete the data of the superseded loads that this very object wrote. Other runs' loads are left alone.
+    def discard_superseded(self, grace_loads: int = 0) -> None:
+        """Delete the loads that this very object wrote and that were superseded at least ``grace_loads`` ago.
 
-        Their empty folders stay and go on refusing their labels, unless those can never come again.
+        Other runs' loads are left alone. Where a label may come again, an empty folder stays to refuse it.
         """
-        for load in self._written_here - set(self.live_loads()):
+        loads = self.loads()
+        settled = [load for load in loads if load.number <= loads[-1].number - grace_loads]
+        last_of = {load.series: load for load in loads}
+        for load in self._written_here.intersection(settled).difference(_live(settled)):
             emptied = Folder(self.spark, self.path_of(load))
             for name in emptied.names():
                 emptied.delete(name)
-            if forget_labels:
+            if not load.series:
+                self._written_here.remove(load)
+            elif load != last_of[load.series]:
                 self.folder.delete(load.folder)
-            self._written_here.remove(load)
+                self._written_here.remove(load)
 
     def _write(self, label: str | None, rows_for: Callable[[int], DataFrame], first: int | None = None) -> Load:
         label = label or uuid.uuid4().hex
@@ -113,10 +130,12 @@ class Table:
                 return load
         number = before[-1].number + 1 if before else 1
         load = Load(number, number if first is None else first, label)
-        draft = f"_draft-{uuid.uuid4().hex}"
-        writer = rows_for(number).write.format(self.layout.format).partitionBy(*self.layout.partition_by)
+        draft, rows = f"_draft-{uuid.uuid4().hex}", rows_for(number)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+        writer = rows.write.format(self.layout.format).partitionBy(*self.layout.partition_by)
         try:
-            writer.save(self.folder.child(draft))
+            writer.save(self.folder.child(draft), **_WRITE_OPTIONS)
             if self.loads()[-1:] != before[-1:]:
                 raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile; run this one again")
             self.folder.rename(draft, load.folder)
@@ -136,10 +155,14 @@ class KeyedTable(Table):
     """A table in which the last write for a key wins.
 
     An upsert writes only its own rows, stamped with a ``version``, however large the table is. Readers
-    pick the newest version of each key, and compaction keeps the number of versions down.
+    pick the newest version of each key. Every ``FOLD_WIDTH`` loads of about equal span are folded into
+    one, and so are the folds, so the number of live loads is logarithmic in the number of upserts.
     """
 
-    COMPACT_AFTER_LOADS = 64
+    FOLD_WIDTH = 4
+
+    # How many loads a superseded one is kept for, so that its readers can finish.
+    GRACE_LOADS = 64
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, key: Sequence[str]) -> None:
         super().__init__(spark, path, layout.plus(Field("version", "bigint"), Field("removed", "boolean")))
@@ -147,31 +170,38 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str | None = None, remove: Column | bool = False) -> Load:
         """Write rows, at most one per key. Those that meet ``remove`` take their key out of the table."""
-        marked = rows.withColumn("removed", F.lit(remove))
-        load = self._write(label, lambda number: self.layout.project(marked.withColumn("version", F.lit(number))))
-        self._compact_recent_loads()
+        load = self.append_numbered(rows.withColumn("removed", F.lit(remove)), "version", label)
+        while tier := self._full_tier():
+            self._fold(first=tier[0].first)
+            self.discard_superseded(self.GRACE_LOADS)
         return load
 
-    def current(self) -> DataFrame:
-        """One row per key that the table holds."""
-        return newest_per_key(self.read(), self.key).where(~F.col("removed")).drop("version", "removed")
+    def current(self, where: Column | bool = True) -> DataFrame:
+        """One row per key that the table holds. A condition on the key is applied in the scan."""
+        rows = newest_per_key(self.read().where(F.lit(where)), self.key)
+        return rows.where(~F.col("removed")).drop("version", "removed")
 
     def compact(self) -> Load:
         """Supersede the whole history by one load with the current rows."""
         return self._fold(first=0)
 
-    def _compact_recent_loads(self) -> None:
-        recent = list(takewhile(lambda load: load.first == load.number, reversed(self.live_loads())))
-        if len(recent) >= self.COMPACT_AFTER_LOADS:
-            # What the previous compaction superseded has had a whole cycle to lose its readers.
-            self.discard_superseded()
-            self._fold(first=recent[-1].number)
+    def _full_tier(self) -> list[Load]:
+        newest = self.live_loads()[-self.FOLD_WIDTH :]
+        return newest if len(newest) == self.FOLD_WIDTH and newest[0].span < 2 * newest[-1].span else []
 
     def _fold(self, first: int) -> Load:
         # The loads are listed within the write, so that one which another job slips in is noticed, not lost.
         def newest_rows(number: int) -> DataFrame:
             loads = [load for load in self.live_loads() if load.number >= first]
             rows = newest_per_key(self.read(*loads), self.key)
-            return rows.where(~F.col("removed")) if first == 0 else rows
+            return rows.where(~F.col("removed")) if first <= 1 else rows
+
+        return self._write(f"fold.{max((load.number for load in self.loads()), default=0)}", newest_rows, first)
+
 
-        return self._write(None, newest_rows, first)
+def _live(loads: list[Load]) -> list[Load]:
+    live: list[Load] = []
+    for load in reversed(loads):
+        if not live or load.number < live[-1].first:
+            live.append(load)
+    return live[::-1]

@@ -1,6 +1,7 @@
 """Playing a stored table of messages back as a stream, in the order in which they were published."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +11,34 @@ from meterloom.schemas import USAGE_MESSAGES
 from meterloom.settings import REPLAY_MIN_BATCHES
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
-from meterloom.sinks.tables import input_label
 from meterloom.sources import datasets
+from meterloom.sources.deliveries import table_deliveries
 from meterloom.sources.topics import parquet_topic
 
 MESSAGES_PER_FILE = 2_000_000
+END_OF_TIME_MS = 2**63 - 1
 
-REPLAYED_MESSAGE = Layout("ReplayedMessage", fields(USAGE_MESSAGES))
+REPLAYED_MESSAGE = Layout("ReplayedMessage", fields(USAGE_MESSAGES), sort_by=("message_ms",))
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
 
-def recorded_topic(data_dir: str, outputs: Outputs, min_batches: int = 1) -> DataFrame:
-    """A stream of all of a data folder's messages by ascending ``message_ms``, those without one first."""
-    spark = outputs.spark
-    folder = lay_out_topic(datasets.usage_messages(spark, data_dir), outputs, min_batches)
-    return parquet_topic(spark, folder, files_per_batch(spark))
 
+def recorded_topic(data_dir: str, outputs: Outputs, min_batches: int = 1, final: bool = False) -> DataFrame:
+    """A stream of all of a data folder's messages by ascending ``message_ms``, those without one first.
 
-def unordered_topic(data_dir: str, outputs: Outputs) -> DataFrame:
-    """The same messages for a stream that is indifferent to their order.
-
-    A table with enough files to fill the batches is streamed where it lies, without being sorted or copied.
+    No message can overtake another here, so every time moves the clock. A ``final`` replay ends with an empty
+    message at the end of time, which lets everything fire that still waits for the clock.
     """
-    spark = outputs.spark
-    files = len(datasets.usage_messages(spark, data_dir).inputFiles())
-    if files <= REPLAY_MIN_BATCHES.of(spark) * files_per_batch(spark):
-        return recorded_topic(data_dir, outputs)
-    return parquet_topic(spark, datasets.table_path(data_dir, "usage_messages"), files_per_batch(spark))
+    folder = lay_out_topic(data_dir, outputs, min_batches, final)
+    messages = parquet_topic(outputs.spark, folder, files_per_batch(outputs.spark))
+    return messages.withColumn("clock_ms", F.col("message_ms"))
+
+
+def unordered_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same messages where they lie, neither sorted nor copied, for a stream that is indifferent to order."""
+    # A stream takes a single file only by a pattern, so the path's last letter is made one.
+    path = _GLOB_CHARACTERS.sub(r"\\\g<0>", datasets.table_path(data_dir, "usage_messages"))
+    return parquet_topic(spark, f"{path[:-1]}[{path[-1]}]", files_per_batch(spark))
 
 
 def files_per_batch(spark: SparkSession) -> int:
@@ -43,23 +46,25 @@ def files_per_batch(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def lay_out_topic(messages: DataFrame, outputs: Outputs, min_batches: int = 1) -> str:
-    """Write messages as files that each cover a range of time, and return their folder.
+def lay_out_topic(data_dir: str, outputs: Outputs, min_batches: int = 1, final: bool = False) -> str:
+    """Write a data folder's messages as files that each cover a range of time, and return their folder.
 
-    There are files for at least as many batches as are asked for here and by the session. The folder lies
-    with the outputs and is written once, so a stream that is started again finds the files it has seen.
+    There are files for at least as many batches as are asked for here and by the session. The folder lies with
+    the outputs and takes each input file once, so a stream that is started again finds only new messages.
     """
-    spark, table, label = outputs.spark, outputs.table(REPLAYED_MESSAGE), input_label(messages)
-    load = table.find(label)
-    if load is None:
-        batches = max(min_batches, REPLAY_MIN_BATCHES.of(spark))
+    spark, table = outputs.spark, outputs.table(REPLAYED_MESSAGE)
+    batches = max(min_batches, REPLAY_MIN_BATCHES.of(spark))
+    for messages, label in table_deliveries(data_dir, "usage_messages", outputs, table):
         files = max(batches * files_per_batch(spark), math.ceil(messages.count() / MESSAGES_PER_FILE))
+        if final:
+            end = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME_MS).alias("message_ms"))
+            messages = messages.unionByName(end, allowMissingColumns=True)
         # The id and the input split break ties, so a busy instant or a much-repeated message spans files too.
         splits = messages.withColumn("split", F.spark_partition_id())
-        ranges = splits.repartitionByRange(files, "message_ms", "message_id", "split")
-        load = table.append(ranges.sortWithinPartitions("message_ms"), label)
-    _date_in_order(Folder(spark, table.path_of(load)))
-    return table.path_of(load)
+        table.append(splits.repartitionByRange(files, "message_ms", "message_id", "split"), label)
+    for load in table.loads():
+        _date_in_order(Folder(spark, table.path_of(load)))
+    return table.folder.path
 
 
 def _date_in_order(topic: Folder) -> None:

@@ -1,12 +1,17 @@
 """Live sources of usage messages.
 
-Each gives a stream of ``message_id``, ``line`` and ``message_ms``, the time of publishing that serves
-as the stream's clock. A fourth column, ``stretch``, is a hash of the short stretch of the source in
-which the message lies. Jobs salt by it: it spreads a flood of messages, even of exact copies, keeps
-neighbours together so that they can be combined, and is the same when a batch is read again.
+Each gives a stream of ``message_id``, ``line`` and ``message_ms``, the time of publishing, and two more columns.
+
+``clock_ms`` moves the stream's clock. It is the time of publishing too, but null if that lies over ``MAX_LEAD``
+after the broker or file system received the message: a client's wrong clock must not expire every window.
+
+``stretch`` is a hash of the short stretch of the source in which the message lies. Jobs salt by it: it
+spreads a flood of messages, even of exact copies, keeps neighbours together so that they can be combined,
+and is the same when a batch is read again.
 """
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +19,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meterloom.errors import InvalidOption
 from meterloom.folders import Folder
-from meterloom.functions import wire
+from meterloom.functions import epoch, wire
 from meterloom.schemas import USAGE_MESSAGES
 
 TIME_HEADER = "timestamp_ms"
+MAX_LEAD = timedelta(minutes=10)
 SOURCE_FORMS = "parquet:<folder>, text:<folder> or kafka:<host:port,...>/<topic>"
 
 _OFFSET_BITS = 48
@@ -44,9 +50,11 @@ def open_topic(spark: SparkSession, source: str, max_per_batch: int | None = Non
 
 
 def parquet_topic(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Messages from the Parquet files that appear in a folder, oldest file first."""
-    messages = _paced(spark, "maxFilesPerTrigger", files_per_batch).schema(USAGE_MESSAGES).parquet(folder)
-    return messages.select("*", _stretch("_metadata.file_name", "_metadata.row_index"))
+    """Messages from the Parquet files that appear in or below a folder, oldest file first."""
+    reader = _paced(spark, "maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+    return reader.schema(USAGE_MESSAGES).parquet(folder).select(
+        "*", _clock(F.col("message_ms"), _file_ms()), _stretch("_metadata.file_name", "_metadata.row_index")
+    )
 
 
 def text_topic(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,9 +63,10 @@ def text_topic(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return lines.select(
         F.lit(None).cast("bigint").alias("message_id"),
         F.col("value").alias("line"),
-        F.unix_millis("_metadata.file_modification_time").alias("message_ms"),
-        # Text files tell no line numbers, so there a stretch is the equal lines of a file.
-        F.xxhash64("_metadata.file_name", "value").alias("stretch"),
+        _file_ms().alias("message_ms"),
+        _file_ms().alias("clock_ms"),
+        # Text files tell no line numbers, so there a stretch is the block of a file that one task reads.
+        F.xxhash64("_metadata.file_name", "_metadata.file_block_start").alias("stretch"),
     )
 
 
@@ -66,14 +75,25 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     stamps = F.filter("headers", lambda header: header["key"] == TIME_HEADER)
     stamped_ms = wire.parse_epoch_ms(F.try_element_at(stamps, F.lit(-1))["value"].cast("string"))
     message_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    received_ms = F.unix_millis("timestamp")
+    message_ms = F.coalesce(stamped_ms, received_ms)
     return records.select(
         message_id.alias("message_id"),
         F.col("value").cast("string").alias("line"),
-        F.coalesce(stamped_ms, F.unix_millis("timestamp")).alias("message_ms"),
+        message_ms.alias("message_ms"),
+        _clock(message_ms, received_ms),
         _stretch("partition", "offset"),
     )
 
 
+def _file_ms() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def _clock(message_ms: Column, received_ms: Column) -> Column:
+    return F.when(message_ms <= received_ms + epoch.millis(MAX_LEAD), message_ms).alias("clock_ms")
+
+
 def _stretch(part: str, position: str) -> Column:
     return F.xxhash64(part, F.shiftright(position, _STRETCH_BITS)).alias("stretch")
 

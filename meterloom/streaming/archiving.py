@@ -44,13 +44,13 @@ def start_archive(messages: DataFrame, runner: Runner) -> StreamingQuery:
     parsed = parsing.parse_messages(messages).observe("parsing", F.count("reject_reason").alias(PARSE_ERRORS))
     # A valid line is not written anywhere, so it need not take room in the cached batch.
     slim = parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
-    return runner.start("archive", slim.drop("message_ms", "stretch", "readable_time"), write)
+    return runner.start("archive", slim.drop("message_ms", "clock_ms", "stretch", "readable_time"), write)
 
 
 def stream_event_archive(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Stream the messages into the seven-column text archive, and return the archive."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_archive(unordered_topic(data_dir, runner.outputs), runner))
+    await_all(start_archive(unordered_topic(spark, data_dir), runner))
     return runner.outputs.table(METERED_EVENT).read()
 
 
@@ -86,7 +86,7 @@ def hourly_parse_errors(outputs: Outputs) -> DataFrame:
 def stream_parse_error_counter(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Keep the job-wide count of parse errors on the stream, and return its course by the hour."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_error_counter(unordered_topic(data_dir, runner.outputs), runner))
+    await_all(start_error_counter(unordered_topic(spark, data_dir), runner))
     return hourly_parse_errors(runner.outputs)
 
 

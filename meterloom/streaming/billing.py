@@ -1,27 +1,29 @@
 """Live billing into keyed stores: accumulated, deduplicated, at agreed prices, or merged batch by batch."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.errors import InvalidOption
 from meterloom.functions import id_lists
-from meterloom.operators.audit_lists import SHARDS
-from meterloom.operators.billing import WINDOW_KEY, billable_events, count_events, is_late, label_cycles, rate
+from meterloom.operators.billing import WINDOW_KEY, count_events, label_cycles
 from meterloom.operators.parsing import valid_events
-from meterloom.operators.pricing import rate_at_newest_price
+from meterloom.operators.pricing import prices_of, rate_at_newest_price, rate_by_policy
 from meterloom.plans.store import merge_into_store, writable_store
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import RECORD_KEY
+from meterloom.settings import RECORD_SHARDS
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources import datasets
 from meterloom.sources.replay import recorded_topic, unordered_topic
-from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
+from meterloom.streaming.clock import EXPIRY
 from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.windows import WindowedStream
 
 PRICED_RECORD = Layout(
     "PricedRecord",
@@ -32,20 +34,8 @@ PRICED_RECORD = Layout(
 )
 
 
-def billed_events(
-    messages: DataFrame, policy: BillingPolicy, disorder: timedelta, windowed_by: str = "timestamp_ms"
-) -> DataFrame:
-    """The billable events that came before their window's deadline, set to expire at that deadline.
-
-    Lateness is judged by each message's own time, so what is billed never depends on how the stream is cut.
-    """
-    clocked = with_clock(messages, F.col("message_ms"), disorder)
-    in_time = billable_events(valid_events(clocked), policy, windowed_by).where(~is_late())
-    return expiring_at(in_time, F.col("deadline_ms"))
-
-
-def record_shards(events: DataFrame, policy: BillingPolicy, deduplicate: bool = False) -> DataFrame:
-    """The labelled and rated shards of each record, accumulating until its deadline.
+def record_shards(events: DataFrame, deduplicate: bool = False) -> DataFrame:
+    """The labelled shards of each record, accumulating until its deadline.
 
     With ``deduplicate``, events equal in all seven values meet in one shard and count once there. Copies
     then collapse in the task that reads them, and the memory of them expires with the record.
@@ -55,10 +45,16 @@ def record_shards(events: DataFrame, policy: BillingPolicy, deduplicate: bool =
         salt, ids = F.xxhash64(event), F.collect_set(event)["id"]
     else:
         salt, ids = F.col("stretch"), F.collect_list("id")
-    shards = events.groupBy(EXPIRY, *WINDOW_KEY, F.pmod(salt, SHARDS).alias("shard")).agg(
+    shard = F.pmod(salt, RECORD_SHARDS.of(events.sparkSession)).alias("shard")
+    shards = events.groupBy(EXPIRY, *WINDOW_KEY, shard).agg(
         F.size(ids).alias("event_count"), id_lists.join_sorted(ids).alias("ids")
     )
-    return rate(label_cycles(shards.drop(EXPIRY)), policy.unit_cost)
+    return label_cycles(shards.drop(EXPIRY))
+
+
+def record_counts(events: DataFrame) -> DataFrame:
+    """The ``event_count`` of each record, accumulating until its deadline."""
+    return count_events(events, EXPIRY, *WINDOW_KEY).drop(EXPIRY)
 
 
 def start_billing(
@@ -66,19 +62,20 @@ def start_billing(
 ) -> StreamingQuery:
     """Upsert each record into the billing store whenever it changes: early totals, then late corrections."""
     store = runner.outputs.billing_store()
-    return runner.start(
-        "deduplicated_billing" if deduplicate else "billing",
-        record_shards(billed_events(messages, policy, runner.disorder), policy, deduplicate),
-        lambda shards, batch: store.upsert_shards(shards, batch.stream_id, batch.label),
-        "update",
-        policy,
-    )
+
+    def write(shards: DataFrame, batch: Batch) -> None:
+        store.upsert_shards(rate_by_policy(shards, policy), batch.stream_id, batch.label)
+
+    # Settlement would charge late copies, so deduplicated billing keeps its late events out of its reach.
+    name, late_prefix = ("deduplicated_billing", "Deduplicated") if deduplicate else ("billing", "")
+    stream = WindowedStream(name, policy, late_prefix=late_prefix)
+    return stream.start(messages, runner, partial(record_shards, deduplicate=deduplicate), write)
 
 
 def stream_billing_upsert(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run live billing on top of an existing store, each result overwriting the record of its key."""
     runner = runner or Runner.scratch(spark)
-    store = writable_store(spark, data_dir, runner.outputs)
+    store = writable_store(data_dir, runner.outputs)
     await_all(start_billing(recorded_topic(data_dir, runner.outputs), runner))
     return store.records()
 
@@ -95,24 +92,24 @@ def priced_records(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table(PRICED_RECORD, RECORD_KEY)
 
 
-def start_priced_billing(
-    messages: DataFrame, runner: Runner, read_prices: Callable[[], DataFrame], policy: BillingPolicy = STANDARD
-) -> StreamingQuery:
-    """Upsert records rated at the newest agreed prices, which are read afresh for every batch."""
+def start_priced_billing(messages: DataFrame, runner: Runner, policy: BillingPolicy) -> StreamingQuery:
+    """Upsert records rated at the policy's newest agreed prices, which are looked up afresh for every batch."""
+    if policy.prices is None:
+        raise InvalidOption("priced billing needs a table of agreed prices (--prices)")
     table = priced_records(runner.outputs)
-    counts = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
 
     def write(records: DataFrame, batch: Batch) -> None:
-        table.upsert(label_cycles(rate_at_newest_price(records, read_prices(), policy)), batch.label)
+        table.upsert(label_cycles(rate_at_newest_price(records, prices_of(records, policy), policy)), batch.label)
 
-    return runner.start("priced_billing", counts, write, "update", policy)
+    stream = WindowedStream("priced_billing", policy, late_prefix=PRICED_RECORD.suffix)
+    return stream.start(messages, runner, record_counts, write)
 
 
 def stream_priced_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run live billing with each subscription's newest agreed prices instead of the flat price."""
     runner = runner or Runner.scratch(spark)
-    messages = recorded_topic(data_dir, runner.outputs)
-    await_all(start_priced_billing(messages, runner, lambda: datasets.unit_prices(spark, data_dir)))
+    policy = replace(STANDARD, prices=datasets.table_path(data_dir, "unit_prices"))
+    await_all(start_priced_billing(recorded_topic(data_dir, runner.outputs), runner, policy))
     return priced_records(runner.outputs).current()
 
 
@@ -133,6 +130,6 @@ def start_merged_billing(messages: DataFrame, runner: Runner, policy: BillingPol
 def stream_billing_merge(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Bill incrementally: add each batch's events to their stored records, however late they come."""
     runner = runner or Runner.scratch(spark)
-    store = writable_store(spark, data_dir, runner.outputs)
-    await_all(start_merged_billing(unordered_topic(data_dir, runner.outputs), runner))
+    store = writable_store(data_dir, runner.outputs)
+    await_all(start_merged_billing(unordered_topic(spark, data_dir), runner))
     return store.records()

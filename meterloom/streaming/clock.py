@@ -14,14 +14,14 @@ from meterloom.functions import epoch
 
 EXPIRY = "expires_at"
 
-# Watermarks start at the epoch and must fit a timestamp. Times outside are moved to these bounds,
-# which keeps the state of windows before 1970 until the clock has passed the epoch.
-_EARLIEST_MS, _LATEST_MS = 0, 2 * epoch.LAST_MS
+# Watermarks start at 0 and must fit a timestamp. They therefore count from a time long before year 1, and the
+# clock stands still outside these bounds, between which every deadline lies.
+_EARLIEST_MS, _LATEST_MS = 2 * epoch.FIRST_MS, 2 * epoch.LAST_MS
 
 
 def with_clock(rows: DataFrame, ms: Column, disorder: timedelta = timedelta(0)) -> DataFrame:
-    """Let every row advance the watermark to its ``ms`` less ``disorder``, even if it is filtered out later."""
-    clock = F.timestamp_millis(F.least(F.greatest(ms, F.lit(_EARLIEST_MS)), F.lit(_LATEST_MS)))
+    """Let every row advance the clock to its ``ms`` less ``disorder``, even if it is filtered out later."""
+    clock = F.timestamp_millis(F.least(F.greatest(ms, F.lit(_EARLIEST_MS)), F.lit(_LATEST_MS)) - _EARLIEST_MS)
     marked = rows.withColumn("clock", clock).withWatermark("clock", f"{epoch.millis(disorder)} milliseconds")
     # Filters are pushed below a watermark, but never below an observation.
     return marked.observe("clock", F.count("*").alias("rows"))
@@ -29,5 +29,20 @@ def with_clock(rows: DataFrame, ms: Column, disorder: timedelta = timedelta(0))
 
 def expiring_at(rows: DataFrame, ms: Column) -> DataFrame:
     """Add the ``EXPIRY`` column. An aggregation grouped by it releases a group when the clock reaches ``ms``."""
-    expiry = F.timestamp_millis(F.greatest(ms, F.lit(_EARLIEST_MS + 1)))
+    expiry = F.timestamp_millis(ms - _EARLIEST_MS)
     return rows.drop("clock").select("*", expiry.alias(EXPIRY, metadata=rows.schema["clock"].metadata))
+
+
+def numeric_expiry(ms: Column, like: DataFrame) -> Column:
+    """The ``EXPIRY`` column of some rows made anew as bare microseconds, since pandas has no timestamps this large."""
+    return ((ms - _EARLIEST_MS) * 1_000).alias(EXPIRY, metadata=like.schema[EXPIRY].metadata)
+
+
+def ms_of(watermark: int) -> int:
+    """The time on the clock at one of Spark's watermarks."""
+    return watermark + _EARLIEST_MS
+
+
+def timer_for(ms: int) -> int:
+    """The event-time timeout that goes off when the clock reaches a time."""
+    return ms - _EARLIEST_MS - 1

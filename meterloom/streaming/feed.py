@@ -1,140 +1,122 @@
 """A feed of provisional totals and late corrections that is timed by the wall clock.
 
 A record's total is published one firing delay after its first unreported event was read. A heartbeat
-keeps batches coming while the topic is idle, so a total never waits for the next message.
+keeps batches coming while the topic is idle, so a timer never waits for the next message.
 """
 
-import threading
-import time
+from collections.abc import Iterator
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterloom.functions import epoch
-from meterloom.operators.billing import rate, window_start
+from meterloom.operators.billing import window_start
+from meterloom.operators.pricing import rate_by_policy
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.sinks.layouts import Layout, fields
-from meterloom.sinks.outputs import Outputs
 from meterloom.sources.replay import recorded_topic
-from meterloom.streaming.open_windows import OPEN_WINDOW_KEY, Intake, OpenWindows
-from meterloom.streaming.runner import Batch, Runner
-
-# A replay plays weeks of messages within seconds, so its delay is shortened to match.
-REPLAY_POLICY = replace(STANDARD, firing_delay=timedelta(seconds=1))
+from meterloom.streaming import clock
+from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.windows import WindowedStream, with_state
 
 # How often the feed looks for totals that are due, at least, within one firing delay.
-_LOOKS_PER_DELAY = 10
-
-FEED = Layout(
-    "BillingFeed",
-    fields(
-        "window_start timestamp, subscription_id string, event_name string, workflow_name string, "
-        "revision int, kind string, event_count bigint, cost double, due_ms bigint, published_ms bigint"
-    ),
-)
+_LOOKS_PER_DELAY = 24
 
-# The running totals after a batch. Those that it published have a ``published_ms``.
-OPEN_TOTAL = Layout(
-    "OpenTotal",
-    fields(
-        "window_start_ms bigint, subscription_id string, event_name string, workflow_name string, "
-        "revision int, event_count bigint, newest_message_ms bigint, due_ms bigint, published_ms bigint, "
-        "expired boolean"
-    ),
+_TOTAL_FIELDS = (
+    "subscription_id string, event_name string, workflow_name string, revision int, kind string, event_count bigint"
 )
+_TIME_FIELDS = "due_ms bigint, published_ms bigint"
+FEED = Layout("BillingFeed", fields(f"window_start timestamp, {_TOTAL_FIELDS}, cost double, {_TIME_FIELDS}"))
+
+_STATE = "revision int, event_count bigint, is_corrected boolean, due_ms bigint"
+
+
+def start_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
+    """Start the feed, with batches frequent enough that a total is published soon after it is due."""
+    feed, delay_ms = runner.outputs.table(FEED), epoch.millis(policy.firing_delay)
+
+    def totals_of(events: DataFrame) -> DataFrame:
+        after_window = F.coalesce(F.col("message_ms") >= policy.windows.end(F.col("window_start_ms")), F.lit(False))
+        return with_state(
+            events.withColumn("after_window", after_window),
+            policy,
+            detail="after_window",
+            function=lambda key, arrivals, state: publish_when_due(key, arrivals, state, delay_ms),
+            output=f"window_start_ms bigint, {_TOTAL_FIELDS}, {_TIME_FIELDS}",
+            state=_STATE,
+            timeout=GroupStateTimeout.ProcessingTimeTimeout,
+        )
 
+    def write(totals: DataFrame, batch: Batch) -> None:
+        feed.append(rate_by_policy(totals, policy).select("*", window_start()), batch.label)
 
-class BillingFeed:
-    """The published totals, together with the running totals of open windows.
-
-    ``caught_up`` is set while the topic is idle and every total has been published.
-    """
+    beats = runner.outputs.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    with_beats = messages.unionByName(beats.select(F.col("value").alias("stretch")), allowMissingColumns=True)
+    runner = replace(runner, interval=min(runner.interval or timedelta.max, policy.firing_delay / _LOOKS_PER_DELAY))
+    stream = WindowedStream("feed", policy, "append", FEED.suffix, has_state_function=True)
+    return stream.start(with_beats, runner, totals_of, write)
 
-    def __init__(self, outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
-        self.policy = policy
-        self.published = outputs.table(FEED)
-        self.open = OpenWindows(outputs, OPEN_TOTAL, policy)
-        self.caught_up = threading.Event()
 
-    def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
-        """Run the feed, with batches frequent enough that a total is published soon after it is due."""
-        if runner.interval is not None:
-            runner = replace(runner, interval=min(runner.interval, self.policy.firing_delay / _LOOKS_PER_DELAY))
-        beats = runner.outputs.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        with_beats = messages.select("line", "message_ms").unionByName(
-            beats.select(F.col("value").alias("beat")), allowMissingColumns=True
-        )
-
-        def write(rows: DataFrame, batch: Batch) -> None:
-            intake = self.open.admit(rows.where(F.col("beat").isNull()), runner.disorder)
-            self.take(intake, time.time_ns() // 1_000_000, batch.label)
-
-        return runner.start("feed", with_beats, write, policy=self.policy)
-
-    def take(self, intake: Intake, now_ms: int, label: str) -> None:
-        """Add the events read at wall time ``now_ms``, if any, and publish the totals that are due."""
-        if not intake.has_messages and not self.open.table.find(label):
-            next_due_ms = self.running_totals().agg(F.min("due_ms")).first()[0]
-            if next_due_ms is None:
-                self.caught_up.set()
-            if next_due_ms is None or next_due_ms > now_ms:
-                return
-        self.caught_up.clear()
-        outcome = self.open.save(self._advance(intake, now_ms), intake.clock_ms, label)
-        after_window = F.col("newest_message_ms") >= self.policy.windows.end(F.col("window_start_ms"))
-        kind = F.when(after_window, "correction").otherwise("provisional")
-        due = outcome.where(F.col("published_ms").isNotNull()).select("*", window_start(), kind.alias("kind"))
-        self.published.append(rate(due, self.policy.unit_cost), label)
-
-    def running_totals(self) -> DataFrame:
-        """The totals that are still kept: those of open windows, and those that wait for their ``due_ms``."""
-        still_due = F.when(F.col("published_ms").isNull(), F.col("due_ms"))
-        totals = self.open.read().withColumn("due_ms", still_due).drop("published_ms")
-        return totals.where(~F.col("expired") | F.col("due_ms").isNotNull()).drop("expired")
-
-    def _advance(self, intake: Intake, now_ms: int) -> DataFrame:
-        increments = intake.events.select(
-            *OPEN_WINDOW_KEY,
-            F.lit(0).alias("revision"),
-            F.lit(1).alias("event_count"),
-            F.col("message_ms").alias("newest_message_ms"),
-            F.lit(now_ms + epoch.millis(self.policy.firing_delay)).alias("due_ms"),
-        )
-        totals = (
-            increments.unionByName(self.running_totals())
-            .groupBy(*OPEN_WINDOW_KEY)
-            .agg(
-                F.max("revision").alias("revision"),
-                F.sum("event_count").alias("event_count"),
-                F.max("newest_message_ms").alias("newest_message_ms"),
-                F.min("due_ms").alias("due_ms"),
-            )
-        )
-        is_due = F.col("due_ms") <= now_ms
-        return totals.withColumns(
-            {
-                "revision": F.when(is_due, F.col("revision") + 1).otherwise(F.col("revision")),
-                "published_ms": F.when(is_due, now_ms),
-                "expired": self.policy.deadline(F.col("window_start_ms")) <= intake.clock_ms,
-            }
-        )
+def run_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> None:
+    """Run the feed until it is stopped, or if the runner says so, until the topic is drained and nothing is due."""
+    query = start_feed(messages, runner, policy)
+    if runner.interval is None:
+        _stop_when_idle(query, policy.firing_delay)
+    await_all(query)
 
 
 def live_billing_feed(
-    spark: SparkSession, data_dir: str, runner: Runner | None = None, policy: BillingPolicy = REPLAY_POLICY
+    spark: SparkSession, data_dir: str, runner: Runner | None = None, policy: BillingPolicy = STANDARD
 ) -> DataFrame:
-    """Run the wall-clock feed over the recorded topic until it is idle with nothing due, and return the feed."""
-    runner = replace(runner or Runner.scratch(spark), interval=policy.firing_delay)
-    feed = BillingFeed(runner.outputs, policy)
-    query = feed.start(recorded_topic(data_dir, runner.outputs), runner)
+    """Run the wall-clock feed over the recorded topic, wait out its two minutes, and return what it published."""
+    runner = runner or Runner.scratch(spark)
+    run_feed(recorded_topic(data_dir, runner.outputs), runner, policy)
+    return runner.outputs.table(FEED).read()
+
+
+def publish_when_due(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, delay_ms: int) -> Iterator[tuple]:
+    """Add a record's arrivals to its total, publish that if it is due, and set its timer for what comes next."""
+    start_ms, _, deadline_ms, *charge = key
+    now_ms = state.getCurrentProcessingTimeMs()
+    open_for_ms = int(deadline_ms) - clock.ms_of(state.getCurrentWatermarkMs())
+    revision, event_count, is_corrected, due_ms = state.getOption or (0, 0, False, None)
+
+    if not state.hasTimedOut and open_for_ms > 0:
+        due_ms = now_ms + delay_ms if due_ms is None else due_ms
+        for rows in arrivals:
+            event_count += int(rows["event_count"].sum())
+            is_corrected |= bool(rows["after_window"].any())
+
+    if due_ms is not None and due_ms <= now_ms:
+        kind = "correction" if is_corrected else "provisional"
+        yield start_ms, *charge, revision + 1, kind, event_count, due_ms, now_ms
+        revision, due_ms = revision + 1, None
+
+    if due_ms is None and open_for_ms <= 0:
+        state.remove()
+    else:
+        state.update((revision, event_count, is_corrected, due_ms))
+        state.setTimeoutDuration(max(open_for_ms, delay_ms) if due_ms is None else due_ms - now_ms)
+
+
+def _stop_when_idle(query: StreamingQuery, delay: timedelta) -> None:
+    """Stop after a batch that began a whole delay after the last message was read, or that left no state."""
+    seen, quiet_since = -1, None
     try:
-        while query.isActive and not feed.caught_up.wait(timeout=1):
-            continue
-        if error := query.exception():
-            raise error
+        while not query.awaitTermination(1):
+            for progress in query.recentProgress:
+                if progress.batchId <= seen or "addBatch" not in progress.durationMs:
+                    continue
+                seen, began = progress.batchId, datetime.fromisoformat(progress.timestamp.removesuffix("Z"))
+                topic = (source for source in progress.sources if "RatePerMicroBatch" not in source.description)
+                if quiet_since is None or any(source.startOffset != source.endOffset for source in topic):
+                    quiet_since = began + timedelta(milliseconds=progress.batchDuration)
+                elif began > quiet_since + delay or not progress.stateOperators[0].numRowsTotal:
+                    return
     finally:
         query.stop()
-    return feed.published.read()

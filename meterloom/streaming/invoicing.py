@@ -6,20 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
-from meterloom.operators.audit_lists import merge_heavy_shards, merge_light_shards, probe_shards
-from meterloom.operators.billing import WINDOW_KEY, billing_month, count_events, cycle_start_ms, rate
-from meterloom.operators.ordered import first_per_key
+from meterloom.operators.audit_lists import merge_shards, probe_shards
+from meterloom.operators.billing import WINDOW_KEY, billing_month, cycle_start_ms
+from meterloom.operators.pricing import rate_by_policy
 from meterloom.policy import EVERY_TWO_MINUTES, MONTHLY, STANDARD, BillingPolicy, FixedWindows
 from meterloom.schemas import RECORD_KEY
-from meterloom.session import cached
-from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, Layout, fields
-from meterloom.sinks.outputs import Outputs
+from meterloom.sinks.layouts import BILLING_RECORD, Layout, fields
 from meterloom.sources.replay import recorded_topic
-from meterloom.streaming.billing import billed_events, record_shards
-from meterloom.streaming.clock import EXPIRY
+from meterloom.streaming.billing import record_counts, record_shards
 from meterloom.streaming.runner import Batch, Runner, await_all
-
-INVOICE_LINE_KEY = ("SubscriptionId", "EventName", "WorkflowName", "WindowStart")
+from meterloom.streaming.windows import WindowedStream
 
 CLOSED_INVOICE = Layout(
     "ClosedInvoice",
@@ -31,39 +27,28 @@ def start_invoicing(messages: DataFrame, runner: Runner, policy: BillingPolicy =
     """Upsert each changed record into the billing store, and append it whole to the invoice table."""
     if isinstance(policy.windows, FixedWindows) and epoch.DAY_MS % epoch.millis(policy.windows.length):
         raise InvalidOption("an invoice line names no month, so its windows must divide a day evenly")
-    store, invoices = runner.outputs.billing_store(), runner.outputs.table(INVOICE_REVISION)
+    store, invoices = runner.outputs.billing_store(), runner.outputs.invoices()
 
     def write(shards: DataFrame, batch: Batch) -> None:
-        with cached(shards):
-            if shards.count() == 0:
-                return
-            load = store.upsert_shards(shards, batch.stream_id, batch.label)
-            records = store.records_of(shards.select(*RECORD_KEY).distinct())
-            # Unlike the stream's batch numbers, the store's load numbers keep rising under a new checkpoint.
-            revision = {"window_start_ms": cycle_start_ms(), "batch_id": F.lit(load.number)}
-            invoices.append(records.withColumns(revision), batch.label)
-
-    shards = record_shards(billed_events(messages, policy, runner.disorder), policy)
-    return runner.start("invoicing", shards, write, "update", policy)
-
+        store.upsert_shards(rate_by_policy(shards, policy), batch.stream_id, batch.label)
+        records = store.records_of(shards.select(*RECORD_KEY))
+        invoices.revise(records.withColumn("window_start_ms", cycle_start_ms()), batch.label)
 
-def latest_invoice_lines(outputs: Outputs) -> DataFrame:
-    """The newest revision of each line in the invoice table. Unlike the table, this can be summed."""
-    return first_per_key(outputs.table(INVOICE_REVISION).read(), INVOICE_LINE_KEY, F.desc("batch_id"))
+    return WindowedStream("invoicing", policy).start(messages, runner, record_shards, write)
 
 
 def stream_invoice_table(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Append every cumulative 10-minute result to the invoice table, and return the latest revisions."""
     runner = runner or Runner.scratch(spark)
     await_all(start_invoicing(recorded_topic(data_dir, runner.outputs), runner))
-    return latest_invoice_lines(runner.outputs)
+    return runner.outputs.invoices().latest()
 
 
 def stream_monthly_invoices(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Keep running calendar-month invoice lines, taking late events until three days after the month ends."""
     runner = runner or Runner.scratch(spark)
     await_all(start_invoicing(recorded_topic(data_dir, runner.outputs), runner, MONTHLY))
-    return latest_invoice_lines(runner.outputs).drop("batch_id")
+    return runner.outputs.invoices().latest().drop("batch_id")
 
 
 def start_final_billing(
@@ -74,17 +59,10 @@ def start_final_billing(
 
     def write(shards: DataFrame, batch: Batch) -> None:
         # The shards of a record share its deadline, so they all close in the same batch.
-        with cached(shards):
-            records = probe_shards(shards, WINDOW_KEY).route(
-                shards,
-                light=lambda light: merge_light_shards(light, WINDOW_KEY),
-                heavy=lambda heavy: merge_heavy_shards(heavy, WINDOW_KEY),
-            )
-            table.append(rate(records, policy.unit_cost), batch.label)
+        table.append(rate_by_policy(merge_shards(shards, probe_shards(shards, WINDOW_KEY)), policy), batch.label)
 
-    timed = messages.where(epoch.is_usable(F.col("message_ms")))
-    shards = record_shards(billed_events(timed, policy, runner.disorder, windowed_by="message_ms"), policy)
-    return runner.start("final_billing", shards.select(*WINDOW_KEY, "event_count", "ids"), write, "append", policy)
+    stream = WindowedStream("final_billing", policy, "append", BILLING_RECORD.suffix, windowed_by="message_ms")
+    return stream.start(messages.where(epoch.is_usable(F.col("message_ms"))), runner, record_shards, write)
 
 
 def stream_two_minute_billing(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
@@ -104,13 +82,13 @@ def start_month_close(messages: DataFrame, runner: Runner, policy: BillingPolicy
     table = runner.outputs.table(CLOSED_INVOICE)
 
     def write(lines: DataFrame, batch: Batch) -> None:
-        invoices = lines.groupBy(billing_month(), "subscription_id").agg(
-            F.count("*").alias("line_count"), F.sum("event_count").alias("event_count")
+        invoices = rate_by_policy(lines, policy).groupBy(billing_month(), "subscription_id").agg(
+            F.count("*").alias("line_count"), F.sum("event_count").alias("event_count"), F.sum("cost").alias("cost")
         )
-        table.append(rate(invoices, policy.unit_cost), batch.label)
+        table.append(invoices, batch.label)
 
-    lines = count_events(billed_events(messages, policy, runner.disorder), EXPIRY, *WINDOW_KEY)
-    return runner.start("month_close", lines, write, "append", policy)
+    stream = WindowedStream("month_close", policy, "append", CLOSED_INVOICE.suffix)
+    return stream.start(messages, runner, record_counts, write)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:

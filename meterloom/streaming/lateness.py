@@ -1,35 +1,32 @@
 """Streams about events that come at the wrong time: too late to be billed, or dated in the future."""
 
+from dataclasses import replace
 from datetime import timedelta
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.errors import InvalidOption
 from meterloom.functions import epoch
-from meterloom.operators.billing import billable_events, count_events, is_late, rate, window_start
+from meterloom.operators.billing import billable_events, billing_records, count_events, is_late, window_start
 from meterloom.operators.parsing import valid_events
-from meterloom.plans.store import merge_into_store
+from meterloom.operators.pricing import rate_by_policy
+from meterloom.plans.store import REPAIRED
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.schemas import CHARGE_KEY, METERED_EVENTS
+from meterloom.session import cached
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources.replay import recorded_topic, unordered_topic
+from meterloom.sources.topics import MAX_LEAD
 from meterloom.streaming.billing import start_billing
 from meterloom.streaming.clock import EXPIRY, expiring_at, with_clock
-from meterloom.streaming.runner import Runner, await_all, start_all
+from meterloom.streaming.runner import Batch, Runner, await_all, start_all
+from meterloom.streaming.windows import LATE_EVENT
 
-MAX_LEAD = timedelta(minutes=10)
-
-LATE_EVENT = Layout(
-    "LateEvent",
-    fields(
-        "message_id bigint, id string, subscription_id string, event_name string, workflow_name string, "
-        "window_start timestamp, deadline_ms bigint, message_ms bigint"
-    ),
-)
+DROPPED_EVENT = replace(LATE_EVENT, suffix="DroppedEvent")
 UNTRUSTED_EVENT = Layout("UntrustedEvent", fields(f"message_id bigint, {METERED_EVENTS}, message_ms bigint"))
 WINDOW_TOTAL = Layout(
     "WindowTotal",
@@ -41,8 +38,8 @@ WINDOW_TOTAL = Layout(
 
 
 def start_late_capture(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
-    """Append the billable events that live billing drops for lateness to a table. This needs no state."""
-    table = runner.outputs.table(LATE_EVENT)
+    """Append the billable events that were published too late to a table. This needs no state and no order."""
+    table = runner.outputs.table(DROPPED_EVENT)
     late = billable_events(valid_events(messages), policy).where(is_late()).select("*", window_start())
     return runner.start("late_capture", late, lambda rows, batch: table.append(rows, batch.label))
 
@@ -50,29 +47,30 @@ def start_late_capture(messages: DataFrame, runner: Runner, policy: BillingPolic
 def stream_dropped_late_events(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Capture the billable events that came too late for their window, so that they can be charged afterwards."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_late_capture(unordered_topic(data_dir, runner.outputs), runner))
-    return runner.outputs.table(LATE_EVENT).read()
+    await_all(start_late_capture(unordered_topic(spark, data_dir), runner))
+    return runner.outputs.table(DROPPED_EVENT).read().drop("timestamp_ms")
 
 
 def settle_late_events(outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
-    """Merge the late events captured since the last settlement into the billing store.
+    """Add the events that billing has missed since the last settlement to their stored records.
 
-    Run it while billing is stopped and has read at least as far as the capture, so that the records of
-    those windows are final.
+    Run it while billing is stopped, since the store takes one writer at a time. It is the alternative to a
+    repair from the archive, which charges the same events; a store that was repaired refuses it.
     """
     store, late = outputs.billing_store(), outputs.table(LATE_EVENT)
-    # A settlement takes the label of the newest load that it covers.
-    settled = {load.label for load in store.table.loads()}
-    if unsettled := list(takewhile(lambda load: load.label not in settled, reversed(late.loads()))):
-        events = late.read(*unsettled).withColumn("timestamp_ms", F.unix_millis("window_start"))
-        merge_into_store(store, events.drop("window_start"), unsettled[0].label, policy, keep_empty_ids=True)
+    if store.table.folder.holds(REPAIRED):
+        raise InvalidOption("this store is kept whole by repairs from its archive; repair it again instead")
+    # A settlement is labelled with the number of the newest load that it covers.
+    covered = [int(load.label.rpartition(".")[2]) for load in store.table.loads() if load.series == "settlement"]
+    if unsettled := [load for load in late.loads() if load.number > max(covered, default=0)]:
+        events = late.read(*unsettled).drop("window_start")
+        store.add(billing_records(events, policy), f"settlement.{unsettled[-1].number}")
 
 
 def late_event_settlement(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Bill the stream live, then charge what came too late onto the same records, and return the store."""
     runner = runner or Runner.scratch(spark)
-    messages = recorded_topic(data_dir, runner.outputs)
-    await_all(*start_all(lambda: start_billing(messages, runner), lambda: start_late_capture(messages, runner)))
+    await_all(start_billing(recorded_topic(data_dir, runner.outputs), runner))
     settle_late_events(runner.outputs)
     return runner.outputs.billing_store().records()
 
@@ -92,10 +90,12 @@ def start_event_time_billing(
     totals, trusted = window_totals(runner.outputs), valid_events(messages).where(is_trusted(max_lead))
     billable = billable_events(with_clock(trusted, F.col("timestamp_ms"), runner.disorder), policy)
     counts = count_events(expiring_at(billable, F.col("deadline_ms")), EXPIRY, "window_start_ms", *CHARGE_KEY)
-    rated = rate(counts, policy.unit_cost).select("*", window_start())
-    return runner.start(
-        "event_time_billing", rated, lambda rows, batch: totals.upsert(rows, batch.label), "update", policy
-    )
+
+    def write(changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            totals.upsert(rate_by_policy(changed, policy).select("*", window_start()), batch.label)
+
+    return runner.start("event_time_billing", counts, write, "update", policy)
 
 
 def start_untrusted_capture(messages: DataFrame, runner: Runner, max_lead: timedelta = MAX_LEAD) -> StreamingQuery:

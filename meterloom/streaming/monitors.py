@@ -1,8 +1,7 @@
 """Streams that watch usage: steps left open, and budgets being reached."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +16,10 @@ from meterloom.schemas import EVENT_FIELDS
 from meterloom.session import cached
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.sinks.outputs import Outputs
+from meterloom.sinks.seen_events import SeenEvents
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources.replay import recorded_topic, unordered_topic
-from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.runner import Batch, Runner, await_all, start_all
 
 BUDGET_THRESHOLDS = (10_000, 100_000, 1_000_000)
 
@@ -35,7 +35,11 @@ OPEN_STEP = Layout(
 SPEND_ALERT = Layout(
     "SpendAlert", fields("subscription_id string, billing_month string, threshold bigint, reached_ms bigint")
 )
-RUNNING_SPEND = Layout("RunningSpend", fields("subscription_id string, billing_month string, event_count bigint"))
+RUNNING_SPEND = Layout(
+    "RunningSpend",
+    fields("subscription_id string, billing_month string, event_count bigint"),
+    partition_by=("billing_month",),
+)
 
 
 def open_steps(outputs: Outputs) -> KeyedTable:
@@ -43,43 +47,42 @@ def open_steps(outputs: Outputs) -> KeyedTable:
     return outputs.keyed_table(OPEN_STEP, STEP_KEY)
 
 
-def start_step_tracking(messages: DataFrame, runner: Runner) -> StreamingQuery:
+def track_steps(messages: DataFrame, runner: Runner) -> None:
     """Count the distinct starts and ends of each run's steps, and keep those that differ in a table.
 
-    A copy or a partner may come arbitrarily late, so this state is never released; it stays on disk.
+    A copy may come arbitrarily late, so one stream adds the events not seen before to a table. A second
+    follows that table, and its only state is three numbers per step.
     """
-    table, is_start = open_steps(runner.outputs), F.col("is_start")
-    events = step_events(valid_events(messages).where(in_a_run())).select(*EVENT_FIELDS)
-    counts = (
-        step_events(_thin_copies(events).dropDuplicates())
-        .groupBy(*STEP_KEY)
-        .agg(
-            F.count_if(is_start).alias("started_count"),
-            F.count_if(~is_start).alias("ended_count"),
-            F.max("timestamp_ms").alias("last_ms"),
-        )
-    )
-    balanced = F.col("started_count") == F.col("ended_count")
-    return runner.start(
-        "step_tracking", counts, lambda steps, batch: table.upsert(steps, batch.label, remove=balanced), "update"
-    )
+    seen, table, is_start = SeenEvents(runner.outputs, "StepEvent"), open_steps(runner.outputs), F.col("is_start")
 
+    def remember(events: DataFrame, batch: Batch) -> None:
+        with cached(events.distinct()) as distinct:
+            seen.add(seen.unseen(distinct), batch.label)
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch. A stream's own deduplication would shuffle them all to one task."""
+    def write(steps: DataFrame, batch: Batch) -> None:
+        table.upsert(steps, batch.label, remove=F.col("started_count") == F.col("ended_count"))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    events = step_events(valid_events(messages).where(in_a_run())).select(*EVENT_FIELDS)
+    counts = step_events(seen.as_stream()).groupBy(*STEP_KEY).agg(
+        F.count_if(is_start).alias("started_count"),
+        F.count_if(~is_start).alias("ended_count"),
+        F.max("timestamp_ms").alias("last_ms"),
+    )
+    starters = (
+        lambda: runner.start("step_intake", events, remember),
+        lambda: runner.start("step_tracking", counts, write, "update"),
+    )
+    if runner.interval is None:
+        for start in starters:
+            await_all(start())
+    else:
+        await_all(*start_all(*starters))
 
 
 def stream_open_steps(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Track which workflow steps were charged for a start without an end, or an end without a start."""
     runner = runner or Runner.scratch(spark)
-    await_all(start_step_tracking(unordered_topic(data_dir, runner.outputs), runner))
+    track_steps(unordered_topic(spark, data_dir), runner)
     return open_steps(runner.outputs).current()
 
 
@@ -114,7 +117,9 @@ def start_spend_alerts(
         if totals.find(batch.label):
             return
         with cached(count_events(events, *_BILL, "message_ms")) as new:
-            before = totals.current().join(new.select(*_BILL).distinct(), list(_BILL), "left_semi")
+            # Years 1 to 9999 have 120,000 months, which bounds the set.
+            in_months = F.col("billing_month").isin(new.agg(F.collect_set("billing_month")).first()[0])
+            before = totals.current(in_months).join(new.select(*_BILL).distinct(), list(_BILL), "left_semi")
             spend = new.unionByName(before, allowMissingColumns=True)
             alerts.append(crossings(spend, thresholds, policy), batch.label)
             totals.upsert(spend.groupBy(*_BILL).agg(F.sum("event_count").alias("event_count")), batch.label)

@@ -5,141 +5,94 @@ than the window's end if it opened before that, and never after the window's dea
 the record's events up to then. Messages without a time cannot be placed, and are left out.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterloom.functions import epoch
-from meterloom.operators.billing import count_events, rate, window_start
+from meterloom.operators.billing import window_start
+from meterloom.operators.pricing import rate_by_policy
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.sinks.layouts import Layout, fields
-from meterloom.sinks.outputs import Outputs
 from meterloom.sources.replay import recorded_topic
-from meterloom.streaming.open_windows import OPEN_WINDOW_KEY, OpenWindows
+from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.windows import WindowedStream, with_state
 
-_END_OF_TIME_MS = 2**63 - 1
-_ARRIVALS_PER_CHUNK = 512
-
-PANE = Layout(
-    "Pane",
-    fields(
-        "window_start timestamp, subscription_id string, event_name string, workflow_name string, "
-        "pane_index int, fired_ms bigint, timing string, event_count bigint, cost double"
-    ),
-)
-
-# After a batch: the panes that it fired, and the last pane of each window that is still open.
-OPEN_PANE = Layout(
-    "OpenPane",
-    fields(
-        "window_start_ms bigint, subscription_id string, event_name string, workflow_name string, "
-        "pane_index int, fired_ms bigint, event_count bigint, fired boolean, fires_now boolean, carried boolean"
-    ),
+_PANE_FIELDS = (
+    "subscription_id string, event_name string, workflow_name string, "
+    "pane_index int, fired_ms bigint, timing string, event_count bigint"
 )
+PANE = Layout("Pane", fields(f"window_start timestamp, {_PANE_FIELDS}, cost double"))
 
+# The number of panes fired, then the times and totals of the last of them and of those that wait.
+_STATE = "fired int, times array<bigint>, totals array<bigint>"
 
-def extend_panes(last_panes: DataFrame, events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
-    """Each record's last pane so far, with the events added to it or to further panes after it.
-
-    Events are counted per millisecond of arrival first. What is folded for a record is thus bounded by the
-    time that the batch spans, however many events the record has.
-    """
-    arrivals = count_events(events, *OPEN_WINDOW_KEY, "message_ms").select(
-        *OPEN_WINDOW_KEY, F.struct("message_ms", "event_count").alias("arrival")
-    )
-    pane = F.struct("pane_index", "fired_ms", "event_count", "fired").alias("pane")
-    records = (
-        arrivals.unionByName(last_panes.select(*OPEN_WINDOW_KEY, pane), allowMissingColumns=True)
-        .groupBy(*OPEN_WINDOW_KEY)
-        .agg(
-            F.sort_array(F.collect_list("arrival")).alias("arrivals"),
-            F.sort_array(F.collect_list("pane")).alias("panes"),
-        )
-    )
-    newest_first = F.reverse(_fold(F.col("panes"), F.col("arrivals"), policy))
-    panes = records.select(*OPEN_WINDOW_KEY, F.posexplode(newest_first).alias("age", "pane"))
-    return panes.select(*OPEN_WINDOW_KEY, "pane.*", (F.col("age") == 0).alias("is_last"))
-
-
-def _fold(panes: Column, arrivals: Column, policy: BillingPolicy) -> Column:
-    """A record's panes after its arrivals, both given in order."""
-    window_end, deadline = policy.windows.end(F.col("window_start_ms")), policy.deadline(F.col("window_start_ms"))
-
-    def all_but_last(so_far: Column) -> Column:
-        return F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
-
-    def add(so_far: Column, arrival: Column) -> Column:
-        last, ms = F.try_element_at(so_far, F.lit(-1)), arrival["message_ms"]
-        event_count = F.zeroifnull(last["event_count"]) + arrival["event_count"]
-        # A message that is delivered out of order cannot open a pane before one that has fired.
-        opened = F.greatest(ms, last["fired_ms"])
-        limit = F.when(opened < window_end, window_end).otherwise(deadline)
-        next_pane = F.struct(
-            F.zeroifnull(last["pane_index"] + 1).alias("pane_index"),
-            F.least(opened + epoch.millis(policy.firing_delay), limit).alias("fired_ms"),
-            event_count.alias("event_count"),
-            F.lit(False).alias("fired"),
-        )
-        joins_last = ~last["fired"] & (ms < last["fired_ms"])
-        joined = F.array_append(all_but_last(so_far), last.withField("event_count", event_count))
-        return F.when(joins_last, joined).otherwise(F.array_append(so_far, next_pane))
-
-    # A fold copies its result at every step, and a record dated in the future can gather thousands of
-    # panes. So each chunk of arrivals is folded onto the last pane alone.
-    def add_chunk(so_far: Column, first: Column) -> Column:
-        chunk = F.slice(arrivals, first, _ARRIVALS_PER_CHUNK)
-        return F.concat(all_but_last(so_far), F.aggregate(chunk, F.slice(so_far, -1, 1), add))
-
-    return F.aggregate(F.sequence(F.lit(1), F.size(arrivals) + 1, F.lit(_ARRIVALS_PER_CHUNK)), panes, add_chunk)
 
+def start_panes(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
+    """Append each pane to the pane log once the stream's message time has reached its firing time."""
+    log, delay_ms = runner.outputs.table(PANE), epoch.millis(policy.firing_delay)
 
-class PaneLog:
-    """The log of fired panes, together with the panes that wait for the clock."""
-
-    def __init__(self, outputs: Outputs, policy: BillingPolicy = STANDARD) -> None:
-        self.policy = policy
-        self.fired = outputs.table(PANE)
-        self.open = OpenWindows(outputs, OPEN_PANE, policy)
-
-    def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
-        """Log each pane once the stream's message time has reached its firing time."""
-
-        def write(batch_messages: DataFrame, batch: Batch) -> None:
-            intake = self.open.admit(batch_messages, runner.disorder)
-            self._fire(extend_panes(self.last_panes(), intake.events, self.policy), intake.clock_ms, batch.label)
-
-        timed = messages.select("line", "message_ms").where(F.col("message_ms").isNotNull())
-        return runner.start("panes", timed, write, policy=self.policy)
-
-    def last_panes(self) -> DataFrame:
-        """The panes that are still kept: the last of each open window, and any before it that has not fired."""
-        return self.open.read().where("carried")
+    def panes_of(events: DataFrame) -> DataFrame:
+        return with_state(
+            events,
+            policy,
+            detail="message_ms",
+            function=lambda key, arrivals, state: _fire(key, arrivals, state, delay_ms),
+            output=f"window_start_ms bigint, {_PANE_FIELDS}",
+            state=_STATE,
+            timeout=GroupStateTimeout.EventTimeTimeout,
+        )
 
-    def flush(self) -> None:
-        """Fire every waiting pane and release all windows, for when the input has ended for good."""
-        self._fire(self.last_panes().withColumn("is_last", F.lit(True)), _END_OF_TIME_MS, "end")
+    def write(panes: DataFrame, batch: Batch) -> None:
+        log.append(rate_by_policy(panes, policy).select("*", window_start()), batch.label)
 
-    def _fire(self, panes: DataFrame, clock_ms: int, label: str) -> None:
-        start, fired_ms = F.col("window_start_ms"), F.col("fired_ms")
-        judged = panes.withColumns(
-            {
-                "fires_now": ~F.col("fired") & (fired_ms <= clock_ms),
-                "fired": F.col("fired") | (fired_ms <= clock_ms),
-                "carried": (F.col("is_last") | (fired_ms > clock_ms)) & (self.policy.deadline(start) > clock_ms),
-            }
-        )
-        outcome = self.open.save(judged.where(F.col("fires_now") | F.col("carried")), clock_ms, label)
-        window_end = self.policy.windows.end(start)
-        timing = F.when(fired_ms < window_end, "early").when(fired_ms == window_end, "on_time").otherwise("late")
-        due = outcome.where("fires_now").select("*", window_start(), timing.alias("timing"))
-        self.fired.append(rate(due, self.policy.unit_cost), label)
+    stream = WindowedStream("panes", policy, "append", PANE.suffix, has_state_function=True)
+    return stream.start(messages.where(F.col("message_ms").isNotNull()), runner, panes_of, write)
 
 
 def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Emit every early, on-time and late billing result of the stream, and return the pane log."""
     runner = runner or Runner.scratch(spark)
-    log = PaneLog(runner.outputs)
-    await_all(log.start(recorded_topic(data_dir, runner.outputs), runner))
-    log.flush()
-    return log.fired.read()
+    await_all(start_panes(recorded_topic(data_dir, runner.outputs, final=True), runner))
+    return runner.outputs.table(PANE).read()
+
+
+def _fire(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, delay_ms: int) -> Iterator[tuple]:
+    """Add a record's arrivals to its panes, emit those that are due, and set its timer for what comes next."""
+    (start_ms, end_ms, deadline_ms), charge = map(int, key[:3]), key[3:]
+    clock_ms = clock.ms_of(state.getCurrentWatermarkMs())
+    fired, times, totals = state.getOption or (0, [-(2**63)], [0])
+    times, totals = list(times), list(totals)
+
+    if not state.hasTimedOut and clock_ms < deadline_ms:
+        for ms, event_count in _by_time(arrivals):
+            if len(times) == 1 or ms >= times[-1]:
+                # A message that is delivered out of order cannot open a pane before one that has fired.
+                opened = max(ms, times[-1])
+                times.append(min(opened + delay_ms, end_ms if opened < end_ms else deadline_ms))
+                totals.append(totals[-1])
+            totals[-1] += event_count
+
+    due = bisect_right(times, clock_ms) - 1
+    if clock_ms >= deadline_ms:
+        state.remove()
+    else:
+        state.update((fired + due, times[due:], totals[due:]))
+        state.setTimeoutTimestamp(clock.timer_for([*times, deadline_ms][due + 1]))
+    for index, (ms, total) in enumerate(zip(times[1 : due + 1], totals[1:]), start=fired):
+        yield start_ms, *charge, index, ms, "early" if ms < end_ms else "on_time" if ms == end_ms else "late", total
+
+
+def _by_time(arrivals: Iterator[pd.DataFrame]) -> list[tuple[int, int]]:
+    """One count per millisecond, so what is held is bounded by the time that a batch spans."""
+    counts: dict[int, int] = {}
+    for rows in arrivals:
+        for ms, event_count in zip(rows["message_ms"].tolist(), rows["event_count"].tolist()):
+            counts[ms] = counts.get(ms, 0) + event_count
+    return sorted(counts.items())

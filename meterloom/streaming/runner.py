@@ -1,5 +1,6 @@
 """Starting streams so that they resume after any stop without losing or repeating anything."""
 
+import json
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -14,11 +15,10 @@ from meterloom.folders import Folder
 from meterloom.functions import epoch
 from meterloom.metrics import log_metric
 from meterloom.policy import STANDARD, BillingPolicy
-from meterloom.session import cached, is_local, temporary_settings
+from meterloom.session import cached, temporary_settings
+from meterloom.settings import RECORD_SHARDS
 from meterloom.sinks.outputs import Outputs
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Unless the session says otherwise, state lives off the heap and a batch uploads only its changes to it.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,12 +34,20 @@ class Batch:
 
     stream_id: str
     number: int
+    checkpoint: Folder
 
     @property
     def label(self) -> str:
         """The label under which tables take this batch, and refuse it when it comes again."""
         return f"{self.stream_id}.{self.number}"
 
+    def watermark(self, batches_ago: int = 0) -> int:
+        """The watermark under which this batch or an earlier one runs, as Spark logged it beforehand."""
+        if batches_ago > self.number:
+            return 0
+        _, metadata, *_ = self.checkpoint.read(f"offsets/{self.number - batches_ago}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
 
 Sink = Callable[[DataFrame, Batch], object]
 
@@ -73,12 +81,13 @@ class Runner:
     ) -> StreamingQuery:
         """Start or resume the stream with a name, handing each batch of ``rows`` to ``sink``.
 
-        A stream that keeps open windows passes its ``policy``, and then resumes only under the same windows
-        and lateness. Under others it would mix two kinds of record.
+        A stream that keeps open windows passes its ``policy``, and then resumes only under the same windows,
+        lateness and number of shards. Under others it would mix two kinds of record.
         """
         spark, new_id = self.outputs.spark, uuid.uuid4().hex[:12]
         checkpoint = Folder(spark, self.outputs.checkpoint(name))
-        windowing = f"{policy.windows}, lateness {policy.lateness}" if policy else "no windows"
+        shards = RECORD_SHARDS.of(spark)
+        windowing = f"{policy.windows}, lateness {policy.lateness}, {shards} shards" if policy else "no windows"
         if (first_windowing := checkpoint.remember("windowing", windowing)) != windowing:
             raise InvalidOption(f"the {name} stream began with {first_windowing}; it cannot resume with {windowing}")
         stream_id = checkpoint.remember("stream_id", new_id)
@@ -86,7 +95,7 @@ class Runner:
 
         def write(batch_rows: DataFrame, number: int) -> None:
             nonlocal may_be_repeat
-            batch = Batch(stream_id, number)
+            batch = Batch(stream_id, number, checkpoint)
             if may_be_repeat:
                 # The sink may skip a batch that it wrote before the stop, but state is only saved if it is computed.
                 with cached(batch_rows):
@@ -103,7 +112,7 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{epoch.millis(self.interval)} milliseconds")
-        with temporary_settings(spark, _state_settings(spark)):
+        with temporary_settings(spark, _stream_settings(spark, checkpoint)):
             return writer.foreachBatch(write).start(checkpointLocation=checkpoint.path)
 
 
@@ -129,9 +138,13 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     return queries
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    if is_local(spark):
-        # Every partition commits its own store in every batch, so one machine gains nothing from more than its cores.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
-    return settings
+def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+    # Shards follow the blocks that files are cut into, so a repeated batch must be cut alike on any cluster.
+    cutting = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.files.openCostInBytes": "4m",
+    }
+    cutting = {key: spark.conf.get(key, default) for key, default in cutting.items()}
+    state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    return state | json.loads(checkpoint.remember("cutting", json.dumps(cutting)))

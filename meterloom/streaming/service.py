@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE
 from meterloom.sinks.outputs import Outputs
-from meterloom.sources import datasets
 from meterloom.sources.replay import files_per_batch, lay_out_topic, recorded_topic
 from meterloom.sources.topics import open_topic
 from meterloom.streaming.archiving import start_archive
@@ -25,7 +24,8 @@ class PlannedStop(Exception):
 def start_service(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> list[StreamingQuery]:
     """Start archiving and billing, each with its own checkpoint so that neither holds the other up.
 
-    The archive branches off before the filter and the window, so it also keeps what is not billed.
+    The archive branches off before the filter and the window, so it also keeps what is not billed. Every
+    billable event ends up either in the store or among the late events, from where it can be settled.
     """
     return start_all(lambda: start_archive(messages, runner), lambda: start_billing(messages, runner, policy))
 
@@ -44,7 +44,7 @@ def run_service(
 def metering_service(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run the live service over the recorded topic, and return the billing store."""
     runner = runner or Runner.scratch(spark)
-    folder = lay_out_topic(datasets.usage_messages(spark, data_dir), runner.outputs)
+    folder = lay_out_topic(data_dir, runner.outputs)
     run_service(f"parquet:{folder}", runner, max_per_batch=files_per_batch(spark))
     return runner.outputs.billing_store().records()
 

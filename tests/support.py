@@ -12,14 +12,7 @@ import pyarrow.parquet as pq
 from meterloom import schemas
 from meterloom.sources.topics import parquet_topic
 
-TABLES = {
-    "usage_messages": schemas.USAGE_MESSAGES,
-    "metered_events": schemas.METERED_EVENTS,
-    "billing_store": schemas.BILLING_STORE,
-    "invoice_revisions": schemas.INVOICE_REVISIONS,
-    "unit_prices": schemas.UNIT_PRICES,
-    "billable_lists": schemas.BILLABLE_LISTS,
-}
+TABLES = schemas.INPUT_TABLES
 EPOCH = datetime(1970, 1, 1)
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
@@ -72,9 +65,13 @@ def events_frame(spark, *events):
 
 
 def write_tables(folder, **rows_by_table):
-    """Make a data folder in which the tables that are not given are empty."""
+    """Make a data folder in which the tables that are not given are empty. Messages get a file per 80 rows."""
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(rows_by_table.get(name, []), schema), folder / f"{name}.parquet")
+        table = arrow_table(rows_by_table.get(name, []), schema)
+        rows_per_file = 80 if name == "usage_messages" else len(table) + 1
+        (folder / f"{name}.parquet").mkdir()
+        for start in range(0, max(len(table), 1), rows_per_file):
+            pq.write_table(table.slice(start, rows_per_file), folder / f"{name}.parquet" / f"{start}.parquet")
     return str(folder)
 
 
@@ -84,11 +81,27 @@ def rows(result, *columns):
     return _comparable(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_scanned(result):
+    """Run a query, and return the number of rows that its file scans produced."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(plan.plan() if "Stage" in kind else plan.executedPlan())
+        return sum(below(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def query(data_dir, statement):
     """A DuckDB relation for a statement over the tables of a data folder."""
     connection = duckdb.connect(config={"threads": 2})
     for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection.sql(statement)
 
 
@@ -116,7 +129,7 @@ def _comparable(tuples):
 
 
 class Topic:
-    """A folder source in which each call of ``publish`` makes one batch."""
+    """A folder source in which each call of ``publish`` makes one batch. The files are dated 2020."""
 
     def __init__(self, spark, folder: Path):
         self.spark = spark
@@ -127,7 +140,7 @@ class Topic:
         self.batches += 1
         path = self.folder / f"{self.batches}.parquet"
         pq.write_table(arrow_table(messages, schemas.USAGE_MESSAGES), path)
-        os.utime(path, (self.batches, self.batches))
+        os.utime(path, (0, ms("2020-01-01") // 1_000 + self.batches))
 
     def stream(self):
         return parquet_topic(self.spark, str(self.folder), files_per_batch=1)

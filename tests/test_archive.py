@@ -75,7 +75,7 @@ def test_an_interrupted_backfill_is_finished_by_the_next(outputs, tmp_path, monk
 
     (tmp_path / "one.txt").write_text(line(event("a", "10:00")))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(BillingStore, "upsert", fail)
+        patch.setattr(BillingStore, "add", fail)
         backfill(str(tmp_path), outputs)
     (tmp_path / "two.txt").write_text(line(event("b", "11:00")))
     assert totals(backfill(str(tmp_path), outputs)) == [(2, 2, 2100.0)]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
-from meterloom.operators.billing import billing_records, rate
+from meterloom.operators.billing import billing_records
+from meterloom.operators.pricing import rate
 from meterloom.plans.billing import price_records
 from meterloom.plans.invoices import invoice_pages
 from meterloom.policy import STANDARD, BillingPolicy, FixedWindows

@@ -5,8 +5,9 @@ import pytest
 from meterloom.plans import store as store_jobs
 from meterloom.schemas import BILLING_STORE
 from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES
+from meterloom.sinks.seen_events import SeenEvents
 from meterloom.sources import datasets
-from tests.support import cycle_id, event, events_frame, frame, ms, rows
+from tests.support import cycle_id, event, events_frame, frame, ms, rows, rows_scanned
 
 KEY = (cycle_id(ms("10:00")), "s", "StructureStarted", "wf")
 SHARD = f"{BILLING_STORE}, shard int, event_count bigint, unit_cost double"
@@ -32,6 +33,43 @@ def test_the_last_writer_replaces_the_whole_record(spark, outputs, tune, heavy_r
     assert rows(store.records()) == [(*KEY, -3.0, "z,,y")]
 
 
+@pytest.mark.parametrize("heavy_rows", [1, 1_000])
+def test_additions_count_until_a_whole_record_replaces_them(spark, outputs, tune, heavy_rows):
+    tune(HEAVY_GROUP_ROWS, heavy_rows)
+    store = outputs.billing_store()
+    store.add(shards(spark, (0, "history")), "history")
+    store.upsert_shards(shards(spark, (0, "a")), "one", "one.0")
+    assert rows(store.records()) == [(*KEY, 20.0, "a,history")]
+    store.upsert(frame(spark, [(*KEY, 1.0, "z,y")], BILLING_STORE))
+    store.add(shards(spark, (0, "late")), "late")
+    assert rows(store.records()) == [(*KEY, 11.0, "late,y,z")]
+
+
+def test_a_lookup_does_not_read_what_lies_between_its_keys(spark, outputs):
+    store = outputs.billing_store()
+    records = [(cycle_id(ms("2016-01-01") + n * 60_000), f"s{n % 10}", *KEY[2:], 1.0, "a") for n in range(200_000)]
+    store.upsert(frame(spark, records, BILLING_STORE))
+    asked = [records[0], records[30_000], records[-1]]
+    found = store.records_of(frame(spark, asked, BILLING_STORE))
+    assert rows(found) == asked and 0 < rows_scanned(found) < 7_000
+
+
+def test_a_lookup_does_not_read_every_earlier_version(spark, outputs):
+    store, scanned = outputs.billing_store(), []
+    for number in range(16):
+        store.upsert_shards(shards(spark, (0, str(number))), "one", f"one.{number}")
+        if number % 4 == 3:
+            scanned.append(rows_scanned(store.records_of(shards(spark, (0, "")))))
+    assert scanned == [1, 2, 3, 1]
+
+
+def test_a_batch_is_compared_only_with_the_events_of_its_own_times(spark, outputs):
+    seen, events = SeenEvents(outputs, "Seen"), [event("a", n * 60_000) for n in range(-100_000, 100_000)]
+    seen.add(events_frame(spark, *events), "history")
+    batch = events_frame(spark, events[0], events[-1], event("new", 0), event("new", 0))
+    assert rows(seen.unseen(batch), "id") == [("new",), ("new",)] and 0 < rows_scanned(seen.nearby(batch)) < 7_000
+
+
 @pytest.mark.parametrize(
     "stored_ids, new_ids, merged",
     [

@@ -29,6 +29,13 @@ def test_late_events_can_be_captured_settled_and_compacted(outputs, topic):
     assert rows(outputs.billing_store().records(), "cost", "ids") == [(2100.0, ",late")]
 
 
+def test_a_store_can_be_repaired_invoiced_and_published(spark, outputs, tmp_path):
+    (tmp_path / "old usage in a new file.txt").write_text(line(event("a", "10:00")))
+    for command in (f"serve --source text:{tmp_path} --once", "repair", "invoice", "publish"):
+        cli.main(f"{command} --output {outputs.location} --prefix shown".split())
+    assert rows(spark.sql("SELECT Cost, Ids FROM shown_LatestInvoice")) == [(1050.0, "a")]
+
+
 def test_run_stores_the_result_and_says_where(spark, outputs, awkward_dir, capsys):
     cli.main(f"run lateness_what_if --data {awkward_dir} --output {outputs.location}".split())
     assert spark.read.parquet(capsys.readouterr().out.split()[-1]).count() == 7
@@ -50,6 +57,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
         ("serve --source text:{0} --output {0} --window 0m", "at least a millisecond"),
         ("serve --source text:{0} --output {0} --max-per-batch 0", "at least one file"),
         ("run parsed_events --data {0}/missing --output {0}", "does not exist"),
+        ("serve --source text:{0} --output {0} --prices {0}/missing", "does not exist"),
         ("store --output {0}", "no billing store"),
         ("stream invoicing --source text:{0} --output {0} --window 7d", "divide a day"),
         ("stream month-close --source text:{0} --output {0} --window 1h", "calendar-month"),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -14,11 +15,13 @@ from meterloom.operators.billing import billing_records
 from meterloom.operators.components import connect
 from meterloom.operators.joins import salted_join
 from meterloom.operators.ordered import Scan, ordered_blocks
+from meterloom.operators.pricing import prices_of
 from meterloom.operators.skew import probe
 from meterloom.plans import archive_audit, ingestion, runs, spend, store_audit, what_if
-from meterloom.settings import HEAVY_GROUP_ROWS
+from meterloom.policy import STANDARD
+from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES
 from meterloom.sources import datasets
-from tests.support import frame, rows
+from tests.support import event, events_frame, frame, rows
 
 
 @pytest.fixture
@@ -93,6 +96,31 @@ def test_billing_filters_in_the_scan_and_shuffles_once(spark, awkward_dir, capsy
     assert re.search(r"PushedFilters: \[[^]]*timestamp_ms", plan)
 
 
+def test_heavy_and_light_records_come_from_one_scan(spark, awkward_dir, capsys, tune):
+    tune(HEAVY_GROUP_ROWS, 100)
+    plan = final_plan(billing_records(datasets.metered_events(spark, awkward_dir)).drop("window_start"), capsys)
+    assert "Union" in plan and plan.count("FileScan") == 1
+
+
+def test_no_heavy_group_is_left_out_however_many_there_are(spark, tune):
+    tune(HEAVY_GROUP_ROWS, 2)
+    twice = spark.range(20_000).select((F.col("id") % 10_000).alias("key"))
+    assert twice.where(~probe(twice, ["key"]).is_heavy()).isEmpty()
+
+
+def test_a_batch_is_rated_without_shuffling_the_prices_of_other_keys(spark, awkward_dir, capsys):
+    policy = replace(STANDARD, prices=datasets.table_path(awkward_dir, "unit_prices"))
+    prices = prices_of(events_frame(spark, event("a", 0, subscription="s1")), policy)
+    assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(prices, capsys))
+    assert set(rows(prices, "subscription_id")) == {("s1",)}
+
+
+@pytest.mark.parametrize("broadcast_bytes, join", [(1_000, "BroadcastNestedLoopJoin"), (0, "CartesianProduct")])
+def test_lists_are_broadcast_only_if_they_are_small(spark, awkward_dir, capsys, tune, broadcast_bytes, join):
+    tune(MAX_BROADCAST_BYTES, broadcast_bytes)
+    assert join in final_plan(what_if.billable_list_what_if(spark, awkward_dir), capsys)
+
+
 def test_a_line_is_split_once(spark, awkward_dir, capsys):
     assert final_plan(ingestion.parsed_events(spark, awkward_dir).drop("event_time"), capsys).count("split(") == 1
 

@@ -27,11 +27,11 @@ def test_a_replay_gives_every_message_in_order(spark, runner, awkward_dir):
     assert sum(batches, []) == rows(datasets.usage_messages(spark, awkward_dir), *COLUMNS)
 
 
-def test_a_table_of_many_files_is_streamed_in_place_where_order_is_free(spark, runner, awkward_dir, tmp_path):
-    messages = datasets.usage_messages(spark, awkward_dir)
-    messages.repartition(12).write.parquet(datasets.table_path(tmp_path, "usage_messages"))
-    batches = batches_of(unordered_topic(tmp_path, runner.outputs), runner)
-    assert len(batches) == 3 and Counter(sum(batches, [])) == Counter(rows(messages, *COLUMNS))
+@pytest.mark.parametrize("tables, n_batches", [("one file", 1), ("many files", 3)])
+def test_a_table_is_streamed_in_place_where_order_is_free(spark, runner, data_root, awkward_dir, tables, n_batches):
+    data_dir = {"one file": f"{data_root}/sf0.001", "many files": awkward_dir}[tables]
+    messages, batches = datasets.usage_messages(spark, data_dir), batches_of(unordered_topic(spark, data_dir), runner)
+    assert len(batches) == n_batches and Counter(sum(batches, [])) == Counter(rows(messages, *COLUMNS))
     assert not runner.outputs.table(REPLAYED_MESSAGE).loads()
 
 
@@ -46,14 +46,15 @@ def test_kafka_records_are_timed_by_their_header_or_else_by_the_broker(spark):
         """SELECT partition, offset, binary(text) AS value, timestamp_millis(9) AS timestamp,
                   transform(stamps, stamp -> struct('timestamp_ms' AS key, binary(stamp) AS value)) AS headers
            FROM VALUES (0, 1L, 'stamped', array('1', '5')), (1, 1L, 'bare', NULL),
-                       (0, 2L, 'garbled', array('soon')), (0, 3L, NULL, array())
+                       (0, 2L, 'garbled', array('soon')), (0, 3L, NULL, array()), (0, 4L, 'ahead', array('600010'))
                 AS record (partition, offset, text, stamps)"""
     )
-    assert rows(kafka_messages(records), *COLUMNS) == [
-        (5, 1, "stamped"),
-        (9, 2, "garbled"),
-        (9, 3, None),
-        (9, 2**48 + 1, "bare"),
+    assert rows(kafka_messages(records), *COLUMNS, "clock_ms") == [
+        (5, 1, "stamped", 5),
+        (9, 2, "garbled", 9),
+        (9, 3, None, 9),
+        (9, 2**48 + 1, "bare", 9),
+        (600_010, 4, "ahead", None),
     ]
 
 

@@ -3,20 +3,23 @@
 import time
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterloom.errors import InvalidOption
 from meterloom.policy import MONTHLY, STANDARD
-from meterloom.schemas import UNIT_PRICES, USAGE_MESSAGES
+from meterloom.schemas import UNIT_PRICES
 from meterloom.settings import HEAVY_GROUP_ROWS, REPLAY_MIN_BATCHES
 from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, METERED_EVENT
 from meterloom.sql_definitions import with_shared_views
-from meterloom.streaming import archiving, billing, feed, invoicing, lateness, monitors, service
-from meterloom.streaming.panes import PaneLog
+from meterloom.streaming import archiving, billing, clock, feed, invoicing, lateness, monitors, panes, service
 from meterloom.streaming.runner import await_all
-from tests.support import event, frame, message, ms, query, rows
+from meterloom.streaming.windows import LATE_EVENT
+from tests.support import arrow_table, event, message, ms, query, rows
 
 NOISE = "not an event"
 
@@ -39,7 +42,7 @@ def test_totals_accumulate_until_the_deadline(topic, runner):
         (2, "a,b", 2100.0),
         (3, "a,b,c", 3150.0),
     ]
-    assert rows(invoicing.latest_invoice_lines(runner.outputs), "Ids") == [("a,b,c",)]
+    assert rows(runner.outputs.invoices().latest(), "Ids") == [("a,b,c",)]
 
 
 @pytest.mark.parametrize("policy, deadline", [(STANDARD, ms("10:20")), (MONTHLY, ms("2016-08-04"))])
@@ -82,6 +85,45 @@ def test_allowed_disorder_keeps_a_window_for_stragglers(topic, runner):
     assert rows(runner.outputs.billing_store().records(), "ids") == [("a,b",)]
 
 
+def test_a_message_from_the_future_does_not_stop_billing(topic, runner):
+    topic.publish(message(NOISE, "2036-01-01"), message(event("misdated", "10:00"), "2036-01-01"))
+    for id in "ab":
+        topic.publish(message(event(id, "10:00"), "10:01"))
+    await_all(billing.start_billing(topic.stream(), runner))
+    assert rows(runner.outputs.billing_store().records(), "ids") == [("a,b",)]
+    # The window is still open, and what is settled meanwhile must outlast its next result.
+    lateness.settle_late_events(runner.outputs)
+    topic.publish(message(event("c", "10:00"), "10:02"))
+    await_all(billing.start_billing(topic.stream(), runner))
+    assert rows(runner.outputs.billing_store().records(), "cost", "ids") == [(4200.0, "a,b,c,misdated")]
+
+
+def test_every_billable_event_is_billed_or_captured_also_across_a_stop(topic, runner):
+    reports = {}
+    runner = replace(runner, report=reports.__setitem__)
+    topic.publish(message(event("a", "10:00"), "10:00"), message(NOISE, "10:23"))
+    topic.publish(message(event("just in time", "10:00"), "10:19"))
+    topic.publish(message(event("overtaken", "10:00"), "10:19"), message(event("untimed", "10:00"), None))
+    topic.publish(message(event("late", "10:00"), "10:24"), message(event("next", "10:20"), None))
+    service.await_planned_stop(*service.start_service(topic.stream(), service.stopping_after(runner, batch_number=2)))
+    await_all(*service.start_service(topic.stream(), runner))
+    store = runner.outputs.billing_store()
+    assert rows(store.records(), "ids") == [("a,just in time",), ("next",)]
+    assert rows(runner.outputs.table(LATE_EVENT).read(), "id") == [("late",), ("overtaken",), ("untimed",)]
+    assert reports["LateEvents"] == 3
+    for _ in range(2):
+        lateness.settle_late_events(runner.outputs)
+        assert rows(store.records(), "ids") == [("a,just in time,late,overtaken,untimed",), ("next",)]
+
+
+def test_windows_and_months_close_before_1970(topic, runner):
+    topic.publish(message(event("a", "1969-01-05"), "1969-01-05"), message(NOISE, "1969-02-04"))
+    starters = invoicing.start_final_billing, invoicing.start_month_close
+    await_all(*(start(topic.stream(), runner) for start in starters))
+    assert rows(runner.outputs.table(BILLING_RECORD).read(), "Ids") == [("a",)]
+    assert rows(runner.outputs.table(invoicing.CLOSED_INVOICE).read()) == [("01-1969", "s", 1, 1, 1050.0)]
+
+
 def test_a_flood_of_copies_is_spread_over_shards(topic, runner, tune):
     tune(HEAVY_GROUP_ROWS, 1_000)
     topic.publish(*[message(event("a", "10:00"), "10:00")] * 20_000, message(NOISE, "10:02"))
@@ -100,15 +142,17 @@ def test_copies_are_recognised_after_a_restart(topic, runner):
     assert rows(runner.outputs.billing_store().records(), "cost", "ids") == [(2100.0, "a,a")]
 
 
-def test_a_record_is_rated_at_the_price_of_its_last_batch(spark, topic, runner):
-    unit_costs = iter([1.0, 7.0, 99.0])
+def test_a_record_is_rated_at_the_price_of_its_last_batch(topic, runner, tmp_path):
+    unit_costs, prices = iter([1.0, 7.0, 99.0, 99.0]), tmp_path / "prices.parquet"
     topic.publish(message(event("a", "10:00"), "10:00"), message(event("b", "09:59"), "10:00"))
     topic.publish(message(event("c", "10:00"), "10:01"))
 
-    def read_prices():
-        return frame(spark, [(1, "s", "StructureStarted", "wf", 0, next(unit_costs))], UNIT_PRICES)
+    def agree_next_price(batch=None):
+        pq.write_table(arrow_table([(1, "s", "StructureStarted", "wf", 0, next(unit_costs))], UNIT_PRICES), prices)
 
-    await_all(billing.start_priced_billing(topic.stream(), runner, read_prices))
+    agree_next_price()
+    runner = replace(runner, after_batch=agree_next_price)
+    await_all(billing.start_priced_billing(topic.stream(), runner, replace(STANDARD, prices=str(prices))))
     assert rows(billing.priced_records(runner.outputs).current(), "event_count", "cost") == [(1, 1.0), (2, 14.0)]
 
 
@@ -152,7 +196,7 @@ def test_the_archive_keeps_what_billing_lets_go(topic, runner):
 
 
 def test_panes_fire_as_the_clock_reaches_them(topic, runner):
-    log, columns = PaneLog(runner.outputs), ("pane_index", "fired_ms", "timing", "event_count")
+    log, columns = runner.outputs.table(panes.PANE), ("pane_index", "fired_ms", "timing", "event_count")
     expected = [
         (0, ms("10:03"), "early", 2),
         (1, ms("10:05"), "early", 3),
@@ -163,49 +207,75 @@ def test_panes_fire_as_the_clock_reaches_them(topic, runner):
     script = [(["10:01"], 0), (["10:02:59.999", "10:03"], 1), (["10:09", "10:10", "10:19"], 4), (["10:20"], 5)]
     for batch, fired in script:
         topic.publish(*(message(event("a", "10:00"), published) for published in batch))
-        await_all(log.start(topic.stream(), runner))
-        assert rows(log.fired.read(), *columns) == expected[:fired]
-    assert log.last_panes().isEmpty() and len(log.open.table.loads()) == 1
+        assert drain(panes.start_panes(topic.stream(), runner)) == (fired < 5)
+        assert rows(log.read(), *columns) == expected[:fired]
+
+
+def pane_log(topic, runner, *columns):
+    await_all(panes.start_panes(topic.stream(), runner))
+    return rows(runner.outputs.table(panes.PANE).read(), *columns)
 
 
 def test_a_future_record_that_is_retried_for_days_fires_every_pane(topic, runner):
-    log, first_ms = PaneLog(runner.outputs), ms("10:00")
+    first_ms = ms("10:00")
     topic.publish(*(message(event("a", "2036-01-01"), first_ms + n * 50_000) for n in range(6_000)))
-    await_all(log.start(topic.stream(), runner))
-    log.flush()
     expected = [(n, first_ms + n * 150_000 + 120_000, 3 * (n + 1)) for n in range(2_000)]
-    assert rows(log.fired.read(), "pane_index", "fired_ms", "event_count") == expected
+    topic.publish(message(NOISE, "2017-01-01"))
+    assert pane_log(topic, runner, "pane_index", "fired_ms", "event_count") == expected
 
 
 def test_a_straggler_does_not_reopen_a_released_window(topic, runner):
-    log = PaneLog(runner.outputs)
     topic.publish(message(event("a", "10:00"), "10:01"), message(NOISE, "10:20"))
-    topic.publish(message(NOISE, "10:00"))
-    topic.publish(message(event("b", "10:00"), "10:05"), message(NOISE, "10:30"))
-    await_all(log.start(topic.stream(), runner))
-    assert rows(log.fired.read(), "pane_index", "event_count") == [(0, 1)]
+    topic.publish(message(event("b", "10:00"), "10:05"))
+    topic.publish(message(event("c", "10:00"), "10:05"), message(NOISE, "10:30"))
+    assert pane_log(topic, runner, "pane_index", "event_count") == [(0, 1)]
+    assert rows(runner.outputs.table(replace(LATE_EVENT, suffix="PaneLateEvent")).read(), "id") == [("b",), ("c",)]
 
 
-def test_flushing_fires_waiting_panes_once(topic, runner):
-    log = PaneLog(runner.outputs)
-    topic.publish(message(event("a", "10:00"), "10:01"))
-    await_all(log.start(topic.stream(), runner))
+def test_a_flood_reaches_its_panes_as_a_few_counts_and_fires_once(topic, runner):
+    flood = [message(event("a", "10:00"), published) for published in ("10:01", "10:04")] * 10_000
+    topic.publish(*flood, message(NOISE, "10:06"))
     for _ in range(2):
-        log.flush()
-        assert rows(log.fired.read(), "fired_ms") == [(ms("10:03"),)]
-
-
-def test_the_feed_publishes_two_minutes_after_the_first_unreported_event(spark, outputs):
-    live = feed.BillingFeed(outputs)
-    script = {0: ["10:01"], 60: ["10:02"], 119: [], 120: [], 130: ["10:15"], 140: ["10:20"], 249: [], 250: [], 999: []}
-    for second, batch in script.items():
-        messages = frame(spark, [message(event("a", "10:00"), published) for published in batch], USAGE_MESSAGES)
-        live.take(live.open.admit(messages, timedelta(0)), second * 1_000, f"at.{second}")
-    assert rows(live.published.read(), "revision", "kind", "event_count", "published_ms") == [
-        (1, "provisional", 2, 120_000),
-        (2, "correction", 3, 250_000),
+        assert pane_log(topic, runner, "fired_ms", "event_count") == [(ms("10:03"), 10_000), (ms("10:06"), 20_000)]
+
+
+class ScriptedState:
+    """Stands in for the keyed state of one record, with both clocks set by the test."""
+
+    getOption, hasTimedOut, timer_ms, now_ms, watermark = None, False, None, 0, 0
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now_ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.getOption = value
+
+    def remove(self):
+        self.getOption = self.timer_ms = None
+
+    def setTimeoutDuration(self, duration_ms):
+        self.timer_ms = self.now_ms + duration_ms
+
+
+def test_the_feed_publishes_two_minutes_after_the_first_unreported_event():
+    key, state, published = (ms("10:00"), ms("10:10"), ms("10:20"), "s", "e", "wf"), ScriptedState(), []
+    script = {0: "10:01", 60: "10:02", 119: None, 120: None, 130: "10:15", 140: "10:20", 249: None, 250: None}
+    for second, message_time in script.items():
+        state.now_ms, state.hasTimedOut = second * 1_000, message_time is None
+        if message_time:
+            state.watermark = clock.timer_for(ms(message_time)) + 1
+        if message_time or state.timer_ms <= state.now_ms:
+            arrivals = pd.DataFrame({"event_count": [1], "after_window": [second >= 130]})
+            published += feed.publish_when_due(key, iter([arrivals]), state, delay_ms=120_000)
+    assert [list(total[4:]) for total in published] == [
+        [1, "provisional", 2, 120_000, 120_000],
+        [2, "correction", 3, 250_000, 250_000],
     ]
-    assert live.caught_up.is_set() and live.running_totals().isEmpty()
+    assert state.getOption is None
+    assert feed.live_billing_feed.__defaults__[-1].firing_delay == timedelta(minutes=2)
 
 
 def resumed(job, spark, data_dir, runner):
@@ -218,7 +288,8 @@ def resumed(job, spark, data_dir, runner):
 def test_the_feed_ends_at_the_live_totals_while_the_topic_is_idle(spark, awkward_dir, runner):
     started_ms = time.time() * 1_000
     key = ("window_start", "subscription_id", "event_name", "workflow_name")
-    result = resumed(feed.live_billing_feed, spark, awkward_dir, runner)
+    quickly = partial(feed.live_billing_feed, policy=replace(STANDARD, firing_delay=timedelta(seconds=1)))
+    result = resumed(quickly, spark, awkward_dir, runner)
     published = rows(result, *key, "revision", "event_count", "published_ms")
     assert {row[:4]: row[5] for row in published} == window_counts(awkward_dir, "billable AND NOT late")
     assert min(row[6] for row in published) >= started_ms + 1_000
@@ -254,7 +325,7 @@ def test_a_step_is_open_only_while_it_does_not_balance(topic, runner):
     start, end = event("a", "10:00"), event("b", "10:05", "StructureEnded")
     for batch, expected in [([end], [(0, 1)]), ([start, end], []), ([event("c", "10:06")], [(2, 1)])]:
         topic.publish(*(message(usage, "11:00") for usage in batch))
-        await_all(monitors.start_step_tracking(topic.stream(), runner))
+        monitors.track_steps(topic.stream(), runner)
         assert rows(monitors.open_steps(runner.outputs).current(), "started_count", "ended_count") == expected
 
 

@@ -87,9 +87,19 @@ def test_only_loads_of_the_same_run_are_discarded(outputs, pairs):
 
 def test_the_last_write_wins_across_compactions(outputs, pairs):
     table = outputs.keyed_table(PAIR, ["key"])
-    table.COMPACT_AFTER_LOADS = 2
+    table.FOLD_WIDTH = 2
     for values in ({"a": 1, "b": 1}, {"a": 2, "c": 1}, {"b": 0}, {"c": 2}, {"d": 1}):
         table.upsert(pairs(**values), remove=F.col("value") == 0)
-    assert (rows(table.current()), len(table.live_loads())) == ([("a", 2), ("c", 2), ("d", 1)], 3)
+    assert (rows(table.current()), len(table.live_loads())) == ([("a", 2), ("c", 2), ("d", 1)], 2)
     table.compact()
     assert (rows(table.current()), table.read().count()) == ([("a", 2), ("c", 2), ("d", 1)], 3)
+
+
+def test_a_long_stream_leaves_few_versions_and_few_folders(outputs, pairs):
+    table = outputs.keyed_table(PAIR, ["key"])
+    table.FOLD_WIDTH, table.GRACE_LOADS = 2, 0
+    for number in range(16):
+        table.upsert(pairs(a=number), f"stream.{number}")
+        assert len(table.live_loads()) <= 4 and len(table.loads()) <= 6
+    table.upsert(pairs(a=-1), "stream.15")
+    assert rows(table.read(), "value") == [(15,)]
