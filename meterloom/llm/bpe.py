@@ -18,14 +18,15 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from meterloom.errors import InvalidOption
 from meterloom.llm.corpus import whole_text
 from meterloom.llm.subwords import SubwordEncoder
-from meterloom.llm.workers import cut_bytes, offsets_of, prepare_workers, utf8_of
+from meterloom.llm.workers import cut_bytes, in_steps, offsets_of, prepare_workers, utf8_of
 
 # The pieces that merges never cross: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
 
-_REPLACEMENT = "�".encode()
+_TEXTS_PER_STEP = 256
+_REPLACEMENT = "\ufffd".encode()
 
 
 def byte_characters() -> dict[int, str]:
@@ -76,18 +77,11 @@ class ByteLevelBpe:
         split a character all cover it. A null or empty text has no tokens, and a text of any length is
         encoded whole. Columns other than ``doc_id`` and ``text`` are ignored; an empty table gives no rows.
         """
-        prepare_workers(docs.sparkSession)
-        encoder = docs.sparkSession.sparkContext.broadcast(SubwordEncoder(self._tokenizer))
-        token_lengths = pc.binary_length(self._token_bytes).to_numpy().astype(np.int32)
-
-        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = encoder.value.encode(batch["text"])
-                starts, ends = _character_spans(batch["text"], ids, token_lengths)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "starts": starts, "ends": ends})
+        return self._encode(docs, decode_too=False)
 
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        return texts.mapInArrow(encode_batches, ENCODED_SCHEMA)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode`` after ``encode``, in one Python worker per task instead of two."""
+        return _with_decoded_text(self._encode(docs, decode_too=True))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded_bytes`` and ``decoded_text`` for the column ``ids``, in place of columns so named.
@@ -100,23 +94,48 @@ class ByteLevelBpe:
 
         @F.arrow_udf("binary")
         def join_tokens(ids: pa.Array) -> pa.Array:
-            unknown = len(token_bytes.value) - 1
-            flat = ids.flatten().fill_null(unknown).to_numpy()
-            data, offsets = utf8_of(token_bytes.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
-            return cut_bytes(data, offsets[offsets_of(ids.value_lengths().fill_null(0))]).cast(pa.binary())
+            return _join_tokens(ids, token_bytes.value)
+
+        return _with_decoded_text(rows.withColumn("decoded_bytes", join_tokens("ids")))
+
+    def _encode(self, docs: DataFrame, decode_too: bool) -> DataFrame:
+        prepare_workers(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast((SubwordEncoder(self._tokenizer), self._token_bytes))
+
+        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder, token_bytes = shared.value
+            for batch in batches:
+                for rows in in_steps([batch.append_column("ids", encoder.encode(batch["text"]))], _TEXTS_PER_STEP):
+                    ids = rows["ids"]
+                    starts, ends = _character_spans(rows["text"], ids, token_bytes)
+                    decoded = {"decoded_bytes": _join_tokens(ids, token_bytes)} if decode_too else {}
+                    encoded = {"doc_id": rows["doc_id"], "ids": ids, "starts": starts, "ends": ends}
+                    yield pa.record_batch(encoded | decoded)
+
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        return texts.mapInArrow(encode_batches, ENCODED_SCHEMA + (", decoded_bytes binary" if decode_too else ""))
+
+
+def _join_tokens(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    unknown = len(token_bytes) - 1
+    flat = ids.flatten().fill_null(unknown).to_numpy()
+    data, offsets = utf8_of(token_bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+    return cut_bytes(data, offsets[offsets_of(ids.value_lengths().fill_null(0))]).cast(pa.binary())
+
 
-        decoded = rows.withColumn("decoded_bytes", join_tokens("ids"))
-        return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def _character_spans(texts: pa.Array, ids: pa.ListArray, token_lengths: np.ndarray) -> tuple[pa.Array, pa.Array]:
+def _character_spans(texts: pa.Array, ids: pa.ListArray, token_bytes: pa.Array) -> tuple[pa.Array, pa.Array]:
     data, text_offsets = utf8_of(texts)
     # The number of characters that have begun before each byte; continuation bytes are 10xxxxxx.
     begun = np.zeros(len(data) + 1, np.int32)
     begun[1:] = (data & 0xC0) != 0x80
     np.cumsum(begun, out=begun)
-    lengths = token_lengths[ids.values.to_numpy()]
+    lengths = pc.binary_length(token_bytes).to_numpy().astype(np.int32)[ids.flatten().to_numpy()]
     byte_ends = np.cumsum(lengths, dtype=np.int32)
     earlier_texts = np.repeat(begun[text_offsets[:-1]], ids.value_lengths())
     starts, ends = begun[byte_ends - lengths + 1] - 1 - earlier_texts, begun[byte_ends] - earlier_texts
-    return pa.ListArray.from_arrays(ids.offsets, starts), pa.ListArray.from_arrays(ids.offsets, ends)
+    offsets = offsets_of(ids.value_lengths())
+    return pa.ListArray.from_arrays(offsets, starts), pa.ListArray.from_arrays(offsets, ends)

@@ -89,12 +89,11 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of both results and the tokens that begin mid-character."""
     codec = ByteLevelBpe.from_ranks(corpus.tokenizer_file(BYTE_LEVEL_RANKS))
-    encoded = codec.encode(corpus.documents(spark, data_dir))
     mid_character = F.filter("ends", lambda end, token: end > F.get("starts", token + 1))
-    return codec.decode(encoded.select("doc_id", "ids", F.size(mid_character).alias("n_splits"))).select(
+    return codec.round_trip(corpus.documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.col("n_splits").cast("long"),
+        F.size(mid_character).cast("long").alias("n_splits"),
     )

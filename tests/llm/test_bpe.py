@@ -39,9 +39,10 @@ def test_ids_follow_the_ranks_and_decode_to_the_text(spark, name):
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     whole = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     codec = ByteLevelBpe.from_ranks(tokenizer_file(name))
-    result = codec.decode(codec.encode(documents(spark, TEXTS, **clashing("ids", "starts"))))
+    docs = documents(spark, TEXTS, **clashing("ids", "starts"))
     expected = [(doc_id, whole.encode_ordinary(text or ""), text or "") for doc_id, text in enumerate(TEXTS)]
-    assert rows(result, "doc_id", "ids", "decoded_text") == expected
+    for result in (codec.decode(codec.encode(docs)), codec.round_trip(docs)):
+        assert rows(result, "doc_id", "ids", "decoded_text") == expected
 
 
 def test_offsets_are_those_of_the_library(spark, codec):
@@ -55,8 +56,8 @@ def test_ids_that_split_a_character_or_name_no_token(spark, codec):
     cases = list(enumerate([smile[:1], smile[1:], [-1, 10**6, None], [50_256], None]))
     table = spark.createDataFrame([(*case, "clash") for case in cases], "case int, ids array<int>, decoded_text string")
     head, tail, unknown, special, missing = rows(codec.decode(table), "case", "decoded_bytes", "decoded_text")
-    assert (head[1] + tail[1]).decode() == "\U0001f600" and head[2] == "�"
-    assert (unknown[2], special[2], missing[2]) == ("�" * 3, "<|endoftext|>", "")
+    assert (head[1] + tail[1]).decode() == "\U0001f600" and head[2] == "\ufffd"
+    assert (unknown[2], special[2], missing[2]) == ("\ufffd" * 3, "<|endoftext|>", "")
 
 
 @pytest.mark.parametrize("texts", [[], [(None, "a"), (1, "b"), (1, "b")], [(1, "")]])
@@ -76,7 +77,7 @@ def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
     encoder = subwords.SubwordEncoder(whole)
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.text("  \n\n\t\r\x00\x1f\x85\xa0  　́'sAaΣ1.é日", max_size=20), max_size=4))
+    @given(st.lists(st.text("  \n\n\t\r\x00\x1f\x85\xa0\u1680\u2028\u3000\u0301'sAaΣ1.é日", max_size=20), max_size=4))
     def agrees(texts):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [whole.encode(text).ids for text in texts]
 
