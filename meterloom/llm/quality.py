@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
 from meterloom.llm.corpus import whole_text
+from meterloom.llm.sampling import bounded_sample
 from meterloom.llm.words import extend, hash_words, split_words
 from meterloom.llm.workers import prepare_workers, utf8_of
 
@@ -73,8 +74,7 @@ class NeighbourVote:
         prepare_workers(docs.sparkSession)
         judged = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
         judged = judged.agg(((F.min("quality") + F.max("quality")) / 2).alias("label"))
-        present = judged.join(docs.select("doc_id"), "doc_id", "semi")
-        chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        chosen = bounded_sample(judged.join(docs.select("doc_id"), "doc_id", "semi"), max_examples, "doc_id")
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = texts.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
         terms = F.arrow_udf(_term_lists, "array<float>")("text")

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
 from meterloom.llm.links import SUMMARY_SCHEMA, Nodes, summarize, with_components
+from meterloom.llm.sampling import bounded_sample
 from meterloom.llm.scratch import Scratch
 from meterloom.llm.vectors import is_finite, matrix_of, one_per_id
-from meterloom.llm.workers import offsets_of, prepare_workers, runs
+from meterloom.llm.workers import in_steps, offsets_of, prepare_workers, runs
 from meterloom.operators.joins import salted_join
 from meterloom.operators.skew import probe
 from meterloom.session import materialize
@@ -98,7 +99,7 @@ class RangeJoin:
 
     def _links(self, nodes: DataFrame) -> DataFrame:
         rows, dimensions = nodes.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-        chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(min(self.max_pivots, ceil(rows / self.block_rows)))
+        chosen = bounded_sample(nodes, min(self.max_pivots, ceil(rows / self.block_rows)), "node")
         cells = self._measure(nodes, _unit(matrix_of(chosen.toArrow()["vector"], dimensions)))
 
         def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,7 @@ class RangeJoin:
         shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _in_steps(batches):
+            for rows in in_steps(batches, _ROWS_PER_STEP):
                 home, distance = _nearest(_unit(matrix_of(rows["vector"], shared.value.shape[1])), shared.value)
                 yield pa.record_batch({"cell": home, "distance": distance})
 
@@ -132,7 +133,7 @@ class RangeJoin:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known: Cells = shared.value
             firsts = offsets_of(known.blocks)
-            for rows in _in_steps(batches):
+            for rows in in_steps(batches, _ROWS_PER_STEP):
                 units = _unit(matrix_of(rows["vector"], known.pivots.shape[1]))
                 home = _nearest(units, known.pivots)[0]
                 in_reach = known.within_reach(units, home, reach)
@@ -158,7 +159,7 @@ class RangeJoin:
         """Compare each arrival with the block's own vectors before it. Those come first."""
         hosts = Nodes(np.zeros(0, np.int64), np.zeros(0, np.int64))
         host_vectors, host_units = np.zeros((0, dimensions)), np.zeros((0, dimensions), np.float32)
-        for rows in _in_steps(batches):
+        for rows in in_steps(batches, _ROWS_PER_STEP):
             arrivals, vectors = Nodes.of(rows), _rescaled(matrix_of(rows["vector"], dimensions))
             units, earlier = _unit(vectors).astype(np.float32), len(hosts.ids)
             if staying := len(rows) - pc.sum(rows["visits"]).as_py():
@@ -174,10 +175,6 @@ class RangeJoin:
             yield summarize(arrivals, hosts, left[left_ends], right[right_ends])
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_PER_STEP) for batch in batches for start in range(0, len(batch), _ROWS_PER_STEP))
-
-
 def _nearest(units: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest pivot and its distance. Of pivots that only rounding tells apart, it is always the first."""
     distances = _distances(units, pivots)

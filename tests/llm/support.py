@@ -7,7 +7,8 @@ import pyarrow as pa
 
 LONG_TEXT = " ".join(f"w{number * number % 9_973} and {number % 251}" for number in range(60_000))
 ODD_TEXTS = (
-    *(None, "", " \t\r\n\x0b\x0c", "one", "One  TWO\tthree\n", "ÉCOLE école", "a\x00b \x1c c", "no\xa0break\u2003space"),
+    *(None, "", " \t\r\n\x0b\x0c", "one", "One  TWO\tthree\n", "ÉCOLE école", "a\x00b \x1c c"),
+    "no\xa0break\u2003space",
     *("日本語のテキスト\u3000全角 \U0001f600\U0001f468\u200d\U0001f469", "é  \n\x85 \n  x", "it's <|endoftext|> 12345"),
 )
 
