@@ -27,6 +27,9 @@ THRESHOLD = 0.3
 _WORDS, _SHAPES, _WORD_LENGTHS, _RECURRENCES, _TEXT_LENGTHS = _TERM_KINDS = (512, 256, 16, 16, 8)
 _TERMS = sum(_TERM_KINDS)
 
+# Words mostly tell a text's language, and its length tells little by itself, so those two kinds weigh less.
+_KIND_WEIGHTS = (0.5, 1, 1, 1, 0.25)
+
 _TEXTS_PER_STEP = 1_024
 _COSINES_PER_BLOCK = 2**20
 _ROUNDING = 1e-9
@@ -57,7 +60,7 @@ class NeighbourVote:
         labels: DataFrame,
         max_examples: int = 8_192,
         dimensions: int = 48,
-        neighbours: int = 25,
+        neighbours: int = 10,
     ) -> "NeighbourVote":
         """Learn from the documents that have a ``quality`` of 0 or 1 in ``labels``.
 
@@ -135,11 +138,12 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:
-    """For each text and term, the square root of the term's share among those of its kind."""
+    """Each text's logarithmic term frequencies, with those of each kind scaled to the kind's weight."""
     weights = np.zeros((len(texts), _TERMS), np.float32)
     for start in range(0, len(texts), _TEXTS_PER_STEP):
         kinds = _term_counts(texts.slice(start, _TEXTS_PER_STEP))
-        weights[start : start + _TEXTS_PER_STEP] = np.hstack([_unit(np.sqrt(counts)) for counts in kinds])
+        scaled = [weight * _unit(np.log1p(counts)) for weight, counts in zip(_KIND_WEIGHTS, kinds)]
+        weights[start : start + _TEXTS_PER_STEP] = np.hstack(scaled)
     return weights
 
 
