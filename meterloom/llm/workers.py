@@ -1,16 +1,14 @@
 """What the operators' Python tasks share: batches of bounded size, and Arrow data seen as NumPy arrays."""
 
-import os
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import SparkSession
 
-from meterloom.session import is_local
+from meterloom.session import share_package
 
 BATCH_BYTES = 8 * 2**20
 
@@ -21,14 +19,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """Get a session ready for Python tasks.
 
     A task needs some twenty times its batch in memory, so batches are held to ``BATCH_BYTES`` unless the
-    session has a size of its own. Workers on this machine are also told where the package is.
+    session has a size of its own.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    if is_local(spark):
-        environment = spark.sparkContext.environment
-        paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[2])]
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+    share_package(spark)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
