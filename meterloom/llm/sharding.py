@@ -23,6 +23,9 @@ from meterloom.session import materialize
 # Wishes with the same two shards and about the same gain are granted in this many parcels.
 _PARCELS = 256
 
+# A shard counts as full from this share of its quota.
+_FULL = 0.99
+
 
 def links_within_groups(rows: DataFrame, group: str) -> DataFrame:
     """Link each ``doc_id`` with the least of its group as ``neighbour``: a star, not all pairs. Null is no group."""
@@ -85,7 +88,8 @@ class LabelPropagation:
         least = 0 if most == total / self.shards else even_part * (1 - self.slack)
         by_neighbour, idle = probe(edges, ["neighbour"]), 0
         for iteration in range(self.max_iterations):
-            wishes = materialize(_wishes(placed, edges, by_neighbour, iteration))
+            full = [shard for shard, load in enumerate(loads) if load >= _FULL * most]
+            wishes = materialize(_wishes(placed, edges, by_neighbour, full, iteration))
             moves = _granted(wishes, [most - load for load in loads], [load - least for load in loads])
             if wishes.isEmpty() or (moves := materialize(moves)).isEmpty():
                 idle += 1
@@ -112,25 +116,29 @@ class LabelPropagation:
         return [loads.get(shard, 0) for shard in range(self.shards)]
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, iteration: int) -> DataFrame:
-    """The documents that have more neighbours in a ``target`` shard than in their own, in parcels."""
+def _wishes(placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, full: list[int], iteration: int) -> DataFrame:
+    """The documents that have more neighbours in a ``target`` shard than in their own, in parcels.
+
+    As many are enough for leaving a full shard, where the other neighbours could not follow.
+    """
     homes = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     # Two neighbours would swap places for ever, so smaller and greater ids take turns in attracting.
     attracts = (F.col("neighbour") < F.col("doc_id")) == (iteration % 2 == 0)
     votes = salted_join(edges, homes, by_neighbour).groupBy("doc_id", "target")
     votes = votes.agg(F.count("*").alias("votes"), F.bool_or(attracts).alias("attracts"))
-    offer = F.struct("votes", F.xxhash64("doc_id", "target", F.lit(iteration)), "target")
+    offer = F.struct("votes", ~F.col("target").isin(full), F.xxhash64("doc_id", "target", F.lit(iteration)), "target")
     weighed = votes.join(placed, "doc_id").groupBy("doc_id", "size", "shard").agg(
         F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")))).alias("at_home"),
         F.max(F.when(F.col("attracts"), offer)).alias("best"),
     )
     gain = F.col("best.votes") - F.col("at_home")
-    return weighed.where(gain > 0).select(
+    makes_room = F.col("shard").isin(full) & ~F.col("best.target").isin(full)
+    return weighed.where((gain > 0) | ((gain == 0) & makes_room)).select(
         "doc_id",
         "size",
         "shard",
         "best.target",
-        F.floor(F.log2(gain)).alias("gain_level"),
+        F.floor(F.log2(gain + 1)).alias("gain_level"),
         F.pmod(F.xxhash64("doc_id", F.lit(iteration)), F.lit(_PARCELS)).alias("parcel"),
     )
 
