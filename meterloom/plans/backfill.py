@@ -25,8 +25,8 @@ def backfill(folder: str, outputs: Outputs, policy: BillingPolicy = STANDARD) ->
     if not Folder(outputs.spark, folder).exists():
         raise InvalidOption(f"the input folder {folder!r} does not exist")
     archive, store = outputs.table(METERED_EVENT), outputs.billing_store()
-    for lines, label in deliveries(folder, "text", "line string", outputs, store.table):
-        messages = lines.select(F.lit(None).alias("message_id"), "line")
+    for lines, label in deliveries("text", folder, outputs.spark.read.format("text"), outputs, store.table):
+        messages = lines.select(F.lit(None).alias("message_id"), F.col("value").alias("line"))
         quarantine(messages, outputs, label)
         events = archived_events(archive.read(archive.append(valid_events(messages), label)))
         store.add(billing_records(events, policy), label)

@@ -4,7 +4,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from meterloom.errors import RewrittenInput
@@ -17,27 +17,31 @@ from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import Table
 from meterloom.sources.datasets import table_path
 
+# Some rows, and the label under which their target must take them.
+Delivery = tuple[DataFrame, str]
+
 _FILE_FIELDS = fields("path string, length bigint, modified_us bigint")
 _MODIFIED = "_metadata.file_modification_time"
 
 
-def table_deliveries(data_dir: str, name: str, outputs: Outputs, target: Table) -> Iterator[tuple[DataFrame, str]]:
+def table_deliveries(data_dir: str, name: str, outputs: Outputs, target: Table) -> Iterator[Delivery]:
     """The ``deliveries`` of one of a data folder's tables."""
-    return deliveries(table_path(data_dir, name), "parquet", INPUT_TABLES[name], outputs, target)
+    reader = outputs.spark.read.format("parquet").schema(INPUT_TABLES[name])
+    return deliveries(name, table_path(data_dir, name), reader, outputs, target)
 
 
-def deliveries(path: str, format: str, schema: str, outputs: Outputs, target: Table) -> Iterator[tuple[DataFrame, str]]:
-    """The rows at a path that ``target`` has not taken, in deliveries that it must write under the label given.
+def deliveries(kind: str, path: str, reader: DataFrameReader, outputs: Outputs, target: Table) -> Iterator[Delivery]:
+    """The rows at a path that ``target`` has not taken yet.
 
-    New files are first entered in a manifest beside the target, by path, length and modification time. A
-    delivery that was interrupted thus comes again as it was, before any files that arrived later.
+    New files are first entered in the target's manifest for their ``kind``, by path, length and modification
+    time. A delivery that was interrupted thus comes again as it was, before any files that arrived later.
 
     Raises:
         RewrittenInput: if a file differs from the one that was taken at its path, unless the outputs say
             ``take_rewritten``. It then counts as new.
     """
     spark = outputs.spark
-    manifest = outputs.table(Layout(f"{target.layout.suffix}_Files", _FILE_FIELDS))
+    manifest = outputs.table(Layout(f"{target.layout.suffix}_{kind}_files", _FILE_FIELDS))
     present = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_path").alias("path"), "length", F.unix_micros(_MODIFIED).alias("modified_us")
     )
@@ -48,7 +52,7 @@ def deliveries(path: str, format: str, schema: str, outputs: Outputs, target: Ta
     if (new := _new_files(present, manifest, outputs.take_rewritten)) is not None:
         waiting.append(manifest.append(new, f"{origin}-{uuid.uuid4().hex}"))
     for load in waiting:
-        yield _rows_of(manifest.read(load), spark.read.format(format).schema(schema).load(path)), load.label
+        yield _rows_of(manifest.read(load), reader.load(path)), load.label
 
 
 def _new_files(present: DataFrame, manifest: Table, take_rewritten: bool) -> DataFrame | None:

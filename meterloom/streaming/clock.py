@@ -33,9 +33,12 @@ def expiring_at(rows: DataFrame, ms: Column) -> DataFrame:
     return rows.drop("clock").select("*", expiry.alias(EXPIRY, metadata=rows.schema["clock"].metadata))
 
 
-def numeric_expiry(ms: Column, like: DataFrame) -> Column:
-    """The ``EXPIRY`` column of some rows made anew as bare microseconds, since pandas has no timestamps this large."""
-    return ((ms - _EARLIEST_MS) * 1_000).alias(EXPIRY, metadata=like.schema[EXPIRY].metadata)
+def never_expiring(like: DataFrame) -> Column:
+    """An ``EXPIRY`` column that hands a state function the clock of some rows, and leaves lateness to that function.
+
+    It holds bare microseconds, since pandas has no timestamps this large.
+    """
+    return F.lit(2**63 - 1).alias(EXPIRY, metadata=like.schema[EXPIRY].metadata)
 
 
 def ms_of(watermark: int) -> int:

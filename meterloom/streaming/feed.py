@@ -4,11 +4,12 @@ A record's total is published one firing delay after its first unreported event
 keeps batches coming while the topic is idle, so a timer never waits for the next message.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,16 +23,18 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import WindowedStream, with_state
+from meterloom.streaming.windows import Window, WindowedStream, with_state
 
 # How often the feed looks for totals that are due, at least, within one firing delay.
 _LOOKS_PER_DELAY = 24
 
-_TOTAL_FIELDS = (
-    "subscription_id string, event_name string, workflow_name string, revision int, kind string, event_count bigint"
+FEED = Layout(
+    "BillingFeed",
+    fields(
+        "window_start timestamp, subscription_id string, event_name string, workflow_name string, "
+        "revision int, kind string, event_count bigint, cost double, due_ms bigint, published_ms bigint"
+    ),
 )
-_TIME_FIELDS = "due_ms bigint, published_ms bigint"
-FEED = Layout("BillingFeed", fields(f"window_start timestamp, {_TOTAL_FIELDS}, cost double, {_TIME_FIELDS}"))
 
 _STATE = "revision int, event_count bigint, is_corrected boolean, due_ms bigint"
 
@@ -43,11 +46,11 @@ def start_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STAN
     def totals_of(events: DataFrame) -> DataFrame:
         after_window = F.coalesce(F.col("message_ms") >= policy.windows.end(F.col("window_start_ms")), F.lit(False))
         return with_state(
-            events.withColumn("after_window", after_window),
+            events,
             policy,
-            detail="after_window",
-            function=lambda key, arrivals, state: publish_when_due(key, arrivals, state, delay_ms),
-            output=f"window_start_ms bigint, {_TOTAL_FIELDS}, {_TIME_FIELDS}",
+            detail=after_window,
+            function=partial(publish_when_due, delay_ms=delay_ms),
+            output="revision int, kind string, event_count bigint, due_ms bigint, published_ms bigint",
             state=_STATE,
             timeout=GroupStateTimeout.ProcessingTimeTimeout,
         )
@@ -79,28 +82,28 @@ def live_billing_feed(
     return runner.outputs.table(FEED).read()
 
 
-def publish_when_due(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, delay_ms: int) -> Iterator[tuple]:
-    """Add a record's arrivals to its total, publish that if it is due, and set its timer for what comes next."""
-    start_ms, _, deadline_ms, *charge = key
+def publish_when_due(window: Window, arrivals: Counter, state: GroupState, delay_ms: int) -> Iterator[dict]:
+    """Add a record's arrivals to its total, publish that if it is due, and set its timer for what comes next.
+
+    The arrivals are counted by whether they were published after the window's end.
+    """
     now_ms = state.getCurrentProcessingTimeMs()
-    open_for_ms = int(deadline_ms) - clock.ms_of(state.getCurrentWatermarkMs())
-    revision, event_count, is_corrected, due_ms = state.getOption or (0, 0, False, None)
+    open_for_ms = window.deadline_ms - clock.ms_of(state.getCurrentWatermarkMs())
+    revision, total, is_corrected, due_ms = state.getOption or (0, 0, False, None)
 
-    if not state.hasTimedOut and open_for_ms > 0:
+    if arrivals and open_for_ms > 0:
         due_ms = now_ms + delay_ms if due_ms is None else due_ms
-        for rows in arrivals:
-            event_count += int(rows["event_count"].sum())
-            is_corrected |= bool(rows["after_window"].any())
+        total, is_corrected = total + arrivals.total(), is_corrected or True in arrivals
 
     if due_ms is not None and due_ms <= now_ms:
         kind = "correction" if is_corrected else "provisional"
-        yield start_ms, *charge, revision + 1, kind, event_count, due_ms, now_ms
+        yield {"revision": revision + 1, "kind": kind, "event_count": total, "due_ms": due_ms, "published_ms": now_ms}
         revision, due_ms = revision + 1, None
 
     if due_ms is None and open_for_ms <= 0:
         state.remove()
     else:
-        state.update((revision, event_count, is_corrected, due_ms))
+        state.update((revision, total, is_corrected, due_ms))
         state.setTimeoutDuration(max(open_for_ms, delay_ms) if due_ms is None else due_ms - now_ms)
 
 

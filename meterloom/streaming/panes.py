@@ -6,9 +6,10 @@ the record's events up to then. Messages without a time cannot be placed, and ar
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,13 +23,16 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import WindowedStream, with_state
-
-_PANE_FIELDS = (
-    "subscription_id string, event_name string, workflow_name string, "
-    "pane_index int, fired_ms bigint, timing string, event_count bigint"
+from meterloom.streaming.windows import Window, WindowedStream, with_state
+
+_PANE_FIELDS = "pane_index int, fired_ms bigint, timing string, event_count bigint"
+PANE = Layout(
+    "Pane",
+    fields(
+        "window_start timestamp, subscription_id string, event_name string, workflow_name string, "
+        f"{_PANE_FIELDS}, cost double"
+    ),
 )
-PANE = Layout("Pane", fields(f"window_start timestamp, {_PANE_FIELDS}, cost double"))
 
 # The number of panes fired, then the times and totals of the last of them and of those that wait.
 _STATE = "fired int, times array<bigint>, totals array<bigint>"
@@ -42,9 +46,9 @@ def start_panes(messages: DataFrame, runner: Runner, policy: BillingPolicy = STA
         return with_state(
             events,
             policy,
-            detail="message_ms",
-            function=lambda key, arrivals, state: _fire(key, arrivals, state, delay_ms),
-            output=f"window_start_ms bigint, {_PANE_FIELDS}",
+            detail=F.col("message_ms"),
+            function=partial(_fire, delay_ms=delay_ms),
+            output=_PANE_FIELDS,
             state=_STATE,
             timeout=GroupStateTimeout.EventTimeTimeout,
         )
@@ -63,15 +67,15 @@ def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | No
     return runner.outputs.table(PANE).read()
 
 
-def _fire(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, delay_ms: int) -> Iterator[tuple]:
+def _fire(window: Window, arrivals: Counter, state: GroupState, delay_ms: int) -> Iterator[dict]:
     """Add a record's arrivals to its panes, emit those that are due, and set its timer for what comes next."""
-    (start_ms, end_ms, deadline_ms), charge = map(int, key[:3]), key[3:]
+    _, end_ms, deadline_ms = window
     clock_ms = clock.ms_of(state.getCurrentWatermarkMs())
     fired, times, totals = state.getOption or (0, [-(2**63)], [0])
     times, totals = list(times), list(totals)
 
-    if not state.hasTimedOut and clock_ms < deadline_ms:
-        for ms, event_count in _by_time(arrivals):
+    if clock_ms < deadline_ms:
+        for ms, event_count in sorted(arrivals.items()):
             if len(times) == 1 or ms >= times[-1]:
                 # A message that is delivered out of order cannot open a pane before one that has fired.
                 opened = max(ms, times[-1])
@@ -86,13 +90,5 @@ def _fire(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, delay
         state.update((fired + due, times[due:], totals[due:]))
         state.setTimeoutTimestamp(clock.timer_for([*times, deadline_ms][due + 1]))
     for index, (ms, total) in enumerate(zip(times[1 : due + 1], totals[1:]), start=fired):
-        yield start_ms, *charge, index, ms, "early" if ms < end_ms else "on_time" if ms == end_ms else "late", total
-
-
-def _by_time(arrivals: Iterator[pd.DataFrame]) -> list[tuple[int, int]]:
-    """One count per millisecond, so what is held is bounded by the time that a batch spans."""
-    counts: dict[int, int] = {}
-    for rows in arrivals:
-        for ms, event_count in zip(rows["message_ms"].tolist(), rows["event_count"].tolist()):
-            counts[ms] = counts.get(ms, 0) + event_count
-    return sorted(counts.items())
+        timing = "early" if ms < end_ms else "on_time" if ms == end_ms else "late"
+        yield {"pane_index": index, "fired_ms": ms, "timing": timing, "event_count": total}

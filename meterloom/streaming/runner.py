@@ -27,6 +27,15 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted folder, Spark's usual checkpoint writer starts several processes for each file that it renames,
+# and adds checksums to those that the file system writes anyway.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -146,5 +155,6 @@ def _stream_settings(spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "4m",
     }
     cutting = {key: spark.conf.get(key, default) for key, default in cutting.items()}
-    state = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    defaults = _STATE_DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if checkpoint.qualified_path().startswith("file:") else {})
+    state = {key: spark.conf.get(key, default) for key, default in defaults.items()}
     return state | json.loads(checkpoint.remember("cutting", json.dumps(cutting)))

@@ -4,12 +4,15 @@ An event is missed if it was published too late, or if it is delivered after its
 way it is written to a table of late events in the very batch that passes it over.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
@@ -33,10 +36,17 @@ LATE_EVENT = Layout(
     ),
 )
 
-# The key by which a state function is called.
-STATE_KEY = ("window_start_ms", "window_end_ms", "deadline_ms", *CHARGE_KEY)
 
-StateFunction = Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[tuple]]
+class Window(NamedTuple):
+    """The times of a record's window."""
+
+    start_ms: int
+    end_ms: int
+    deadline_ms: int
+
+
+# Takes a record's window, its new events counted by some detail, and its state. Gives the values of result rows.
+StateFunction = Callable[[Window, Counter, GroupState], Iterator[dict]]
 
 
 @dataclass(frozen=True)
@@ -93,7 +103,7 @@ class WindowedStream:
 def with_state(
     events: DataFrame,
     policy: BillingPolicy,
-    detail: str,
+    detail: Column,
     function: StateFunction,
     output: str,
     state: str,
@@ -101,22 +111,30 @@ def with_state(
 ) -> DataFrame:
     """Run a function with Spark's keyed state and timers on each record that has new events or a timer due.
 
-    Every task first counts its events per record and value of the column ``detail``. The function gets those
-    ``event_count`` rows, so a record with a third of all events does not bring them to one task.
+    Every task first counts its events per record and value of ``detail``, so a record with a third of all
+    events does not bring them to one task. Results have the record's key and the ``output`` columns.
     """
     share_package(events.sparkSession)
-    keys = [*STATE_KEY, detail]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.select([*keys, "count_all"]).rename_columns([*keys, "event_count"]).to_batches()
-
-    def call(key: tuple, arrivals: Iterator[pd.DataFrame], record_state: GroupState) -> Iterator[pd.DataFrame]:
-        if results := list(function(key, arrivals, record_state)):
-            yield pd.DataFrame(results, columns=[field.name for field in fields(output)])
-
-    keyed = events.withColumn("window_end_ms", policy.windows.end(F.col("window_start_ms"))).select(keys)
-    counted = keyed.mapInArrow(count, keyed.withColumn("event_count", F.lit(0).cast("bigint")).schema)
-    timed = counted.select("*", clock.numeric_expiry(F.col("deadline_ms"), like=events))
-    return timed.groupBy(*STATE_KEY).applyInPandasWithState(call, output, state, "append", timeout)
+            counts = pa.table(batch).group_by(["record", "detail"], use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select(["record", "detail", "count_all"]).to_batches()
+
+    def call(key: tuple[str], frames: Iterator[pd.DataFrame], record_state: GroupState) -> Iterator[pd.DataFrame]:
+        arrivals = Counter()
+        for rows in () if record_state.hasTimedOut else frames:
+            for value, event_count in zip(rows["detail"].tolist(), rows["count_all"].tolist()):
+                arrivals[value] += event_count
+        if results := list(function(Window(*json.loads(key[0])["window"]), arrivals, record_state)):
+            yield pd.DataFrame({"result": [json.dumps(json.loads(key[0]) | result) for result in results]})
+
+    # Every column is converted anew for every record, so the key and the results each travel as one JSON text.
+    window = F.array("window_start_ms", policy.windows.end(F.col("window_start_ms")), "deadline_ms").alias("window")
+    keyed = events.select(F.to_json(F.struct(window, *CHARGE_KEY)).alias("record"), detail.alias("detail"))
+    counted = keyed.mapInArrow(count, keyed.withColumn("count_all", F.lit(0).cast("bigint")).schema)
+    called = counted.select("*", clock.never_expiring(like=events)).groupBy("record")
+    called = called.applyInPandasWithState(call, "result string", state, "append", timeout)
+    schema = f"window array<bigint>, subscription_id string, event_name string, workflow_name string, {output}"
+    results = called.select(F.inline(F.array(F.from_json("result", schema))))
+    return results.withColumn("window_start_ms", F.col("window")[0]).drop("window")

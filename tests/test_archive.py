@@ -81,6 +81,16 @@ def test_an_interrupted_backfill_is_finished_by_the_next(outputs, tmp_path, monk
     assert totals(backfill(str(tmp_path), outputs)) == [(2, 2, 2100.0)]
 
 
+def test_a_later_backfill_does_not_read_the_earlier_archive(outputs, tmp_path):
+    (tmp_path / "one.txt").write_text(line(event("a", "10:00")))
+    backfill(str(tmp_path), outputs)
+    for archived in Path(outputs.path(METERED_EVENT.suffix)).rglob("*.parquet"):
+        archived.write_text("corrupted on purpose for the test")
+    (tmp_path / "two.txt").write_text(line(event("b", "10:00")))
+    backfill(str(tmp_path), outputs)
+    assert rows(outputs.billing_store().records(), "ids") == [("a,b",)]
+
+
 def test_backfill_needs_a_folder_but_no_files(outputs, tmp_path):
     assert backfill(str(tmp_path), outputs).isEmpty()
     with pytest.raises(InvalidOption):

@@ -1,11 +1,12 @@
 """Scripted streams: what is written when, and when state is released. The broken lines are made up."""
 
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, METERED_EV
 from meterloom.sql_definitions import with_shared_views
 from meterloom.streaming import archiving, billing, clock, feed, invoicing, lateness, monitors, panes, service
 from meterloom.streaming.runner import await_all
-from meterloom.streaming.windows import LATE_EVENT
+from meterloom.streaming.windows import LATE_EVENT, Window
 from tests.support import arrow_table, event, message, ms, query, rows
 
 NOISE = "not an event"
@@ -242,7 +243,7 @@ def test_a_flood_reaches_its_panes_as_a_few_counts_and_fires_once(topic, runner)
 class ScriptedState:
     """Stands in for the keyed state of one record, with both clocks set by the test."""
 
-    getOption, hasTimedOut, timer_ms, now_ms, watermark = None, False, None, 0, 0
+    getOption, timer_ms, now_ms, watermark = None, None, 0, 0
 
     def getCurrentProcessingTimeMs(self):
         return self.now_ms
@@ -261,16 +262,16 @@ class ScriptedState:
 
 
 def test_the_feed_publishes_two_minutes_after_the_first_unreported_event():
-    key, state, published = (ms("10:00"), ms("10:10"), ms("10:20"), "s", "e", "wf"), ScriptedState(), []
+    window, state, published = Window(ms("10:00"), ms("10:10"), ms("10:20")), ScriptedState(), []
     script = {0: "10:01", 60: "10:02", 119: None, 120: None, 130: "10:15", 140: "10:20", 249: None, 250: None}
     for second, message_time in script.items():
-        state.now_ms, state.hasTimedOut = second * 1_000, message_time is None
+        state.now_ms = second * 1_000
         if message_time:
             state.watermark = clock.timer_for(ms(message_time)) + 1
         if message_time or state.timer_ms <= state.now_ms:
-            arrivals = pd.DataFrame({"event_count": [1], "after_window": [second >= 130]})
-            published += feed.publish_when_due(key, iter([arrivals]), state, delay_ms=120_000)
-    assert [list(total[4:]) for total in published] == [
+            arrivals = Counter([ms(message_time) >= window.end_ms] if message_time else [])
+            published += feed.publish_when_due(window, arrivals, state, delay_ms=120_000)
+    assert [list(total.values()) for total in published] == [
         [1, "provisional", 2, 120_000, 120_000],
         [2, "correction", 3, 250_000, 250_000],
     ]
@@ -335,3 +336,13 @@ def test_an_alert_is_raised_in_the_batch_that_reaches_its_threshold(topic, runne
         topic.publish(*(message(event("a", "10:00"), published) for published in batch))
         await_all(monitors.start_spend_alerts(topic.stream(), runner, thresholds=[2100, 4000, 5000]))
         assert rows(runner.outputs.table(monitors.SPEND_ALERT).read(), "threshold", "reached_ms") == expected[:raised]
+
+
+def test_alerts_read_only_the_totals_of_the_months_in_a_batch(topic, runner):
+    topic.publish(message(event("a", "2016-06-01"), "10:00"), message(event("a", "10:00"), "10:00"))
+    await_all(monitors.start_spend_alerts(topic.stream(), runner, thresholds=[2100]))
+    (june,) = Path(runner.outputs.path(monitors.RUNNING_SPEND.suffix)).glob("*/billing_month=06-2016/*.parquet")
+    june.write_text("corrupted on purpose for the test")
+    topic.publish(message(event("a", "10:00"), "10:01"))
+    await_all(monitors.start_spend_alerts(topic.stream(), runner, thresholds=[2100]))
+    assert rows(runner.outputs.table(monitors.SPEND_ALERT).read()) == [("s", "07-2016", 2100, ms("10:01"))]
