@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from meterloom.errors import InvalidOption
 from meterloom.llm.links import SUMMARY_SCHEMA, Nodes, summarize, with_components
 from meterloom.llm.scratch import Scratch
-from meterloom.llm.tally import read_totals, tally
+from meterloom.llm.tally import read_totals, tally, with_totals
 from meterloom.llm.words import WordBlock, extend, word_blocks
 from meterloom.llm.workers import offsets_of
 from meterloom.operators.joins import salted_join
@@ -125,7 +125,7 @@ class JaccardJoin:
             blocks = word_blocks(docs, F.lit(0), shingles)
             n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
             frequencies = shingles.table(tally(blocks, self._count_shingles, n_words))
-            together = blocks.groupBy("block").cogroup(frequencies.groupBy("block"))
+            together = with_totals(blocks, frequencies)
             return scratch.table(together.applyInArrow(lambda row, found: self._describe(row, found), _SET_SCHEMA))
 
     def _shingle_sets(self, block: WordBlock) -> list[np.ndarray]:

@@ -17,8 +17,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from meterloom.llm.words import WordBlock
 from meterloom.llm.workers import compress, decompress, offsets_of
@@ -52,6 +53,13 @@ def tally(blocks: DataFrame, count_keys: KeyCounter, max_keys: int) -> DataFrame
     return _answer(blocks.mapInArrow(ask, _PACKET_SCHEMA), ranges, tasks, fan_out)
 
 
+def with_totals(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    """Each block together with its rows of one or more tallies, in about as many tasks as there are blocks."""
+    tasks = max(1, blocks.count())
+    blocks, answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    return blocks.cogroup(answers)
+
+
 def read_totals(answers: pa.Table, kinds: int) -> np.ndarray:
     """The totals of one block's keys, in the shape of the counts that it gave."""
     parts = [decompress(totals).reshape(kinds, -1) for totals in answers.sort_by("key_range")["totals"].to_pylist()]
@@ -64,7 +72,7 @@ def _answer(packets: DataFrame, ranges: int, tasks: int, fan_out: int) -> DataFr
         return merged.answers(merged.counts, np.count_nonzero(merged.counts[0]))
 
     if ranges >= tasks:
-        return packets.groupBy("key_range").applyInArrow(add_up, _ANSWER_SCHEMA)
+        return _one_task_each(packets, "key_range", ranges).applyInArrow(add_up, _ANSWER_SCHEMA)
 
     relays = ceil(tasks / ranges)
     narrower = ranges * min(relays, fan_out)
@@ -78,9 +86,14 @@ def _answer(packets: DataFrame, ranges: int, tasks: int, fan_out: int) -> DataFr
         return merged.answers(read_totals(answers, len(merged.counts)), pc.sum(answers["n_counted"]).as_py())
 
     relay = F.col("key_range") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
-    relayed = packets.withColumn("relay", relay).groupBy("relay")
+    relayed = _one_task_each(packets.withColumn("relay", relay), "relay", ranges * relays)
     answered = _answer(relayed.applyInArrow(pass_on, _PACKET_SCHEMA), narrower, tasks, fan_out)
-    return relayed.cogroup(answered.groupBy("block")).applyInArrow(pass_back, _ANSWER_SCHEMA)
+    return relayed.cogroup(_one_task_each(answered, "block", ranges * relays)).applyInArrow(pass_back, _ANSWER_SCHEMA)
+
+
+def _one_task_each(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a number from 0 up. The tasks then follow the data, not the session's shuffle partitions."""
+    return rows.withColumn("task", F.col(number).cast("int")).repartitionById(groups, "task").groupBy("task")
 
 
 def _packets(sender: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
