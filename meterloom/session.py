@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Room for all the code that a batch generates, so that the next batch compiles none of it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream runs in a clone of the session, which would otherwise have a class loader and compile it all anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down each batch of a stream.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

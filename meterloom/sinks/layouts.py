@@ -27,8 +27,10 @@ class Field:
 
     def column(self) -> Column:
         """The typed and named expression that fills the column."""
-        value = self.value() if callable(self.value) else F.col(self.value or self.name)
-        return value.cast(self.type).alias(self.name)
+        if callable(self.value):
+            return self.value().cast(self.type).alias(self.name)
+        # One call into the JVM instead of several, for every column of every batch.
+        return F.expr(f"CAST(`{self.value or self.name}` AS {self.type}) AS `{self.name}`")
 
 
 def fields(schema: str) -> tuple[Field, ...]:

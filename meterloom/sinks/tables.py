@@ -22,12 +22,11 @@ _LABEL = r"[A-Za-z0-9_.-]+"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)-(\d+)-({_LABEL})")
 _NUMBERED_LABEL = re.compile(r"(.+)\.\d+")
 
-_WRITE_OPTIONS = {
-    # Renaming the draft is the commit, so no marker is needed.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    # The smallest stretch of a sorted file that a reader can skip.
-    "parquet.page.row.count.limit": "1024",
-}
+# Renaming the draft is the commit, so no marker is needed.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# The smallest stretch of a sorted file that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 
 @dataclass(frozen=True)
@@ -130,12 +129,13 @@ class Table:
                 return load
         number = before[-1].number + 1 if before else 1
         load = Load(number, number if first is None else first, label)
-        draft, rows = f"_draft-{uuid.uuid4().hex}", rows_for(number)
+        draft, rows, options = f"_draft-{uuid.uuid4().hex}", rows_for(number), _NO_MARKER
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+            options = options | _SMALL_PAGES
         writer = rows.write.format(self.layout.format).partitionBy(*self.layout.partition_by)
         try:
-            writer.save(self.folder.child(draft), **_WRITE_OPTIONS)
+            writer.save(self.folder.child(draft), **options)
             if self.loads()[-1:] != before[-1:]:
                 raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile; run this one again")
             self.folder.rename(draft, load.folder)
