@@ -17,10 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm.corpus import whole_text
+from meterloom.llm.sampling import bounded_sample
 from meterloom.llm.words import split_words
 from meterloom.llm.workers import prepare_workers
 from meterloom.session import materialize
@@ -74,7 +75,12 @@ def frequent_words(docs: DataFrame, size: int = 50_000) -> list[str]:
     """A dictionary in the corpus's own languages: the ``size`` plain words that all its texts use most often."""
     prepare_workers(docs.sparkSession)
     counts = docs.select(whole_text().alias("text")).mapInArrow(_word_counts, "word string, uses long")
-    ranked = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
+    counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    # Without a least count, every task would hand in ``size`` words. N uses have under sqrt(2N) distinct counts.
+    more_frequent = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
+    levels = counts.groupBy("uses").count().withColumn("is_needed", more_frequent < size)
+    least = levels.where("is_needed").agg(F.min("uses")).first()[0]
+    ranked = counts.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word")
     return [row["word"] for row in ranked.take(size)]
 
 
@@ -107,7 +113,7 @@ class SecretForest:
         dictionary = tuple(dictionary)
         judged = findings.select("value", *_WORD_BUCKETS, F.col("is_secret").cast("int").alias("label"))
         judged = judged.where(F.col("label").isNotNull())
-        sample = judged.orderBy(F.xxhash64(*judged.columns)).limit(max_findings)
+        sample = bounded_sample(judged, max_findings, *judged.columns)
         sample = materialize(_with_features(sample, dictionary))
         if sample.select("label").distinct().count() < 2:
             return cls(None, dictionary)
