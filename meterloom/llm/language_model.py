@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from meterloom.errors import InvalidOption
 from meterloom.llm.scratch import Scratch
-from meterloom.llm.tally import read_totals, tally
+from meterloom.llm.tally import read_totals, tally, with_totals
 from meterloom.llm.words import WordBlock, extend, word_blocks
 from meterloom.llm.workers import offsets_of
 from meterloom.session import materialize
@@ -92,22 +91,18 @@ def score_texts(
         all_totals = reduce(DataFrame.unionByName, totals)
 
         deleted_blocks = blocks.where(F.col("part") == _DELETED)
-        events = _beside(deleted_blocks, all_totals.join(deleted_blocks.select("block"), "block", "semi"))
+        events = with_totals(deleted_blocks, all_totals.join(deleted_blocks.select("block"), "block", "semi"))
         event_schema = ", ".join(["bucket long", *(f"p{n} float" for n in range(order + 1))])
         events = events.applyInArrow(lambda block, found: _events(block, found, order, retained), event_schema)
         events = scratch.table(events.groupBy(*events.columns).count())
         weights = _learn_weights(events, order, tolerance, max_iterations)
 
-        scores = _beside(blocks, all_totals).applyInArrow(
+        scores = with_totals(blocks, all_totals).applyInArrow(
             lambda block, found: _scores(block, found, weights, training), SCORE_SCHEMA
         )
         return materialize(scores)
 
 
-def _beside(blocks: DataFrame, totals: DataFrame) -> PandasCogroupedOps:
-    return blocks.groupBy("block").cogroup(totals.groupBy("block"))
-
-
 def _learn_weights(events: DataFrame, order: int, tolerance: float, max_iterations: int) -> np.ndarray:
     """The weight of each estimate in each bucket. One imagined token per usable estimate keeps them positive."""
     highest_order = np.arange((order + 1) * _BUCKETS_PER_ORDER) // _BUCKETS_PER_ORDER
