@@ -5,15 +5,17 @@ among the first ``size - ceil(threshold * size) + c`` of each. Small sets enumer
 that prefix and meet on equal subsets. Large sets, which would have too many, scan the inverted lists of
 their prefix instead. The size that divides them is the one with the least estimated cost.
 
-Three things keep large groups of copies cheap, and none of them loses a link:
+Four things keep large groups of copies cheap, and none of them loses a link:
 
 * a shingle that only one document has is counted but not kept;
 * documents that differ in such shingles alone are one node;
-* lists name bounded bundles of alike nodes, and two bundles are compared by one matrix product.
+* lists name bounded bundles of alike nodes, and two bundles are compared by one matrix product;
+* a crowd of many bundles is first connected along a tree, after which its bundles need not all be compared.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -72,35 +74,40 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.subset_size, self.bundle_nodes) < 1:
             raise InvalidOption("the threshold must be above 0 and at most 1, and every size at least 1")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """One row per ``doc_id``, with ``n_shingles`` and ``component_id``, the least id that it reaches by links.
 
-        ``component_id`` is the least id that a document reaches by links, and ``n_links`` the number of
-        other documents that it is linked with directly. A pair exactly on the threshold is linked. Texts
-        of any length are taken whole; a null or wordless one has no shingles and no links. Of the rows
-        that share an id, the one with most shingles counts. Rows without an id are left out, columns
-        other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
+        ``count_links`` adds ``n_links``, the number of other documents that it is linked with directly. That
+        takes comparing all the bundles of a crowd, which is quadratic in its distinct near copies.
+
+        A pair exactly on the threshold is linked. Texts of any length are taken whole; a null or wordless
+        one has no shingles and no links. Of the rows that share an id, the one with most shingles counts.
+        Rows without an id are left out, columns other than ``doc_id`` and ``text`` are ignored, and an empty
+        table gives no rows.
         """
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             sets = self._sets(docs.where(F.col("doc_id").isNotNull()), scratch)
             members = sets.groupBy("doc_id").agg(F.max(F.struct("size", "likeness")).alias("set"))
             members = scratch.table(members.select("doc_id", "set.*"))
-            nodes = scratch.table(self._bundled_nodes(members, sets))
-            summaries = scratch.table(self._compare(self._candidates(nodes), nodes))
+            nodes, summaries = scratch.table(_nodes(members, sets)), []
+            if not count_links:
+                summaries.append(scratch.table(self._links_along_trees(nodes, scratch)))
+                nodes = self._with_crowds(nodes, summaries[0])
+            nodes = scratch.table(self._bundled(nodes))
+            summaries.append(scratch.table(self._compare(self.candidates(nodes), nodes)))
 
             overlap = F.size("shared").cast("long")
             among_copies = F.when(self._reaches(overlap, 2 * F.col("size")), F.col("copies") - 1).otherwise(0)
-            nodes = with_components(nodes.select("likeness", "node", among_copies.alias("among_copies")), summaries)
-            linked = salted_join(members, nodes, probe(members, ["likeness"]), "left")
+            nodes = nodes.select("likeness", "node", among_copies.alias("among_copies"))
+            nodes = with_components(nodes, reduce(DataFrame.union, summaries))
             n_links = F.zeroifnull(F.col("links") + F.col("among_copies"))
-            return materialize(
-                linked.select(
-                    "doc_id",
-                    F.col("size").alias("n_shingles"),
-                    F.when(n_links > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
-                    n_links.alias("n_links"),
-                )
+            result = salted_join(members, nodes, probe(members, ["likeness"]), "left").select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                F.when(n_links > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+                n_links.alias("n_links"),
             )
+            return materialize(result if count_links else result.drop("n_links"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row, with all its columns, of the least ``doc_id`` of each component: its longest text."""
@@ -108,6 +115,29 @@ class JaccardJoin:
         rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
         return first_per_key(rows, ["doc_id"], F.octet_length("row.text").desc(), F.col("row.text")).select("row.*")
 
+    def candidates(self, nodes: DataFrame) -> DataFrame:
+        """The pairs of bundles, ``left`` and ``right``, that may hold a link other than one within a crowd."""
+        boundary = self.cheapest_boundary(nodes) if self.boundary is None else self.boundary
+        # A set that can be linked by fewer shingles than a subset has must scan, however small it is.
+        above, below = self._ratio
+        is_small = (F.col("size") < boundary) & (F.col("size") * above > (self.subset_size - 1) * below)
+
+        # An entry of a list names a bundle, or all the bundles of a crowd at once.
+        nodes = nodes.withColumn("entry", F.when(F.col("in_crowd"), F.col("anchor")).otherwise(F.col("bundle")))
+        prefix = F.explode(F.slice("shared", 1, F.col("prefix"))).alias("key")
+        postings = nodes.select(prefix, "entry", "in_crowd", (~is_small).alias("scans"))
+        subsets = self._subsets(nodes.where(is_small)).withColumn("scans", F.lit(True))
+        meets_itself = (F.count_if(~F.col("in_crowd")) > 1).alias("meets_itself")
+        lists = postings.unionByName(subsets).groupBy("key", "entry")
+        lists = materialize(lists.agg(F.bool_or("scans").alias("scans"), meets_itself))
+
+        met = lists.where("scans").join(lists.select("key", F.col("entry").alias("other")), "key")
+        met = met.where((F.col("entry") != F.col("other")) | F.col("meets_itself"))
+        pairs = met.select(F.least("entry", "other").alias("low"), F.greatest("entry", "other").alias("high"))
+        bundles = nodes.select("entry", "bundle").distinct()
+        pairs = pairs.distinct().join(bundles.toDF("low", "left"), "low").join(bundles.toDF("high", "right"), "high")
+        return pairs.select("left", "right")
+
     def cheapest_boundary(self, nodes: DataFrame) -> float:
         """The size that makes the subsets of smaller sets plus the list entries scanned by the others fewest."""
         subsets = F.lit(1.0)
@@ -170,60 +200,54 @@ class JaccardJoin:
                 described[-1].update(prefix=prefix, listed=counts[:prefix].sum(), anchor=anchor, shared=shared)
         return pa.Table.from_pylist(described, _SET_COLUMNS)
 
-    def _bundled_nodes(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """One node per likeness, in a bundle with others of its anchor. A frequent anchor has many bundles."""
-        copies = members.where(F.col("likeness").isNotNull()).groupBy("likeness")
-        copies = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        details = first_per_key(sets.where(F.col("anchor").isNotNull()), ["likeness"], F.col("doc_id")).drop("doc_id")
-        nodes = materialize(details.join(copies, "likeness"))
-        places = F.sum(F.ceil(F.size("shared") / _SHINGLES_PER_PLACE))
-        bundles = F.ceil(places / self.bundle_nodes)
+    def _bundled(self, nodes: DataFrame) -> DataFrame:
+        """Put each node in a ``bundle`` with others of its anchor. A frequent anchor has many ``bundles``."""
+        placed = nodes.select("node", "anchor", "places", "copies")
+        bundles = F.ceil(F.sum("places") / self.bundle_nodes)
         bundled_docs = (F.sum("copies") / bundles).alias("bundled_docs")
-        anchors = nodes.groupBy("anchor").agg(bundles.alias("bundles"), bundled_docs)
-        bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("bundles")))
-        return salted_join(nodes, anchors, probe(nodes, ["anchor"])).withColumn("bundle", bundle)
-
-    def _candidates(self, nodes: DataFrame) -> DataFrame:
-        """The pairs of bundles ``low <= high`` that may hold a link."""
-        boundary = self.cheapest_boundary(nodes) if self.boundary is None else self.boundary
-        # A set that can be linked by fewer shingles than a subset has must scan, however small it is.
-        above, below = self._ratio
-        is_small = (F.col("size") < boundary) & (F.col("size") * above > (self.subset_size - 1) * below)
-
-        postings = nodes.select(
-            F.explode(F.slice("shared", 1, F.col("prefix"))).alias("key"), "bundle", (~is_small).alias("scans")
-        )
-        subsets = self._subsets(nodes.where(is_small)).withColumn("scans", F.lit(True))
-        lists = postings.unionByName(subsets).groupBy("key", "bundle")
-        lists = materialize(lists.agg(F.bool_or("scans").alias("scans"), F.count("*").alias("nodes")))
-
-        scanning = lists.where("scans")
-        met = scanning.join(lists.select("key", F.col("bundle").alias("other")), "key")
-        met = met.where((F.col("bundle") != F.col("other")) | (F.col("nodes") > 1))
-        pairs = met.select(F.least("bundle", "other").alias("low"), F.greatest("bundle", "other").alias("high"))
-        return pairs.distinct()
+        anchors = placed.groupBy("anchor").agg(bundles.alias("bundles"), bundled_docs)
+        numbered = salted_join(nodes, anchors, probe(placed, ["anchor"]))
+        numbered = numbered.withColumn("number", F.pmod(F.xxhash64("node"), F.col("bundles")))
+        return numbered.withColumn("bundle", F.xxhash64("anchor", "number"))
+
+    def _links_along_trees(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Compare each bundle of a frequent anchor with itself and with its parent in a binary tree."""
+        crowded = scratch.table(self._bundled(nodes).where(F.col("bundles") > 1))
+        parent = F.xxhash64("anchor", F.shiftright("number", 1))
+        pairs = crowded.select(F.col("bundle").alias("left"), F.explode(F.array("bundle", parent)).alias("right"))
+        return self._compare(pairs.distinct(), crowded)
+
+    def _with_crowds(self, nodes: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Give the nodes of every component that is known to fill a bundle an anchor of their own."""
+        known = with_components(summaries.select("node").distinct(), summaries)
+        large = known.groupBy("component").count().where(F.col("count") >= self.bundle_nodes)
+        crowds = salted_join(known, large, probe(known, ["component"]))
+        crowds = materialize(crowds.select("node", F.xxhash64("component").alias("crowd")))
+        marks = {"anchor": F.coalesce("crowd", "anchor"), "in_crowd": F.col("crowd").isNotNull()}
+        return nodes.join(crowds, "node", "left").withColumns(marks).drop("crowd")
 
     def _subsets(self, nodes: DataFrame) -> DataFrame:
         prefix = F.slice("shared", 1, F.col("prefix") + self.subset_size - 1)
-        chosen = nodes.select(F.lit(0).cast("long").alias("key"), "bundle", prefix.alias("rest"))
+        chosen = nodes.select(F.lit(0).cast("long").alias("key"), "entry", "in_crowd", prefix.alias("rest"))
         for _ in range(self.subset_size):
             chosen = chosen.select("*", F.posexplode("rest").alias("place", "shingle")).select(
                 F.xxhash64("key", "shingle").alias("key"),
-                "bundle",
+                "entry",
+                "in_crowd",
                 F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
             )
         return chosen.drop("rest")
 
     def _compare(self, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
-        sides = candidates.withColumn("bundle", F.explode(F.array_distinct(F.array("low", "high"))))
+        sides = candidates.withColumn("bundle", F.explode(F.array_distinct(F.array("left", "right"))))
         gathered = sides.join(nodes.select("bundle", "node", "copies", "size", "shared"), "bundle")
-        return gathered.groupBy("low", "high").applyInArrow(lambda rows: self._links(rows), SUMMARY_SCHEMA)
+        return gathered.groupBy("left", "right").applyInArrow(lambda rows: self._links(rows), SUMMARY_SCHEMA)
 
     def _links(self, rows: pa.Table) -> pa.Table:
-        left, right = (rows.filter(pc.equal(rows["bundle"], rows[side])) for side in ("low", "high"))
+        left, right = (rows.filter(pc.equal(rows["bundle"], rows[side])) for side in ("left", "right"))
         sizes = left["size"].to_numpy()[:, None] + right["size"].to_numpy()
         linked = self._reaches(_overlaps(left["shared"].combine_chunks(), right["shared"].combine_chunks()), sizes)
-        if rows["low"][0] == rows["high"][0]:
+        if rows["left"][0] == rows["right"][0]:
             linked = np.triu(linked, 1)
         return summarize(Nodes.of(left), Nodes.of(right), *np.nonzero(linked))
 
@@ -236,6 +260,15 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
 
+def _nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """One node per likeness, named by the least of its documents."""
+    copies = members.where(F.col("likeness").isNotNull()).groupBy("likeness")
+    copies = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    details = first_per_key(sets.where(F.col("anchor").isNotNull()), ["likeness"], F.col("doc_id")).drop("doc_id")
+    places = F.ceil(F.size("shared") / _SHINGLES_PER_PLACE)
+    return details.join(copies, "likeness").withColumns({"places": places, "in_crowd": F.lit(False)})
+
+
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The size of the intersection of each left set with each right set."""
     numbered = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()

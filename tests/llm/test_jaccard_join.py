@@ -49,13 +49,14 @@ def families(rng):
 def test_no_link_is_lost_wherever_the_boundary_lies(spark, options):
     join, texts = JaccardJoin(**options), families(random.Random(1))
     expected = brute_force(texts, join.shingle_words, Fraction(str(join.threshold)))
-    assert rows(join.components(documents(spark, texts))) == expected
+    assert rows(join.components(documents(spark, texts), count_links=True)) == expected
 
 
 def test_odd_texts_ties_and_clashing_columns(spark):
     on_the_threshold, just_below = ["a b c d e f g", "a b c d e f g h"], ["p q r s t u", "p q r s t u v"]
     texts = [*on_the_threshold, *just_below, *ODD_TEXTS, *ODD_TEXTS, "ONE", LONG_TEXT, "new start " + LONG_TEXT]
-    result = rows(JaccardJoin().components(documents(spark, texts, **clashing("size", "part", "component_id"))))
+    docs = documents(spark, texts, **clashing("size", "part", "component_id"))
+    result = rows(JaccardJoin().components(docs, count_links=True))
     assert result == brute_force(texts)
     assert result[:4] == [(0, 3, 0, 1), (1, 4, 0, 1), (2, 2, 2, 0), (3, 3, 3, 0)]
 
@@ -66,7 +67,29 @@ def test_exact_and_near_copies_that_each_hold_a_third_of_the_rows(spark, tune):
     words = prose(rng, 70).split()
     near = [" ".join(rng.choice("xyz") if rng.random() < 0.02 else word for word in words) for _ in range(150)]
     texts = [prose(rng, 30)] * 150 + near + [prose(rng, 30) for _ in range(150)]
-    assert rows(JaccardJoin(bundle_nodes=16).components(documents(spark, texts))) == brute_force(texts)
+    assert rows(JaccardJoin(bundle_nodes=16).components(documents(spark, texts), True)) == brute_force(texts)
+
+
+def test_skipping_the_pairs_within_crowds_changes_no_component(spark):
+    texts = families(random.Random(3))
+    result = JaccardJoin(bundle_nodes=2).components(documents(spark, texts))
+    assert rows(result) == [row[:3] for row in brute_force(texts)]
+
+
+def test_the_work_on_a_crowd_of_near_copies_is_linear(spark):
+    compared = []
+
+    class Watched(JaccardJoin):
+        def candidates(self, nodes):
+            pairs = super().candidates(nodes)
+            compared.append(pairs.count())
+            return pairs
+
+    text = prose(random.Random(4), 100)
+    copies = documents(spark, [f"head{number // 40} {text} tail{number % 40}" for number in range(1_600)])
+    assert set(rows(Watched(bundle_nodes=16).components(copies), "component_id")) == {(0,)}
+    # The crowd has 100 bundles, which would be 5,050 pairs.
+    assert compared[0] < 1_000
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -77,7 +100,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
-    assert rows(JaccardJoin().components(documents(spark, texts))) == brute_force(texts)
+    assert rows(JaccardJoin().components(documents(spark, texts), count_links=True)) == brute_force(texts)
 
 
 @pytest.mark.parametrize("listed, boundary", [((1, 1), 10), ((500, 1), 1_000), ((500, 10**6), float("inf"))])
