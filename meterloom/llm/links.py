@@ -4,6 +4,7 @@ A join first folds interchangeable rows into one node. A task then compares two
 passes on one row per linked node: its number of links there and the least node that it reaches there.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from meterloom.operators.components import connect
 
 SUMMARY_SCHEMA = "node long, links long, parent long"
 
+_ROWS_PER_MERGE = 2**18
+
 
 class Nodes(NamedTuple):
     """The ids of some nodes, and the number of rows that each stands for."""
@@ -33,15 +36,19 @@ def summarize(left: Nodes, right: Nodes, left_ends: np.ndarray, right_ends: np.n
     ids, places = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
     one, other = places[left_ends], places[len(left.ids) + right_ends]
     links = np.bincount(one, right.copies[right_ends], len(ids)) + np.bincount(other, left.copies[left_ends], len(ids))
-    parents = np.arange(len(ids))
-    while len(one):
-        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(parents, parents[parents]):
-            parents = parents[parents]
-        apart = parents[one] != parents[other]
-        one, other = parents[one[apart]], parents[other[apart]]
-    linked = links > 0
-    return pa.table({"node": ids[linked], "links": links[linked].astype(np.int64), "parent": ids[parents[linked]]})
+    return _summary(ids, links, one, other)
+
+
+def merged(summaries: Iterable[pa.Table]) -> pa.Table:
+    """Summaries of different links as one. They are merged as they come, so memory follows the nodes alone."""
+    waiting, new_rows = [pa.table(dict.fromkeys(["node", "links", "parent"], np.zeros(0, np.int64)))], 0
+    for summary in summaries:
+        waiting.append(summary)
+        # A table costs memory however few its rows are.
+        new_rows += max(len(summary), 64)
+        if new_rows > max(_ROWS_PER_MERGE, len(waiting[0])):
+            waiting, new_rows = [_merge(waiting)], 0
+    return _merge(waiting)
 
 
 def with_components(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -51,3 +58,22 @@ def with_components(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     return nodes.join(degrees, "node", "left").join(roots, "node", "left").select(
         *nodes.columns, F.zeroifnull("links").alias("links"), F.coalesce("parent", "node").alias("component")
     )
+
+
+def _merge(summaries: list[pa.Table]) -> pa.Table:
+    nodes, links, parents = (column.to_numpy() for column in pa.concat_tables(summaries).columns)
+    ids, places = np.unique(nodes, return_inverse=True)
+    return _summary(ids, np.bincount(places, links, len(ids)), places, np.searchsorted(ids, parents))
+
+
+def _summary(ids: np.ndarray, links: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """The rows for sorted ids with their link counts, where the places ``one`` are connected with ``other``."""
+    parents = np.arange(len(ids))
+    while len(one):
+        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(parents, parents[parents]):
+            parents = parents[parents]
+        apart = parents[one] != parents[other]
+        one, other = parents[one[apart]], parents[other[apart]]
+    linked = links > 0
+    return pa.table({"node": ids[linked], "links": links[linked].astype(np.int64), "parent": ids[parents[linked]]})

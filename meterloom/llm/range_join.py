@@ -2,8 +2,11 @@
 
 On unit vectors, a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``. Each vector has its
 home in the cell of its nearest pivot, and visits another cell only if the triangle inequality leaves room
-for a partner there. Of two cells only one sends visitors, so every pair is examined once. A crowded cell
-is cut into blocks, and a task holds one block in memory while its visitors stream past.
+for a partner there.
+
+Cells are joined one by one but shipped in blocks as large as a task can hold, so a vector travels once to
+all the cells of a block, and a crowded cell spans several. Of two blocks only one sends visitors, so every
+pair is examined once. A block with many visitors is held by several tasks, which share them out.
 
 How much the cells save depends on the data. Where vectors have no clusters and many dimensions, nearly
 all of them lie near a border, and the work approaches that of comparing every block with every other.
@@ -11,64 +14,72 @@ all of them lie near a border, and the work approaches that of comparing every b
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, isqrt, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
-from meterloom.llm.links import SUMMARY_SCHEMA, Nodes, summarize, with_components
-from meterloom.llm.sampling import bounded_sample
+from meterloom.llm.cells import MARGIN, ROWS_PER_STEP, Cells
+from meterloom.llm.links import SUMMARY_SCHEMA, Nodes, merged, summarize, with_components
 from meterloom.llm.scratch import Scratch
-from meterloom.llm.vectors import is_finite, matrix_of, one_per_id
+from meterloom.llm.vectors import cosines, is_finite, matrix_of, unit_length
 from meterloom.llm.workers import in_steps, offsets_of, prepare_workers, runs
-from meterloom.operators.joins import salted_join
+from meterloom.operators.joins import salted_join, sized_join
+from meterloom.operators.ordered import first_per_key
 from meterloom.operators.skew import probe
 from meterloom.session import materialize
 
-_ROWS_PER_STEP = 512
+# A task compares about this many full blocks of arrivals with its own at most, which bounds what its loss costs.
+_BLOCKS_PER_TASK = 4
 
-# Bounds are widened by this much, so that rounding cannot hide a partner.
-_MARGIN = 1e-6
 
+class _Routes(NamedTuple):
+    """Every node's arrivals at blocks, the number of tasks for each block, and the rows shuffled to all tasks."""
+
+    arrivals: DataFrame
+    tasks: np.ndarray
+    shuffled_rows: int
 
-@dataclass(frozen=True)
-class Cells:
-    """Pivots on the unit sphere, with the radius of each one's cell and the number of blocks it is cut into."""
 
-    pivots: np.ndarray
-    radii: np.ndarray
-    blocks: np.ndarray
+class _Vectors(NamedTuple):
+    """Some nodes with their cells, their vectors as stored, and those at unit length in single precision."""
 
-    def within_reach(self, units: np.ndarray, home: np.ndarray, reach: float) -> np.ndarray:
-        """For each unit vector and cell, whether the cell may hold a vector at most ``reach`` away."""
-        to_pivot = _distances(units, self.pivots)
-        to_home = np.take_along_axis(to_pivot, home[:, None], axis=1)
-        # A partner is no farther from its pivot than the radius, and lies beyond the plane between the pivots.
-        near_ball = to_pivot <= self.radii + reach + _MARGIN
-        near_border = to_pivot**2 - to_home**2 <= 2 * reach * _distances(self.pivots[home], self.pivots) + _MARGIN
-        return near_ball & near_border
+    nodes: Nodes
+    homes: np.ndarray
+    stored: np.ndarray
+    rough: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, dimensions: int) -> "_Vectors":
+        stored = matrix_of(rows["vector"], dimensions)
+        # A view would keep its whole batch in memory.
+        ids, copies, homes = (rows[name].to_numpy().copy() for name in ("node", "copies", "home"))
+        return cls(Nodes(ids, copies), homes, stored, unit_length(stored).astype(np.float32))
 
 
 @dataclass(frozen=True)
 class RangeJoin:
-    """Links embeddings by their cosine in double precision.
+    """Links embeddings by their cosine in double precision. Only the threshold has a bearing on the result.
 
     Attributes:
         threshold: the least cosine of a link.
-        block_rows: about the most vectors that a task holds; there is one pivot for so many.
-        max_pivots: the most pivots to broadcast. Beyond it cells have more blocks, which changes no result.
+        cell_rows: there is one pivot for so many vectors.
+        max_pivots: the most pivots to broadcast. Beyond it cells grow.
+        block_components: about the most numbers, which is vectors times dimensions, that a task holds.
     """
 
     threshold: float = 0.9
-    block_rows: int = 4_096
+    cell_rows: int = 2_048
     max_pivots: int = 4_096
+    block_components: int = 2**24
 
     def __post_init__(self) -> None:
-        if not -1 <= self.threshold <= 1 or min(self.block_rows, self.max_pivots) < 1:
+        if not -1 <= self.threshold <= 1 or min(self.cell_rows, self.max_pivots, self.block_components) < 1:
             raise InvalidOption("the threshold must be a cosine, and every size at least 1")
 
     def components(self, embeddings: DataFrame) -> DataFrame:
@@ -77,19 +88,22 @@ class RangeJoin:
         ``n_links`` counts the other vectors linked directly. ``component_id`` is the least id reached by
         links, and that one is ``kept``. A pair exactly on the threshold is linked. A vector that is null,
         empty or zero, or holds a null or non-finite component, links with nothing; a short one is filled
-        up with zeros. An id that repeats counts once, rows without an id are left out, columns other than
-        ``vec_id`` and ``embedding`` are ignored, and an empty table gives no rows.
+        up with zeros. Equal vectors are known by a 128-bit hash and compared once for all. An id that repeats
+        counts once, with its vector of the greatest hash. Rows without an id are left out, columns other
+        than ``vec_id`` and ``embedding`` are ignored, and an empty table gives no rows.
         """
         prepare_workers(embeddings.sparkSession)
         with Scratch(embeddings.sparkSession, "range-join") as scratch:
-            has_direction = is_finite("vector") & F.exists("vector", lambda x: x != 0)
-            members = scratch.table(one_per_id(embeddings).withColumn("vector", F.when(has_direction, F.col("vector"))))
-            nodes = members.where(F.col("vector").isNotNull()).groupBy("vector")
-            nodes = scratch.table(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-            nodes = with_components(nodes, scratch.table(self._links(nodes)))
+            vectors = _with_digests(embeddings)
+            members = scratch.table(vectors.groupBy("vec_id").agg(F.max("digest").alias("digest")))
+            copies = members.where(F.col("digest").isNotNull()).groupBy("digest")
+            copies = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+            distinct = first_per_key(vectors, ["digest"], F.col("vec_id")).drop("vec_id")
+            nodes = scratch.table(distinct.join(copies, "digest"))
+            nodes = with_components(nodes.drop("vector"), scratch.table(self._links(nodes.drop("digest"))))
             component = F.coalesce("component", "vec_id")
             return materialize(
-                salted_join(members, nodes, probe(members, ["vector"]), "left").select(
+                salted_join(members, nodes, probe(members, ["digest"]), "left").select(
                     "vec_id",
                     F.zeroifnull(F.col("links") + F.col("copies") - 1).alias("n_links"),
                     component.alias("component_id"),
@@ -97,105 +111,122 @@ class RangeJoin:
                 )
             )
 
+    def dealt(self, nodes: DataFrame, cells: Broadcast) -> DataFrame:
+        """The rows of each ``task``, sorted: the nodes it holds, by the cell they are ``held_in``, then visitors.
+
+        Of a block's tasks, just one compares an arrival with the held nodes; there it ``asks``.
+        """
+        spark, known = nodes.sparkSession, cells.value
+        fewest = ceil(known.sizes.sum() / self._most_rows(known))
+        cores = min(spark.sparkContext.defaultParallelism, len(known.pivots))
+        # To keep all cores busy, clusters are best given a block each; without any, few blocks are best shared.
+        choices = sorted({max(fewest, blocks) for blocks in (cores, isqrt(2 * cores))})
+        arrivals, tasks, _ = min(
+            (self._routes(nodes, cells, blocks, cores) for blocks in choices), key=lambda routes: routes.shuffled_rows
+        )
+        blocks = pa.table({"block": np.arange(len(tasks)), "first_task": offsets_of(tasks)[:-1], "tasks": tasks})
+        placed = sized_join(arrivals, spark.createDataFrame(blocks), ["block"])
+        first, stays = F.col("first_task"), F.col("block") == F.col("own")
+        asked = first + F.pmod(F.xxhash64("node", "block"), F.col("tasks"))
+        sent_to = F.when(stays, F.sequence(first, first + F.col("tasks") - 1)).otherwise(F.array(asked))
+        sent = placed.withColumn("task", F.explode(sent_to)).select(
+            F.col("task").cast("int"),
+            F.when(stays, F.col("home")).otherwise(-1).alias("held_in"),
+            (F.col("task") == asked).alias("asks"),
+            *("node", "copies", "home", "vector"),
+        )
+        # The work of a task is far greater than its bytes suggest, so Spark must not merge tasks by their size.
+        return sent.repartitionById(int(tasks.sum()), "task").sortWithinPartitions("task", F.desc("held_in"))
+
     def _links(self, nodes: DataFrame) -> DataFrame:
-        rows, dimensions = nodes.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-        chosen = bounded_sample(nodes, min(self.max_pivots, ceil(rows / self.block_rows)), "node")
-        cells = self._measure(nodes, _unit(matrix_of(chosen.toArrow()["vector"], dimensions)))
-
-        def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in runs(batches, "block"):
-                for summary in self._join_block(block, dimensions):
-                    yield from summary.to_batches()
-
-        # The work on a block is far greater than its bytes suggest, so each is given a task of its own.
-        routed = self._route(nodes, cells).repartitionById(max(1, int(cells.blocks.sum())), "block")
-        return routed.sortWithinPartitions("block", "visits").mapInArrow(join_blocks, SUMMARY_SCHEMA)
-
-    def _measure(self, nodes: DataFrame, pivots: np.ndarray) -> Cells:
-        shared = nodes.sparkSession.sparkContext.broadcast(pivots)
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in in_steps(batches, _ROWS_PER_STEP):
-                home, distance = _nearest(_unit(matrix_of(rows["vector"], shared.value.shape[1])), shared.value)
-                yield pa.record_batch({"cell": home, "distance": distance})
-
-        measured = nodes.mapInArrow(assign, "cell long, distance double").groupBy("cell")
-        radii, blocks = np.zeros(len(pivots)), np.ones(len(pivots), np.int64)
-        for cell, radius, rows in measured.agg(F.max("distance"), F.count("*")).collect():
-            radii[cell], blocks[cell] = radius, ceil(rows / self.block_rows)
-        return Cells(pivots, radii, blocks)
-
-    def _route(self, nodes: DataFrame, cells: Cells) -> DataFrame:
-        """One row for each node's own ``block``, and one for each block that it ``visits``."""
-        shared = nodes.sparkSession.sparkContext.broadcast(cells)
-        reach = sqrt(2 - 2 * self.threshold)
+        spark = nodes.sparkSession
+        rows, dimensions = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+        if not rows:
+            return spark.createDataFrame([], SUMMARY_SCHEMA)
+        n_pivots = min(self.max_pivots, ceil(rows / self.cell_rows))
+        cells = spark.sparkContext.broadcast(Cells.of(nodes, n_pivots, dimensions))
+
+        def join_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task in runs(batches, "task"):
+                yield from merged(self._join_cells(task, cells.value)).to_batches()
+
+        return self.dealt(nodes, cells).mapInArrow(join_tasks, SUMMARY_SCHEMA)
+
+    def _routes(self, nodes: DataFrame, cells: Broadcast, blocks: int, cores: int) -> _Routes:
+        """Count the arrivals at each of so many blocks. That collects no more numbers than the join has tasks."""
+        block_rows = ceil(cells.value.sizes.sum() / blocks)
+        arrivals, counts = self._arrivals(nodes, cells, block_rows), np.zeros(blocks, np.int64)
+        for block, count in arrivals.groupBy("block").count().collect():
+            counts[block] = count
+        per_task = min(counts.sum() / cores, _BLOCKS_PER_TASK * self._most_rows(cells.value))
+        tasks = np.maximum(np.rint(counts / per_task), 1).astype(np.int64)
+        return _Routes(arrivals, tasks, counts.sum() + (tasks - 1).sum() * block_rows)
+
+    def _arrivals(self, nodes: DataFrame, cells: Broadcast, block_rows: int) -> DataFrame:
+        """One row for each node's ``own`` block, and one for each other ``block`` that it visits."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known: Cells = shared.value
-            firsts = offsets_of(known.blocks)
-            for rows in in_steps(batches, _ROWS_PER_STEP):
-                units = _unit(matrix_of(rows["vector"], known.pivots.shape[1]))
-                home = _nearest(units, known.pivots)[0]
-                in_reach = known.within_reach(units, home, reach)
-                reached = np.nonzero(in_reach)[1]
-                spans = pa.StructArray.from_arrays([firsts[reached], firsts[reached + 1] - 1], ["first", "last"])
-                own = firsts[home] + rows["spread"].to_numpy() % known.blocks[home]
-                spans = pa.ListArray.from_arrays(offsets_of(in_reach.sum(axis=1)), spans)
-                yield rows.append_column("own", pa.array(own)).append_column("spans", spans)
-
-        routed = nodes.select("node", "copies", "vector", F.hash("node").alias("spread")).mapInArrow(
+            known: Cells = cells.value
+            for rows in in_steps(batches, ROWS_PER_STEP):
+                units = unit_length(matrix_of(rows["vector"], known.dimensions))
+                home = known.home_of(units)
+                own = known.own_blocks(home, rows["spread"].to_numpy(), block_rows)
+                spans = known.block_spans(known.within_reach(units, home, self._reach), block_rows)
+                kept = {name: rows[name] for name in ("node", "copies", "vector")}
+                yield pa.record_batch(kept | {"home": home, "own": own, "spans": spans})
+
+        routed = nodes.withColumn("spread", F.xxhash64("node")).mapInArrow(
             route,
-            "node long, copies long, vector array<double>, spread int, "
-            "own long, spans array<struct<first: long, last: long>>",
+            f"node long, copies long, vector {dict(nodes.dtypes)['vector']}, "
+            "home long, own long, spans array<struct<first: long, last: long>>",
         )
-        routed = routed.select("node", "copies", "vector", "own", F.inline("spans"))
-        routed = routed.withColumn("block", F.explode(F.sequence("first", "last")))
+        routed = routed.select("*", F.inline("spans")).withColumn("block", F.explode(F.sequence("first", "last")))
         # Which of two blocks is the host alternates, so that all get about as many visitors.
         block, own = F.col("block"), F.col("own")
         routed = routed.where((block == own) | ((block > own) == ((block + own) % 2 == 0)))
-        return routed.select(block.cast("int"), (block != own).alias("visits"), "node", "copies", "vector")
-
-    def _join_block(self, batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.Table]:
-        """Compare each arrival with the block's own vectors before it. Those come first."""
-        hosts = Nodes(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        host_vectors, host_units = np.zeros((0, dimensions)), np.zeros((0, dimensions), np.float32)
-        for rows in in_steps(batches, _ROWS_PER_STEP):
-            arrivals, vectors = Nodes.of(rows), _rescaled(matrix_of(rows["vector"], dimensions))
-            units, earlier = _unit(vectors).astype(np.float32), len(hosts.ids)
-            if staying := len(rows) - pc.sum(rows["visits"]).as_py():
-                hosts = Nodes(*(np.append(held, new[:staying]) for held, new in zip(hosts, arrivals)))
-                host_vectors = np.vstack([host_vectors, vectors[:staying]])
-                host_units = np.vstack([host_units, units[:staying]])
-
-            # Single precision only tells which rows and columns are worth deciding in double.
-            near = units @ host_units.T >= self.threshold - _MARGIN * dimensions
-            left, right = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            linked = _cosines(vectors[left], host_vectors[right]) >= self.threshold
-            left_ends, right_ends = np.nonzero(linked & (right < earlier + left[:, None]))
-            yield summarize(arrivals, hosts, left[left_ends], right[right_ends])
-
-
-def _nearest(units: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest pivot and its distance. Of pivots that only rounding tells apart, it is always the first."""
-    distances = _distances(units, pivots)
-    least = distances.min(axis=1)
-    return (distances**2 <= least[:, None] ** 2 + _MARGIN / 10).argmax(axis=1), np.sqrt(least**2 + _MARGIN)
-
-
-def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * units @ others.T, 0))
-
-
-def _cosines(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    lengths = np.sqrt(np.outer(np.square(vectors).sum(axis=1), np.square(others).sum(axis=1)))
-    return np.maximum(vectors @ others.T / lengths, -1)
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Vectors times a power of two, which is exact, so that their squares neither overflow nor vanish."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return routed.drop("spans", "first", "last")
+
+    def _join_cells(self, batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.Table]:
+        """Compare each node that asks with those held before it, in the cells within its reach."""
+        held: list[_Vectors] = []
+        for rows in (step for run in runs(batches, "held_in") for step in in_steps(run, ROWS_PER_STEP)):
+            if stays := rows["held_in"][0].as_py() >= 0:
+                held.append(_Vectors.of(rows, cells.dimensions))
+            asking = _Vectors.of(rows.filter(rows["asks"]), cells.dimensions)
+            held_cells = [hosts.homes[0] for hosts in held]
+            in_reach = cells.within_reach(unit_length(asking.stored), asking.homes, self._reach, held_cells)
+            for place in np.flatnonzero(in_reach.any(axis=0)):
+                hosts = held[place]
+                left, right = self._linked(asking, np.flatnonzero(in_reach[:, place]), hosts)
+                if stays and hosts is held[-1]:
+                    once = asking.nodes.ids[left] > hosts.nodes.ids[right]
+                    left, right = left[once], right[once]
+                if len(left):
+                    yield summarize(asking.nodes, hosts.nodes, left, right)
+
+    def _linked(self, asking: _Vectors, chosen: np.ndarray, hosts: _Vectors) -> tuple[np.ndarray, np.ndarray]:
+        """The places of both ends of the links from the ``chosen`` among some vectors to some others."""
+        # Single precision only tells which rows and columns are worth deciding in double.
+        near = asking.rough[chosen] @ hosts.rough.T >= self.threshold - MARGIN * hosts.rough.shape[1]
+        left, right = chosen[near.any(axis=1)], np.flatnonzero(near.any(axis=0))
+        if not len(left):
+            return left, right
+        left_ends, right_ends = np.nonzero(cosines(asking.stored[left], hosts.stored[right]) >= self.threshold)
+        return left[left_ends], right[right_ends]
+
+    def _most_rows(self, cells: Cells) -> int:
+        return max(1, self.block_components // cells.dimensions)
+
+    @property
+    def _reach(self) -> float:
+        return sqrt(2 - 2 * self.threshold)
+
+
+def _with_digests(embeddings: DataFrame) -> DataFrame:
+    """``vec_id``, its ``vector``, still in single precision if it was, and a ``digest`` if that has a direction."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector")
+    vectors = embeddings.select(F.col("vec_id").cast("long"), vector).where(F.col("vec_id").isNotNull())
+    has_direction = is_finite("vector") & F.exists("vector", lambda x: x != 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
+    return vectors.withColumn("digest", F.when(has_direction, digest))

@@ -27,3 +27,22 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
     matrix = np.zeros((len(vectors), dimensions), components.dtype)
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = components
     return matrix
+
+
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Vectors that are not zero, scaled to length 1 in double precision."""
+    vectors = _rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def cosines(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The cosine of each vector with each other one, in double precision."""
+    vectors, others = _rescaled(vectors), _rescaled(others)
+    lengths = np.sqrt(np.outer(np.square(vectors).sum(axis=1), np.square(others).sum(axis=1)))
+    return np.maximum(vectors @ others.T / lengths, -1)
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two, which is exact, so that their squares neither overflow nor vanish."""
+    vectors = vectors.astype(np.float64, copy=False)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])

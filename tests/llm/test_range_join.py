@@ -4,30 +4,81 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterloom.llm.range_join import Cells, RangeJoin
+from meterloom.llm.cells import Cells
+from meterloom.llm.links import Nodes, merged, summarize
+from meterloom.llm.range_join import RangeJoin
+from meterloom.llm.workers import prepare_workers
 from meterloom.settings import HEAVY_GROUP_ROWS
 from tests.llm.support import clashing, components_of, embeddings
 from tests.support import rows
 
 
+def brute_force(vectors, threshold):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= threshold
+    found = components_of(range(len(units)), lambda one, other: linked[one, other])
+    return [(vec_id, links, least, vec_id == least) for vec_id, (links, least) in found.items()]
+
+
+def task_sizes(spark, vectors, join):
+    """The number of rows that each task of a join gets, and how many of them it holds."""
+    nodes = embeddings(spark, vectors.tolist()).selectExpr("vec_id AS node", "1L AS copies", "embedding AS vector")
+    prepare_workers(spark)
+    cells = spark.sparkContext.broadcast(Cells.of(nodes, len(vectors) // join.cell_rows, vectors.shape[1]))
+    sizes = join.dealt(nodes, cells).groupBy("task").agg(F.count("*"), F.count_if(F.col("held_in") >= 0))
+    return np.array(sizes.collect())[:, 1:].T
+
+
 @pytest.mark.parametrize(
     "dimensions, join",
-    [(3, RangeJoin(0.99, block_rows=20)), (8, RangeJoin(block_rows=40, max_pivots=4)), (8, RangeJoin())],
+    [
+        (3, RangeJoin(0.99, cell_rows=20, block_components=20 * 3)),
+        (3, RangeJoin(0.99, cell_rows=10, block_components=150 * 3)),
+        (8, RangeJoin(cell_rows=40, max_pivots=4, block_components=40 * 8)),
+        (8, RangeJoin()),
+    ],
 )
 def test_no_link_is_lost_at_a_border_or_in_a_crowd(spark, tune, dimensions, join):
     tune(HEAVY_GROUP_ROWS, 100)
     vectors = np.random.default_rng(0).normal(size=(900, dimensions))
     vectors[::3], vectors[1::3] = vectors[0], vectors[1] + 0.25 * vectors[1::3]
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = units @ units.T >= join.threshold
-    found = components_of(range(len(units)), lambda one, other: linked[one, other])
-    expected = [(vec_id, links, least, vec_id == least) for vec_id, (links, least) in found.items()]
-    assert rows(join.components(embeddings(spark, vectors.tolist()))) == expected
+    assert rows(join.components(embeddings(spark, vectors.tolist()))) == brute_force(vectors, join.threshold)
+
+
+def test_vectors_in_single_precision_are_decided_in_double(spark):
+    angles = math.acos(0.9) + np.linspace(-3e-7, 3e-7, 40)
+    vectors = np.float32([[1, 0], *zip(np.cos(angles), np.sin(angles))]).astype(float)
+    table = embeddings(spark, vectors.tolist()).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    found = rows(RangeJoin().components(table))
+    assert found == brute_force(vectors, 0.9) and 0 < found[0][1] < len(angles)
+
+
+def test_clusters_are_hardly_replicated(spark):
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.normal(size=(20, 32)), 100, axis=0) + 0.05 * rng.normal(size=(2_000, 32))
+    received, _ = task_sizes(spark, vectors, RangeJoin(cell_rows=20, block_components=250 * 32))
+    assert received.sum() < 1.5 * len(vectors)
+
+
+def test_without_clusters_tasks_stay_bounded_and_a_vector_goes_to_a_block_once(spark):
+    vectors, blocks = np.random.default_rng(0).normal(size=(2_100, 32)), 21
+    received, held = task_sizes(spark, vectors, RangeJoin(cell_rows=10, block_components=100 * 32))
+    assert len(received) > blocks and held.max() < 125 and received.max() < 750
+    assert (received - held).sum() <= blocks // 2 * len(vectors)
+
+
+def test_merged_summaries_equal_the_summary_of_all_links():
+    nodes = Nodes(np.arange(20_000) * 3, np.arange(20_000) % 4 + 1)
+    ends = np.random.default_rng(0).integers(20_000, size=(2, 12_000))
+    pairs = (Nodes(nodes.ids[pair], nodes.copies[pair]) for pair in ends.T)
+    summaries = (summarize(pair, pair, np.array([0]), np.array([1])) for pair in pairs)
+    assert merged(summaries) == summarize(nodes, nodes, *ends) and len(merged([])) == 0
 
 
 def test_only_vectors_near_a_border_visit_the_next_cell():
-    cells = Cells(pivots=np.eye(2), radii=np.ones(2), blocks=np.ones(2, int))
+    cells = Cells(pivots=np.eye(2), radii=np.ones(2), sizes=np.ones(2, int))
     units = np.array([[math.cos(angle), math.sin(angle)] for angle in (0.1, 0.7)])
     assert cells.within_reach(units, np.zeros(2, int), reach=0.2).tolist() == [[True, False], [True, True]]
 
