@@ -5,7 +5,8 @@ time. The dimensions still to come can add no more than the product of the two r
 pair that could not even then reach its query's k-th score is given up. Once few pairs survive, they are
 compacted into a list and only they are carried on.
 
-Queries and candidates are both cut into tiles, so neither has to fit in memory or be broadcast.
+Queries and candidates are both cut into tiles, so neither has to fit in memory or be broadcast. Each side
+is shuffled once for every tile of the other, so tiles are as large as a task can hold.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
@@ -45,22 +46,25 @@ def top_k(
     k: int,
     exclude_own_id: bool = True,
     block_dimensions: int = 16,
-    tile_rows: int = 8_192,
+    tile_components: int = 2**22,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs are as ``quantize`` gives them. Ties go to the smaller ``vec_id``. A vector with fewer
     components than others is filled up with zeros. If either input is empty, so is the result.
+    ``tile_components`` is about the most numbers of either side that a task holds; it changes no result.
     """
-    if min(k, block_dimensions, tile_rows) < 1:
-        raise InvalidOption("k, the dimensions of a block and the rows of a tile must be at least 1")
+    if min(k, block_dimensions, tile_components) < 1:
+        raise InvalidOption("k, the dimensions of a block and the size of a tile must be at least 1")
     prepare_workers(queries.sparkSession)
     queries, candidates = (materialize(side.select("vec_id", "vector")) for side in (queries, candidates))
     (n_queries, query_width), (n_candidates, candidate_width) = (
         side.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (queries, candidates)
     )
     blocks = max(1, ceil(max(query_width, candidate_width) / block_dimensions))
-    query_tiles, candidate_tiles = (max(1, ceil(rows / tile_rows)) for rows in (n_queries, n_candidates))
+    tile_rows = max(1, tile_components // (blocks * block_dimensions))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    query_tiles, candidate_tiles = tile_counts(n_queries, n_candidates, tile_rows, cores)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         tile = _Tile.of(offered.sort_by("vec_id"), blocks, block_dimensions)
@@ -68,15 +72,31 @@ def top_k(
         groups = (_Tile.of(step, blocks, block_dimensions) for step in steps)
         return pa.concat_tables(_best(group, tile, k, exclude_own_id) for group in groups)
 
-    cell = ["query_tile", "candidate_tile"]
-    queries = queries.withColumns(dict(zip(cell, [_own_tile(query_tiles), _every_tile(candidate_tiles)])))
-    candidates = candidates.withColumns(dict(zip(cell, [_every_tile(query_tiles), _own_tile(candidate_tiles)])))
-    found = queries.groupBy(*cell).cogroup(candidates.groupBy(*cell))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score long")
+    def by_task(side: DataFrame, query_tile: Column, candidate_tile: Column) -> GroupedData:
+        tiled = side.select("*", query_tile.alias("query_tile"), candidate_tile.alias("candidate_tile"))
+        task = F.col("query_tile") * candidate_tiles + F.col("candidate_tile")
+        numbered = tiled.select("vec_id", "vector", task.alias("task"))
+        # The work on two tiles is far greater than their bytes suggest, so each pair has a task of its own.
+        return numbered.repartitionById(query_tiles * candidate_tiles, "task").groupBy("task")
+
+    asking = by_task(queries, _own_tile(query_tiles), _every_tile(candidate_tiles))
+    offered = by_task(candidates, _every_tile(query_tiles), _own_tile(candidate_tiles))
+    found = asking.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tile_counts(n_queries: int, n_candidates: int, tile_rows: int, cores: int) -> tuple[int, int]:
+    """The tiles of each side: as few as fit, and then more of the larger ones until every core has a pair."""
+    query_tiles, candidate_tiles = (max(1, ceil(rows / tile_rows)) for rows in (n_queries, n_candidates))
+    while query_tiles * candidate_tiles < min(cores, n_queries * n_candidates / _PAIRS_PER_STEP):
+        if n_queries / query_tiles > n_candidates / candidate_tiles:
+            query_tiles += 1
+        else:
+            candidate_tiles += 1
+    return query_tiles, candidate_tiles
+
+
 def _own_tile(tiles: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
 

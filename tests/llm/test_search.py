@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.llm.search import quantize, top_k
+from meterloom.llm.search import quantize, tile_counts, top_k
 from tests.llm.support import clashing, embeddings
 from tests.support import rows
 
@@ -19,7 +19,9 @@ def brute_force(vectors, query_ids, k):
         yield from ((query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, start=1))
 
 
-@pytest.mark.parametrize("magnitude, options", [(1, {}), (1, {"tile_rows": 70, "block_dimensions": 5}), (10**6, {})])
+@pytest.mark.parametrize(
+    "magnitude, options", [(1, {}), (1, {"tile_components": 70 * 25, "block_dimensions": 5}), (10**6, {})]
+)
 def test_the_best_are_found_with_ties_to_the_smaller_id(spark, magnitude, options):
     vectors = np.random.default_rng(0).normal(size=(600, 24)) * np.geomspace(1, 0.05, 24) * magnitude
     vectors[::3] = vectors[0]
@@ -36,6 +38,18 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     assert rows(top_k(vectors.where("vec_id = 1"), vectors, 1, exclude_own_id=False)) == [(1, 1, 1, 65_537)]
 
 
+def test_tiles_are_as_few_as_memory_and_idle_cores_allow():
+    assert tile_counts(60_000, 3_000_000, tile_rows=65_536, cores=6) == (1, 46)
+    assert tile_counts(60_000, 3_000_000, tile_rows=65_536, cores=5_000) == (10, 500)
+    assert tile_counts(10, 500, tile_rows=65_536, cores=5_000) == tile_counts(0, 0, 1, 8) == (1, 1)
+
+
+def test_each_side_is_shuffled_once_before_the_ranking(spark):
+    vectors = quantize(embeddings(spark, np.eye(8).tolist()))
+    found = top_k(vectors, vectors, 1, tile_components=64)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
 def test_an_empty_side_gives_no_rows(spark):
     none, one = quantize(embeddings(spark, [])), quantize(embeddings(spark, [[1.0]]))
     assert rows(top_k(none, one, 5)) == rows(top_k(one, none, 5)) == rows(top_k(one, one, 5)) == []
