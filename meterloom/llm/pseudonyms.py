@@ -38,20 +38,48 @@ class Format:
     pseudonym: Callable[[Column, Column], Column]
 
 
+def _luhn_sum(digits: Column) -> Column:
+    weighted = F.transform(F.reverse(digits.cast("array<int>")), lambda digit, place: digit * (1 + place % 2))
+    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
+
+
+def _is_card(value: Column) -> Column:
+    return value.rlike("^[2-9]") & (_luhn_sum(_digits_of(value)) % 10 == 0)
+
+
 def _card(value: Column, key: Column) -> Column:
     """Keeps the first digit, which tells the network, and a valid Luhn sum."""
 
-    def luhn_sum(digits: Column) -> Column:
-        weighted = F.transform(F.reverse(digits.cast("array<int>")), lambda digit, place: digit * (1 + place % 2))
-        return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
-
     def replaced(digits: Column) -> Column:
         return let(
             _decimal(F.slice(digits, 1, F.size(digits) - 1), F.lit(1), key),
-            lambda body: F.array_append(body, F.pmod(-luhn_sum(F.array_append(body, "0")), F.lit(10)).cast("string")),
+            lambda body: F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, "0")), F.lit(10)).cast("string")),
         )
 
-    return F.when(luhn_sum(_digits_of(value)) % 10 == 0, rewrite_matches(value, _DIGIT, replaced))
+    return F.when(_is_card(value), rewrite_matches(value, _DIGIT, replaced))
+
+
+def _cards_among_groups(value: Column, key: Column) -> Column:
+    """Replaces the cards in a longer run of four-digit groups. Of two valid ones that overlap, the first counts."""
+
+    def replaced(groups: Column) -> Column:
+        def four_from(place: Column) -> Column:
+            return F.concat(*(F.get(groups, place + step) for step in range(4)))
+
+        def written(roles: Column, cards: Column, place: Column) -> Column:
+            part = F.substr(F.get(cards, place - roles[place]), 4 * roles[place] + 1, F.lit(4))
+            return F.coalesce(part, groups[place])
+
+        def by_role(roles: Column) -> Column:
+            cards = F.transform(roles, lambda role, place: F.when(role == 0, _card(four_from(place), key)))
+            return let(cards, lambda new: F.transform(groups, lambda _, place: written(roles, new, place)))
+
+        # A group's role is its place within a card, or null outside any.
+        marks = F.transform(groups, lambda _, place: F.when(_is_card(four_from(place)), "c").otherwise("x"))
+        roles = F.split(F.regexp_replace(F.array_join(marks, ""), "c...", "0123"), "")
+        return let(F.transform(roles, lambda role: role.try_cast("int")), by_role)
+
+    return rewrite_matches(value, _DIGIT + "+", replaced)
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -178,6 +206,24 @@ def _digits_of(value: Column) -> Column:
 _MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS) + ")"
 _NAME_SIGN = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
 
+# The countries whose IBANs end in a full group of four, by their length. Nothing else tells where these end.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN = "|".join(
+    [
+        *(rf"(?:{codes})\d\d(?: [0-9A-Z]{{4}}){{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_IBANS.items()),
+        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7} \d{1,4})",
+    ]
+)
+
+# A run of groups leaves its last one to a date or an e-mail address that begins with it.
+_RUN_OF_GROUPS = rf"[2-9]\d{{3}}(?:[ -]\d{{4}}){{4,}}{_END}(?![-./]\d\d?[-./]\d|\S{{0,255}}@)"
+
 # Where two formats match at one place, the earlier counts.
 FORMATS = (
     Format(
@@ -185,7 +231,8 @@ FORMATS = (
         rf"(?<![{_NAME_SIGN}])[{_NAME_SIGN}][{_NAME_SIGN}._%+-]{{0,255}}+@[{_NAME_SIGN}.-]{{1,255}}\.[A-Za-z]{{2,24}}",
         _email,
     ),
-    Format("iban", rf"[A-Z]{{2}}\d\d(?:[0-9A-Z]{{11,30}}|(?: [0-9A-Z]{{4}}){{2,7}}(?: \d{{1,4}})){_END}", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}", _iban),
+    Format("card", _RUN_OF_GROUPS, _cards_among_groups),
     Format("card", rf"[2-9]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
     Format("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security),
     Format("ip", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.\d){_END}", _ip_address),

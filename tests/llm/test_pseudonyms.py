@@ -17,7 +17,7 @@ from tests.support import rows
 CARDS = ["4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111", "3782 822463 10005"]
 PHONES = ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "1.202.555.0143", "+44 20 7946 0958"]
 IPS = ["192.0.2.44", "203.0.113.255", "010.00.2.099"]
-IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"]
 EMAILS = ["jo.doe+7@mail.example.com", "JO.DOE+7@MAIL.EXAMPLE.COM", "zoé_9@example.org"]
 SSN = "123-45-6789"
 DATES = {
@@ -32,14 +32,25 @@ VALID = [*CARDS, *PHONES, *IPS, *IBANS, *EMAILS, SSN, *DATES]
 LOOK_ALIKES = [
     *("4111111111111112", "x4111111111111111", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "666-12-3456", "2023-02-29"),
     *("1899-12-31", "13/13/2020", "DE88370400440532013000", "version 2.0, 3 May", "1700000000000", "@home", "+1 2"),
+    "4111 1111 1111 1112 1111",
 ]
 IN_CONTEXT = [f"{LONG_TEXT} ({'), ('.join(VALID)}).", "on 1987-03-25T10:00"]
+SIDE_BY_SIDE = [
+    ("2024", CARDS[2]),
+    (CARDS[2], "2024"),
+    ("2024", CARDS[1], CARDS[2], "1987-03-25"),
+    (CARDS[2], "1987-03-25"),
+    ("2001" + " 1000" * 50_000, CARDS[2]),
+    (IBANS[3], "100 EUR"),
+    (IBANS[3], "1987-03-25"),
+    (IBANS[3], CARDS[2]),
+]
 
 
 @pytest.fixture(scope="module")
 def new(spark):
     """What each text becomes."""
-    texts = [*VALID, *LOOK_ALIKES, *ODD_TEXTS, *IN_CONTEXT]
+    texts = [*VALID, *LOOK_ALIKES, *ODD_TEXTS, *IN_CONTEXT, *map(" ".join, SIDE_BY_SIDE)]
     return dict(zip(texts, (text for _, text in rows(pseudonymize(documents(spark, texts), "test key")))))
 
 
@@ -84,6 +95,11 @@ def test_values_are_found_anywhere_in_a_very_long_text(new):
     assert new[IN_CONTEXT[1]] == f"on {new['1987-03-25']}T10:00"
 
 
+@pytest.mark.parametrize("parts", SIDE_BY_SIDE)
+def test_a_number_next_to_a_value_does_not_hide_it(new, parts):
+    assert new[" ".join(parts)] == " ".join(new.get(part, part) for part in parts)
+
+
 def test_the_network_is_a_permutation_that_depends_on_its_key(spark):
     number = F.col("id")
     value = F.array(number % 7, F.floor(number / 7) % 10, F.floor(number / 70))
