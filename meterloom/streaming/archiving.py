@@ -15,6 +15,7 @@ from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sources.replay import unordered_topic
 from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.set_aside import SetAside
 
 HOURLY_COUNT = Layout(
     "HourlyCount",
@@ -30,16 +31,12 @@ def start_archive(messages: DataFrame, runner: Runner) -> StreamingQuery:
 
     Each batch's ``ParseErrors`` shows in the query's progress, and the running total is reported.
     """
-    archive, rejects = runner.outputs.table(METERED_EVENT), runner.outputs.table(REJECTED_LINE)
-    errors_so_far = rejects.read().count() if rejects.loads() else 0
+    archive, rejects = runner.outputs.table(METERED_EVENT), SetAside(runner, REJECTED_LINE, PARSE_ERRORS)
 
     def write(parsed: DataFrame, batch: Batch) -> None:
-        nonlocal errors_so_far
         with cached(parsed):
             archive.append(parsing.valid(parsed), batch.label)
-            if not rejects.find(batch.label):
-                errors_so_far += rejects.read(rejects.append(parsing.rejected(parsed), batch.label)).count()
-        runner.report(PARSE_ERRORS, errors_so_far)
+            rejects.add(parsing.rejected(parsed), batch)
 
     parsed = parsing.parse_messages(messages).observe("parsing", F.count("reject_reason").alias(PARSE_ERRORS))
     # A valid line is not written anywhere, so it need not take room in the cached batch.

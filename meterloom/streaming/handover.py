@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions import id_lists
+from meterloom.metrics import LATE_EVENTS, PARSE_ERRORS
 from meterloom.operators.billing import billable_events, billing_records, is_late, usable_events, window_start
-from meterloom.operators.parsing import valid_events
-from meterloom.plans.ingestion import quarantine
+from meterloom.operators.parsing import parse_messages, rejected, valid_events
 from meterloom.policy import STANDARD, BillingPolicy
 from meterloom.session import cached
-from meterloom.sinks.layouts import METERED_EVENT
+from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE
 from meterloom.sinks.outputs import Outputs
 from meterloom.sinks.seen_events import SeenEvents
 from meterloom.sources.deliveries import table_deliveries
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming.runner import Batch, Runner, await_all
+from meterloom.streaming.set_aside import SetAside
 from meterloom.streaming.windows import LATE_EVENT
 
 _HISTORY = "HistoryEvent"
@@ -33,17 +34,18 @@ def start_handover(messages: DataFrame, runner: Runner, policy: BillingPolicy =
     """Do the service's work on the messages that are not in the history.
 
     Each batch's events are added to their stored records. History is thus never overwritten, and no window
-    has any state to keep.
+    has any state to keep. Malformed lines and late events are set aside, and their running totals reported.
     """
     outputs = runner.outputs
     history, store = SeenEvents(outputs, _HISTORY), outputs.billing_store()
+    rejects, late = SetAside(runner, REJECTED_LINE, PARSE_ERRORS), SetAside(runner, LATE_EVENT, LATE_EVENTS)
 
     def write(batch_messages: DataFrame, batch: Batch) -> None:
-        quarantine(batch_messages, outputs, batch.label)
+        rejects.add(rejected(parse_messages(batch_messages)), batch)
         with cached(valid_events(batch_messages).drop("line")) as events, cached(history.unseen(events)) as new:
             billable = billable_events(new, policy)
             outputs.table(METERED_EVENT).append(new, batch.label)
-            outputs.table(LATE_EVENT).append(billable.where(is_late()).select("*", window_start()), batch.label)
+            late.add(billable.where(is_late()).select("*", window_start()), batch)
             store.add(billing_records(billable.where(~is_late()), policy), batch.label)
 
     return runner.start("handover", messages, write, policy=policy)

@@ -26,6 +26,7 @@ from meterloom.session import cached, share_package
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, Sink
+from meterloom.streaming.set_aside import SetAside
 
 # The events that the billing store lacks. Streams that fill other tables keep their own beside those.
 LATE_EVENT = Layout(
@@ -73,11 +74,9 @@ class WindowedStream:
         self, messages: DataFrame, runner: Runner, results_of: Callable[[DataFrame], DataFrame], sink: Sink
     ) -> StreamingQuery:
         """Hand ``sink`` each batch's results, if any, of the events in time, which expire at their deadline."""
-        late = runner.outputs.table(replace(LATE_EVENT, suffix=self.late_prefix + LATE_EVENT.suffix))
-        late_so_far = late.read().count() if late.loads() else 0
+        late = SetAside(runner, replace(LATE_EVENT, suffix=self.late_prefix + LATE_EVENT.suffix), LATE_EVENTS)
 
         def write(rows: DataFrame, batch: Batch) -> None:
-            nonlocal late_so_far
             # An aggregation still takes events in the batch that releases their window.
             released_ms = clock.ms_of(batch.watermark(batches_ago=0 if self.has_state_function else 1))
             is_result, is_missed = F.col("result").isNotNull(), is_late() | (F.col("deadline_ms") <= released_ms)
@@ -85,10 +84,7 @@ class WindowedStream:
                 n_results, n_missed = kept.agg(F.count_if(is_result), F.count_if(~is_result)).first()
                 if n_results:
                     sink(kept.where(is_result).select("result.*"), batch)
-                if n_missed and not late.find(batch.label):
-                    late.append(kept.where(~is_result), batch.label)
-                    late_so_far += n_missed
-            runner.report(LATE_EVENTS, late_so_far)
+                late.add(kept.where(~is_result), batch, n_missed)
 
         clocked = self._billable(clock.with_clock(messages, F.col("clock_ms"), runner.disorder))
         results = results_of(clock.expiring_at(clocked.where(~is_late()), F.col("deadline_ms")))

@@ -3,17 +3,19 @@
 from dataclasses import astuple, replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from meterloom.errors import InvalidOption
+from meterloom.metrics import LATE_EVENTS, PARSE_ERRORS
 from meterloom.plans.invoices import invoice_store, monthly_invoice_lines
 from meterloom.plans.store import repair_from_archive
 from meterloom.policy import MONTHLY, STANDARD
 from meterloom.sinks.publishing import publish
-from meterloom.streaming.handover import backfill_to_live_handover
+from meterloom.streaming.handover import backfill_to_live_handover, start_handover
 from meterloom.streaming.invoicing import start_invoicing
 from meterloom.streaming.lateness import settle_late_events
 from meterloom.streaming.runner import await_all
-from meterloom.streaming.service import start_service
+from meterloom.streaming.service import start_service, stopping_after
 from tests.support import event, message, ms, rows, write_tables
 
 
@@ -60,6 +62,17 @@ def test_a_handover_keeps_history_and_charges_the_overlap_once(spark, runner, tm
     assert rows(repair_from_archive(runner.outputs), "ids") == [("before,late,new,new,overlap",)]
 
 
+def test_a_handover_reports_running_totals_across_a_stop(topic, runner):
+    for _ in range(3):
+        topic.publish(message("cut short", "10:20"), message(event("late", "10:00"), "10:20"))
+    totals = {PARSE_ERRORS: [], LATE_EVENTS: []}
+    runner = replace(runner, report=lambda counter, total: totals[counter].append(total))
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        await_all(start_handover(topic.stream(), stopping_after(runner, batch_number=1)))
+    await_all(start_handover(topic.stream(), runner))
+    assert totals == {PARSE_ERRORS: [1, 2, 2, 3], LATE_EVENTS: [1, 2, 2, 3]}
+
+
 def test_names_need_an_existing_namespace(outputs):
     with pytest.raises(InvalidOption, match="does not exist"):
         publish(outputs, "no_such_namespace")
