@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FEISTEL_ROUNDS = 10
+_WALK_STEPS = 128
 
 
 def permute(digits: Column, radices: Column, key: Column) -> Column:
@@ -32,6 +33,21 @@ def permute(digits: Column, radices: Column, key: Column) -> Column:
     return let(radices, lambda bounds: F.aggregate(turns, start, lambda state, turn: shift_half(state, bounds, turn)))
 
 
+def cycle_walk(value: Column, step: Callable[[Column], Column], class_of: Callable[[Column], Column]) -> Column:
+    """Repeat the permutation ``step`` until it is back in the class of ``value``, which permutes each class by itself.
+
+    For a class that holds a third of all values, the chance that a walk does not get back is below 1e-22.
+    """
+
+    def walked(home: Column) -> Column:
+        def onward(state: Column, taken: Column) -> Column:
+            return F.when((taken > 0) & (class_of(state) == home), state).otherwise(step(state))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_WALK_STEPS - 1)), value, onward)
+
+    return let(class_of(value), walked)
+
+
 def rewrite_matches(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
     """Replace all matches of a pattern at once: ``rewrite`` maps their array to that of their replacements."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.errors import InvalidOption
-from meterloom.llm.feistel import let, permute, rewrite_matches
+from meterloom.llm.feistel import cycle_walk, let, permute, rewrite_matches
 
 KEY_SETTING = "spark.meterloom.pseudonyms.secret"
 
@@ -161,13 +161,23 @@ def _email(value: Column, key: Column) -> Column:
 
 
 def _date(order: str, value: Column, key: Column) -> Column:
-    """Keeps the order of year, month and day, and writes the month as a number or a name as it was."""
+    """Keeps the order of year, month and day, and writes the month as a number or a name as it was.
+
+    A day above 12 stays above 12, since nothing else tells a day-first date from a month-first one.
+    """
+    spans, span = _DAY_RADICES
+
+    def moved(date: Column) -> Column:
+        days = F.datediff(date, F.lit(_FIRST_DAY))
+        return let(
+            permute(F.array(F.floor(days / span), days % span), F.lit([spans, span]), key),
+            lambda ranks: F.date_add(F.lit(_FIRST_DAY), (ranks[0] * span + ranks[1]).cast("int")),
+        )
 
     def replaced(parts: Column) -> Column:
         year, month, day = (parts[order.index(field)] for field in "ymd")
         named = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.left(month, F.lit(3)))
         date = F.concat_ws("-", year, F.when(named > 0, named.cast("string")).otherwise(month), day).try_cast("date")
-        days, (spans, span) = F.datediff(date, F.lit(_FIRST_DAY)), _DAY_RADICES
 
         def written(new: Column) -> Column:
             name = F.left(F.element_at(F.lit(_MONTHS), F.month(new)), F.when(month.isin(_MONTHS), 9).otherwise(3))
@@ -179,11 +189,8 @@ def _date(order: str, value: Column, key: Column) -> Column:
             }
             return F.array(*(fields[field] for field in order))
 
-        moved = let(
-            permute(F.array(F.floor(days / span), days % span), F.lit([spans, span]), key),
-            lambda ranks: F.date_add(F.lit(_FIRST_DAY), (ranks[0] * span + ranks[1]).cast("int")),
-        )
-        return F.when(days.between(0, spans * span - 1), let(moved, written))
+        in_range = F.datediff(date, F.lit(_FIRST_DAY)).between(0, spans * span - 1)
+        return F.when(in_range, let(cycle_walk(date, moved, lambda some: F.day(some) > len(_MONTHS)), written))
 
     return rewrite_matches(value, "[0-9]+|[A-Za-z]+", replaced)
 
@@ -224,23 +231,35 @@ _IBAN = "|".join(
 # A run of groups leaves its last one to a date or an e-mail address that begins with it.
 _RUN_OF_GROUPS = rf"[2-9]\d{{3}}(?:[ -]\d{{4}}){{4,}}{_END}(?![-./]\d\d?[-./]\d|\S{{0,255}}@)"
 
+_EMAIL = rf"(?<![{_NAME_SIGN}])[{_NAME_SIGN}][{_NAME_SIGN}._%+-]{{0,255}}+@[{_NAME_SIGN}.-]{{1,255}}\.[A-Za-z]{{2,24}}"
+_CARD = rf"[2-9]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}"
+_SSN = rf"\d{{3}}-\d\d-\d{{4}}{_END}"
+_IP = rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.\d){_END}"
+_AMERICAN_PHONE = rf"(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_END}"
+_YEAR_FIRST = r"\d{4}(?:-\d\d-|/\d\d?/|\.\d\d\.)\d\d?(?!\d)"
+_DAY_FIRST = rf"\d\d?\.\d\d?\.\d{{4}}{_END}|\d\d? {_MONTH},? \d{{4}}{_END}"
+_MONTH_OR_DAY_FIRST = rf"\d\d?(?:/\d\d?/|-\d\d-)\d{{4}}{_END}|{_MONTH} \d\d?,? \d{{4}}{_END}"
+
+# An international number has 8 to 15 digits. After the eighth it ends at a space that another value follows.
+_NEXT_VALUE = "|".join(
+    [_EMAIL, rf"{_CARD}(?![ -]\d{{4}})", _SSN, _IP, _AMERICAN_PHONE, _YEAR_FIRST, _DAY_FIRST, _MONTH_OR_DAY_FIRST]
+)
+_PHONE_DIGIT = r"\)?[ .-]?\(?\d"
+_INTERNATIONAL_PHONE = rf"\+[1-9](?:{_PHONE_DIGIT}){{7}}(?:(?! (?:{_NEXT_VALUE})){_PHONE_DIGIT}){{0,7}}{_END}"
+
 # Where two formats match at one place, the earlier counts.
 FORMATS = (
-    Format(
-        "email",
-        rf"(?<![{_NAME_SIGN}])[{_NAME_SIGN}][{_NAME_SIGN}._%+-]{{0,255}}+@[{_NAME_SIGN}.-]{{1,255}}\.[A-Za-z]{{2,24}}",
-        _email,
-    ),
+    Format("email", _EMAIL, _email),
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}", _iban),
     Format("card", _RUN_OF_GROUPS, _cards_among_groups),
-    Format("card", rf"[2-9]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
-    Format("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security),
-    Format("ip", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.\d){_END}", _ip_address),
-    Format("phone", rf"(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_END}", _phone),
-    Format("phone", rf"\+[1-9](?:\)?[ .-]?\(?\d){{7,14}}{_END}", _phone),
-    Format("date", r"\d{4}(?:-\d\d-|/\d\d?/|\.\d\d\.)\d\d?(?!\d)", partial(_date, "ymd")),
-    Format("date", rf"\d\d?\.\d\d?\.\d{{4}}{_END}|\d\d? {_MONTH},? \d{{4}}{_END}", partial(_date, "dmy")),
-    Format("date", rf"\d\d?(?:/\d\d?/|-\d\d-)\d{{4}}{_END}|{_MONTH} \d\d?,? \d{{4}}{_END}", _month_or_day_first),
+    Format("card", _CARD, _card),
+    Format("ssn", _SSN, _social_security),
+    Format("ip", _IP, _ip_address),
+    Format("phone", _AMERICAN_PHONE, _phone),
+    Format("phone", _INTERNATIONAL_PHONE, _phone),
+    Format("date", _YEAR_FIRST, partial(_date, "ymd")),
+    Format("date", _DAY_FIRST, partial(_date, "dmy")),
+    Format("date", _MONTH_OR_DAY_FIRST, _month_or_day_first),
 )
 
 KINDS = frozenset(form.kind for form in FORMATS)

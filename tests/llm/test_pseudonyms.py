@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ from tests.llm.support import LONG_TEXT, ODD_TEXTS, clashing, documents
 from tests.support import rows
 
 CARDS = ["4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111", "3782 822463 10005"]
-PHONES = ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "1.202.555.0143", "+44 20 7946 0958"]
+INTERNATIONAL = ["+33 1 99 00 12 34", "+61 2 5550 4321", "+44 20 7946 0958"]
+PHONES = ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "1.202.555.0143", *INTERNATIONAL]
 IPS = ["192.0.2.44", "203.0.113.255", "010.00.2.099"]
 IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "BE68 5390 0754 7034"]
-EMAILS = ["jo.doe+7@mail.example.com", "JO.DOE+7@MAIL.EXAMPLE.COM", "zoé_9@example.org"]
+EMAILS = ["jo.doe+7@mail.example.com", "JO.DOE+7@MAIL.EXAMPLE.COM", "zoé_9@example.org", "7.jo@example.com"]
 SSN = "123-45-6789"
 DATES = {
     "1987-03-25": "%Y-%m-%d",
@@ -45,12 +46,13 @@ SIDE_BY_SIDE = [
     (IBANS[3], "1987-03-25"),
     (IBANS[3], CARDS[2]),
 ]
+AFTER_A_PHONE = [(phone, value) for phone in INTERNATIONAL for value in VALID]
 
 
 @pytest.fixture(scope="module")
 def new(spark):
     """What each text becomes."""
-    texts = [*VALID, *LOOK_ALIKES, *ODD_TEXTS, *IN_CONTEXT, *map(" ".join, SIDE_BY_SIDE)]
+    texts = [*VALID, *LOOK_ALIKES, *ODD_TEXTS, *IN_CONTEXT, *map(" ".join, SIDE_BY_SIDE + AFTER_A_PHONE)]
     return dict(zip(texts, (text for _, text in rows(pseudonymize(documents(spark, texts), "test key")))))
 
 
@@ -100,6 +102,19 @@ def test_a_number_next_to_a_value_does_not_hide_it(new, parts):
     assert new[" ".join(parts)] == " ".join(new.get(part, part) for part in parts)
 
 
+def test_a_phone_number_takes_no_digits_from_the_next_value(new):
+    assert not [parts for parts in AFTER_A_PHONE if new[" ".join(parts)] != " ".join(map(new.get, parts))]
+
+
+def test_day_first_and_month_first_dates_never_share_a_pseudonym(spark):
+    days = [date(2000, 1, 1) + timedelta(offset) for offset in range(4 * 365 + 1)]
+    texts = [f"{day:%m/%d/%Y}" for day in days] + [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    moved = [text for _, text in rows(pseudonymize(documents(spark, texts), "test key", kinds=["date"]))]
+    assert len(set(moved)) == len(texts)
+    assert [int(text[:2]) > 12 for text in moved] == [int(text[:2]) > 12 for text in texts]
+    assert sum(map(str.__eq__, texts, moved)) < 5
+
+
 def test_the_network_is_a_permutation_that_depends_on_its_key(spark):
     number = F.col("id")
     value = F.array(number % 7, F.floor(number / 7) % 10, F.floor(number / 70))
