@@ -114,7 +114,8 @@ class RangeJoin:
     def dealt(self, nodes: DataFrame, cells: Broadcast) -> DataFrame:
         """The rows of each ``task``, sorted: the nodes it holds, by the cell they are ``held_in``, then visitors.
 
-        Of a block's tasks, just one compares an arrival with the held nodes; there it ``asks``.
+        Of a block's tasks, just one compares an arrival with the held nodes; there it ``asks``. A held node meets
+        only those before it, so all these tasks must agree on the order: within a cell it is by ascending ``node``.
         """
         spark, known = nodes.sparkSession, cells.value
         fewest = ceil(known.sizes.sum() / self._most_rows(known))
@@ -136,7 +137,7 @@ class RangeJoin:
             *("node", "copies", "home", "vector"),
         )
         # The work of a task is far greater than its bytes suggest, so Spark must not merge tasks by their size.
-        return sent.repartitionById(int(tasks.sum()), "task").sortWithinPartitions("task", F.desc("held_in"))
+        return sent.repartitionById(int(tasks.sum()), "task").sortWithinPartitions("task", F.desc("held_in"), "node")
 
     def _links(self, nodes: DataFrame) -> DataFrame:
         spark = nodes.sparkSession

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.llm.cells import Cells
+from meterloom.llm.cells import ROWS_PER_STEP, Cells
 from meterloom.llm.links import Nodes, merged, summarize
 from meterloom.llm.range_join import RangeJoin
 from meterloom.llm.workers import prepare_workers
+from meterloom.session import materialize
 from meterloom.settings import HEAVY_GROUP_ROWS
 from tests.llm.support import clashing, components_of, embeddings
 from tests.support import rows
@@ -47,6 +48,22 @@ def test_no_link_is_lost_at_a_border_or_in_a_crowd(spark, tune, dimensions, join
     assert rows(join.components(embeddings(spark, vectors.tolist()))) == brute_force(vectors, join.threshold)
 
 
+def test_tasks_that_share_a_block_find_each_link_once_in_any_order_of_arrival(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    vectors, join = np.random.default_rng(0).normal(size=(4_800, 8)), RangeJoin(cell_rows=800)
+    _, held = task_sizes(spark, vectors, join)
+    assert held.sum() > len(vectors) and join.cell_rows > ROWS_PER_STEP
+    table = embeddings(spark, vectors.tolist())
+    deal = type(table).repartitionById
+
+    def deal_scrambled(sent, *partitioning):
+        # Executors read their own shuffle files first, so each task may get the same rows in another order.
+        return deal(materialize(sent.orderBy(F.xxhash64("task", "node"))), *partitioning)
+
+    monkeypatch.setattr(type(table), "repartitionById", deal_scrambled)
+    assert rows(join.components(table)) == brute_force(vectors, join.threshold)
+
+
 def test_vectors_in_single_precision_are_decided_in_double(spark):
     angles = math.acos(0.9) + np.linspace(-3e-7, 3e-7, 40)
     vectors = np.float32([[1, 0], *zip(np.cos(angles), np.sin(angles))]).astype(float)
