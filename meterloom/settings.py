@@ -30,4 +30,5 @@ REPLAY_MIN_BATCHES = Setting("spark.meterloom.replay.minBatches", 2)
 MAX_SALTS = Setting("spark.meterloom.maxSalts", 1_024)
 
 # A stream cannot know which records will grow heavy, so it deals every record's events over up to this many shards.
+# Panes and the feed deal the records of a window over as many bundles of state.
 RECORD_SHARDS = Setting("spark.meterloom.recordShards", 64)

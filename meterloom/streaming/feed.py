@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterloom.functions import epoch
 from meterloom.operators.billing import window_start
@@ -23,7 +23,7 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import Window, WindowedStream, with_state
+from meterloom.streaming.windows import RecordState, Window, WindowedStream, with_state
 
 # How often the feed looks for totals that are due, at least, within one firing delay.
 _LOOKS_PER_DELAY = 24
@@ -36,8 +36,6 @@ FEED = Layout(
     ),
 )
 
-_STATE = "revision int, event_count bigint, is_corrected boolean, due_ms bigint"
-
 
 def start_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
     """Start the feed, with batches frequent enough that a total is published soon after it is due."""
@@ -51,7 +49,6 @@ def start_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STAN
             detail=after_window,
             function=partial(publish_when_due, delay_ms=delay_ms),
             output="revision int, kind string, event_count bigint, due_ms bigint, published_ms bigint",
-            state=_STATE,
             timeout=GroupStateTimeout.ProcessingTimeTimeout,
         )
 
@@ -82,7 +79,7 @@ def live_billing_feed(
     return runner.outputs.table(FEED).read()
 
 
-def publish_when_due(window: Window, arrivals: Counter, state: GroupState, delay_ms: int) -> Iterator[dict]:
+def publish_when_due(window: Window, arrivals: Counter, state: RecordState, delay_ms: int) -> Iterator[dict]:
     """Add a record's arrivals to its total, publish that if it is due, and set its timer for what comes next.
 
     The arrivals are counted by whether they were published after the window's end.

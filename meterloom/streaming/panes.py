@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterloom.functions import epoch
 from meterloom.operators.billing import window_start
@@ -23,7 +23,7 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import Window, WindowedStream, with_state
+from meterloom.streaming.windows import RecordState, Window, WindowedStream, with_state
 
 _PANE_FIELDS = "pane_index int, fired_ms bigint, timing string, event_count bigint"
 PANE = Layout(
@@ -34,9 +34,6 @@ PANE = Layout(
     ),
 )
 
-# The number of panes fired, then the times and totals of the last of them and of those that wait.
-_STATE = "fired int, times array<bigint>, totals array<bigint>"
-
 
 def start_panes(messages: DataFrame, runner: Runner, policy: BillingPolicy = STANDARD) -> StreamingQuery:
     """Append each pane to the pane log once the stream's message time has reached its firing time."""
@@ -49,7 +46,6 @@ def start_panes(messages: DataFrame, runner: Runner, policy: BillingPolicy = STA
             detail=F.col("message_ms"),
             function=partial(_fire, delay_ms=delay_ms),
             output=_PANE_FIELDS,
-            state=_STATE,
             timeout=GroupStateTimeout.EventTimeTimeout,
         )
 
@@ -67,10 +63,11 @@ def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | No
     return runner.outputs.table(PANE).read()
 
 
-def _fire(window: Window, arrivals: Counter, state: GroupState, delay_ms: int) -> Iterator[dict]:
+def _fire(window: Window, arrivals: Counter, state: RecordState, delay_ms: int) -> Iterator[dict]:
     """Add a record's arrivals to its panes, emit those that are due, and set its timer for what comes next."""
     _, end_ms, deadline_ms = window
     clock_ms = clock.ms_of(state.getCurrentWatermarkMs())
+    # The number of panes fired, then the times and totals of the last of them and of those that wait.
     fired, times, totals = state.getOption or (0, [-(2**63)], [0])
     times, totals = list(times), list(totals)
 

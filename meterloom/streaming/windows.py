@@ -5,8 +5,9 @@ way it is written to a table of late events in the very batch that passes it ove
 """
 
 import json
-from collections import Counter
-from collections.abc import Callable, Iterator
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -15,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from meterloom.functions import epoch
 from meterloom.metrics import LATE_EVENTS
 from meterloom.operators.billing import billable_events, is_late, window_start
 from meterloom.operators.parsing import valid_events
 from meterloom.policy import BillingPolicy
 from meterloom.schemas import CHARGE_KEY
 from meterloom.session import cached, share_package
+from meterloom.settings import RECORD_SHARDS
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, Sink
@@ -37,6 +40,9 @@ LATE_EVENT = Layout(
     ),
 )
 
+# Windows whose deadlines lie in one such period share their bundles, so a backlog of months makes few of them.
+_BUNDLE_PERIOD_MS = 6 * epoch.HOUR_MS
+
 
 class Window(NamedTuple):
     """The times of a record's window."""
@@ -46,8 +52,31 @@ class Window(NamedTuple):
     deadline_ms: int
 
 
+class RecordState:
+    """One record's part of its bundle's ``GroupState``. It holds values that JSON can, and the timer it asks for."""
+
+    def __init__(self, bundle: GroupState, value: Sequence | None) -> None:
+        self.getOption, self.timer = value, None
+        self.getCurrentWatermarkMs = bundle.getCurrentWatermarkMs
+        self.getCurrentProcessingTimeMs = bundle.getCurrentProcessingTimeMs
+
+    def update(self, value: Sequence) -> None:
+        """Keep a value for the record."""
+        self.getOption = value
+
+    def remove(self) -> None:
+        """Release the record."""
+        self.getOption = None
+
+    def setTimeoutTimestamp(self, ms: int) -> None:
+        """Ask to be called again by then at the latest."""
+        self.timer = ms
+
+    setTimeoutDuration = setTimeoutTimestamp
+
+
 # Takes a record's window, its new events counted by some detail, and its state. Gives the values of result rows.
-StateFunction = Callable[[Window, Counter, GroupState], Iterator[dict]]
+StateFunction = Callable[[Window, Counter, RecordState], Iterator[dict]]
 
 
 @dataclass(frozen=True)
@@ -97,16 +126,13 @@ class WindowedStream:
 
 
 def with_state(
-    events: DataFrame,
-    policy: BillingPolicy,
-    detail: Column,
-    function: StateFunction,
-    output: str,
-    state: str,
-    timeout: str,
+    events: DataFrame, policy: BillingPolicy, detail: Column, function: StateFunction, output: str, timeout: str
 ) -> DataFrame:
     """Run a function with Spark's keyed state and timers on each record that has new events or a timer due.
 
+    A key of that state costs milliseconds in Python, so records share one in bundles, by deadline and hash. A
+    bundle has the earliest timer of its records and calls them all, so the function may also be called early.
+
     Every task first counts its events per record and value of ``detail``, so a record with a third of all
     events does not bring them to one task. Results have the record's key and the ``output`` columns.
     """
@@ -114,23 +140,46 @@ def with_state(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.table(batch).group_by(["record", "detail"], use_threads=False).aggregate([([], "count_all")])
-            yield from counts.select(["record", "detail", "count_all"]).to_batches()
-
-    def call(key: tuple[str], frames: Iterator[pd.DataFrame], record_state: GroupState) -> Iterator[pd.DataFrame]:
-        arrivals = Counter()
-        for rows in () if record_state.hasTimedOut else frames:
-            for value, event_count in zip(rows["detail"].tolist(), rows["count_all"].tolist()):
-                arrivals[value] += event_count
-        if results := list(function(Window(*json.loads(key[0])["window"]), arrivals, record_state)):
-            yield pd.DataFrame({"result": [json.dumps(json.loads(key[0]) | result) for result in results]})
-
-    # Every column is converted anew for every record, so the key and the results each travel as one JSON text.
+            counts = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*batch.schema.names, "count_all"]).to_batches()
+
+    def call(_: tuple[int], frames: Iterator[pd.DataFrame], bundle: GroupState) -> Iterator[pd.DataFrame]:
+        held = json.loads(zlib.decompress(bundle.get[0])) if bundle.exists else {}
+        arrivals, no_arrivals = defaultdict(Counter), Counter()
+        for rows in () if bundle.hasTimedOut else frames:
+            for record, value, event_count in zip(*(rows[name].tolist() for name in ("record", "detail", "count_all"))):
+                arrivals[record][value] += event_count
+        kept, timers, results = {}, [], []
+        for record in held | arrivals:
+            key, state = json.loads(record), RecordState(bundle, held.get(record))
+            for result in function(Window(*key["window"]), arrivals.get(record, no_arrivals), state):
+                results.append(json.dumps(key | result))
+            if state.getOption is not None:
+                kept[record] = state.getOption
+            if state.timer is not None:
+                timers.append(state.timer)
+        if kept:
+            bundle.update((zlib.compress(json.dumps(kept).encode(), level=1),))
+        else:
+            bundle.remove()
+        if timers and timeout == GroupStateTimeout.EventTimeTimeout:
+            bundle.setTimeoutTimestamp(min(timers))
+        elif timers:
+            bundle.setTimeoutDuration(min(timers))
+        if results:
+            yield pd.DataFrame({"result": results})
+
     window = F.array("window_start_ms", policy.windows.end(F.col("window_start_ms")), "deadline_ms").alias("window")
-    keyed = events.select(F.to_json(F.struct(window, *CHARGE_KEY)).alias("record"), detail.alias("detail"))
+    shards = RECORD_SHARDS.of(events.sparkSession)
+    shard = F.pmod(F.xxhash64("window_start_ms", *CHARGE_KEY), shards)
+    keyed = events.select(
+        (F.floor(F.col("deadline_ms") / _BUNDLE_PERIOD_MS) * shards + shard).alias("bundle"),
+        F.to_json(F.struct(window, *CHARGE_KEY)).alias("record"),
+        detail.alias("detail"),
+    )
     counted = keyed.mapInArrow(count, keyed.withColumn("count_all", F.lit(0).cast("bigint")).schema)
-    called = counted.select("*", clock.never_expiring(like=events)).groupBy("record")
-    called = called.applyInPandasWithState(call, "result string", state, "append", timeout)
+    called = counted.select("*", clock.never_expiring(like=events)).groupBy("bundle")
+    called = called.applyInPandasWithState(call, "result string", "records binary", "append", timeout)
     schema = f"window array<bigint>, subscription_id string, event_name string, workflow_name string, {output}"
     results = called.select(F.inline(F.array(F.from_json("result", schema))))
     return results.withColumn("window_start_ms", F.col("window")[0]).drop("window")

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from meterloom.errors import InvalidOption
 from meterloom.policy import MONTHLY, STANDARD
 from meterloom.schemas import UNIT_PRICES
-from meterloom.settings import HEAVY_GROUP_ROWS, REPLAY_MIN_BATCHES
+from meterloom.settings import HEAVY_GROUP_ROWS, RECORD_SHARDS, REPLAY_MIN_BATCHES
 from meterloom.sinks.layouts import BILLING_RECORD, INVOICE_REVISION, METERED_EVENT
 from meterloom.sql_definitions import with_shared_views
 from meterloom.streaming import archiving, billing, clock, feed, invoicing, lateness, monitors, panes, service
@@ -279,6 +279,18 @@ def test_the_feed_publishes_two_minutes_after_the_first_unreported_event():
     assert feed.live_billing_feed.__defaults__[-1].firing_delay == timedelta(minutes=2)
 
 
+def test_the_feed_keeps_many_records_under_few_keys_of_state(topic, runner, tune):
+    tune(RECORD_SHARDS, 4)
+    counts = {f"s{number}": 1 + number % 3 for number in range(300)}
+    topic.publish(*(message(event("a", "10:00", subscription=name), "10:01") for name in Counter(counts).elements()))
+    policy = replace(STANDARD, firing_delay=timedelta(seconds=1))
+    stream = feed.start_feed(topic.stream(), runner, policy)
+    feed._stop_when_idle(stream, policy.firing_delay)
+    published = rows(runner.outputs.table(feed.FEED).read(), "subscription_id", "revision", "event_count")
+    assert published == sorted((name, 1, count) for name, count in counts.items())
+    assert max(state.numRowsTotal for progress in stream.recentProgress for state in progress.stateOperators) == 4
+
+
 def resumed(job, spark, data_dir, runner):
     """The result of a job that was stopped in its second batch and then run again."""
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
