@@ -212,6 +212,24 @@ def test_panes_fire_as_the_clock_reaches_them(topic, runner):
         assert rows(log.read(), *columns) == expected[:fired]
 
 
+def test_records_that_share_their_state_fire_and_expire_each_at_its_own_time(topic, runner, tune):
+    tune(RECORD_SHARDS, 1)
+    log, columns = runner.outputs.table(panes.PANE), ("fired_ms", "subscription_id", "pane_index", "event_count")
+    expected = [(ms("10:03"), "a", 0, 1), (ms("10:04"), "b", 0, 1), (ms("10:13"), "a", 1, 2), (ms("10:20"), "c", 0, 2)]
+    a, b, c = (event("id", at, subscription=name) for name, at in zip("abc", ["10:00", "10:00", "10:10"]))
+    script = [
+        ([message(a, "10:01"), message(b, "10:02"), message(NOISE, "10:03")], 1, 1),
+        ([message(NOISE, "10:04")], 2, 1),
+        ([message(a, "10:11"), message(c, "10:19"), message(c, "10:19"), message(NOISE, "10:19:59")], 3, 1),
+        ([message(NOISE, "10:20")], 4, 1),
+        ([message(b, "10:05"), message(NOISE, "10:30")], 4, 0),
+    ]
+    for batch, fired, keys_held in script:
+        topic.publish(*batch)
+        assert drain(panes.start_panes(topic.stream(), runner)) == keys_held
+        assert rows(log.read(), *columns) == expected[:fired]
+
+
 def pane_log(topic, runner, *columns):
     await_all(panes.start_panes(topic.stream(), runner))
     return rows(runner.outputs.table(panes.PANE).read(), *columns)
