@@ -5,13 +5,14 @@ scans and joins bring a group's rows together, so they first ask which groups ar
 only those along a wider route. Both routes give the same rows; the answer decides speed alone.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.settings import HEAVY_GROUP_ROWS
+from meterloom.settings import HEAVY_GROUP_ROWS, TASK_ROWS
 
 # Groups are known by their hash among this many slots, which bounds what is collected however many are heavy.
 # A light group that shares a slot with a heavy one merely takes the wider route too.
@@ -24,10 +25,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, with the slots of those key values that hold many rows."""
+    """Key columns, with the slots of those key values that hold many rows, and about how many all others hold."""
 
     keys: tuple[str, ...]
     heavy_slots: tuple[int, ...] = ()
+    light_rows: int = 0
 
     def is_heavy(self) -> Column:
         """Whether the row belongs to a heavy group; true for all of a group's rows or for none."""
@@ -40,13 +42,22 @@ class Grouping:
             return light(rows)
         return light(rows.where(~self.is_heavy())).unionByName(heavy(rows.where(self.is_heavy())))
 
+    def gather(self, light: DataFrame) -> DataFrame:
+        """Bring each light group together, in as many tasks as their rows need.
+
+        Spark would go by the compressed size of the shuffle, and never beyond the session's number of partitions.
+        """
+        if self.light_rows <= TASK_ROWS.of(light.sparkSession):
+            return light.repartition(*self.keys)
+        return light.repartition(tasks_for(light.sparkSession, self.light_rows), *self.keys)
+
     def in_levels(self, rows: DataFrame, step: Step) -> DataFrame:
         """Apply a step that groups several times over, always by these keys or by more.
 
         Where the first level hardly shrinks the rows, a shuffle per level is wasted. Light groups are
         therefore shuffled once beforehand, and only heavy ones keep the shuffles that spread them out.
         """
-        return self.route(rows, light=lambda light: step(light.repartition(*self.keys)), heavy=step)
+        return self.route(rows, light=lambda light: step(self.gather(light)), heavy=step)
 
 
 def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
@@ -54,13 +65,13 @@ def probe(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
     hits = min(heavy_rows, _PROBED_ROWS_PER_HEAVY_GROUP)
     probed = rows.sample(fraction=hits / heavy_rows, seed=0)
-    return _heavy(probed, keys, F.count("*"), at_least=hits)
+    return _heavy(probed, keys, F.count("*"), at_least=hits, scale=heavy_rows / hits)
 
 
 def probe_by_size(rows: DataFrame, keys: Sequence[str], group_size: Column) -> Grouping:
     """Find the heavy groups among rows that each tell how large their group is."""
-    heavy_rows = HEAVY_GROUP_ROWS.of(rows.sparkSession)
-    return _heavy(rows.where(group_size >= heavy_rows), keys, F.max(group_size), at_least=heavy_rows)
+    slot = F.when(group_size >= HEAVY_GROUP_ROWS.of(rows.sparkSession), F.expr(_slot(keys)))
+    return _grouping(keys, rows.groupBy(slot).count())
 
 
 def probe_by_total(rows: DataFrame, keys: Sequence[str], weight: Column) -> Grouping:
@@ -68,15 +79,28 @@ def probe_by_total(rows: DataFrame, keys: Sequence[str], weight: Column) -> Grou
     return _heavy(rows, keys, F.sum(weight), at_least=HEAVY_GROUP_ROWS.of(rows.sparkSession))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks in which so many rows keep to ``TASK_ROWS`` each, in whole waves of one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(row_count / TASK_ROWS.of(spark) / cores))
+
+
 def fan_out(rows: DataFrame) -> int:
     """The number of pieces for heavy groups: several per shuffle partition, so that hashing evens them out."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heavy(rows: DataFrame, keys: Sequence[str], weight: Column, at_least: int) -> Grouping:
-    weights = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(weight.alias("weight"))
-    slots = weights.where(F.col("weight") >= at_least).select(F.pmod("hash", F.lit(_SLOTS))).distinct()
-    return Grouping(tuple(keys), tuple(slot for (slot,) in slots.collect()))
+def _heavy(rows: DataFrame, keys: Sequence[str], weight: Column, at_least: int, scale: float = 1) -> Grouping:
+    weights = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(weight.alias("weight"), F.count("*").alias("rows"))
+    slot = F.when(F.col("weight") >= at_least, F.pmod("hash", F.lit(_SLOTS)))
+    return _grouping(keys, weights.groupBy(slot).agg(F.ceil(F.sum("rows") * scale)))
+
+
+def _grouping(keys: Sequence[str], rows_by_slot: DataFrame) -> Grouping:
+    """The grouping for a number of rows per heavy slot, those of light groups being under a null slot."""
+    counts = dict(rows_by_slot.collect())
+    light_rows = counts.pop(None, 0)
+    return Grouping(tuple(keys), tuple(counts), light_rows)
 
 
 def _slot(keys: Sequence[str]) -> str:

@@ -19,6 +19,7 @@ from meterloom.operators.billing import (
 )
 from meterloom.operators.joins import total_bytes
 from meterloom.operators.parsing import valid_events
+from meterloom.operators.skew import probe
 from meterloom.policy import STANDARD, BillingPolicy, FixedWindows
 from meterloom.schemas import CHARGE_KEY
 from meterloom.settings import MAX_BROADCAST_BYTES
@@ -70,21 +71,26 @@ def compare_window_lengths(
 ) -> DataFrame:
     """The number of records, and the most events and id bytes in one, under each window length.
 
-    Events are counted once into the longest slot that divides every length. Slots are then shuffled once,
-    by the shortest span that every length divides, so that all lengths are summed where the slots lie.
+    Events are shuffled once, by the shortest span that every length divides. There they are counted into the
+    longest slot that divides every length, and all lengths are summed from the slots.
     """
     slot_policy = replace(policy, windows=FixedWindows(timedelta(minutes=math.gcd(*minutes))))
-    start, length = F.col("window_start_ms"), F.col("window_minutes")
-    records = (
-        billable_events(events, slot_policy)
-        .groupBy(*CHARGE_KEY, "window_start_ms")
-        .agg(F.count("*").alias("event_count"), F.sum(F.octet_length("id")).alias("id_bytes"))
-        .withColumn("span", epoch.floor_to(start, math.lcm(*minutes) * epoch.MINUTE_MS))
-        .repartition(*CHARGE_KEY, "span")
-        .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
-        .groupBy(*CHARGE_KEY, "span", length, epoch.floor_to(start, length.cast("bigint") * epoch.MINUTE_MS))
-        .agg(F.sum("event_count").alias("event_count"), F.sum("id_bytes").alias("id_bytes"))
-    )
+    start, length, span_key = F.col("window_start_ms"), F.col("window_minutes"), (*CHARGE_KEY, "span")
+
+    def records_of(slotted: DataFrame) -> DataFrame:
+        return (
+            slotted.groupBy(*span_key, start)
+            .agg(F.count("*").alias("event_count"), F.sum("id_bytes").alias("id_bytes"))
+            .withColumn("window_minutes", F.explode(F.lit(list(minutes))))
+            .withColumn("window_start_ms", epoch.floor_to(start, length.cast("bigint") * epoch.MINUTE_MS))
+            .groupBy(*span_key, length, start)
+            .agg(F.sum("event_count").alias("event_count"), F.sum("id_bytes").alias("id_bytes"))
+        )
+
+    span = epoch.floor_to(start, math.lcm(*minutes) * epoch.MINUTE_MS).alias("span")
+    id_bytes = F.octet_length("id").alias("id_bytes")
+    billable = billable_events(events, slot_policy).select(*CHARGE_KEY, span, start, id_bytes)
+    records = probe(billable, span_key).in_levels(billable, records_of)
 
     def totals(choice: int) -> list[Column]:
         event_count = F.when(length == choice, F.col("event_count"))

@@ -20,6 +20,9 @@ class Setting:
 # The number of rows from which a group is split over several tasks.
 HEAVY_GROUP_ROWS = Setting("spark.meterloom.heavyGroupRows", 250_000)
 
+# About how many rows one task is given where it holds them all, to group or sort them several times over.
+TASK_ROWS = Setting("spark.meterloom.taskRows", 250_000)
+
 # The measured size up to which a lookup table is broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.meterloom.maxBroadcastBytes", 64 * 1024 * 1024)
 

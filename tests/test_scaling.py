@@ -19,7 +19,7 @@ from meterloom.operators.pricing import prices_of
 from meterloom.operators.skew import probe
 from meterloom.plans import archive_audit, ingestion, runs, spend, store_audit, what_if
 from meterloom.policy import STANDARD
-from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES
+from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from meterloom.sources import datasets
 from tests.support import event, events_frame, frame, rows
 
@@ -139,6 +139,24 @@ def test_reports_with_totals_scan_the_events_once(spark, awkward_dir, capsys, jo
     assert len(re.findall(r"FileScan parquet \[[^]]*timestamp_ms", final_plan(job(spark, awkward_dir), capsys))) == 1
 
 
+@pytest.fixture
+def many_groups(spark, tune):
+    """1,200 events of as many subscriptions, and room for 100 rows in a task."""
+    tune(HEAVY_GROUP_ROWS, 25)
+    tune(TASK_ROWS, 100)
+    return events_frame(spark, *(event("id", "10:00", subscription=f"s{number}") for number in range(1_200)))
+
+
+def gathering_tasks(result, capsys):
+    return [int(tasks) for tasks in re.findall(r"hashpartitioning\(.*, (\d+)\), ", final_plan(result, capsys))]
+
+
+def test_window_lengths_are_compared_in_as_many_tasks_as_the_events_need(many_groups, capsys):
+    sizes = what_if.compare_window_lengths(many_groups)
+    assert gathering_tasks(sizes, capsys) == [12]
+    assert rows(sizes) == [(minutes, 1_200, 1, 2, 1_200 * 1050.0) for minutes in what_if.WINDOW_CHOICES]
+
+
 class ClusterSession:
     """Stands in for a session on a cluster, with the given settings."""
 
