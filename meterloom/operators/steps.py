@@ -47,10 +47,11 @@ def pair_steps(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
 
     def pair_light(light: DataFrame) -> DataFrame:
         # This one shuffle serves for removing repeats, numbering and pairing.
-        return pair(numbering.whole(light.repartition(*STEP_KEY).distinct(), STEP_KEY))
+        return pair(numbering.whole(grouping.gather(light).distinct(), STEP_KEY))
 
     def pair_heavy(heavy: DataFrame) -> DataFrame:
         return pair(numbering.by_block(heavy.distinct(), STEP_KEY).repartition(fan_out(heavy), *STEP_KEY, pair_no))
 
     marked = step_events(usable_events(events).where(in_a_run()), steps).select(*STEP_KEY, *numbering.order)
-    return probe(marked, STEP_KEY).route(marked, pair_light, pair_heavy)
+    grouping = probe(marked, STEP_KEY)
+    return grouping.route(marked, pair_light, pair_heavy)

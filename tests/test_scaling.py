@@ -17,6 +17,7 @@ from meterloom.operators.joins import salted_join
 from meterloom.operators.ordered import Scan, ordered_blocks
 from meterloom.operators.pricing import prices_of
 from meterloom.operators.skew import probe
+from meterloom.operators.steps import pair_steps
 from meterloom.plans import archive_audit, ingestion, runs, spend, store_audit, what_if
 from meterloom.policy import STANDARD
 from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
@@ -157,6 +158,12 @@ def test_window_lengths_are_compared_in_as_many_tasks_as_the_events_need(many_gr
     assert rows(sizes) == [(minutes, 1_200, 1, 2, 1_200 * 1050.0) for minutes in what_if.WINDOW_CHOICES]
 
 
+def test_steps_are_paired_in_as_many_tasks_as_the_events_need(many_groups, capsys):
+    pairs = pair_steps(many_groups)
+    assert gathering_tasks(pairs, capsys) == [12]
+    assert rows(pairs, "pair_no", "ended_ms") == [(1, None)] * 1_200
+
+
 class ClusterSession:
     """Stands in for a session on a cluster, with the given settings."""
 
