@@ -43,9 +43,7 @@ def reconcile(events: DataFrame, records: DataFrame, policy: BillingPolicy = STA
     stored = listed_ids(records).select(*RECORD_KEY, "id", F.col("cost").alias("stored_cost"))
     both = expected.unionByName(stored, allowMissingColumns=True)
     # Counting by id hardly shrinks light records, so they are shuffled once for both levels.
-    by_record = probe(both, CHARGE_KEY).route(
-        both, light=lambda light: compare(light.repartition(*RECORD_KEY)), heavy=compare
-    )
+    by_record = probe(both, RECORD_KEY).in_levels(both, compare)
     status = (
         F.when(F.col("stored_cost").isNull(), "missing")
         .when(F.col("expected_cost").isNull(), "unexpected")

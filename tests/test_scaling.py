@@ -20,9 +20,10 @@ from meterloom.operators.skew import probe
 from meterloom.operators.steps import pair_steps
 from meterloom.plans import archive_audit, ingestion, runs, spend, store_audit, what_if
 from meterloom.policy import STANDARD
+from meterloom.schemas import BILLING_STORE
 from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from meterloom.sources import datasets
-from tests.support import event, events_frame, frame, rows
+from tests.support import cycle_id, event, events_frame, frame, rows
 
 
 @pytest.fixture
@@ -164,6 +165,16 @@ def test_steps_are_paired_in_as_many_tasks_as_the_events_need(many_groups, capsy
     assert rows(pairs, "pair_no", "ended_ms") == [(1, None)] * 1_200
 
 
+def test_a_busy_key_is_reconciled_in_as_many_tasks_as_its_ids_need(spark, capsys, tune):
+    tune(HEAVY_GROUP_ROWS, 25)
+    tune(TASK_ROWS, 100)
+    times = range(0, 600 * 600_000, 600_000)
+    stored = frame(spark, [(cycle_id(ms), "s", "StructureStarted", "wf", 1050.0, "id") for ms in times], BILLING_STORE)
+    reconciled = store_audit.reconcile(events_frame(spark, *(event("id", ms) for ms in times)), stored)
+    assert gathering_tasks(reconciled, capsys) == [12]
+    assert rows(reconciled, "status") == [("match",)] * 600
+
+
 class ClusterSession:
     """Stands in for a session on a cluster, with the given settings."""
 
