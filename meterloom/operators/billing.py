@@ -83,10 +83,13 @@ def count_for_reuse(events: DataFrame, *keys: str) -> DataFrame:
     return count_events(events.where(reduce(and_, map(F.isnotnull, keys))), *keys)
 
 
-def billing_records(events: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:
-    """One labelled and rated record, with its id list, per window, subscription, event name and workflow."""
+def billing_records(events: DataFrame, policy: BillingPolicy = STANDARD, most_keys: bool = False) -> DataFrame:
+    """One labelled and rated record, with its id list, per window, subscription, event name and workflow.
+
+    ``most_keys`` says that the events cover most keys of the price table, as an archive does. It decides speed alone.
+    """
     billable = billable_events(events, policy)
-    return label_cycles(rate_by_policy(audit_lists(billable, probe(billable, WINDOW_KEY)), policy))
+    return label_cycles(rate_by_policy(audit_lists(billable, probe(billable, WINDOW_KEY)), policy, most_keys))
 
 
 def merge_with_stored(new_events: DataFrame, stored: DataFrame, policy: BillingPolicy = STANDARD) -> DataFrame:

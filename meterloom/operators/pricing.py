@@ -4,7 +4,7 @@ Entries without a price are unfinished and ignored; zero is a price. Among the e
 one that takes effect last wins, and then the one entered last.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import epoch
@@ -20,20 +20,25 @@ def rate(records: DataFrame, unit_cost: Column | float) -> DataFrame:
     return priced.withColumn("cost", F.col("unit_cost") * F.col("event_count"))
 
 
-def rate_by_policy(records: DataFrame, policy: BillingPolicy) -> DataFrame:
-    """Rate records at the policy's agreed prices as of their ``window_start_ms``, or else at its flat price."""
+def rate_by_policy(records: DataFrame, policy: BillingPolicy, most_keys: bool = False) -> DataFrame:
+    """Rate records at the policy's agreed prices as of their ``window_start_ms``, or else at its flat price.
+
+    Picking out the prices of their keys takes two more passes over them, which ``most_keys`` says would not pay.
+    """
     if policy.prices is None:
         return rate(records, policy.unit_cost)
     # Only one narrow row per window is sorted in among a key's prices, not the lists that records may carry.
-    window = ["window_start_ms", *CHARGE_KEY]
+    # It comes back under the whole key by which records are grouped, so those lists stay where they are.
+    window = [name for name in ("window_start_ms", "month", *CHARGE_KEY) if name in records.columns]
     windows = records.groupBy(*window).agg(F.count("*").alias("event_count"))
-    unit_costs = rate_at_window_start(windows, prices_of(windows, policy), policy).select(*window, "unit_cost")
+    prices = _agreed_prices(records.sparkSession, policy) if most_keys else prices_of(windows, policy)
+    unit_costs = rate_at_window_start(windows, prices, policy).select(*window, "unit_cost")
     return rate(records.join(unit_costs, window), F.col("unit_cost"))
 
 
 def prices_of(records: DataFrame, policy: BillingPolicy) -> DataFrame:
     """The policy's price entries for the keys of some records, so that rating a batch shuffles no others."""
-    prices = records.sparkSession.read.schema(UNIT_PRICES).parquet(policy.prices)
+    prices = _agreed_prices(records.sparkSession, policy)
     return sized_join(prices, records.select(*CHARGE_KEY).distinct(), CHARGE_KEY, "left_semi")
 
 
@@ -73,6 +78,10 @@ def rate_at_window_start(records: DataFrame, prices: DataFrame, policy: BillingP
     return _rate_as_agreed(carried.where(is_record), policy)
 
 
+def _agreed_prices(spark: SparkSession, policy: BillingPolicy) -> DataFrame:
+    return spark.read.schema(UNIT_PRICES).parquet(policy.prices)
+
+
 def _finished(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("unit_cost").isNotNull())
 

@@ -56,7 +56,7 @@ def repair_store(store: BillingStore, events: DataFrame, policy: BillingPolicy =
     Returns the whole store, each record with its ``outcome``: inserted, replaced or kept.
     """
     stored_before = store.table.read().select(*RECORD_KEY).distinct().withColumn("was_stored", F.lit(True))
-    load = store.upsert(billing_records(events, policy))
+    load = store.upsert(billing_records(events, policy, most_keys=True))
     outcome = (
         F.when(F.col("version") < load.number, "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     )

@@ -125,7 +125,7 @@ class BillingStore:
             return newest_per_key(history, RECORD_KEY).select(*RECORD_COLUMNS, "version")
         siblings = F.when(F.col("stream_id") != _ADDITION, RECORD_SHARDS.of(history.sparkSession)).otherwise(1)
         grouping = probe_by_size(probed, RECORD_KEY, F.col("event_count") * siblings)
-        records = grouping.route(history, _resolve_light, _resolve_heavy)
+        records = grouping.route(history, lambda light: _resolve_light(grouping.gather(light)), _resolve_heavy)
         return records.withColumn("ids", id_lists.unprotected(F.col("ids")))
 
 
@@ -137,8 +137,8 @@ def _cycle_bound(ms: int) -> str:
 
 
 def _resolve_light(history: DataFrame) -> DataFrame:
-    # Each step groups by the record key or by more, so this one shuffle serves them all.
-    parts = _current_parts(history.repartition(*RECORD_KEY))
+    # Each step groups by the record key or by more, so the shuffle that gathered the records serves them all.
+    parts = _current_parts(history)
     return merge_light_shards(parts, RECORD_KEY, *_totals()).select(*RECORD_COLUMNS, "version")
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.plans.invoices import invoice_store, monthly_records
+from meterloom.plans.invoices import CYCLE_KEY, invoice_store, monthly_records
 from meterloom.plans.store import repair_from_archive, writable_store
 from meterloom.policy import STANDARD
 from meterloom.sinks.invoice_table import INVOICE_LINE_KEY
@@ -31,6 +31,13 @@ GROUP BY subscription_id
 """
 
 
+def streamed_costs(outputs: Outputs) -> DataFrame:
+    """The key of each monthly invoice line, with what streams have billed for it as ``live_cost``. No ids are read."""
+    records = monthly_records(outputs.billing_store().streamed_records().drop("ids"))
+    lines = records.groupBy(*CYCLE_KEY).agg(F.sum("cost").alias("live_cost"))
+    return lines.select(*(field.column() for field in INVOICE.fields if field.name in INVOICE_LINE_KEY), "live_cost")
+
+
 def priced_invoice_run(spark: SparkSession, data_dir: str, runner: Runner | None = None) -> DataFrame:
     """Run the service at agreed prices, repair its store from its own archive, and issue monthly invoice lines.
 
@@ -39,8 +46,7 @@ def priced_invoice_run(spark: SparkSession, data_dir: str, runner: Runner | None
     runner = runner or Runner.scratch(spark)
     outputs, policy = runner.outputs, replace(STANDARD, prices=datasets.table_path(data_dir, "unit_prices"))
     await_all(*start_service(recorded_topic(data_dir, outputs), runner, policy))
-    live = INVOICE.project(monthly_records(outputs.billing_store().streamed_records()))
-    live_costs = live.groupBy(*INVOICE_LINE_KEY).agg(F.sum("Cost").alias("live_cost"))
+    live_costs = streamed_costs(outputs)
     repair_from_archive(outputs, policy)
     lines = invoice_store(outputs).join(live_costs, list(INVOICE_LINE_KEY), "left")
     return lines.select(*INVOICE.names, F.zeroifnull("live_cost").alias("live_cost"))

@@ -23,6 +23,7 @@ from meterloom.policy import STANDARD
 from meterloom.schemas import BILLING_STORE
 from meterloom.settings import HEAVY_GROUP_ROWS, MAX_BROADCAST_BYTES, TASK_ROWS
 from meterloom.sources import datasets
+from meterloom.streaming.books import streamed_costs
 from tests.support import cycle_id, event, events_frame, frame, rows
 
 
@@ -175,6 +176,25 @@ def test_a_busy_key_is_reconciled_in_as_many_tasks_as_its_ids_need(spark, capsys
     assert rows(reconciled, "status") == [("match",)] * 600
 
 
+def test_an_archive_is_priced_with_one_shuffle_of_its_id_lists(spark, awkward_dir, capsys):
+    policy = replace(STANDARD, prices=datasets.table_path(awkward_dir, "unit_prices"))
+    events = datasets.metered_events(spark, awkward_dir)
+    with session.temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = billing_records(events, policy, most_keys=True)
+        plan = final_plan(records.drop("window_start"), capsys)
+    # One shuffle each for the lists, the windows, the prices, their timeline and the way back.
+    assert plan.count("- Exchange") == 5 and "LeftSemi" not in plan
+    assert rows(records) == rows(billing_records(events, policy))
+
+
+def test_streamed_costs_are_summed_without_reading_id_lists(spark, outputs, capsys):
+    records = billing_records(events_frame(spark, event("a", "10:00"), event("b", "11:00")))
+    outputs.billing_store().upsert_shards(records.withColumn("shard", F.lit(0)), "stream", "stream.0")
+    costs = streamed_costs(outputs)
+    assert "ids#" not in final_plan(costs, capsys)
+    assert rows(costs) == [("s", "StructureStarted", "wf", "2016-07-01 00:00:00.000", 2100.0)]
+
+
 class ClusterSession:
     """Stands in for a session on a cluster, with the given settings."""
 
