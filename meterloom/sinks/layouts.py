@@ -40,13 +40,14 @@ def fields(schema: str) -> tuple[Field, ...]:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name suffix and columns, those that split it into folders, its file format and its files' order."""
+    """A table's name suffix and columns, those that split it into folders, and its files' format, order and codec."""
 
     suffix: str
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     sort_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def names(self) -> list[str]:

@@ -13,19 +13,23 @@ from meterloom.sinks.outputs import Outputs
 
 
 class SeenEvents:
-    """Distinct events in a table that is split by month and sorted by time.
+    """Events in a table that is split by month and sorted by time.
 
     Copies of an event share its time, so a batch is compared only with the stretches of time that it touches.
     """
 
     def __init__(self, outputs: Outputs, suffix: str) -> None:
         month = Field("event_month", "int", lambda: epoch.month_number(epoch.utc_date(F.col("timestamp_ms"))))
-        layout = Layout(suffix, (*fields(METERED_EVENTS), month), ("event_month",), sort_by=("timestamp_ms",))
+        columns = (*fields(METERED_EVENTS), month)
+        layout = Layout(suffix, columns, ("event_month",), sort_by=("timestamp_ms",), compression="zstd")
         self.table = outputs.table(layout)
 
     def add(self, events: DataFrame, label: str) -> None:
-        """Remember events that have a usable time and no null, unless this label was added before."""
-        self.table.append(events.select(*EVENT_FIELDS).distinct(), label)
+        """Remember events that have a usable time and no null, unless this label was added before.
+
+        They are written where they lie, copies included, so a long history is not shuffled.
+        """
+        self.table.append(events, label)
 
     def nearby(self, events: DataFrame) -> DataFrame:
         """The remembered events between the first and last of some events on each of their days."""
@@ -38,7 +42,7 @@ class SeenEvents:
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """The events, repeats included, that equal no remembered one. They are read three times."""
-        return salted_join(events, self.nearby(events), probe(events, EVENT_FIELDS), "left_anti")
+        return salted_join(events, self.nearby(events).distinct(), probe(events, EVENT_FIELDS), "left_anti")
 
     def as_stream(self) -> DataFrame:
         """The remembered events, as they are added."""

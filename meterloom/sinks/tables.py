@@ -133,6 +133,8 @@ class Table:
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
             options = options | _SMALL_PAGES
+        if self.layout.compression:
+            options = options | {"compression": self.layout.compression}
         writer = rows.write.format(self.layout.format).partitionBy(*self.layout.partition_by)
         try:
             writer.save(self.folder.child(draft), **options)

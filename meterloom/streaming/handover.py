@@ -8,6 +8,7 @@ from meterloom.metrics import LATE_EVENTS, PARSE_ERRORS
 from meterloom.operators.billing import billable_events, billing_records, is_late, usable_events, window_start
 from meterloom.operators.parsing import parse_messages, rejected, valid_events
 from meterloom.policy import STANDARD, BillingPolicy
+from meterloom.schemas import EVENT_FIELDS
 from meterloom.session import cached
 from meterloom.sinks.layouts import METERED_EVENT, REJECTED_LINE
 from meterloom.sinks.outputs import Outputs
@@ -42,7 +43,8 @@ def start_handover(messages: DataFrame, runner: Runner, policy: BillingPolicy =
 
     def write(batch_messages: DataFrame, batch: Batch) -> None:
         rejects.add(rejected(parse_messages(batch_messages)), batch)
-        with cached(valid_events(batch_messages).drop("line")) as events, cached(history.unseen(events)) as new:
+        events = valid_events(batch_messages).select("message_id", "message_ms", *EVENT_FIELDS)
+        with cached(events), cached(history.unseen(events)) as new:
             billable = billable_events(new, policy)
             outputs.table(METERED_EVENT).append(new, batch.label)
             late.add(billable.where(is_late()).select("*", window_start()), batch)

@@ -70,6 +70,17 @@ def test_a_batch_is_compared_only_with_the_events_of_its_own_times(spark, output
     assert rows(seen.unseen(batch), "id") == [("new",), ("new",)] and 0 < rows_scanned(seen.nearby(batch)) < 7_000
 
 
+def test_a_history_is_remembered_without_a_shuffle(spark, outputs):
+    seen, tracker = SeenEvents(outputs, "Seen"), spark.sparkContext.statusTracker()
+    history = events_frame(spark, *[event("repeated", "10:00")] * 3, event("once", "10:01"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "remembering")
+    seen.add(history, "history")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    batch = events_frame(spark, event("repeated", "10:00"), event("once", "10:01"), *[event("new", "10:00")] * 2)
+    assert rows(seen.unseen(batch), "id") == [("new",), ("new",)]
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("remembering")] == [1]
+
+
 @pytest.mark.parametrize(
     "stored_ids, new_ids, merged",
     [
