@@ -5,7 +5,8 @@ spread evenly. In each iteration they wish for the shard that holds most of thei
 are granted, greatest gain first, as far as the shards' quotas go. Documents without links cannot cut any,
 so they are kept back and finally fill the shards up to one level.
 
-Everything is DataFrame joins and windows. Only one total per shard is collected.
+Everything is DataFrame joins, groups and windows. Only one total per shard is collected. Each iteration writes and
+reads several working tables, so these are kept in as many parts as their rows need, and no more.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from meterloom.errors import InvalidOption
 from meterloom.llm.positions import with_position
 from meterloom.operators.joins import salted_join
-from meterloom.operators.skew import Grouping, probe
+from meterloom.operators.skew import Grouping, probe, tasks_for
 from meterloom.session import materialize
 
 # Wishes with the same two shards and about the same gain are granted in this many parcels.
@@ -66,21 +67,26 @@ class LabelPropagation:
         Other columns are ignored, ties are broken by hashes of the ids, and no documents give no rows.
         A group that is too large for one shard fills it, and the rest of the group stays spread out.
         """
-        docs = sizes.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-        docs = materialize(docs.agg(F.greatest(F.max("size"), F.lit(0)).cast("long").alias("size")))
+        spark = sizes.sparkSession
         ends = links.select("doc_id", "neighbour").where(F.col("doc_id") != F.col("neighbour"))
-        edges = materialize(ends.union(ends.select("neighbour", "doc_id")).distinct())
-        has_links = edges.select("doc_id", F.lit(True).alias("has_links")).distinct()
-        docs = materialize(docs.join(has_links, "doc_id", "left").fillna(False))
+        backwards = F.struct(F.col("neighbour").alias("doc_id"), F.col("doc_id").alias("neighbour"))
+        edges = materialize(ends.select(F.inline(F.array(F.struct("doc_id", "neighbour"), backwards))).distinct())
+        parts, linked_parts = tasks_for(spark, sizes.count()), tasks_for(spark, edges.count())
+        edges = edges.coalesce(linked_parts)
+        known = sizes.select("doc_id", F.greatest("size", F.lit(0)).cast("long").alias("size"))
+        marked = known.unionByName(edges.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+        docs = marked.agg(F.max("size").alias("size"), F.bool_or(F.col("size").isNull()).alias("has_links"))
+        docs = _stored(docs.dropna(), parts)
         total, mean = docs.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
 
-        placed = self._propagate(self._fill(docs.where("has_links"), [0] * self.shards), edges, total)
+        placed = self._fill(docs.where("has_links"), [0] * self.shards, linked_parts)
+        placed = self._propagate(placed, edges, total, linked_parts)
         # The small documents come last, to even out what the large ones leave.
         for tier in (F.col("size") > mean, F.col("size") <= mean):
-            placed = placed.unionByName(self._fill(docs.where(~F.col("has_links") & tier), self._loads(placed)))
+            placed = placed.unionByName(self._fill(docs.where(~F.col("has_links") & tier), self._loads(placed), parts))
         return with_position(placed, "slot", ["shard"], ["doc_id"], F.lit(1))
 
-    def _propagate(self, placed: DataFrame, edges: DataFrame, total: int) -> DataFrame:
+    def _propagate(self, placed: DataFrame, edges: DataFrame, total: int, parts: int) -> DataFrame:
         loads = self._loads(placed)
         even_part = sum(loads) / self.shards
         most = max(total / self.shards, even_part * (1 + self.slack))
@@ -89,19 +95,20 @@ class LabelPropagation:
         by_neighbour, idle = probe(edges, ["neighbour"]), 0
         for iteration in range(self.max_iterations):
             full = [shard for shard, load in enumerate(loads) if load >= _FULL * most]
-            wishes = materialize(_wishes(placed, edges, by_neighbour, full, iteration))
-            moves = _granted(wishes, [most - load for load in loads], [load - least for load in loads])
-            if wishes.isEmpty() or (moves := materialize(moves)).isEmpty():
+            wishes = _stored(_wishes(placed, edges, by_neighbour, full, iteration, parts), parts)
+            moves = _granted(wishes, [most - load for load in loads], [load - least for load in loads], parts)
+            if wishes.isEmpty() or (moves := _stored(moves, parts)).isEmpty():
                 idle += 1
                 if idle == 2:
                     break
                 continue
-            moved = placed.join(moves, "doc_id", "left")
-            placed = materialize(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")))
+            moved = placed.unionByName(moves, allowMissingColumns=True).groupBy("doc_id")
+            shard = F.coalesce(F.max("target"), F.max("shard")).alias("shard")
+            placed = _stored(moved.agg(F.max("size").alias("size"), shard), parts)
             loads, idle = self._loads(placed), 0
         return placed
 
-    def _fill(self, docs: DataFrame, loads: list[int]) -> DataFrame:
+    def _fill(self, docs: DataFrame, loads: list[int], parts: int) -> DataFrame:
         """Pour documents into the emptiest shards, so that these end up level."""
         poured = docs.agg(F.zeroifnull(F.sum("size"))).first()[0]
         level = min((poured + held) / count for count, held in enumerate(accumulate(sorted(loads)), start=1))
@@ -109,14 +116,21 @@ class LabelPropagation:
         middle = F.col("position") + F.col("size") / 2
         shard = F.size(F.filter(F.lit(borders).cast("array<double>"), lambda border: border <= middle))
         laid_out = with_position(docs, "position", [], ["doc_id", "size"], F.col("size"))
-        return materialize(laid_out.select("doc_id", "size", shard.alias("shard")))
+        return materialize(laid_out.select("doc_id", "size", shard.alias("shard")).repartition(parts))
 
     def _loads(self, placed: DataFrame) -> list[int]:
-        loads = dict(placed.groupBy("shard").sum("size").collect())
+        loads = dict(placed.groupBy("shard").sum("size").coalesce(1).collect())
         return [loads.get(shard, 0) for shard in range(self.shards)]
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, full: list[int], iteration: int) -> DataFrame:
+def _stored(rows: DataFrame, parts: int) -> DataFrame:
+    """Write the result of a grouping or window in few parts. A join would hold memory for each partition merged."""
+    return materialize(rows.coalesce(parts))
+
+
+def _wishes(
+    placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, full: list[int], iteration: int, parts: int
+) -> DataFrame:
     """The documents that have more neighbours in a ``target`` shard than in their own, in parcels.
 
     As many are enough for leaving a full shard, where the other neighbours could not follow.
@@ -124,11 +138,18 @@ def _wishes(placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, full: l
     homes = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     # Two neighbours would swap places for ever, so smaller and greater ids take turns in attracting.
     attracts = (F.col("neighbour") < F.col("doc_id")) == (iteration % 2 == 0)
-    votes = salted_join(edges, homes, by_neighbour).groupBy("doc_id", "target")
-    votes = votes.agg(F.count("*").alias("votes"), F.bool_or(attracts).alias("attracts"))
+    ballots = salted_join(edges, homes, by_neighbour).select("doc_id", "target", attracts.alias("attracts"))
+    # A document's own shard is the one target that comes with its size.
+    own = placed.withColumnRenamed("shard", "target")
+    votes = ballots.unionByName(own, allowMissingColumns=True).groupBy("doc_id", "target").agg(
+        F.count("attracts").alias("votes"), F.bool_or("attracts").alias("attracts"), F.max("size").alias("size")
+    )
     offer = F.struct("votes", ~F.col("target").isin(full), F.xxhash64("doc_id", "target", F.lit(iteration)), "target")
-    weighed = votes.join(placed, "doc_id").groupBy("doc_id", "size", "shard").agg(
-        F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")))).alias("at_home"),
+    is_home = F.col("size").isNotNull()
+    weighed = votes.coalesce(parts).groupBy("doc_id").agg(
+        F.max("size").alias("size"),
+        F.max(F.when(is_home, F.col("target"))).alias("shard"),
+        F.max(F.when(is_home, F.col("votes"))).alias("at_home"),
         F.max(F.when(F.col("attracts"), offer)).alias("best"),
     )
     gain = F.col("best.votes") - F.col("at_home")
@@ -143,7 +164,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, by_neighbour: Grouping, full: l
     )
 
 
-def _granted(wishes: DataFrame, may_take: list[float], may_give: list[float]) -> DataFrame:
+def _granted(wishes: DataFrame, may_take: list[float], may_give: list[float], parts: int) -> DataFrame:
     """The wishes within both shards' quotas. Queues hold parcels, so their length does not grow with the corpus."""
     keys = ["shard", "target", "gain_level", "parcel"]
     parcels = wishes.groupBy(*keys).agg(F.sum("size").alias("weight"))
@@ -151,5 +172,8 @@ def _granted(wishes: DataFrame, may_take: list[float], may_give: list[float]) ->
     parcels = parcels.where(F.col("weight") <= F.least(*quotas.values()))
     for side, quota in quotas.items():
         queue = Window.partitionBy(side).orderBy(F.desc("gain_level"), "parcel", "shard", "target")
-        parcels = parcels.withColumn("queued", F.sum("weight").over(queue)).where(F.col("queued") <= quota)
-    return wishes.join(parcels, keys, "semi").select("doc_id", "target")
+        queued = parcels.coalesce(parts).withColumn("queued", F.sum("weight").over(queue))
+        parcels = queued.where(F.col("queued") <= quota)
+    both = wishes.unionByName(parcels.coalesce(parts), allowMissingColumns=True)
+    answered = both.withColumn("queued", F.max("queued").over(Window.partitionBy(*keys)))
+    return answered.dropna(subset=["doc_id", "queued"]).select("doc_id", "target")

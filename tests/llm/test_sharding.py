@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm import corpus, jobs
 from meterloom.llm.sharding import LabelPropagation, links_within_groups
+from meterloom.session import materialize, temporary_settings
 from meterloom.settings import HEAVY_GROUP_ROWS
 from tests.support import frame, rows
 
@@ -56,6 +57,25 @@ def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, tun
     assert max(Counter(shard_of[doc_id] for doc_id in range(200)).values()) >= 95
 
 
+def test_working_tables_follow_their_rows_however_many_shuffle_partitions_there_are(spark, monkeypatch):
+    parts = []
+
+    def counting_parts(table):
+        stored = materialize(table)
+        if "neighbour" not in stored.columns:
+            parts.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr("meterloom.llm.sharding.materialize", counting_parts)
+    sizes = frame(spark, [(doc_id, 1) for doc_id in range(90)], SIZES)
+    many = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many):
+        placed = LabelPropagation(shards=3).assign(sizes, frame(spark, [(1, 0), (2, 0), (3, 0)], LINKS))
+        shard_of, loads = shards_and_loads(placed)
+    assert loads == [30] * 3 and len({shard_of[doc_id] for doc_id in range(4)}) == 1
+    assert max(parts) <= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     "sizes, expected",
     [
