@@ -23,7 +23,7 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import RecordState, Window, WindowedStream, with_state
+from meterloom.streaming.windows import RecordState, Window, WindowedStream, for_each_record, with_state
 
 # How often the feed looks for totals that are due, at least, within one firing delay.
 _LOOKS_PER_DELAY = 24
@@ -47,7 +47,7 @@ def start_feed(messages: DataFrame, runner: Runner, policy: BillingPolicy = STAN
             events,
             policy,
             detail=after_window,
-            function=partial(publish_when_due, delay_ms=delay_ms),
+            function=for_each_record(partial(publish_when_due, delay_ms=delay_ms)),
             output="revision int, kind string, event_count bigint, due_ms bigint, published_ms bigint",
             timeout=GroupStateTimeout.ProcessingTimeTimeout,
         )

@@ -5,15 +5,15 @@ than the window's end if it opened before that, and never after the window's dea
 the record's events up to then. Messages without a time cannot be placed, and are left out.
 """
 
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator
 from functools import partial
+from io import BytesIO
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterloom.functions import epoch
 from meterloom.operators.billing import window_start
@@ -23,14 +23,13 @@ from meterloom.sinks.layouts import Layout, fields
 from meterloom.sources.replay import recorded_topic
 from meterloom.streaming import clock
 from meterloom.streaming.runner import Batch, Runner, await_all
-from meterloom.streaming.windows import RecordState, Window, WindowedStream, with_state
+from meterloom.streaming.windows import WindowedStream, record_numbers, with_state
 
-_PANE_FIELDS = "pane_index int, fired_ms bigint, timing string, event_count bigint"
 PANE = Layout(
     "Pane",
     fields(
         "window_start timestamp, subscription_id string, event_name string, workflow_name string, "
-        f"{_PANE_FIELDS}, cost double"
+        "pane_index int, fired_ms bigint, timing string, event_count bigint, cost double"
     ),
 )
 
@@ -40,14 +39,16 @@ def start_panes(messages: DataFrame, runner: Runner, policy: BillingPolicy = STA
     log, delay_ms = runner.outputs.table(PANE), epoch.millis(policy.firing_delay)
 
     def panes_of(events: DataFrame) -> DataFrame:
-        return with_state(
+        fired = with_state(
             events,
             policy,
             detail=F.col("message_ms"),
             function=partial(_fire, delay_ms=delay_ms),
-            output=_PANE_FIELDS,
+            output="pane_index int, fired_ms bigint, event_count bigint",
             timeout=GroupStateTimeout.EventTimeTimeout,
         )
+        ms, end_ms = F.col("fired_ms"), policy.windows.end(F.col("window_start_ms"))
+        return fired.withColumn("timing", F.when(ms < end_ms, "early").when(ms == end_ms, "on_time").otherwise("late"))
 
     def write(panes: DataFrame, batch: Batch) -> None:
         log.append(rate_by_policy(panes, policy).select("*", window_start()), batch.label)
@@ -63,29 +64,71 @@ def stream_billing_panes(spark: SparkSession, data_dir: str, runner: Runner | No
     return runner.outputs.table(PANE).read()
 
 
-def _fire(window: Window, arrivals: Counter, state: RecordState, delay_ms: int) -> Iterator[dict]:
-    """Add a record's arrivals to its panes, emit those that are due, and set its timer for what comes next."""
-    _, end_ms, deadline_ms = window
-    clock_ms = clock.ms_of(state.getCurrentWatermarkMs())
-    # The number of panes fired, then the times and totals of the last of them and of those that wait.
-    fired, times, totals = state.getOption or (0, [-(2**63)], [0])
-    times, totals = list(times), list(totals)
-
-    if clock_ms < deadline_ms:
-        for ms, event_count in sorted(arrivals.items()):
-            if len(times) == 1 or ms >= times[-1]:
-                # A message that is delivered out of order cannot open a pane before one that has fired.
-                opened = max(ms, times[-1])
-                times.append(min(opened + delay_ms, end_ms if opened < end_ms else deadline_ms))
-                totals.append(totals[-1])
-            totals[-1] += event_count
-
-    due = bisect_right(times, clock_ms) - 1
-    if clock_ms >= deadline_ms:
-        state.remove()
+def _fire(arrivals: pd.DataFrame, bundle: GroupState, delay_ms: int) -> pd.DataFrame:
+    """Add a bundle's arrivals to its panes, return those that are due, and set its timer for what comes next.
+
+    The state is a table of the panes that wait, and of each open record's last pane, from which the next counts on.
+    """
+    clock_ms = clock.ms_of(bundle.getCurrentWatermarkMs())
+    arrivals = arrivals[arrivals["deadline_ms"] > clock_ms]
+    panes = pd.read_feather(BytesIO(bundle.get[0]), use_threads=False) if bundle.exists else _blank_panes(arrivals[:0])
+    if len(arrivals):
+        panes = _add_arrivals(panes, arrivals, delay_ms)
+
+    is_reached = panes["fired_ms"] <= clock_ms
+    kept = panes.assign(has_fired=is_reached)[(panes["deadline_ms"] > clock_ms) & (panes["is_last"] | ~is_reached)]
+    if len(kept):
+        kept.reset_index(drop=True).to_feather(stored := BytesIO(), compression="zstd")
+        bundle.update((stored.getvalue(),))
+        next_ms = np.where(kept["has_fired"], kept["deadline_ms"], kept["fired_ms"]).min()
+        bundle.setTimeoutTimestamp(clock.timer_for(int(next_ms)))
     else:
-        state.update((fired + due, times[due:], totals[due:]))
-        state.setTimeoutTimestamp(clock.timer_for([*times, deadline_ms][due + 1]))
-    for index, (ms, total) in enumerate(zip(times[1 : due + 1], totals[1:]), start=fired):
-        timing = "early" if ms < end_ms else "on_time" if ms == end_ms else "late"
-        yield {"pane_index": index, "fired_ms": ms, "timing": timing, "event_count": total}
+        bundle.remove()
+    return panes[is_reached & ~panes["has_fired"]]
+
+
+def _blank_panes(arrivals: pd.DataFrame) -> pd.DataFrame:
+    """For each arrival, the pane that it would open, not yet numbered, timed or counted."""
+    records = arrivals.drop(columns=["detail", "count_all"])
+    return records.assign(pane_index=0, fired_ms=0, event_count=0, has_fired=False, is_last=False)
+
+
+def _add_arrivals(held: pd.DataFrame, arrivals: pd.DataFrame, delay_ms: int) -> pd.DataFrame:
+    """The held panes and those that the arrivals open, each with its index and its record's running total."""
+    rows = pd.concat([held, _blank_panes(arrivals)], ignore_index=True)
+    record, held_ms = record_numbers(rows), held["fired_ms"].to_numpy()
+
+    # A message that is delivered out of order joins the last pane if that waits, or else opens one right after it.
+    earliest_ms = np.full(record.max() + 1, np.iinfo(np.int64).min)
+    np.maximum.at(earliest_ms, record[: len(held)], np.where(held["has_fired"], held_ms, held_ms - 1))
+    opened_ms = np.maximum(arrivals["detail"].to_numpy(), earliest_ms[record[len(held) :]])
+    end_ms = arrivals["window_end_ms"].to_numpy()
+    due_ms = np.minimum(opened_ms + delay_ms, np.where(opened_ms < end_ms, end_ms, arrivals["deadline_ms"]))
+
+    # A held pane takes its place as an arrival without events, the first in the millisecond before it fires.
+    ms, fired_ms = np.append(held_ms - 1, opened_ms), np.append(held_ms, due_ms)
+    counts = np.append(np.zeros_like(held_ms), arrivals["count_all"])
+    order = np.lexsort((ms, record))
+    starts = _pane_starts(record[order], ms[order], fired_ms[order])
+    openers = order[starts]
+
+    panes = rows.iloc[openers].assign(fired_ms=fired_ms[openers], added=np.add.reduceat(counts[order], starts))
+    by_record = panes.groupby(record[openers], sort=False)
+    return panes.drop(columns="added").assign(
+        pane_index=by_record["pane_index"].transform("first") + by_record.cumcount(),
+        event_count=by_record["event_count"].cummax() + by_record["added"].cumsum(),
+        is_last=by_record.cumcount(ascending=False) == 0,
+    )
+
+
+def _pane_starts(record: np.ndarray, ms: np.ndarray, fired_ms: np.ndarray) -> np.ndarray:
+    """The places at which panes open among arrivals sorted by record and time, given when each one's would fire."""
+    # With ranks for times, a record and a time fit in one number.
+    times, ranks = np.unique(ms, return_inverse=True)
+    offsets = record * len(times)
+    first_unreported = np.searchsorted(offsets + ranks, offsets + np.searchsorted(times, fired_ms)).tolist()
+    starts, place = [], 0
+    while place < len(first_unreported):
+        starts.append(place)
+        place = first_unreported[place]
+    return np.array(starts)

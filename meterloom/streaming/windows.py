@@ -11,12 +11,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from meterloom.functions import epoch
 from meterloom.metrics import LATE_EVENTS
@@ -24,7 +25,7 @@ from meterloom.operators.billing import billable_events, is_late, window_start
 from meterloom.operators.parsing import valid_events
 from meterloom.policy import BillingPolicy
 from meterloom.schemas import CHARGE_KEY
-from meterloom.session import cached, share_package
+from meterloom.session import cached, share_package, temporary_settings
 from meterloom.settings import RECORD_SHARDS
 from meterloom.sinks.layouts import Layout, fields
 from meterloom.streaming import clock
@@ -41,7 +42,18 @@ LATE_EVENT = Layout(
 )
 
 # Windows whose deadlines lie in one such period share their bundles, so a backlog of months makes few of them.
-_BUNDLE_PERIOD_MS = 6 * epoch.HOUR_MS
+_BUNDLE_PERIOD_MS = 7 * epoch.DAY_MS
+_BUNDLE = ("period", "shard")
+
+# Spark limits a batch from Python by its rows, so longer arrays would make for very large batches.
+_RESULTS_PER_ROW = 32
+
+_KEY = ("window_start_ms", *CHARGE_KEY)
+_KEY_FIELDS = "window_start_ms bigint, subscription_id string, event_name string, workflow_name string"
+
+# A record as state functions see it: the times of its ``Window``, then what is charged.
+_RECORD = ("window_start_ms", "window_end_ms", "deadline_ms", *CHARGE_KEY)
+_ARRIVAL = (*_RECORD, "detail", "count_all")
 
 
 class Window(NamedTuple):
@@ -68,15 +80,16 @@ class RecordState:
         """Release the record."""
         self.getOption = None
 
-    def setTimeoutTimestamp(self, ms: int) -> None:
-        """Ask to be called again by then at the latest."""
+    def setTimeoutDuration(self, ms: int) -> None:
+        """Ask to be called again after that long at the latest."""
         self.timer = ms
 
-    setTimeoutDuration = setTimeoutTimestamp
 
+# Takes a bundle's new events, as a ``count_all`` per record and ``detail``, and its state. Gives result rows.
+StateFunction = Callable[[pd.DataFrame, GroupState], pd.DataFrame]
 
 # Takes a record's window, its new events counted by some detail, and its state. Gives the values of result rows.
-StateFunction = Callable[[Window, Counter, RecordState], Iterator[dict]]
+RecordFunction = Callable[[Window, Counter, RecordState], Iterator[dict]]
 
 
 @dataclass(frozen=True)
@@ -119,7 +132,9 @@ class WindowedStream:
         results = results_of(clock.expiring_at(clocked.where(~is_late()), F.col("deadline_ms")))
         events = LATE_EVENT.project(self._billable(messages).select("*", window_start()))
         both = results.select(F.struct("*").alias("result")).unionByName(events, allowMissingColumns=True)
-        return runner.start(self.name, both, write, self.mode, self.policy)
+        spark = runner.outputs.spark
+        with temporary_settings(spark, _bundle_settings(spark) if self.has_state_function else {}):
+            return runner.start(self.name, both, write, self.mode, self.policy)
 
     def _billable(self, messages: DataFrame) -> DataFrame:
         return billable_events(valid_events(messages), self.policy, self.windowed_by)
@@ -128,58 +143,100 @@ class WindowedStream:
 def with_state(
     events: DataFrame, policy: BillingPolicy, detail: Column, function: StateFunction, output: str, timeout: str
 ) -> DataFrame:
-    """Run a function with Spark's keyed state and timers on each record that has new events or a timer due.
+    """Run a function with Spark's keyed state and timers on each bundle of records with new events or a timer due.
 
-    A key of that state costs milliseconds in Python, so records share one in bundles, by deadline and hash. A
-    bundle has the earliest timer of its records and calls them all, so the function may also be called early.
+    A key of that state costs milliseconds in Python, so records share one in bundles, by deadline and hash. The
+    function gets a bundle's events as columns, keeps its state as one binary value, and sets its earliest timer.
 
     Every task first counts its events per record and value of ``detail``, so a record with a third of all
-    events does not bring them to one task. Results have the record's key and the ``output`` columns.
+    events does not bring them to one task. Each row into or out of the state is costly too, so counts and results
+    travel packed in arrays. Results have the record's key and the ``output`` columns.
     """
     share_package(events.sparkSession)
+    result_fields = fields(f"{_KEY_FIELDS}, {output}")
+
+    def call(_: tuple[int, int], frames: Iterator[pd.DataFrame], bundle: GroupState) -> Iterator[pd.DataFrame]:
+        results = function(pd.DataFrame(columns=_ARRIVAL) if bundle.hasTimedOut else _unpack(frames), bundle)
+        if len(results):
+            yield pd.DataFrame({field.name: _in_packs(results[field.name].tolist()) for field in result_fields})
+
+    keyed = events.withColumn("window_end_ms", policy.windows.end(F.col("window_start_ms"))).select(
+        F.floor(F.col("deadline_ms") / _BUNDLE_PERIOD_MS).alias("period"),
+        F.pmod(F.xxhash64(*_KEY), RECORD_SHARDS.of(events.sparkSession)).alias("shard"),
+        *_RECORD,
+        detail.alias("detail"),
+    )
+    types = dict(keyed.dtypes, count_all="bigint")
+    arrays = ", ".join(f"{name} array<{types[name]}>" for name in _ARRIVAL)
+    counted = keyed.mapInArrow(_count_and_pack, f"period bigint, shard bigint, {arrays}")
+    bundles = counted.select("*", clock.never_expiring(like=events)).groupBy(*_BUNDLE)
+    result_arrays = ", ".join(f"{field.name} array<{field.type}>" for field in result_fields)
+    packed = bundles.applyInPandasWithState(call, result_arrays, "records binary", "append", timeout)
+    return packed.select(F.inline(F.arrays_zip(*packed.columns)))
+
+
+def record_numbers(rows: pd.DataFrame) -> np.ndarray:
+    """A number for the record of each of a bundle's rows, counted from 0."""
+    numbers = np.zeros(len(rows), np.int64)
+    for name in _KEY:
+        # Arrow compares whole texts, whereas pandas stops at a NUL character.
+        codes = pa.array(rows[name].to_numpy()).dictionary_encode().indices
+        numbers, _ = pd.factorize(numbers * len(rows) + codes.to_numpy())
+    return numbers
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
-            yield from counts.select([*batch.schema.names, "count_all"]).to_batches()
 
-    def call(_: tuple[int], frames: Iterator[pd.DataFrame], bundle: GroupState) -> Iterator[pd.DataFrame]:
-        held = json.loads(zlib.decompress(bundle.get[0])) if bundle.exists else {}
+def for_each_record(function: RecordFunction) -> StateFunction:
+    """A state function that runs a function with wall-clock timers on the records of a bundle, one by one.
+
+    A bundle has the earliest timer of its records and calls them all, so the function may also be called early.
+    """
+
+    def call(rows: pd.DataFrame, bundle: GroupState) -> pd.DataFrame:
+        stored = json.loads(zlib.decompress(bundle.get[0])) if bundle.exists else []
+        held = {tuple(record): value for record, value in stored}
         arrivals, no_arrivals = defaultdict(Counter), Counter()
-        for rows in () if bundle.hasTimedOut else frames:
-            for record, value, event_count in zip(*(rows[name].tolist() for name in ("record", "detail", "count_all"))):
-                arrivals[record][value] += event_count
-        kept, timers, results = {}, [], []
+        records = zip(*(rows[name].tolist() for name in _RECORD))
+        for record, value, event_count in zip(records, rows["detail"].tolist(), rows["count_all"].tolist()):
+            arrivals[record][value] += event_count
+        kept, timers, results = [], [], []
         for record in held | arrivals:
-            key, state = json.loads(record), RecordState(bundle, held.get(record))
-            for result in function(Window(*key["window"]), arrivals.get(record, no_arrivals), state):
-                results.append(json.dumps(key | result))
+            state = RecordState(bundle, held.get(record))
+            for result in function(Window(*record[:3]), arrivals.get(record, no_arrivals), state):
+                results.append(dict(zip(_RECORD, record), **result))
             if state.getOption is not None:
-                kept[record] = state.getOption
+                kept.append((record, state.getOption))
             if state.timer is not None:
                 timers.append(state.timer)
         if kept:
             bundle.update((zlib.compress(json.dumps(kept).encode(), level=1),))
         else:
             bundle.remove()
-        if timers and timeout == GroupStateTimeout.EventTimeTimeout:
-            bundle.setTimeoutTimestamp(min(timers))
-        elif timers:
+        if timers:
             bundle.setTimeoutDuration(min(timers))
-        if results:
-            yield pd.DataFrame({"result": results})
-
-    window = F.array("window_start_ms", policy.windows.end(F.col("window_start_ms")), "deadline_ms").alias("window")
-    shards = RECORD_SHARDS.of(events.sparkSession)
-    shard = F.pmod(F.xxhash64("window_start_ms", *CHARGE_KEY), shards)
-    keyed = events.select(
-        (F.floor(F.col("deadline_ms") / _BUNDLE_PERIOD_MS) * shards + shard).alias("bundle"),
-        F.to_json(F.struct(window, *CHARGE_KEY)).alias("record"),
-        detail.alias("detail"),
-    )
-    counted = keyed.mapInArrow(count, keyed.withColumn("count_all", F.lit(0).cast("bigint")).schema)
-    called = counted.select("*", clock.never_expiring(like=events)).groupBy("bundle")
-    called = called.applyInPandasWithState(call, "result string", "records binary", "append", timeout)
-    schema = f"window array<bigint>, subscription_id string, event_name string, workflow_name string, {output}"
-    results = called.select(F.inline(F.array(F.from_json("result", schema))))
-    return results.withColumn("window_start_ms", F.col("window")[0]).drop("window")
+        return pd.DataFrame(results)
+
+    return call
+
+
+def _bundle_settings(spark: SparkSession) -> dict[str, str]:
+    """No more partitions than a window has bundles, since even an empty one calls Python in every batch."""
+    partitions = "spark.sql.shuffle.partitions"
+    return {partitions: str(min(int(spark.conf.get(partitions)), RECORD_SHARDS.of(spark)))}
+
+
+def _count_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the equal rows of each batch, and give each bundle's counts as one row of arrays."""
+    for batch in batches:
+        counts = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+        packs = counts.group_by(list(_BUNDLE), use_threads=False).aggregate([(name, "list") for name in _ARRIVAL])
+        packs = packs.select([*_BUNDLE, *(f"{name}_list" for name in _ARRIVAL)])
+        yield from packs.rename_columns([*_BUNDLE, *_ARRIVAL]).to_batches()
+
+
+def _unpack(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    packs = pd.concat(frames, ignore_index=True)
+    return pd.DataFrame({name: np.concatenate(packs[name].tolist()) for name in _ARRIVAL})
+
+
+def _in_packs(values: list) -> list[list]:
+    return [values[start : start + _RESULTS_PER_ROW] for start in range(0, len(values), _RESULTS_PER_ROW)]

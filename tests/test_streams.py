@@ -258,6 +258,40 @@ def test_a_flood_reaches_its_panes_as_a_few_counts_and_fires_once(topic, runner)
         assert pane_log(topic, runner, "fired_ms", "event_count") == [(ms("10:03"), 10_000), (ms("10:06"), 20_000)]
 
 
+def test_a_backlog_of_days_waits_under_one_key_of_state_in_one_partition(spark, topic, runner, tune):
+    tune(RECORD_SHARDS, 1)
+    before, times = spark.conf.getAll, range(ms("10:00"), ms("2016-07-19 10:00"), 3_600_000)
+    topic.publish(*(message(event("a", at, subscription=name), at) for at in times for name in "abb"))
+    stream = panes.start_panes(topic.stream(), runner)
+    await_all(stream)
+    states = [state for progress in stream.recentProgress for state in progress.stateOperators]
+    assert {(state.numRowsTotal, state.numShufflePartitions) for state in states} == {(1, 1)}
+    assert spark.conf.getAll == before
+    topic.publish(message(NOISE, "2016-07-20"))
+    expected = [(at + 120_000, name, 0, count) for at in times for name, count in [("a", 1), ("b", 2)]]
+    assert pane_log(topic, runner, "fired_ms", "subscription_id", "pane_index", "event_count") == expected
+
+
+def test_a_message_out_of_order_joins_the_waiting_pane_or_follows_the_fired_one(topic, runner):
+    for batch in (["10:01", "10:04"], ["10:02"]):
+        topic.publish(*(message(event("a", "10:00"), published) for published in batch))
+    topic.publish(message(NOISE, "10:07"))
+    topic.publish(message(NOISE, "10:07"))
+    topic.publish(message(event("a", "10:00"), "10:00"), message(NOISE, "10:20"))
+    expected = [(0, ms("10:03"), 1), (1, ms("10:06"), 3), (2, ms("10:08"), 4)]
+    assert pane_log(topic, runner, "pane_index", "fired_ms", "event_count") == expected
+
+
+def test_panes_keep_odd_names_apart_and_extreme_times_exact(topic, runner, tune):
+    tune(RECORD_SHARDS, 1)
+    # The damaged names and times are made up for the test.
+    published = {"": ms("10:01"), "a": ms("10:01"), "a\0b": ms("10:02"), "a\0c": -(2**63), "地层": -(2**62) + 1}
+    topic.publish(*(message(event("a", "10:00", subscription=name), at) for name, at in published.items()))
+    topic.publish(message(NOISE, "10:20"))
+    expected = [(name, at + 120_000, 1) for name, at in published.items()]
+    assert pane_log(topic, runner, "subscription_id", "fired_ms", "event_count") == expected
+
+
 class ScriptedState:
     """Stands in for the keyed state of one record, with both clocks set by the test."""
 
